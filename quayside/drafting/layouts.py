@@ -1,0 +1,140 @@
+"""Guessing a source's record types and where their fields lie."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import groupby
+
+from pyspark.sql import DataFrame
+
+from quayside.functions import sql
+from quayside.operators.frames import aggregate
+from quayside.operators.joins import skew_safe_join
+from quayside.operators.profiling import json_inventory
+from quayside.operators.staging import stage
+from quayside.plans.mapping import Mapping, Route, Target, TargetColumn, mapping_rows
+from quayside.scratch import materialize
+from quayside.sources.deliveries import LINE
+
+# A record type must make up this share of its source; rarer ones are more likely slips.
+_MIN_TYPE_SHARE = 0.001
+_MIN_ROUTE_SHARE = 0.02
+
+# A fixed-width layout is read off one symbol per position: 0 mostly zeros, 9 digits, A capitals,
+# a other text, a blank for padding, and a point or dash for itself.
+_DATE = r"([09]{4}-[09]{2}-[09]{2}|[09]{2}\.[09]{2}\.[09]{4})"
+_FIXED_FIELD = r" *[09]+\.[09]+| *A?0*9(?:9|0(?!0))*| *A?0+|A?a[a ]*|A+(?![a09]) *|[^ ] *"
+
+
+def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:
+    """One target per source, with every field name that its deliveries have."""
+    fields = summary.where(sql.is_in("import_name", sources)).selectExpr("import_name", "posexplode(field_names) AS (at, name)")
+    names = aggregate(fields, ["import_name", "name"], at="avg(at)").select("import_name", "at", "name")
+    return [
+        _target(source, [(row.name, TargetColumn("", '"' + row.name.replace('"', '""') + '"')) for row in rows])
+        for source, rows in groupby(sorted(mapping_rows(names)), key=lambda row: row.import_name)
+    ]
+
+
+def json_target(records: DataFrame, source: str) -> Target:
+    """One column per scalar path; an array gets as many as it has elements on average."""
+    lines = records.where(f"import_name = {sql.literal(source)}").selectExpr(*LINE, "field_values[0] AS line_text")
+    scalars = json_inventory(lines.dropna()).where("value_kind IN ('string', 'number', 'boolean')")
+    columns = []
+    for path, width in sorted(mapping_rows(aggregate(scalars, ["json_path"], width="max(ceil(n_values / n_lines))"))):
+        for index in range(width):
+            steps = path[2:].replace("[]", f".{index}", 1).replace("[]", ".0").split(".")
+            quoted = ",".join(step if re.fullmatch(r"\w+", step) else f'"{step}"' for step in steps).replace("'", "''")
+            columns.append((" ".join(steps), TargetColumn("", f"c0::json#>>'{{{quoted}}}'")))
+    return _target(source, columns)
+
+
+def fixed_width_targets(records: DataFrame, sources: list[str]) -> list[Target]:
+    """One target per leading pair of capitals, cut wherever the kind of character changes."""
+    lines = records.where(sql.is_in("import_name", sources)).selectExpr(
+        "import_name", "field_values[0] AS line", "regexp_extract(field_values[0], '^[A-Z]{2}', 0) AS prefix"
+    )
+    kind = ["import_name", "prefix"]
+    kinds = aggregate(lines.dropna(), kind, n_lines="count(*)").selectExpr(
+        "*", "n_lines / sum(n_lines) OVER (PARTITION BY import_name) AS share"
+    )
+    characters = aggregate(lines.selectExpr(*kind, "posexplode(split(line, '')) AS (at, char)"), [*kind, "at", "char"], n="count(*)")
+    tests = {"0": "char = '0'", ".": "char = '.'", "-": "char = '-'", "9": "char RLIKE '[0-9+-]'", "A": "char <> lower(char)"}
+    filled = "sum(IF(char = ' ', 0, n))"
+    steady = {symbol: "sum(n)" if symbol in ".-" else filled for symbol in tests}
+    symbols = " ".join(f"WHEN sum(IF({test}, n, 0)) >= 0.9 * {steady[symbol]} THEN '{symbol}'" for symbol, test in tests.items())
+    positions = aggregate(characters, [*kind, "at"], reach="sum(n)", symbol=f"CASE WHEN {filled} = 0 THEN ' ' {symbols} ELSE 'a' END")
+    # The last field runs to the end of the line, so positions that few lines reach need no symbol.
+    common = skew_safe_join(positions, kinds.where(f"share >= {_MIN_TYPE_SHARE}"), kind).where("reach * 2 >= n_lines")
+    layouts = aggregate(common, [*kind, "share"], layout="listagg(symbol, '') WITHIN GROUP (ORDER BY at)")
+
+    targets = []
+    for source, group in groupby(sorted(mapping_rows(layouts)), key=lambda row: row.import_name):
+        rows = list(group)
+        is_typed = sum(row.share for row in rows if row.prefix) >= 0.9
+        for row in [row for row in rows if row.prefix] if is_typed else [max(rows, key=lambda row: row.share)]:
+            route = Route(row.prefix, "c0", 1, len(row.prefix)) if is_typed else None
+            starts = list(_field_starts(row.layout, len(row.prefix) if is_typed else 0))
+            lengths = [end - start for start, end in zip(starts, starts[1:])] + [None]
+            columns = [(f"at {start + 1}", TargetColumn("", "c0", start + 1, size)) for start, size in zip(starts, lengths)]
+            targets.append(_target(source, columns, route))
+    return targets
+
+
+def split_by_record_type(records: DataFrame, mapping: Mapping) -> list[Target]:
+    """Split each target by the field, if any, whose few values decide which other fields are filled."""
+    staged = stage(records, mapping).selectExpr("*", "transform(staged_values, value -> value IS NOT NULL) AS filled")
+    words = staged.selectExpr("target_table", "filled", "posexplode(array_prepend(staged_values, 'all')) AS (place, word)")
+    candidate = ["target_table", "place", "word"]
+    shapes = aggregate(words.where("word RLIKE '^[A-Za-z][A-Za-z_-]{0,19}$'"), [*candidate, "filled"], n="count(*)")
+    rates = aggregate(
+        shapes.selectExpr("*", "posexplode(filled) AS (at, is_filled)"), [*candidate, "at"], n_rows="sum(n)", rate="sum(IF(is_filled, n, 0)) / sum(n)"
+    )
+    profiles = aggregate(rates, [*candidate, "n_rows"], rates="sort_array(collect_list(struct(at, rate))).rate")
+    profiles = materialize(profiles)
+    totals = profiles.where("place = 0").selectExpr("target_table", "n_rows AS n_all")
+    frequent = skew_safe_join(profiles.where("place > 0"), totals, ["target_table"]).where(f"n_rows >= n_all * {_MIN_ROUTE_SHARE}")
+    found = sorted(mapping_rows(frequent))
+    return [part for target in mapping.targets for part in _parts(target, [r for r in found if r.target_table == target.name])]
+
+
+def _parts(target: Target, profiles: list) -> list[Target]:
+    def n_decided(values: list) -> int:
+        if sum(value.n_rows / value.n_all for value in values) < 0.9:
+            return 0
+        return sum(max(rates) >= 0.9 and min(rates) <= 0.02 for rates in zip(*(value.rates for value in values)))
+
+    fields = [list(values) for _, values in groupby(profiles, key=lambda row: row.place)]
+    best = max(fields, key=n_decided, default=[])
+    if not n_decided(best):
+        return [target]
+    key = target.columns[best[0].place - 1]
+    return [
+        _target(
+            target.source,
+            [(column.name, column) for column, rate in zip(target.columns, value.rates) if rate > 0 and column is not key],
+            Route(value.word, key.path),
+        )
+        for value in best
+    ]
+
+
+def _field_starts(layout: str, offset: int) -> Iterator[int]:
+    """Dates are found first, since they may touch other digits on both sides."""
+    for is_date, part in enumerate(re.split(_DATE, layout[offset:])):
+        starts = [0] if is_date % 2 else [field.start() for field in re.finditer(_FIXED_FIELD, part)]
+        yield from (offset + start for start in starts)
+        offset += len(part)
+
+
+def _target(source: str, labelled: list[tuple[str, TargetColumn]], route: Route | None = None) -> Target:
+    """A target whose columns are named after their labels, made plain and unique."""
+    columns: dict[str, TargetColumn] = {}
+    for label, column in labelled:
+        name = re.sub(r"[\W_]+", "_", label.lower()).strip("_") or "field"
+        while name in columns:
+            name += "_2"
+        columns[name] = replace(column, name=name)
+    return Target(f"{source}.{route.key if route else 'records'}", source, tuple(columns.values()), route)
