@@ -25,7 +25,7 @@ _MIN_ROUTE_SHARE = 0.02
 # A fixed-width layout is read off one symbol per position: 0 mostly zeros, 9 digits, A capitals,
 # a other text, a blank for padding, and a point or dash for itself.
 _DATE = r"([09]{4}-[09]{2}-[09]{2}|[09]{2}\.[09]{2}\.[09]{4})"
-_FIXED_FIELD = r" *[09]+\.[09]+| *A?0*9(?:9|0(?!0))*| *A?0+|A?a[a ]*|A+(?![a09]) *|[^ ] *"
+_FIXED_FIELD = r" *[09]+\.[09]+| *A?0*9(?:9|0(?!0))*| *A?0+|A?a[a ]*|A+(?!a) *|[^ ] *"
 
 
 def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:

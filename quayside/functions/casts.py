@@ -16,44 +16,49 @@ _INTEGER = r"[+-]?[0-9]++"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # The spellings of the two truth values, in any case.
 _TRUE = "(?i:t|true|y|yes|on|1)"
 _FALSE = "(?i:f|false|n|no|off|0)"
 _MAX_PRECISION = 38
+# Dates that exist in every year.
+_SAFE_DATE = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 
 
 @dataclass(frozen=True)
 class TargetType:
-    """A declared type: its broad kind, the Spark type that holds it and, for text, its greatest length."""
+    """A declared type: its broad kind, the Spark type that holds it, and text that is sure to convert."""
 
     kind: str
     spark_type: str
+    safe_spelling: str = ""
     max_length: int | None = None
 
 
 _PLAIN_TYPES = {
     "varchar": TargetType("text", "STRING"),
     "text": TargetType("text", "STRING"),
-    "int2": TargetType("integer", "SMALLINT"),
-    "int4": TargetType("integer", "INT"),
-    "int8": TargetType("integer", "BIGINT"),
-    "float8": TargetType("decimal", "DOUBLE"),
-    "bool": TargetType("bool", "BOOLEAN"),
-    "date": TargetType("date", "DATE"),
-    "timestamp": TargetType("timestamp", "TIMESTAMP_NTZ"),
+    "int2": TargetType("integer", "SMALLINT", "[+-]?0*[0-9]{1,4}"),
+    "int4": TargetType("integer", "INT", "[+-]?0*[0-9]{1,9}"),
+    "int8": TargetType("integer", "BIGINT", "[+-]?[0-9]{1,18}"),
+    "float8": TargetType("decimal", "DOUBLE", r"[+-]?[0-9]{1,300}+(?:\.[0-9]*+)?"),
+    "bool": TargetType("bool", "BOOLEAN", f"{_TRUE}|{_FALSE}"),
+    "date": TargetType("date", "DATE", _SAFE_DATE),
+    "timestamp": TargetType("timestamp", "TIMESTAMP_NTZ", _SAFE_DATE + _TIME),
 }
-_SPELLINGS = {"integer": _INTEGER, "date": _DATE, "timestamp": _TIMESTAMP}
+_SPELLINGS = {"integer": _INTEGER, "date": _DATE, "timestamp": _DATE + _TIME}
 
 
 def parse_type(name: str) -> TargetType | None:
     """The type spelled exactly as ``name``, or None if there is none."""
     if sized := re.fullmatch(r"varchar\(([1-9][0-9]{0,8})\)", name):
-        return TargetType("text", "STRING", int(sized[1]))
+        return TargetType("text", "STRING", max_length=int(sized[1]))
     if scaled := re.fullmatch(r"numeric\(([1-9][0-9]*),([0-9]+)\)", name):
         precision, scale = int(scaled[1]), int(scaled[2])
         if scale <= precision <= _MAX_PRECISION:
-            return TargetType("decimal", f"DECIMAL({precision},{scale})")
+            # One digit is kept in reserve for rounding up.
+            safe = rf"[+-]?(?=[0-9])0*+[0-9]{{0,{precision - scale - 1}}}+(?:\.[0-9]*+)?" if precision > scale else "0"
+            return TargetType("decimal", f"DECIMAL({precision},{scale})", safe)
     return _PLAIN_TYPES.get(name)
 
 
@@ -86,6 +91,15 @@ def cast_fails(value: str, type_name: str) -> str:
     return f"({value} IS NOT NULL AND {cast_to(value, type_name)} IS NULL)"
 
 
+def cast_may_fail(value: str, type_name: str) -> str:
+    """A cheap screen for ``cast_fails`` on a set value: one pattern clears all but rare spellings."""
+    target = parse_type(type_name)
+    if target is None or target.kind == "text":
+        return literal(target is None)
+    whole_value = rf"\A(?:{target.safe_spelling})\z"
+    return f"NOT {value} RLIKE {literal(whole_value)}"
+
+
 def _spelled(value: str, pattern: str) -> str:
     padded = rf"\A\s*+{pattern}\s*+\z"
     return f"({value} RLIKE {literal(padded)})"

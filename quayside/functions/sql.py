@@ -49,17 +49,19 @@ def switch(subject: str, branches: Mapping[str, str] | Mapping[int, str], defaul
     return f"CASE {whens} ELSE {default} END" if whens else default
 
 
-def wide_switch(subject: str, branches: Mapping[str, str] | Mapping[int, str], default: str) -> str:
-    """A ``switch`` whose code grows with the mapping, for a subject that is never null.
+def unfused(expression: str, set_column: str) -> str:
+    """The expression, kept out of whole-stage code generation. ``set_column`` must never be null.
 
-    Whole-stage code generation would put all branches into one method, too large for the JVM to compile
-    and five times slower for it. A lambda, here in a branch that no row takes, makes Spark generate the
-    operator on its own, split into small methods.
+    A fused stage puts all branches of a CASE into one method. Past 8000 bytes the JVM will not compile
+    that, and it runs five times slower. A lambda, here in a branch that no row takes, makes Spark generate
+    the operator on its own, split into small methods.
     """
-    plain = switch(subject, branches, default)
-    if plain == default:
-        return default
-    return f"IF({subject} IS NULL, get(transform(array(0), unused -> {default}), 0), {plain})"
+    return f"IF({set_column} IS NULL, {interpreted('NULL')}, {expression})"
+
+
+def interpreted(expression: str) -> str:
+    """The expression inside a lambda, for which Spark generates no code. Suits a large one over few rows."""
+    return f"get(transform(array(0), unused -> {expression}), 0)"
 
 
 def moment(time: datetime) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import sql
@@ -25,7 +24,7 @@ def learn_source_of_lines(
     files = materialize(source_recognition.file_features(tables["raw_lines"]))
     earlier, recent = _split(files, "received_at", cutoff)
     known = sql.is_in("import_name", tables.mapping("import_source").source_names)
-    model = _stored(spark, source_recognition.train(earlier.where(known)), model_path)
+    model = source_recognition.train(earlier.where(known), model_path or new_folder(spark, "model"))
     return source_recognition.predict(model, recent)
 
 
@@ -37,7 +36,8 @@ def learn_column_types(
     examples = column_types.column_examples(stage_deliveries(deliveries), deliveries.mapping)
     dated = materialize(examples.join(deliveries.summary.select(*DELIVERY, "received_at"), DELIVERY))
     earlier, recent = _split(dated, "received_at", cutoff)
-    predicted = column_types.predict(_stored(spark, column_types.train(earlier), model_path), recent)
+    model = column_types.train(earlier, model_path or new_folder(spark, "model"))
+    predicted = column_types.predict(model, recent)
     return predicted.select("task_id", "target_table", "target_column", "declared_kind", "predicted_kind")
 
 
@@ -48,16 +48,9 @@ def learn_task_failure_risk(
     tables = Tables(spark, folder)
     tasks = current_tasks(tables["task_board"], tables["task_updates"]).drop("n_updates")
     earlier, recent = _split(materialize(failure_risk.with_outcome(tasks)), "start_time", cutoff)
-    model = _stored(spark, failure_risk.train(earlier), model_path)
+    model = failure_risk.train(earlier, model_path or new_folder(spark, "model"))
     return failure_risk.predict(model, recent).select("task_id", "failed", "risk")
 
 
 def _split(rows: DataFrame, time_column: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(f"{time_column} < {sql.moment(cutoff)}"), rows.where(f"{time_column} >= {sql.moment(cutoff)}")
-
-
-def _stored(spark: SparkSession, model: PipelineModel | None, path: str | None) -> PipelineModel | None:
-    """Save the model under ``path``, which must be new, or else in the scratch folder."""
-    if model is not None:
-        model.save(path or new_folder(spark, "model"))
-    return model

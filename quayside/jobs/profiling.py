@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions import sql
 from quayside.functions.text import clean
 from quayside.operators import profiling, sketches
-from quayside.operators.checks import REPORTED_CHECKS, bad_values
-from quayside.operators.staging import stage_deliveries
+from quayside.operators.checks import REPORTED_CHECKS, check_deliveries
 from quayside.sources.tables import LEASE_FIELDS, Tables
 
 
@@ -42,8 +41,7 @@ def approx_distinct_field_values(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """The bad values behind at least 2 percent of their column's regex and lookup findings."""
     tables = Tables(spark, folder)
-    deliveries = tables.deliveries()
-    report = bad_values(stage_deliveries(deliveries), deliveries.mapping, REPORTED_CHECKS, tables.published())
+    report = check_deliveries(tables.deliveries(), REPORTED_CHECKS, tables.published())
     return sketches.frequent_offenders(report)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.casts import cast_to
 from quayside.operators import constraints, lookups, trends
-from quayside.operators.checks import CAST, LOOKUP, REGEX, REPORTED_CHECKS, bad_rows, bad_values, wide_report
+from quayside.operators.checks import CAST, LOOKUP, REGEX, REPORTED_CHECKS, bad_rows, bad_values, check_deliveries, wide_report
 from quayside.operators.staging import stage_deliveries, stage_table
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
 from quayside.scratch import materialize
@@ -32,7 +32,7 @@ LEASE_LOOKUPS = Target(
 def regex_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """List and store every staged value that breaks its column's pattern, with counts."""
     deliveries = Tables(spark, folder).deliveries()
-    report = bad_values(stage_deliveries(deliveries), deliveries.mapping, [REGEX])
+    report = check_deliveries(deliveries, [REGEX])
     return _listing(WorkingTables(Warehouse.scratch(spark)).reports.replace(deliveries.keys, report), "rgx_check_name")
 
 
@@ -40,14 +40,14 @@ def lookup_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """List and store every staged value that its lookup table lacks, with counts."""
     tables = Tables(spark, folder)
     deliveries = tables.deliveries("column_router")
-    report = bad_values(stage_deliveries(deliveries), deliveries.mapping, [LOOKUP], tables.published())
+    report = check_deliveries(deliveries, [LOOKUP], tables.published())
     return _listing(WorkingTables(Warehouse.scratch(spark)).reports.replace(deliveries.keys, report), "lookup_table")
 
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """List the staged values that would stop a typed publish, before it is tried."""
     deliveries = Tables(spark, folder).deliveries("column_router")
-    return _listing(bad_values(stage_deliveries(deliveries), deliveries.mapping, [CAST]), "target_type")
+    return _listing(check_deliveries(deliveries, [CAST]), "target_type")
 
 
 def regex_report_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def error_report_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which findings are new, recurring or resolved against the source's previous delivery."""
     tables = Tables(spark, folder)
     deliveries = tables.deliveries()
-    report = bad_values(stage_deliveries(deliveries), deliveries.mapping, REPORTED_CHECKS, tables.published())
+    report = check_deliveries(deliveries, REPORTED_CHECKS, tables.published())
     return trends.report_changes(report, deliveries.keys)
 
 

@@ -48,11 +48,12 @@ def column_examples(staged: DataFrame, mapping: Mapping) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
+def train(examples: DataFrame, path: str) -> PipelineModel | None:
+    """Learn the examples' ``declared_kind`` and save the model under ``path``."""
     # The tree samples its split candidates, so the examples get a layout that depends on their content alone.
     n_partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = examples.repartition(n_partitions, "task_id").sortWithinPartitions("means", "declared_kind")
-    return fit_classifier(ordered, "declared_kind", DecisionTreeClassifier(maxDepth=8, seed=0))
+    return fit_classifier(ordered, "declared_kind", DecisionTreeClassifier(maxDepth=8, seed=0), path)
 
 
 def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:

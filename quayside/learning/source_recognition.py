@@ -53,8 +53,9 @@ def file_features(lines: DataFrame) -> DataFrame:
     return files.select(*DELIVERY, "received_at", features.alias("features"))
 
 
-def train(files: DataFrame) -> PipelineModel | None:
-    return fit_classifier(files, "import_name", NaiveBayes())
+def train(files: DataFrame, path: str) -> PipelineModel | None:
+    """Learn the files' ``import_name`` and save the model under ``path``."""
+    return fit_classifier(files, "import_name", NaiveBayes(), path)
 
 
 def predict(model: PipelineModel | None, files: DataFrame) -> DataFrame:

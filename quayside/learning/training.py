@@ -10,12 +10,17 @@ from quayside.functions import sql
 from quayside.scratch import measure
 
 
-def fit_classifier(examples: DataFrame, label: str, estimator: Estimator) -> PipelineModel | None:
-    """Fit on ``features`` and a text ``label`` with few values; None without examples. The model adds ``predicted``."""
+def fit_classifier(examples: DataFrame, label: str, estimator: Estimator, path: str) -> PipelineModel | None:
+    """Fit on ``features`` and a text ``label`` with few values, and save under the new ``path``.
+
+    The model adds the column ``predicted``. Without examples there is no model.
+    """
     examples, facts = measure(examples.select("features", label), labels=f"collect_set({label})")
     labels = sorted(facts["labels"])
     if not labels:
         return None
     number = f"double(array_position({sql.array(map(sql.literal, labels))}, {label}) - 1)"
     fitted = estimator.fit(examples.selectExpr("features", f"{number} AS label"))
-    return PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    model = PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    model.save(path)
+    return model

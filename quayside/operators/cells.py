@@ -48,7 +48,7 @@ class Cells:
 
     def switch(self, result: Callable[[NumberedColumn], str], default: str) -> str:
         """An expression that differs from column to column."""
-        return sql.wide_switch("column_id", {each.number: result(each) for each in self.columns}, default)
+        return sql.switch("column_id", {each.number: result(each) for each in self.columns}, default)
 
     def names(self) -> list[str]:
         """``target_table`` and ``target_column`` of the cell's column."""
@@ -63,31 +63,31 @@ class Cells:
         With ``with_keys``, a row of a lookup table also offers its key to each column that refers to it.
         Such a cell has that column's id, ``is_key``, and ``admitted`` if the row meets the lookup's filter.
         """
-        first_slot, offered, column_ids, is_key, filters = {}, {}, [], [], {}
+        ids, values, key_flags, filters = {}, {}, {}, {}
         for target in self._targets:
             scope = Scope.of_staged(target)
+            own = [each for each in self.columns if each.target is target]
             referrers = [each for each in self.columns if with_keys and each.parent is target]
-            first_slot[target.name] = str(len(column_ids))
-            keys = (scope.field(each.column.lookup.column) or sql.NULL_TEXT for each in referrers)
-            offered[target.name] = f"concat(staged_values, {sql.array(keys)})" if referrers else "staged_values"
-            column_ids += [each.number for each in self.columns if each.target is target]
+            ids[target.name] = sql.array(str(each.number) for each in own + referrers)
+            if referrers:
+                keys = (scope.field(each.column.lookup.column) or sql.NULL_TEXT for each in referrers)
+                values[target.name] = f"concat(staged_values, {sql.array(keys)})"
+                key_flags[target.name] = sql.array(["NULL"] * len(own) + ["true"] * len(referrers))
             for each in referrers:
                 if each.column.lookup.condition is not None:
-                    filters[len(column_ids)] = Expression(scope, each.column.lookup.condition, is_condition=True)
-                column_ids.append(each.number)
-            is_key += [False] * len(target.columns) + [True] * len(referrers)
+                    filters[each.number] = Expression(scope, each.column.lookup.condition, is_condition=True)
 
         rows, bound = bind(staged, filters.values())
-        admitted = sql.switch("_slot", {slot: bound[test] for slot, test in filters.items()}, "true")
-        return (
-            rows.selectExpr("*", f"{sql.switch('target_table', first_slot, 'CAST(NULL AS INT)')} AS _first")
-            .selectExpr("*", f"posexplode({sql.switch('target_table', offered, 'staged_values')}) AS (_at, value)")
-            .selectExpr("*", "_first + _at AS _slot")
-            .selectExpr(
-                *(sql.identifier(name) for name in staged.columns if name != "staged_values"),
-                f"{sql.pick('_slot', column_ids, 'INT')} AS column_id",
-                "value",
-                f"{sql.pick('_slot', is_key, 'BOOLEAN')} AS is_key",
-                f"{admitted} AS admitted",
-            )
+        admitted = sql.switch("column_id", {number: bound[test] for number, test in filters.items()}, "true")
+        arrays = (
+            sql.switch("target_table", ids, "CAST(NULL AS ARRAY<INT>)"),
+            sql.switch("target_table", values, "staged_values"),
+            sql.switch("target_table", key_flags, sql.array([], "BOOLEAN")),
+        )
+        return rows.selectExpr("*", f"inline(arrays_zip({', '.join(arrays)})) AS (column_id, value, _key)").selectExpr(
+            *(sql.identifier(name) for name in staged.columns if name != "staged_values"),
+            "column_id",
+            "value",
+            "_key IS NOT NULL AS is_key",
+            f"_key IS NULL OR {admitted} AS admitted",
         )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
-from quayside.functions.casts import cast_fails
+from quayside.functions.casts import cast_fails, cast_may_fail
 from quayside.functions.regex import usable_pattern
 from quayside.operators.cells import Cells, NumberedColumn
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.lookups import VALUE, Published, PublishedKeys, lookup_misses, tally
+from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping
-from quayside.sources.deliveries import DELIVERY, LINE
+from quayside.sources.deliveries import DELIVERY, LINE, Deliveries
 
 REGEX, LOOKUP, CAST = "regex", "lookup", "cast"
 REPORTED_CHECKS = (REGEX, LOOKUP)
@@ -23,6 +25,8 @@ ALL_CHECKS = (REGEX, LOOKUP, CAST)
 STAGED_TABLE = [*DELIVERY, "target_table"]
 STAGED_ROW = [*LINE, "target_table"]
 
+_MAX_FUSED_PATTERNS = 28
+
 
 def bad_values(
     staged: DataFrame, mapping: Mapping, checks: Sequence[str], published: Published | None = None
@@ -33,17 +37,16 @@ def bad_values(
     aggregation; values that pass and have no lookup never reach its shuffle.
     """
     cells = Cells(mapping)
-    looks_up = cells.having(lambda each: each.column.lookup and LOOKUP in checks)
     suspects = _suspects(cells.explode(staged, with_keys=LOOKUP in checks), cells, checks)
-    values = tally(suspects, breaks_regex="bool_or(breaks_regex)", breaks_cast="bool_or(breaks_cast)")
-    values = values.where("n_rows > 0 AND (n_keys = 0 OR breaks_regex OR breaks_cast)")
-    values = PublishedKeys(cells, published if published and LOOKUP in checks else {}).flag_unknown(values)
+    values = tally(suspects, "check_kind").where("n_rows > 0 AND n_keys = 0")
+    if LOOKUP in checks:
+        values = PublishedKeys(cells, published or {}).flag_unknown(values)
     rules = {
         REGEX: cells.constant(lambda each: each.column.check_name),
         LOOKUP: cells.constant(lambda each: each.column.lookup and each.column.lookup.table),
         CAST: cells.constant(lambda each: each.column.type_name),
     }
-    return _by_check(values, f"{looks_up} AND is_unknown").selectExpr(
+    return _confirmed(values, cells, checks).selectExpr(
         *DELIVERY,
         *cells.names(),
         "check_kind",
@@ -54,6 +57,27 @@ def bad_values(
     )
 
 
+def checked_part(mapping: Mapping, checks: Sequence[str]) -> Mapping:
+    """The mapping without the columns that ``checks`` never read, which a report then need not stage."""
+    needed = set()
+    for each in Cells(mapping).columns:
+        if _is_checked(each, checks):
+            needed.add((each.target.name, each.column.name))
+        if each.parent and LOOKUP in checks:
+            needed.update((each.parent.name, column.name) for column in each.parent.columns)
+    targets = (
+        replace(target, columns=tuple(column for column in target.columns if (target.name, column.name) in needed))
+        for target in mapping.targets
+    )
+    return Mapping(mapping.sources, tuple(targets))
+
+
+def check_deliveries(deliveries: Deliveries, checks: Sequence[str], published: Published | None = None) -> DataFrame:
+    """The long report straight from raw lines, with nothing stored in between."""
+    mapping = checked_part(deliveries.mapping, checks)
+    return bad_values(stage(deliveries.records(), mapping), mapping, checks, published)
+
+
 def bad_rows(staged: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
     """The staged rows that fail any check, with sorted ``reasons`` such as ``regex:postcode``.
 
@@ -63,7 +87,8 @@ def bad_rows(staged: DataFrame, mapping: Mapping, published: Published) -> DataF
     misses = lookup_misses(staged, cells, published).selectExpr("*", "true AS is_unknown")
     flagged = skew_safe_join(_suspects(cells.explode(staged), cells, ALL_CHECKS), misses, VALUE, "left")
     reason = f"concat(check_kind, ':', {cells.constant(lambda each: each.column.name)})"
-    return aggregate(_by_check(flagged, "is_unknown"), STAGED_ROW, reasons=f"sort_array(collect_list({reason}))")
+    findings = _confirmed(flagged, cells, ALL_CHECKS)
+    return aggregate(findings, STAGED_ROW, reasons=f"sort_array(collect_list({reason}))")
 
 
 def regex_violations(staged: DataFrame, mapping: Mapping) -> DataFrame:
@@ -104,21 +129,35 @@ def _breaks_regex(each: NumberedColumn) -> str:
     return f"NOT value RLIKE {sql.literal(pattern)}" if pattern else "false"
 
 
-def _breaks_cast(each: NumberedColumn) -> str:
-    return cast_fails("value", each.column.type_name)
+def _may_break_cast(each: NumberedColumn) -> str:
+    return cast_may_fail("value", each.column.type_name)
+
+
+def _confirmed(suspects: DataFrame, cells: Cells, checks: Sequence[str]) -> DataFrame:
+    """The suspects that really are findings. Only the few values that the screen held back are cast."""
+    fails = cells.switch(lambda each: cast_fails("value", each.column.type_name), "false")
+    proofs = {LOOKUP: "is_unknown", CAST: sql.interpreted(fails)}
+    return suspects.where(sql.switch("check_kind", {kind: proofs[kind] for kind in checks if kind in proofs}, "true"))
 
 
 def _suspects(exploded: DataFrame, cells: Cells, checks: Sequence[str]) -> DataFrame:
-    """The set values that take part in a lookup or are flagged ``breaks_regex`` or ``breaks_cast``."""
-    looks_up = cells.having(lambda each: each.column.lookup and LOOKUP in checks)
-    regex = cells.switch(_breaks_regex, "false") if REGEX in checks else "false"
-    cast = cells.switch(_breaks_cast, "false") if CAST in checks else "false"
-    return exploded.selectExpr(
-        "*", f"NOT is_key AND {regex} AS breaks_regex", f"NOT is_key AND {cast} AS breaks_cast"
-    ).where(f"value IS NOT NULL AND ({looks_up} OR breaks_regex OR breaks_cast)")
-
-
-def _by_check(flagged: DataFrame, misses_lookup: str) -> DataFrame:
-    flags = {REGEX: "breaks_regex", LOOKUP: misses_lookup, CAST: "breaks_cast"}
-    kinds = sql.array(f"IF({flag}, '{kind}', NULL)" for kind, flag in flags.items())
-    return flagged.selectExpr("*", f"explode({kinds}) AS check_kind").where("check_kind IS NOT NULL")
+    """Each set value with the ``check_kind``s for which it is not yet cleared; a lookup never is."""
+    kinds = cells.switch(
+        lambda each: sql.array(sql.literal(kind) for kind in checks if _is_checked(each, [kind])), sql.array([])
+    )
+    screens = {REGEX: _breaks_regex, CAST: _may_break_cast}
+    screens = {kind: screens[kind] for kind in checks if kind in screens}
+    tests = {kind: f"NOT is_key AND {cells.switch(screen, 'false')}" for kind, screen in screens.items()}
+    is_suspect = sql.switch("check_kind", tests, "true")
+    if len({screen(each) for screen in screens.values() for each in cells.columns}) > _MAX_FUSED_PATTERNS:
+        is_suspect = sql.unfused(is_suspect, "check_kind")
+    return exploded.where("value IS NOT NULL").selectExpr("*", f"explode({kinds}) AS check_kind").where(is_suspect)
+
+
+def _is_checked(each: NumberedColumn, checks: Sequence[str]) -> bool:
+    applies = {
+        REGEX: _breaks_regex(each) != "false",
+        LOOKUP: each.column.lookup is not None,
+        CAST: _may_break_cast(each) != "false",
+    }
+    return any(applies[kind] for kind in checks)

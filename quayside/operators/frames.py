@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,10 +37,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition an input that has too few splits to keep all cores busy; larger inputs are left alone."""
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Even out an input that the cluster would read in a single wave of uneven splits, ahead of costly work.
+
+    Such an input is small, so the shuffle is cheap. Larger inputs balance themselves and are left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

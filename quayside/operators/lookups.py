@@ -30,19 +30,18 @@ VALUE = [*COLUMN, "value"]
 _KEY = ["lookup_id", "value"]
 
 
-def tally(cells: DataFrame, **aggregates: str) -> DataFrame:
+def tally(cells: DataFrame, *further_keys: str) -> DataFrame:
     """Per delivery, column and value: the rows that use it and the lookup rows that offer it.
 
     ``n_offered`` ignores the lookup's filter and ``n_keys`` honours it.
     """
     return aggregate(
         cells,
-        VALUE,
+        [*VALUE, *further_keys],
         n_rows="count_if(NOT is_key)",
         first_line_no="min(IF(is_key, NULL, line_no))",
         n_offered="count_if(is_key)",
         n_keys="count_if(is_key AND admitted)",
-        **aggregates,
     )
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from quayside.scratch import materialize
 
 BLOCK = "_block"
-_BLOCK_BITS = 12
+_BLOCK_BITS = 11
 
 
 def block_of(position: str) -> Column:
-    """The run of 4096 consecutive positions in which a line number or serial id lies."""
+    """The run of 2048 consecutive positions in which a line number or serial id lies."""
     return F.expr(f"shiftright({position}, {_BLOCK_BITS})")
 
 

@@ -69,9 +69,9 @@ def visibility_by_reader(sources: DataFrame, grants: DataFrame, children: Mappin
     per_role = aggregate(per_source.dropna(subset="origin"), ["origin"], sources="collect_list(import_name)", **sums)
     owners = [row.maintainer_role for row in mapping_rows(sources.select(*ROLE))]
     readers = reach(_edges(grants).selectExpr("node AS origin", "origin AS node"), owners)
-    seen = skew_safe_join(readers.withColumnRenamed("node", "reader"), per_role, ["origin"])
-    everyone = _names(grants).withColumnRenamed("name", "reader")
-    return aggregate(union_all([seen, everyone]), ["reader"], sources="sort_array(flatten(collect_list(sources)))", **sums)
+    seen = skew_safe_join(readers.withColumnRenamed("node", "name"), per_role, ["origin"])
+    everyone = _names(grants).join(seen, "name", "left").withColumnRenamed("name", "reader")
+    return aggregate(everyone, ["reader"], sources="sort_array(flatten(collect_list(sources)))", **sums)
 
 
 def audit_task_roles(board: DataFrame, sources: DataFrame, grants: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from quayside.plans.binding import Expression, Scope, bind
 from quayside.plans.mapping import Mapping, Target, TargetColumn
 from quayside.sources.deliveries import LINE, Deliveries
 
+_MAX_FUSED_COLUMNS = 12
+
 
 class BoundTargets:
     """The routes, row filters and value paths of a mapping's targets, as SQL over ``records``.
@@ -59,8 +61,7 @@ class BoundTargets:
         return Expression(self._scopes[target.source], text)
 
     def _filters(self, target: Target) -> list[Expression]:
-        texts = dict.fromkeys(column.row_filter for column in target.columns if column.row_filter is not None)
-        return [Expression(self._scopes[target.source], text, is_condition=True) for text in texts]
+        return [Expression(self._scopes[target.source], text, is_condition=True) for text in target.row_filters]
 
 
 def per_source(targets: Iterable[Target], item: Callable[[Target], str]) -> str:
@@ -89,15 +90,22 @@ def stage(
     """One staged row per record and target that takes it, with the record's ``keep`` columns."""
     bound = BoundTargets(records, mapping, fields)
     targets = mapping.staged_targets
-    values = sql.wide_switch("target_table", {t.name: bound.trimmed_values(t) for t in targets}, sql.array([]))
-    tokens = per_column(targets, lambda column: column.null_token)
+    offers = {}
+    for target in targets:
+        row = f"({sql.literal(target.name)} AS target_table, {bound.trimmed_values(target)} AS _values)"
+        offers.setdefault(target.source, []).append(f"IF({bound.is_staged(target)}, {row}, NULL)")
+    no_rows = sql.array([], "STRUCT<target_table: STRING, _values: ARRAY<STRING>>")
+    rows = sql.switch("import_name", {source: sql.array(each) for source, each in offers.items()}, no_rows)
+    if sum(len(target.columns) for target in targets) > _MAX_FUSED_COLUMNS:
+        rows = sql.unfused(rows, "import_name")
     width = max((len(target.columns) for target in targets), default=0)
     nulled = sql.array(f"nullif(get(_values, {at}), get(_tokens, {at}))" for at in range(width))
+    # An outer expansion also keeps later filters from being pushed into, and repeating, the projection.
     return (
-        bound.records.selectExpr("*", f"explode({targets_where(targets, bound.is_staged)}) AS target_table")
+        bound.records.selectExpr(*keep, f"{rows} AS _rows")
+        .selectExpr(*keep, "inline_outer(_rows)")
         .where("target_table IS NOT NULL")
-        .selectExpr(*keep, "target_table", f"{values} AS _values")
-        .selectExpr("*", f"{tokens} AS _tokens")
+        .selectExpr("*", f"{per_column(targets, lambda column: column.null_token)} AS _tokens")
         .selectExpr(*keep, "target_table", f"slice({nulled}, 1, size(_values)) AS staged_values")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -68,7 +69,7 @@ class Lookup:
 
 @dataclass(frozen=True)
 class TargetColumn:
-    """One column of a target. ``path``, ``row_filter`` and ``pattern`` are in PostgreSQL's dialect."""
+    """One column of a target. ``path`` and ``pattern`` are in PostgreSQL's dialect."""
 
     name: str
     path: str = "c0"
@@ -79,7 +80,6 @@ class TargetColumn:
     check_name: str | None = None
     pattern: str | None = None
     lookup: Lookup | None = None
-    row_filter: str | None = None
 
 
 @dataclass(frozen=True)
@@ -94,12 +94,13 @@ class Route:
 
 @dataclass(frozen=True)
 class Target:
-    """A table fed by a source, with its columns in order. Without a route it takes every record."""
+    """A table fed by a source. It takes the records on its route, or all, that meet its ``row_filters``."""
 
     name: str
     source: str
     columns: tuple[TargetColumn, ...] = ()
     route: Route | None = None
+    row_filters: tuple[str, ...] = ()
 
     @property
     def has_lookup(self) -> bool:
@@ -137,13 +138,11 @@ class Mapping:
         )
         tokens = {source.import_name: source.null_value for source in sources}
         patterns = {check.rgx_check_name: check.check_expression for check in checks}
-        columns_of: dict[tuple[str, str], list[TargetColumn]] = {}
+        columns_of = defaultdict(list)
         for row in sorted(columns, key=_column_order):
-            if row.import_name in tokens:
-                column = _column(row, tokens[row.import_name], patterns.get(row.rgx_check_name))
-                columns_of.setdefault((row.import_name, row.target_table), []).append(column)
+            columns_of[row.import_name, row.target_table].append(row)
         targets = [
-            _target(row, columns_of.get((row.import_name, row.target_table), []))
+            _target(row, columns_of[row.import_name, row.target_table], tokens[row.import_name], patterns)
             for row in sorted(routers, key=lambda row: row.target_table)
             if row.import_name in tokens
         ]
@@ -202,11 +201,13 @@ def _source(row: Row) -> Source:
     )
 
 
-def _target(row: Row, columns: list[TargetColumn]) -> Target:
+def _target(row: Row, column_rows: list[Row], source_token: str, patterns: dict[str, str]) -> Target:
     route = None
     if row.routing_key is not None and row.routing_key_path is not None:
         route = Route(row.routing_key, row.routing_key_path, row.routing_key_from, row.routing_key_length)
-    return Target(row.target_table, row.import_name, tuple(columns), route)
+    columns = tuple(_column(each, source_token, patterns.get(each.rgx_check_name)) for each in column_rows)
+    filters = dict.fromkeys(each.row_filter for each in column_rows if each.row_filter is not None)
+    return Target(row.target_table, row.import_name, columns, route, tuple(filters))
 
 
 def _column(row: Row, source_token: str, pattern: str | None) -> TargetColumn:
@@ -221,5 +222,4 @@ def _column(row: Row, source_token: str, pattern: str | None) -> TargetColumn:
         check_name=row.rgx_check_name,
         pattern=pattern,
         lookup=Lookup(row.lookup_table, row.lookup_column, row.lookup_filter) if has_lookup else None,
-        row_filter=row.row_filter,
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.functions.fields import field_named, has_open_quote, occurrences, outside_quotes, split_fields
-from quayside.operators.frames import aggregate
+from quayside.operators.frames import aggregate, spread
 from quayside.operators.joins import SideTable
 from quayside.operators.ordering import BLOCK, block_of, number_rows
 from quayside.plans.mapping import Mapping, Source
@@ -26,6 +26,11 @@ DELIVERY = ["task_id", "import_name"]
 LINE = [*DELIVERY, "line_no"]
 MALFORMED = "malformed line"
 
+_TOTALS = {"sources": "collect_set(import_name)", "text_bytes": "coalesce(sum(text_bytes), 0)"}
+# Text per task. Staging costs far more per byte than adaptive execution assumes when it merges partitions.
+_MIN_TASK_BYTES = 1 << 20
+_MAX_TASK_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -39,24 +44,18 @@ class Deliveries:
     mapping: Mapping
     _lines: DataFrame
     _heads: SideTable
-    _may_repeat: bool
+    _is_prepared: bool
     _is_selection: bool = False
 
     @classmethod
-    def of(cls, lines: DataFrame, mapping: Mapping) -> Deliveries:
-        """The deliveries in stored lines, which may be resent and in any order. Unknown sources are skipped."""
-        known = lines.where(sql.is_in("import_name", mapping.source_names))
-        return cls._inspect(apply_line_steps(known, mapping), mapping, may_repeat=True)
-
-    @classmethod
-    def of_prepared(cls, lines: DataFrame, mapping: Mapping) -> Deliveries:
-        """The deliveries in lines that are distinct and have passed the pre-import steps."""
-        return cls._inspect(lines.selectExpr("*", "false AS dropped"), mapping, may_repeat=False)
+    def of(cls, lines: DataFrame, mapping: Mapping, prepared: bool = False) -> Deliveries:
+        """The deliveries in stored lines, which may be resent and in any order. Unknown sources are skipped.
 
-    @classmethod
-    def _inspect(cls, lines: DataFrame, mapping: Mapping, may_repeat: bool) -> Deliveries:
-        heads = SideTable.of(_summarize(lines, mapping), sources="collect_set(import_name)")
-        return cls(mapping.only(heads.facts["sources"]), lines, heads, may_repeat)
+        ``prepared`` says that the lines are distinct and have already passed the pre-import steps.
+        """
+        lines = lines.where(sql.is_in("import_name", mapping.source_names))
+        heads = SideTable.of(_summarize(_all_kept(lines) if prepared else apply_line_steps(lines, mapping), mapping), **_TOTALS)
+        return cls(mapping.only(heads.facts["sources"]), lines, heads, prepared)
 
     @property
     def summary(self) -> DataFrame:
@@ -78,7 +77,7 @@ class Deliveries:
     def among(self, wanted: DataFrame) -> Deliveries:
         """Only the deliveries whose ``task_id`` and ``import_name`` occur in ``wanted``."""
         chosen = self.summary.join(wanted, DELIVERY, "left_semi")
-        heads = SideTable.of(chosen, sources="collect_set(import_name)")
+        heads = SideTable.of(chosen, **_TOTALS)
         return replace(self, mapping=self.mapping.only(heads.facts["sources"]), _heads=heads, _is_selection=True)
 
     def lines(self) -> DataFrame:
@@ -86,7 +85,7 @@ class Deliveries:
 
         Records have ``field_names`` and ``field_values``; other lines have no values.
         """
-        return self._classified(self._lines).selectExpr(
+        return self._classified().selectExpr(
             *LINE,
             "line_text",
             "line_kind",
@@ -97,7 +96,7 @@ class Deliveries:
     def records(self) -> DataFrame:
         """The well-formed data lines, as ``field_names`` and ``field_values`` in file order."""
         return (
-            self._classified(self._lines.where("NOT dropped"))
+            self._classified()
             .where("line_kind = 'record'")
             .selectExpr(*LINE, "field_names", f"{_fields('line_text', self.mapping)} AS field_values")
         )
@@ -107,7 +106,7 @@ class Deliveries:
         heads = self._heads.narrowed(lambda summary: summary.where("NOT well_formed"))
         return (
             replace(self, _heads=heads, _is_selection=True)
-            ._classified(self._lines.where("NOT dropped"))
+            ._classified()
             .where("line_kind = 'malformed'")
             .selectExpr(
                 *LINE,
@@ -119,8 +118,8 @@ class Deliveries:
             )
         )
 
-    def _classified(self, lines: DataFrame) -> DataFrame:
-        return _with_shape(self._with_heads(lines), self.mapping).selectExpr(
+    def _classified(self) -> DataFrame:
+        return _with_shape(self._with_heads(), self.mapping).selectExpr(
             "*",
             f"""CASE WHEN dropped THEN 'dropped'
                      WHEN line_no = first_line_no AND {_has_headers(self.mapping)} THEN 'header'
@@ -128,20 +127,26 @@ class Deliveries:
                      ELSE 'malformed' END AS line_kind""",
         )
 
-    def _with_heads(self, lines: DataFrame) -> DataFrame:
+    def _with_heads(self) -> DataFrame:
         """Give each distinct line its delivery's layout, shuffling the lines at most once."""
         heads = self._heads.narrowed(
             lambda summary: summary.select(*DELIVERY, "first_line_no", "field_names", "well_formed")
         )
-        lines = lines.select(*LINE, "line_text", "dropped", block_of("line_no").alias(BLOCK))
+        lines = self._lines.select(*LINE, "line_text", block_of("line_no").alias(BLOCK))
+        blocks = lines.select(*DELIVERY, BLOCK)
         if heads.fits_broadcast and self._is_selection:
             lines = heads.join_to(lines, DELIVERY, "left_semi")
-        if self._may_repeat:
-            lines = distinct_lines(lines)
+        if self._is_prepared:
+            lines = _all_kept(lines)
+        else:
+            lines = distinct_lines(apply_line_steps(lines.repartition(self._n_tasks(), *DELIVERY, BLOCK), self.mapping))
         if heads.fits_broadcast:
             return heads.join_to(lines, DELIVERY)
-        blocks = self._lines.select(*DELIVERY, block_of("line_no").alias(BLOCK)).distinct()
-        return lines.join(blocks.join(heads.frame, DELIVERY).hint("shuffle_hash"), [*DELIVERY, BLOCK])
+        return lines.join(blocks.distinct().join(heads.frame, DELIVERY), [*DELIVERY, BLOCK])
+
+    def _n_tasks(self) -> int:
+        size, cores = self._heads.facts["text_bytes"], self._lines.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, size // _MIN_TASK_BYTES + 1), size // _MAX_TASK_BYTES + 1)
 
 
 def apply_line_steps(lines: DataFrame, mapping: Mapping) -> DataFrame:
@@ -164,6 +169,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_before", before).where("NOT _before <=> line_no").drop("_before")
 
 
+def spread_lines(rows: DataFrame) -> DataFrame:
+    """Even out stored records or staged rows, which lie in one folder per source or target."""
+    return spread(rows, "task_id", block_of("line_no"))
+
+
 def renumbered_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:
     """The lines left after the pre-import steps, with gapless ``prepared_no`` and whether they ``changed``."""
     known = lines.where(sql.is_in("import_name", mapping.source_names))
@@ -212,6 +222,10 @@ def is_delimited(mapping: Mapping) -> str:
     return sql.is_in("import_name", (source.name for source in mapping.sources if source.delimiter))
 
 
+def _all_kept(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "false AS dropped")
+
+
 def _has_headers(mapping: Mapping) -> str:
     return sql.is_in("import_name", (source.name for source in mapping.sources if source.has_headers))
 
@@ -255,6 +269,7 @@ def _summarize(lines: DataFrame, mapping: Mapping) -> DataFrame:
         _with_shape(lines, mapping).selectExpr(
             *DELIVERY,
             f"{received_at} AS received_at",
+            "octet_length(line_text) + 1 AS text_bytes",
             f"IF(dropped, NULL, struct(line_no, n_fields, IF({has_headers}, line_text, NULL) AS header)) AS line",
             "IF(open_quote AND NOT dropped, line_no, NULL) AS open_line",
         ),
@@ -263,6 +278,7 @@ def _summarize(lines: DataFrame, mapping: Mapping) -> DataFrame:
         ragged="min(line.n_fields) <> max(line.n_fields)",
         last_open_line="max(open_line)",
         n_stored="count(*)",
+        text_bytes="sum(text_bytes)",
         received_at="min(received_at)",
     )
     return totals.selectExpr(
@@ -274,5 +290,6 @@ def _summarize(lines: DataFrame, mapping: Mapping) -> DataFrame:
         f"""head IS NULL OR NOT ragged
             AND (last_open_line IS NULL OR last_open_line = head.line_no AND {has_headers}) AS well_formed""",
         "n_stored",
+        "text_bytes",
         "received_at",
     )

@@ -45,7 +45,7 @@ def open_files(decoded: DataFrame, mapping: Mapping) -> Iterator[OpenFiles]:
         lines, unreadable = split_decoded(stored)
         prepared = apply_line_steps(lines, mapping).where("NOT dropped")
         with spilled(join_quoted_lines(prepared, mapping)) as joined:
-            yield OpenFiles(lines, Deliveries.of_prepared(joined, mapping), unreadable)
+            yield OpenFiles(lines, Deliveries.of(joined, mapping, prepared=True), unreadable)
 
 
 def join_quoted_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:

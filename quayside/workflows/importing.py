@@ -21,7 +21,7 @@ from quayside.plans.mapping import Mapping, Target
 from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse, split_name
 from quayside.sinks.working_tables import WorkingTables
-from quayside.sources.deliveries import DELIVERY, MALFORMED, Deliveries
+from quayside.sources.deliveries import DELIVERY, MALFORMED, Deliveries, spread_lines
 from quayside.workflows.loading import open_uploads
 
 _COUNTS = ("n_staged", "n_regex", "n_lookup")
@@ -171,12 +171,15 @@ def _import(
     )
 
     raw = working.raw.replace(owners, deliveries.well_formed().records())
-    staged = working.store_staged(owners, stage(raw, mapping), mapping)
-    checks = () if published is None else REPORTED_CHECKS
+    staged = working.store_staged(owners, stage(spread_lines(raw), mapping), mapping)
+    if published is None:
+        findings = working.reports.read().limit(0)
+    else:
+        findings = bad_values(spread_lines(staged), mapping, REPORTED_CHECKS, published)
     report, _ = run_together(
         spark,
         [
-            lambda: working.reports.replace(owners, bad_values(staged, mapping, checks, published)),
+            partial(working.reports.replace, owners, findings),
             partial(working.register_steps, publish_steps(accepted, mapping)),
         ],
     )
