@@ -1,6 +1,7 @@
 """Helpers for comparing rows."""
 
 import inspect
+import math
 import pkgutil
 from collections import Counter
 from importlib import import_module
@@ -44,4 +45,8 @@ def assert_same_rows(actual, expected):
 def _hashable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_hashable, value))
-    return float(f"{value:.9e}") if isinstance(value, float) else value
+    if isinstance(value, float):
+        # Rounded in binary: a decimal cut would fall exactly on the halves that means of round numbers give.
+        fraction, exponent = math.frexp(value)
+        return math.ldexp(round(fraction * 2**36), exponent - 36)
+    return value
