@@ -83,19 +83,22 @@ def cast_to(value: str, type_name: str) -> str:
         WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {value} END AS {target.spark_type})"""
 
 
+def takes_any_text(type_name: str) -> bool:
+    """Whether no value can fail to convert to the named type."""
+    target = parse_type(type_name)
+    return target is not None and target.kind == "text"
+
+
 def cast_fails(value: str, type_name: str) -> str:
     """Whether ``value`` is set but does not convert to the named type."""
-    target = parse_type(type_name)
-    if target and target.kind == "text":
-        return "false"
-    return f"({value} IS NOT NULL AND {cast_to(value, type_name)} IS NULL)"
+    return "false" if takes_any_text(type_name) else f"({value} IS NOT NULL AND {cast_to(value, type_name)} IS NULL)"
 
 
 def cast_may_fail(value: str, type_name: str) -> str:
-    """A cheap screen for ``cast_fails`` on a set value: one pattern clears all but rare spellings."""
+    """A cheap screen that is true wherever ``cast_fails`` is: one pattern clears all but rare spellings."""
     target = parse_type(type_name)
     if target is None or target.kind == "text":
-        return literal(target is None)
+        return cast_fails(value, type_name)
     whole_value = rf"\A(?:{target.safe_spelling})\z"
     return f"NOT {value} RLIKE {literal(whole_value)}"
 

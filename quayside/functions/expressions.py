@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from quayside.functions.casts import cast_to, parse_type
@@ -92,6 +93,20 @@ def to_spark_sql(text: str, field: Callable[[str], str], json_value: JsonValue)
     return _joined(pieces).sql
 
 
+def field_names_in(text: str | None) -> set[str]:
+    """The fields that an expression reads; none if it is missing or cannot be understood."""
+    names = set()
+
+    def note(name: str) -> str:
+        names.add(name)
+        return "NULL"
+
+    with suppress(ExpressionError):
+        to_spark_sql(text or "", note, lambda document, _: document)
+        return names
+    return set()
+
+
 @dataclass
 class _Respeller:
     tokens: deque[str]

@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.casts import cast_to
 from quayside.operators import constraints, lookups, trends
-from quayside.operators.checks import CAST, LOOKUP, REGEX, REPORTED_CHECKS, bad_rows, bad_values, check_deliveries, wide_report
-from quayside.operators.staging import stage_deliveries, stage_table
+from quayside.operators.cells import CAST, LOOKUP, REGEX
+from quayside.operators.checks import (
+    REPORTED_CHECKS,
+    bad_values,
+    check_deliveries,
+    checked_part,
+    stage_for_checks,
+    wide_report,
+)
+from quayside.operators.staging import stage_table
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
-from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse
-from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.tables import BUILDINGS, LEASE_FIELDS, LEASE_ROW, LEASE_SOURCE, Tables
+from quayside.workflows.repair import store_report
 
 CHECKED_CONTRACT_COLUMNS = ("lease_no", "building_code", "tenant_name", "contact", "start_date", "monthly_rent")
 
@@ -31,17 +38,15 @@ LEASE_LOOKUPS = Target(
 
 def regex_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """List and store every staged value that breaks its column's pattern, with counts."""
-    deliveries = Tables(spark, folder).deliveries()
-    report = check_deliveries(deliveries, [REGEX])
-    return _listing(WorkingTables(Warehouse.scratch(spark)).reports.replace(deliveries.keys, report), "rgx_check_name")
+    report = store_report(Warehouse.scratch(spark), Tables(spark, folder).deliveries(), REGEX)
+    return _listing(report, "rgx_check_name")
 
 
 def lookup_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """List and store every staged value that its lookup table lacks, with counts."""
     tables = Tables(spark, folder)
-    deliveries = tables.deliveries("column_router")
-    report = check_deliveries(deliveries, [LOOKUP], tables.published())
-    return _listing(WorkingTables(Warehouse.scratch(spark)).reports.replace(deliveries.keys, report), "lookup_table")
+    report = store_report(Warehouse.scratch(spark), tables.deliveries("column_router"), LOOKUP, tables.published())
+    return _listing(report, "lookup_table")
 
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +58,7 @@ def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 def regex_report_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per lease task, with the offending values of each checked contract column."""
     tables = Tables(spark, folder)
-    leases, mapping = tables.lease_records(), tables.mapping().only_targets(["lease.contracts"])
+    leases, mapping = tables.lease_records(), checked_part(tables.mapping().only_targets(["lease.contracts"]), [REGEX])
     findings = bad_values(stage_table(leases, mapping, LEASE_SOURCE, LEASE_FIELDS), mapping, [REGEX])
     return wide_report(findings, leases, CHECKED_CONTRACT_COLUMNS)
 
@@ -70,15 +75,15 @@ def lookup_report_wide(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_report_null_aware(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup report under three-valued logic, and how many misses a null key hides."""
     tables = Tables(spark, folder)
-    deliveries = tables.deliveries("column_router")
-    return lookups.null_aware_report(stage_deliveries(deliveries), deliveries.mapping, tables.published())
+    staged, mapping = stage_for_checks(tables.deliveries("column_router"), [LOOKUP])
+    return lookups.null_aware_report(staged, mapping, tables.published())
 
 
 def explain_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Say why each value misses its lookup, and suggest the key that was probably meant."""
     tables = Tables(spark, folder)
-    deliveries = tables.deliveries("column_router")
-    return lookups.explain_misses(stage_deliveries(deliveries), deliveries.mapping, tables.published())
+    staged, mapping = stage_for_checks(tables.deliveries("column_router"), [LOOKUP])
+    return lookups.explain_misses(staged, mapping, tables.published())
 
 
 def validate_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +104,7 @@ def validate_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def source_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's volume and error rate by month, over load, regex, lookup and cast findings."""
     tables = Tables(spark, folder)
-    deliveries = tables.deliveries()
-    staged = materialize(stage_deliveries(deliveries))
-    return trends.monthly_quality(deliveries, staged, bad_rows(staged, deliveries.mapping, tables.published()))
+    return trends.monthly_quality(tables.deliveries(), tables.published())
 
 
 def error_report_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import sql
+from quayside.operators.cells import REGEX
+from quayside.operators.checks import checked_part
 from quayside.operators.frames import aggregate, empty_frame, union_all
 from quayside.operators.staging import stage_table
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
@@ -52,7 +54,7 @@ def stream_route_to_targets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_regex_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a running regex report over all lease targets while raw rows arrive."""
     tables, report = Tables(spark, folder), live_reports.regex_report_table(Warehouse.scratch(spark))
-    mapping = tables.mapping().only([LEASE_SOURCE])
+    mapping = checked_part(tables.mapping().only([LEASE_SOURCE]), [REGEX])
     staged = stage_table(tables.stream("raw_leases"), mapping, LEASE_SOURCE, LEASE_FIELDS)
     live_reports.follow_regex_violations(report, staged, mapping, "loaded_at", StreamRun.once(spark)).awaitTermination()
     return report.read()

@@ -10,7 +10,7 @@ from quayside.operators.cells import Cells
 from quayside.operators.checks import STAGED_ROW, bad_rows
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable
-from quayside.operators.lookups import VALUE, Published
+from quayside.operators.lookups import VALUE, Published, lookup_cells
 from quayside.plans.mapping import Mapping
 from quayside.scratch import materialize
 from quayside.sources.deliveries import DELIVERY
@@ -21,12 +21,8 @@ def cascade_rejections(staged: DataFrame, mapping: Mapping, published: Published
 
     The loop works on the lookup links alone, and a delivery leaves it as soon as a wave spares it.
     """
-    cells = Cells(mapping)
-    links = (
-        cells.explode(staged, with_keys=True)
-        .where(f"{cells.having(lambda each: each.parent)} AND value IS NOT NULL AND admitted")
-        .drop("admitted")
-    )
+    referring = [each for each in Cells(mapping).columns if each.parent]
+    links = lookup_cells(staged, referring).where("admitted").drop("admitted", "check_kind")
     wave = SideTable.of(bad_rows(staged, mapping, published).select(*STAGED_ROW))
     waves = []
     for number in count():

@@ -1,13 +1,14 @@
-"""Staged rows taken apart into single values, the form in which all checks run.
+"""Staged rows taken apart into single values, so that one aggregation serves the columns of all targets.
 
-In this form the plan grows with the number of distinct patterns and types, not with the number of
-columns, and one aggregation serves the lookups of all targets.
+A cell carries the number of its column. All else about the column is a constant in the plan that this
+number selects, so cells stay narrow and need no join with the mapping.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,10 @@ from quayside.functions import sql
 from quayside.plans.binding import Expression, Scope, bind
 from quayside.plans.mapping import Mapping, Target, TargetColumn
 
+REGEX, LOOKUP, CAST = "regex", "lookup", "cast"
+
+_MAX_FUSED_PICKS = 24
+
 
 @dataclass(frozen=True)
 class NumberedColumn:
@@ -26,25 +31,48 @@ class NumberedColumn:
     parent: Target | None
 
 
+@dataclass(frozen=True)
+class Pick:
+    """Asks for a column's values on behalf of one check. ``when`` turns SQL for a value into a condition.
+
+    With ``is_key`` it asks instead for the keys that the rows of the column's parent offer to its lookup.
+    """
+
+    owner: NumberedColumn
+    check_kind: str
+    when: Callable[[str], str]
+    is_key: bool = False
+
+    @property
+    def target(self) -> Target:
+        return self.owner.parent if self.is_key else self.owner.target
+
+    @property
+    def position(self) -> int:
+        """The value's place in a staged row; -1, which reads as null, if the parent lacks the key column."""
+        column = self.owner.column
+        found = self.target.position(column.lookup.column if self.is_key else column.name)
+        return -1 if found is None else found
+
+    @property
+    def condition(self) -> str:
+        return self.when(f"get(staged_values, {self.position})")
+
+
 class Cells:
     """Numbers a mapping's columns and builds SQL that depends on a cell's ``column_id``."""
 
     def __init__(self, mapping: Mapping) -> None:
-        self._targets = mapping.staged_targets
         siblings = {(target.source, target.name): target for target in mapping.targets}
-        pairs = [(target, column) for target in self._targets for column in target.columns]
-        self.columns = [
-            NumberedColumn(number, target, column, column.lookup and siblings.get((target.source, column.lookup.table)))
-            for number, (target, column) in enumerate(pairs)
-        ]
-
-    def having(self, test: Callable[[NumberedColumn], object]) -> str:
-        """Whether the cell's column passes ``test``."""
-        return sql.is_in("column_id", (each.number for each in self.columns if test(each)))
+        self.columns: list[NumberedColumn] = []
+        for target in mapping.staged_targets:
+            for column in target.columns:
+                parent = siblings.get((target.source, column.lookup.table)) if column.lookup else None
+                self.columns.append(NumberedColumn(len(self.columns), target, column, parent))
 
     def constant(self, value: Callable[[NumberedColumn], str | int | None], element_type: str = "STRING") -> str:
         """A constant that belongs to the cell's column."""
-        return f"CAST({sql.pick('column_id', map(value, self.columns))} AS {element_type})"
+        return sql.pick("column_id", map(value, self.columns), element_type)
 
     def switch(self, result: Callable[[NumberedColumn], str], default: str) -> str:
         """An expression that differs from column to column."""
@@ -57,37 +85,57 @@ class Cells:
             f"{self.constant(lambda each: each.column.name)} AS target_column",
         ]
 
-    def explode(self, staged: DataFrame, with_keys: bool = False) -> DataFrame:
-        """One row per staged value, nulls included, with ``column_id`` and ``value``.
-
-        With ``with_keys``, a row of a lookup table also offers its key to each column that refers to it.
-        Such a cell has that column's id, ``is_key``, and ``admitted`` if the row meets the lookup's filter.
-        """
-        ids, values, key_flags, filters = {}, {}, {}, {}
-        for target in self._targets:
-            scope = Scope.of_staged(target)
-            own = [each for each in self.columns if each.target is target]
-            referrers = [each for each in self.columns if with_keys and each.parent is target]
-            ids[target.name] = sql.array(str(each.number) for each in own + referrers)
-            if referrers:
-                keys = (scope.field(each.column.lookup.column) or sql.NULL_TEXT for each in referrers)
-                values[target.name] = f"concat(staged_values, {sql.array(keys)})"
-                key_flags[target.name] = sql.array(["NULL"] * len(own) + ["true"] * len(referrers))
-            for each in referrers:
-                if each.column.lookup.condition is not None:
-                    filters[each.number] = Expression(scope, each.column.lookup.condition, is_condition=True)
-
-        rows, bound = bind(staged, filters.values())
-        admitted = sql.switch("column_id", {number: bound[test] for number, test in filters.items()}, "true")
-        arrays = (
-            sql.switch("target_table", ids, "CAST(NULL AS ARRAY<INT>)"),
-            sql.switch("target_table", values, "staged_values"),
-            sql.switch("target_table", key_flags, sql.array([], "BOOLEAN")),
+    def explode(self, staged: DataFrame) -> DataFrame:
+        """One row per staged value, nulls included, with ``column_id`` and ``value``."""
+        first_ids = {each.target.name: str(each.number) for each in reversed(self.columns)}
+        return (
+            staged.selectExpr("*", f"{sql.switch('target_table', first_ids, '0')} AS _first")
+            .selectExpr("*", "posexplode(staged_values) AS (_at, value)")
+            .selectExpr(*_other_columns(staged), "_first + _at AS column_id", "value")
         )
-        return rows.selectExpr("*", f"inline(arrays_zip({', '.join(arrays)})) AS (column_id, value, _key)").selectExpr(
-            *(sql.identifier(name) for name in staged.columns if name != "staged_values"),
-            "column_id",
-            "value",
-            "_key IS NOT NULL AS is_key",
-            f"_key IS NULL OR {admitted} AS admitted",
+
+
+def pick_cells(staged: DataFrame, picks: Iterable[Pick]) -> DataFrame:
+    """The cells that ``picks`` ask for: ``column_id``, ``value``, ``check_kind``, ``is_key`` and ``admitted``.
+
+    A row is tested before it is taken apart, so values that pass never become rows. ``admitted`` is false
+    for a key whose row does not meet the lookup's filter.
+    """
+    by_target: dict[str, list[Pick]] = {}
+    for pick in picks:
+        by_target.setdefault(pick.target.name, []).append(pick)
+    ordered = [pick for group in by_target.values() for pick in group]
+    first_picks = dict(zip(by_target, map(str, accumulate(map(len, by_target.values()), initial=0))))
+    conditions = {name: sql.array(pick.condition for pick in group) for name, group in by_target.items()}
+    wanted = sql.switch("target_table", conditions, sql.array([], "BOOLEAN"))
+    if len(ordered) > _MAX_FUSED_PICKS:
+        wanted = sql.unfused(wanted, "target_table")
+
+    filters = {
+        pick.owner.number: Expression(Scope.of_staged(pick.target), condition, is_condition=True)
+        for pick in ordered
+        if pick.is_key and (condition := pick.owner.column.lookup.condition) is not None
+    }
+    rows, bound = bind(staged, filters.values())
+    meets_filter = sql.switch("column_id", {number: bound[test] for number, test in filters.items()}, "true")
+
+    def of_pick(value: Callable[[Pick], str | int | bool], element_type: str) -> str:
+        return sql.pick("_first + _at", map(value, ordered), element_type)
+
+    return (
+        rows.selectExpr("*", f"{sql.switch('target_table', first_picks, '0')} AS _first", f"{wanted} AS _wanted")
+        .selectExpr("*", "posexplode_outer(_wanted) AS (_at, _is_wanted)")
+        .where("_is_wanted")
+        .selectExpr(
+            *_other_columns(staged),
+            f"{of_pick(lambda pick: pick.owner.number, 'INT')} AS column_id",
+            f"get(staged_values, {of_pick(lambda pick: pick.position, 'INT')}) AS value",
+            f"{of_pick(lambda pick: pick.check_kind, 'STRING')} AS check_kind",
+            f"{of_pick(lambda pick: pick.is_key, 'BOOLEAN')} AS is_key",
+            f"NOT is_key OR {meets_filter} AS admitted",
         )
+    )
+
+
+def _other_columns(staged: DataFrame) -> list[str]:
+    return [sql.identifier(name) for name in staged.columns if name != "staged_values"]

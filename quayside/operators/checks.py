@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
-from quayside.functions.casts import cast_fails, cast_may_fail
+from quayside.functions.casts import cast_fails, cast_may_fail, takes_any_text
+from quayside.functions.expressions import field_names_in
 from quayside.functions.regex import usable_pattern
-from quayside.operators.cells import Cells, NumberedColumn
+from quayside.operators.cells import CAST, LOOKUP, REGEX, Cells, NumberedColumn, Pick, pick_cells
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import skew_safe_join
-from quayside.operators.lookups import VALUE, Published, PublishedKeys, lookup_misses, tally
+from quayside.operators.lookups import VALUE, Published, lookup_picks, unmatched
 from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping
 from quayside.sources.deliveries import DELIVERY, LINE, Deliveries
 
-REGEX, LOOKUP, CAST = "regex", "lookup", "cast"
 REPORTED_CHECKS = (REGEX, LOOKUP)
 ALL_CHECKS = (REGEX, LOOKUP, CAST)
 
 STAGED_TABLE = [*DELIVERY, "target_table"]
 STAGED_ROW = [*LINE, "target_table"]
 
-_MAX_FUSED_PATTERNS = 28
-
 
 def bad_values(
     staged: DataFrame, mapping: Mapping, checks: Sequence[str], published: Published | None = None
@@ -37,16 +36,13 @@ def bad_values(
     aggregation; values that pass and have no lookup never reach its shuffle.
     """
     cells = Cells(mapping)
-    suspects = _suspects(cells.explode(staged, with_keys=LOOKUP in checks), cells, checks)
-    values = tally(suspects, "check_kind").where("n_rows > 0 AND n_keys = 0")
-    if LOOKUP in checks:
-        values = PublishedKeys(cells, published or {}).flag_unknown(values)
+    values = unmatched(pick_cells(staged, _picks(cells, checks)), cells, published or {})
     rules = {
         REGEX: cells.constant(lambda each: each.column.check_name),
         LOOKUP: cells.constant(lambda each: each.column.lookup and each.column.lookup.table),
         CAST: cells.constant(lambda each: each.column.type_name),
     }
-    return _confirmed(values, cells, checks).selectExpr(
+    return (_without_castable(values, cells) if CAST in checks else values).selectExpr(
         *DELIVERY,
         *cells.names(),
         "check_kind",
@@ -58,24 +54,31 @@ def bad_values(
 
 
 def checked_part(mapping: Mapping, checks: Sequence[str]) -> Mapping:
-    """The mapping without the columns that ``checks`` never read, which a report then need not stage."""
-    needed = set()
-    for each in Cells(mapping).columns:
-        if _is_checked(each, checks):
-            needed.add((each.target.name, each.column.name))
-        if each.parent and LOOKUP in checks:
-            needed.update((each.parent.name, column.name) for column in each.parent.columns)
-    targets = (
-        replace(target, columns=tuple(column for column in target.columns if (target.name, column.name) in needed))
-        for target in mapping.targets
-    )
-    return Mapping(mapping.sources, tuple(targets))
+    """The mapping without the sources and columns that ``checks`` never read, which a report need not stage."""
+    needed: dict[str, set[str]] = {}
+    for pick in _picks(Cells(mapping), checks):
+        column = pick.owner.column
+        names = {column.lookup.column, *field_names_in(column.lookup.condition)} if pick.is_key else {column.name}
+        needed.setdefault(pick.target.name, set()).update(names)
+    targets = []
+    for target in mapping.targets:
+        columns = tuple(column for column in target.columns if column.name in needed.get(target.name, ()))
+        if target.name in needed and not columns:
+            # A lookup table without the key column still has rows, and their keys are null.
+            columns = target.columns[:1]
+        targets.append(replace(target, columns=columns))
+    return Mapping(mapping.sources, tuple(targets)).only(target.source for target in targets if target.columns)
+
+
+def stage_for_checks(deliveries: Deliveries, checks: Sequence[str]) -> tuple[DataFrame, Mapping]:
+    """Staged rows with only the values that ``checks`` read, and the mapping that describes them."""
+    mapping = checked_part(deliveries.mapping, checks)
+    return stage(deliveries.of_sources(mapping.source_names).records(), mapping), mapping
 
 
 def check_deliveries(deliveries: Deliveries, checks: Sequence[str], published: Published | None = None) -> DataFrame:
     """The long report straight from raw lines, with nothing stored in between."""
-    mapping = checked_part(deliveries.mapping, checks)
-    return bad_values(stage(deliveries.records(), mapping), mapping, checks, published)
+    return bad_values(*stage_for_checks(deliveries, checks), checks, published)
 
 
 def bad_rows(staged: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
@@ -84,10 +87,11 @@ def bad_rows(staged: DataFrame, mapping: Mapping, published: Published) -> DataF
     Reads ``staged`` twice, so it should be stored.
     """
     cells = Cells(mapping)
-    misses = lookup_misses(staged, cells, published).selectExpr("*", "true AS is_unknown")
-    flagged = skew_safe_join(_suspects(cells.explode(staged), cells, ALL_CHECKS), misses, VALUE, "left")
+    misses = unmatched(pick_cells(staged, _picks(cells, [LOOKUP])), cells, published)
+    suspects = pick_cells(staged, (pick for pick in _picks(cells, ALL_CHECKS) if not pick.is_key))
+    flagged = skew_safe_join(suspects, misses.selectExpr(*VALUE, "true AS is_miss"), VALUE, "left")
+    findings = _without_castable(flagged.where(f"is_miss OR check_kind <> '{LOOKUP}'"), cells)
     reason = f"concat(check_kind, ':', {cells.constant(lambda each: each.column.name)})"
-    findings = _confirmed(flagged, cells, ALL_CHECKS)
     return aggregate(findings, STAGED_ROW, reasons=f"sort_array(collect_list({reason}))")
 
 
@@ -95,7 +99,7 @@ def regex_violations(staged: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per violating value, with its staged row's other columns. Has no shuffle and suits streams."""
     cells = Cells(mapping)
     kept = [sql.identifier(name) for name in staged.columns if name not in ("target_table", "staged_values")]
-    return _suspects(cells.explode(staged), cells, [REGEX]).selectExpr(*kept, *cells.names(), "value AS bad_value")
+    return pick_cells(staged, _picks(cells, [REGEX])).selectExpr(*kept, *cells.names(), "value AS bad_value")
 
 
 def wide_report(findings: DataFrame, tasks: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -124,40 +128,21 @@ def table_totals(staged: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def _breaks_regex(each: NumberedColumn) -> str:
-    pattern = usable_pattern(each.column.pattern)
-    return f"NOT value RLIKE {sql.literal(pattern)}" if pattern else "false"
+def _picks(cells: Cells, checks: Sequence[str]) -> list[Pick]:
+    """Asks for each set value that a check cannot clear at a glance; a lookup never can."""
+    return [pick for each in cells.columns for pick in _column_picks(each) if pick.check_kind in checks]
 
 
-def _may_break_cast(each: NumberedColumn) -> str:
-    return cast_may_fail("value", each.column.type_name)
+def _column_picks(each: NumberedColumn) -> list[Pick]:
+    picks = lookup_picks(each)
+    if pattern := usable_pattern(each.column.pattern):
+        picks.append(Pick(each, REGEX, lambda value: f"NOT {value} RLIKE {sql.literal(pattern)}"))
+    if not takes_any_text(each.column.type_name):
+        picks.append(Pick(each, CAST, partial(cast_may_fail, type_name=each.column.type_name)))
+    return picks
 
 
-def _confirmed(suspects: DataFrame, cells: Cells, checks: Sequence[str]) -> DataFrame:
-    """The suspects that really are findings. Only the few values that the screen held back are cast."""
+def _without_castable(suspects: DataFrame, cells: Cells) -> DataFrame:
+    """Cast the few values that the screen held back, and drop those that convert after all."""
     fails = cells.switch(lambda each: cast_fails("value", each.column.type_name), "false")
-    proofs = {LOOKUP: "is_unknown", CAST: sql.interpreted(fails)}
-    return suspects.where(sql.switch("check_kind", {kind: proofs[kind] for kind in checks if kind in proofs}, "true"))
-
-
-def _suspects(exploded: DataFrame, cells: Cells, checks: Sequence[str]) -> DataFrame:
-    """Each set value with the ``check_kind``s for which it is not yet cleared; a lookup never is."""
-    kinds = cells.switch(
-        lambda each: sql.array(sql.literal(kind) for kind in checks if _is_checked(each, [kind])), sql.array([])
-    )
-    screens = {REGEX: _breaks_regex, CAST: _may_break_cast}
-    screens = {kind: screens[kind] for kind in checks if kind in screens}
-    tests = {kind: f"NOT is_key AND {cells.switch(screen, 'false')}" for kind, screen in screens.items()}
-    is_suspect = sql.switch("check_kind", tests, "true")
-    if len({screen(each) for screen in screens.values() for each in cells.columns}) > _MAX_FUSED_PATTERNS:
-        is_suspect = sql.unfused(is_suspect, "check_kind")
-    return exploded.where("value IS NOT NULL").selectExpr("*", f"explode({kinds}) AS check_kind").where(is_suspect)
-
-
-def _is_checked(each: NumberedColumn, checks: Sequence[str]) -> bool:
-    applies = {
-        REGEX: _breaks_regex(each) != "false",
-        LOOKUP: each.column.lookup is not None,
-        CAST: _may_break_cast(each) != "false",
-    }
-    return any(applies[kind] for kind in checks)
+    return suspects.where(f"check_kind <> '{CAST}' OR {sql.interpreted(fails)}")

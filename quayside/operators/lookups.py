@@ -2,20 +2,22 @@
 
 A lookup into a target of the same source sees the staged rows of the same delivery. Those need no join:
 the uses of a value and the keys that offer it meet in one aggregation, which also folds hot values before
-the shuffle. Any other lookup sees a published table, whose keys are joined to the aggregated values.
+the shuffle. Any other lookup sees a published table, whose keys are joined in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from collections.abc import Mapping as Named
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.functions.casts import cast_to
 from quayside.functions.text import ascii_upper
-from quayside.operators.cells import Cells, NumberedColumn
+from quayside.operators.cells import LOOKUP, Cells, NumberedColumn, Pick, pick_cells
 from quayside.operators.frames import aggregate, empty_frame
 from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.plans.binding import Expression, Scope, bind
@@ -30,14 +32,29 @@ VALUE = [*COLUMN, "value"]
 _KEY = ["lookup_id", "value"]
 
 
-def tally(cells: DataFrame, *further_keys: str) -> DataFrame:
-    """Per delivery, column and value: the rows that use it and the lookup rows that offer it.
+def lookup_picks(each: NumberedColumn, with_nulls: bool = False) -> list[Pick]:
+    """Asks for a column's values if it has a lookup, and for the keys on offer if those are staged too."""
+
+    def when(value: str) -> str:
+        return "true" if with_nulls else f"{value} IS NOT NULL"
+
+    uses = [Pick(each, LOOKUP, when)] if each.column.lookup else []
+    return uses + ([Pick(each, LOOKUP, when, is_key=True)] if each.parent else [])
+
+
+def lookup_cells(staged: DataFrame, columns: Iterable[NumberedColumn], with_nulls: bool = False) -> DataFrame:
+    """The cells that use or offer a key of the columns' lookups."""
+    return pick_cells(staged, (pick for each in columns for pick in lookup_picks(each, with_nulls)))
+
+
+def tally(cells: DataFrame) -> DataFrame:
+    """Per delivery, column, check and value: the rows that use it and the lookup rows that offer it.
 
     ``n_offered`` ignores the lookup's filter and ``n_keys`` honours it.
     """
     return aggregate(
         cells,
-        [*VALUE, *further_keys],
+        [*VALUE, "check_kind"],
         n_rows="count_if(NOT is_key)",
         first_line_no="min(IF(is_key, NULL, line_no))",
         n_offered="count_if(is_key)",
@@ -61,7 +78,11 @@ class PublishedKeys:
                 return -1
             return self._ids.setdefault((lookup, each.column.type_name if typed else "text"), len(self._ids))
 
-        self.lookup_id = f"{cells.constant(lookup_id, 'INT')} AS lookup_id"
+        self.lookup_id = cells.constant(lookup_id, "INT")
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._ids
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Per ``lookup_id`` and ``value``, null included: ``n_published`` rows, ``n_admitted`` by the filter."""
@@ -77,8 +98,8 @@ class PublishedKeys:
 
     def flag_unknown(self, values: DataFrame, admitted: SideTable | None = None) -> DataFrame:
         """Add ``is_unknown`` to a tally: no lookup row, staged or published, has the value."""
-        values = values.selectExpr("*", self.lookup_id)
-        if not self._ids:
+        values = values.selectExpr("*", f"{self.lookup_id} AS lookup_id")
+        if self.is_empty:
             return values.selectExpr("*", "n_keys = 0 AS is_unknown")
         found = (admitted or self.admitted(values.sparkSession)).join_to(values, _KEY, "left")
         return found.selectExpr("* EXCEPT (_published)", "n_keys = 0 AND _published IS NULL AS is_unknown")
@@ -98,15 +119,26 @@ class PublishedKeys:
         return rows.selectExpr(f"inline({sql.array(keys)})")
 
 
-def lookup_cells(staged: DataFrame, cells: Cells) -> DataFrame:
-    """The cells that use or offer a lookup key, nulls included."""
-    return cells.explode(staged, with_keys=True).where(cells.having(lambda each: each.column.lookup))
+def unmatched(suspects: DataFrame, cells: Cells, published: Published) -> DataFrame:
+    """The tally of the used values for which no lookup row vouches. Cells of other checks all stay.
+
+    Published keys that fit a broadcast are applied first, so that known values never reach the shuffle.
+    Larger ones are joined to the tally, in which a hot value has shrunk to one row per delivery.
+    """
+
+    def unoffered(rows: DataFrame) -> DataFrame:
+        return tally(rows).where("n_rows > 0 AND n_keys = 0")
+
+    keys = PublishedKeys(cells, published)
+    if keys.is_empty:
+        return unoffered(suspects)
+    admitted = keys.admitted(suspects.sparkSession)
 
+    def unpublished(rows: DataFrame) -> DataFrame:
+        located = rows.selectExpr("*", f"IF(check_kind = '{LOOKUP}', {keys.lookup_id}, -1) AS lookup_id")
+        return admitted.join_to(located, _KEY, "left_anti").drop("lookup_id")
 
-def lookup_misses(staged: DataFrame, cells: Cells, published: Published) -> DataFrame:
-    """The distinct values, per delivery and column, that no lookup row has."""
-    values = tally(lookup_cells(staged, cells).where("value IS NOT NULL")).where("n_rows > 0 AND n_keys = 0")
-    return PublishedKeys(cells, published).flag_unknown(values).where("is_unknown").select(*VALUE)
+    return unoffered(unpublished(suspects)) if admitted.fits_broadcast else unpublished(unoffered(suspects))
 
 
 def null_aware_report(staged: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
@@ -116,7 +148,7 @@ def null_aware_report(staged: DataFrame, mapping: Mapping, published: Published)
     admitted = keys.admitted(staged.sparkSession)
     published_null = sql.is_in("lookup_id", admitted.facts["with_null"])
     per_column = aggregate(
-        keys.flag_unknown(tally(lookup_cells(staged, cells)), admitted),
+        keys.flag_unknown(tally(lookup_cells(staged, cells.columns, with_nulls=True)), admitted),
         COLUMN,
         n_staged="sum(n_rows)",
         has_null_key=f"bool_or(value IS NULL AND n_keys > 0 OR {published_null})",
@@ -138,8 +170,8 @@ def explain_misses(staged: DataFrame, mapping: Mapping, published: Published) ->
     """
     cells = Cells(mapping)
     keys = PublishedKeys(cells, published)
-    values = tally(lookup_cells(staged, cells).where("value IS NOT NULL"))
-    values = materialize(keys.flag_unknown(values))
+    values = keys.flag_unknown(tally(lookup_cells(staged, cells.columns)))
+    values = materialize(values.where("is_unknown OR n_offered > 0"))
 
     own_scope, published_scope = "concat_ws('/', column_id, task_id, import_name)", "string(lookup_id)"
     forms = f"posexplode(array(value, {ascii_upper('value')}, trim(LEADING '0' FROM value))) AS (cause_no, form)"
@@ -179,9 +211,10 @@ def check_foreign_keys(
     """
     cells = Cells(mapping)
     keys = PublishedKeys(cells, published, typed=True)
-    typed = cells.switch(lambda each: _comparable("value", each.column.type_name) if each.column.lookup else "value", "value")
-    values = lookup_cells(staged, cells).selectExpr("* EXCEPT (value)", f"{typed} AS value")
-    values = tally(values).selectExpr("*", keys.lookup_id)
+    checked = [each for each in cells.columns if each.column.lookup]
+    typed = {each.number: _comparable("value", each.column.type_name) for each in checked}
+    values = lookup_cells(staged, checked).withColumn("value", F.expr(sql.switch("column_id", typed, "value")))
+    values = tally(values).selectExpr("*", f"{keys.lookup_id} AS lookup_id")
     referenced = SideTable.of(keys.counts(staged.sparkSession).where("value IS NOT NULL"))
     faults = referenced.join_to(values, _KEY, "left").selectExpr(
         *COLUMN,
@@ -190,17 +223,17 @@ def check_foreign_keys(
     )
 
     lookups_of: dict[str, list[str]] = {}
-    for each in cells.columns:
-        if each.column.lookup:
-            lookups_of.setdefault(each.target.source, []).append(str(each.number))
+    for each in checked:
+        lookups_of.setdefault(each.target.source, []).append(str(each.number))
     numbers = {source: sql.array(ids) for source, ids in lookups_of.items()}
     every_lookup = deliveries.selectExpr(
         *DELIVERY, f"explode({sql.switch('import_name', numbers, sql.array([], 'INT'))})", "0L", "0"
     )
     totals = aggregate(faults.union(every_lookup), COLUMN, n_orphans="sum(orphans)", repeats="sum(repeats)")
+    totals = totals.selectExpr("*", f"{keys.lookup_id} AS lookup_id")
     published_repeats = aggregate(referenced.frame, ["lookup_id"], published_repeats="count_if(n_published > 1)")
     return (
-        skew_safe_join(totals.selectExpr("*", keys.lookup_id), published_repeats, ["lookup_id"], "left")
+        skew_safe_join(totals, published_repeats, ["lookup_id"], "left")
         .selectExpr(*DELIVERY, *cells.names(), "n_orphans", "coalesce(published_repeats, repeats) AS n_repeated_keys")
         .selectExpr("*", "n_orphans = 0 AND n_repeated_keys = 0 AS accepted")
     )

@@ -88,8 +88,8 @@ def stage(
     records: DataFrame, mapping: Mapping, keep: Sequence[str] = LINE, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """One staged row per record and target that takes it, with the record's ``keep`` columns."""
-    bound = BoundTargets(records, mapping, fields)
     targets = mapping.staged_targets
+    bound = BoundTargets(records, mapping.only_targets(target.name for target in targets), fields)
     offers = {}
     for target in targets:
         row = f"({sql.literal(target.name)} AS target_table, {bound.trimmed_values(target)} AS _values)"

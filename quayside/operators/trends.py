@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.functions.text import clean
-from quayside.operators.checks import ALL_CHECKS
+from quayside.operators.checks import ALL_CHECKS, bad_rows
 from quayside.operators.frames import aggregate, newest, union_all
 from quayside.operators.joins import skew_safe_join
+from quayside.operators.lookups import Published
 from quayside.operators.ordering import with_previous
+from quayside.operators.staging import stage_deliveries
+from quayside.scratch import materialize
 from quayside.sources.deliveries import DELIVERY, Deliveries
 
 
@@ -66,8 +69,9 @@ def row_changes(raw: DataFrame, key: str, columns: Sequence[str], position: str)
     )
 
 
-def monthly_quality(deliveries: Deliveries, staged: DataFrame, invalid_rows: DataFrame) -> DataFrame:
+def monthly_quality(deliveries: Deliveries, published: Published) -> DataFrame:
     """Volume and error rate per source and month; a delivery counts for the month of its earliest line."""
+    staged = materialize(stage_deliveries(deliveries))
     has_reason = {
         f"n_{kind}_rows": f"count_if(exists(reasons, reason -> startswith(reason, '{kind}:')))" for kind in ALL_CHECKS
     }
@@ -75,7 +79,7 @@ def monthly_quality(deliveries: Deliveries, staged: DataFrame, invalid_rows: Dat
         deliveries.summary.selectExpr(*DELIVERY, "trunc(date(received_at), 'month') AS month_start"),
         aggregate(deliveries.malformed(), DELIVERY, n_malformed="count(*)"),
         aggregate(staged, DELIVERY, n_staged="count(*)"),
-        aggregate(invalid_rows, DELIVERY, **has_reason, n_bad="count(*)"),
+        aggregate(bad_rows(staged, deliveries.mapping, published), DELIVERY, **has_reason, n_bad="count(*)"),
     ]
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_malformed", "n_staged", *has_reason, "n_bad")}
     per_delivery = aggregate(union_all(parts), DELIVERY, month_start="max(month_start)", **sums)

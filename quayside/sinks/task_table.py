@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quayside.functions import sql
 from quayside.operators.frames import empty_frame
 from quayside.operators.joins import SideTable
 from quayside.sinks.warehouse import Warehouse, in_partitions
@@ -66,7 +67,9 @@ class TaskTable:
             return
         stored = self.warehouse.read(self.name)
         if partitions := self._partitions_of(stored.where(condition)):
-            changed = {name: F.expr(f"IF({condition}, {value}, {name})") for name, value in values.items()}
+            changed = {
+                name: F.expr(f"IF({condition}, {value}, {sql.identifier(name)})") for name, value in values.items()
+            }
             self.warehouse.overwrite_partitions(self.name, stored.where(in_partitions(partitions)).withColumns(changed))
 
     def _partitions_of(self, rows: DataFrame) -> list[Row]:

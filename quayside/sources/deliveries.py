@@ -54,7 +54,8 @@ class Deliveries:
         ``prepared`` says that the lines are distinct and have already passed the pre-import steps.
         """
         lines = lines.where(sql.is_in("import_name", mapping.source_names))
-        heads = SideTable.of(_summarize(_all_kept(lines) if prepared else apply_line_steps(lines, mapping), mapping), **_TOTALS)
+        stepped = _all_kept(lines) if prepared else apply_line_steps(lines, mapping)
+        heads = SideTable.of(_summarize(stepped, mapping), **_TOTALS)
         return cls(mapping.only(heads.facts["sources"]), lines, heads, prepared)
 
     @property
@@ -70,6 +71,13 @@ class Deliveries:
         heads = self._heads.narrowed(lambda summary: summary.where("well_formed"))
         return replace(self, _heads=heads)
 
+    def of_sources(self, names: Iterable[str]) -> Deliveries:
+        """Only the deliveries of the named sources."""
+        mapping = self.mapping.only(names)
+        wanted = sql.is_in("import_name", mapping.source_names)
+        heads = self._heads.narrowed(lambda summary: summary.where(wanted))
+        return replace(self, mapping=mapping, _lines=self._lines.where(wanted), _heads=heads)
+
     def refusals(self) -> DataFrame:
         """The deliveries that such a load refuses, with the ``reason``."""
         return self.summary.where("NOT well_formed").selectExpr(*DELIVERY, f"'{MALFORMED}' AS reason")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.status import is_active
-from quayside.operators.cells import Cells
-from quayside.operators.checks import regex_violations
+from quayside.operators.cells import LOOKUP, Cells
+from quayside.operators.checks import checked_part, regex_violations
 from quayside.operators.frames import aggregate
 from quayside.operators.lookups import Published, PublishedKeys, lookup_cells, tally
 from quayside.operators.staging import stage
@@ -57,11 +57,12 @@ def follow_lookup_misses(
     table: KeyedTable, lines: DataFrame, mapping: Mapping, published: Published, run: StreamRun
 ) -> StreamingQuery:
     """Keep the lookup misses of arriving lines. A miss is withdrawn when its lookup row arrives."""
+    mapping = checked_part(mapping, [LOOKUP])
     cells = Cells(mapping)
     keys = PublishedKeys(cells, published)
     admitted = keys.admitted(lines.sparkSession)
     staged = stage(standalone_records(lines, mapping), mapping)
-    totals = tally(lookup_cells(staged, cells).where("value IS NOT NULL")).where("n_rows > 0")
+    totals = tally(lookup_cells(staged, cells.columns)).where("n_rows > 0")
 
     def as_report(values: DataFrame, is_found: str) -> DataFrame:
         return values.selectExpr(*DELIVERY, *cells.names(), "value AS bad_value", "n_rows", f"{is_found} AS is_found")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from quayside.concurrency import run_together
 from quayside.functions import sql, status
 from quayside.operators.cascade import cascade_rejections
-from quayside.operators.checks import ALL_CHECKS, CAST, STAGED_ROW, STAGED_TABLE, bad_rows, bad_values, table_totals
+from quayside.operators.cells import CAST, LOOKUP
+from quayside.operators.checks import (
+    ALL_CHECKS,
+    STAGED_ROW,
+    STAGED_TABLE,
+    bad_rows,
+    bad_values,
+    stage_for_checks,
+    table_totals,
+)
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published
@@ -43,15 +52,15 @@ class Batch:
     @contextmanager
     def of(cls, deliveries: Deliveries, strict: bool = True) -> Iterator[Batch]:
         """Stage deliveries once, split by target. If ``strict``, one with a malformed line has no rows."""
-        batch = cls.for_one_pass(deliveries, strict)
-        with spilled(batch.rows, ["target_table"]) as rows:
-            yield replace(batch, rows=rows)
+        staged = stage_deliveries(deliveries.well_formed() if strict else deliveries)
+        with spilled(staged, ["target_table"]) as rows:
+            yield cls(deliveries.mapping, deliveries.summary.select(*DELIVERY, "well_formed"), rows)
 
     @classmethod
-    def for_one_pass(cls, deliveries: Deliveries, strict: bool = True) -> Batch:
-        """As ``of``, but without storing the rows, for a check that reads them only once."""
-        rows = stage_deliveries(deliveries.well_formed() if strict else deliveries)
-        return cls(deliveries.mapping, deliveries.summary.select(*DELIVERY, "well_formed"), rows)
+    def for_key_check(cls, deliveries: Deliveries) -> Batch:
+        """Only the lookup values and keys of all records, not stored: enough to judge foreign keys once."""
+        rows, mapping = stage_for_checks(deliveries, [LOOKUP])
+        return cls(mapping, deliveries.summary.select(*DELIVERY, "well_formed"), rows)
 
     @classmethod
     def stored(cls, warehouse: Warehouse, mapping: Mapping, tasks: str = "true") -> Batch:

@@ -1,4 +1,4 @@
-"""The review loop: correct staged values, then bring the stored error reports up to date."""
+"""Working with error reports: store them, correct the staged values, and bring the reports up to date."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
-from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values
+from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values, check_deliveries
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published
@@ -15,11 +15,20 @@ from quayside.operators.steps import LOOKUP_REPORT, REGEX_REPORT, selection
 from quayside.plans.mapping import Mapping, Target
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
+from quayside.sources.deliveries import Deliveries
 
 # Takes SQL for a staged value and gives SQL for the corrected one.
 Correction = Callable[[str], str]
 
 
+def store_report(
+    warehouse: Warehouse, deliveries: Deliveries, check_kind: str, published: Published | None = None
+) -> DataFrame:
+    """Run one kind of check on the deliveries, store its findings in place of earlier ones, and return them."""
+    owners = deliveries.keys.selectExpr("*", f"{sql.literal(check_kind)} AS check_kind")
+    return WorkingTables(warehouse).reports.replace(owners, check_deliveries(deliveries, [check_kind], published))
+
+
 def correct_staged(
     warehouse: Warehouse, target: Target, corrections: dict[str, Correction], task_id: int | None = None
 ) -> None:
@@ -27,10 +36,13 @@ def correct_staged(
     if unknown := [name for name in corrections if target.position(name) is None]:
         raise ValueError(f"{target.name} has no column {', '.join(unknown)}")
     corrected = sql.switch("name", {name: correct("value") for name, correct in corrections.items()}, "value")
-    WorkingTables(warehouse).staged.update(
+    working = WorkingTables(warehouse)
+    working.staged.update(
         f"target_table = {sql.literal(target.name)} AND {selection(task_id)}",
         {"staged_values": f"zip_with(column_names, staged_values, (name, value) -> {corrected})"},
     )
+    named = {name: correct(sql.identifier(name)) for name, correct in corrections.items()}
+    working.staged_table(target.name).update(selection(task_id), named)
 
 
 def refresh_reports(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from quayside.concurrency import run_together
 from quayside.functions import sql
 from quayside.functions.status import COMPLETED
-from quayside.operators.checks import CAST, LOOKUP, REGEX, STAGED_TABLE
+from quayside.operators.cells import CAST, LOOKUP, REGEX
+from quayside.operators.checks import STAGED_TABLE
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.steps import LOOKUP_REPORT, RAW, REGEX_REPORT, STAGED, selection
 from quayside.plans.mapping import Mapping
