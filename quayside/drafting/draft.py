@@ -9,14 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quayside.concurrency import run_together
+from quayside.drafting.fields import delimited_targets, json_target
+from quayside.drafting.fixed_width import fixed_width_targets
 from quayside.drafting.formats import guess_sources
-from quayside.drafting.layouts import delimited_targets, fixed_width_targets, json_target, split_by_record_type
+from quayside.drafting.record_types import split_by_record_type
 from quayside.functions import sql
 from quayside.operators.cells import Cells
 from quayside.operators.frames import aggregate, rows_frame
 from quayside.operators.profiling import count_values, match_patterns, type_profile
 from quayside.operators.staging import stage
-from quayside.plans.mapping import Mapping, TargetColumn, mapping_rows
+from quayside.plans.mapping import Mapping, Target, TargetColumn, mapping_rows
 from quayside.scratch import materialize
 from quayside.sources.deliveries import LINE, Deliveries, distinct_lines
 
@@ -41,8 +43,9 @@ def draft_mapping(lines: DataFrame, library: DataFrame) -> Mapping:
     delimited = [source.name for source in formats.sources if source.delimiter]
     fixed_width = [name for name in formats.source_names if name not in (*delimited, *json_sources)]
 
-    def targets_with_named_fields() -> list:
-        flat = delimited_targets(deliveries.summary, delimited) + [json_target(records, name) for name in sorted(json_sources)]
+    def targets_with_named_fields() -> list[Target]:
+        flat = delimited_targets(deliveries.summary, delimited)
+        flat += [json_target(records, name) for name in sorted(json_sources)]
         return split_by_record_type(records, Mapping(formats.sources, tuple(flat)))
 
     named, cut = run_together(
@@ -65,44 +68,54 @@ def mapping_table(spark: SparkSession, mapping: Mapping) -> DataFrame:
 
 
 def _with_types(records: DataFrame, mapping: Mapping, library: DataFrame) -> Mapping:
+    """Stage the records under the drafted paths, and settle each column by the values that it gets."""
     cells = Cells(mapping)
     counted = materialize(count_values(cells.explode(stage(records, mapping)), ["column_id"]))
     is_null_word = f"coalesce({sql.is_in('lower(value)', _NULL_WORDS)}, false)"
-    real = counted.where(f"NOT {is_null_word}")
-    number = "IF(value RLIKE '^[+-]?[0-9]+([.,][0-9]+)?$', length(regexp_extract(value, '{}', 1)), NULL)"
+    real, missing = counted.where(f"NOT {is_null_word}"), counted.where(is_null_word)
+    profiles, checks, tokens = run_together(
+        records.sparkSession, [partial(_profiles, real), partial(_checks, real, library), partial(_tokens, missing)]
+    )
+    patterns = {row.rgx_check_name: row.check_expression for row in mapping_rows(library)}
+
+    columns: dict[str, list[TargetColumn]] = {}
+    for each in cells.columns:
+        check, token = checks.get(each.number), tokens.get(each.number, "")
+        column = replace(each.column, null_token=token, check_name=check, pattern=patterns.get(check))
+        columns.setdefault(each.target.name, []).append(_typed(column, profiles.get(each.number)))
+    targets = (replace(target, columns=tuple(columns[target.name])) for target in mapping.staged_targets)
+    return Mapping(mapping.sources, tuple(targets))
+
+
+def _profiles(counted: DataFrame) -> dict[int, Row]:
+    digits = "IF(value RLIKE '^[+-]?[0-9]+([.,][0-9]+)?$', length(regexp_extract(value, '{}', 1)), NULL)"
     profiles = type_profile(
-        real,
+        counted,
         ["column_id"],
-        n_digits=f"max({number.format('([0-9]+)')})",
-        n_decimals=f"max({number.format('[.,]([0-9]+)')})",
+        n_digits=f"max({digits.format('([0-9]+)')})",
+        n_decimals=f"max({digits.format('[.,]([0-9]+)')})",
         n_comma_numbers="sum(IF(value RLIKE '^[+-]?[0-9]+,[0-9]+$', n, 0))",
         n_dotted_dates="sum(IF(value RLIKE '^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$', n, 0))",
     )
-    tokens = aggregate(counted.where(is_null_word), ["column_id"], token="max(struct(n, value)).value")
-    fitting = match_patterns(real, ["column_id"], library).where(f"n_values > 0 AND n_matching >= n_values * {_MIN_SHARE}")
-    profiles, tokens, fitting = run_together(
-        records.sparkSession, [partial(mapping_rows, table) for table in (profiles, tokens, fitting)]
-    )
-    profile_of, token_of = {row.column_id: row for row in profiles}, dict(tokens)
-    # Of the patterns that fit a column, the one that fits the fewest other columns says the most.
+    return {row.column_id: row for row in mapping_rows(profiles)}
+
+
+def _checks(counted: DataFrame, library: DataFrame) -> dict[int, str]:
+    """Of the patterns that fit a column, the one that fits the fewest other columns says the most."""
+    trials = match_patterns(counted, ["column_id"], library)
+    fitting = mapping_rows(trials.where(f"n_values > 0 AND n_matching >= n_values * {_MIN_SHARE}"))
     reach = Counter(row.rgx_check_name for row in fitting)
     loosest_first = sorted(fitting, key=lambda row: (reach[row.rgx_check_name], row.rgx_check_name), reverse=True)
-    check_of = {row.column_id: row.rgx_check_name for row in loosest_first}
-    patterns = {row.rgx_check_name: row.check_expression for row in mapping_rows(library)}
+    return {row.column_id: row.rgx_check_name for row in loosest_first}
 
-    columns: dict[str, list[TargetColumn]] = {}
-    for each in cells.columns:
-        check = check_of.get(each.number)
-        column = replace(each.column, null_token=token_of.get(each.number, ""), check_name=check, pattern=patterns.get(check))
-        profile = profile_of.get(each.number)
-        columns.setdefault(each.target.name, []).append(_typed(column, profile) if profile else column)
-    targets = (replace(target, columns=tuple(columns[target.name])) for target in mapping.staged_targets)
-    return Mapping(mapping.sources, tuple(targets))
+
+def _tokens(counted: DataFrame) -> dict[int, str]:
+    return dict(mapping_rows(aggregate(counted, ["column_id"], commonest="max(struct(n, value)).value")))
 
 
-def _typed(column: TargetColumn, profile: Row) -> TargetColumn:
+def _typed(column: TargetColumn, profile: Row | None) -> TargetColumn:
     """The column with its type and, where values need it, a path that brings them into that type's spelling."""
-    if not profile.n_values:
+    if profile is None or not profile.n_values:
         return column
     precision = (profile.n_digits or 0) + (profile.n_decimals or 0) + _SPARE_DIGITS
     decimal = f"numeric({precision},{profile.n_decimals})" if profile.n_digits and precision <= 38 else "float8"

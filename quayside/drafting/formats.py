@@ -41,7 +41,9 @@ def guess_sources(lines: DataFrame) -> tuple[Mapping, set[str]]:
 
 def _format_votes(lines: DataFrame) -> DataFrame:
     """Lines per source and ``vote``. A file votes as a whole: for json, its steadiest delimiter, or whole lines."""
-    noise = " ".join(f"WHEN line_text RLIKE {sql.literal(to_java(text))} THEN '{kind}'" for kind, text in _NOISE.items())
+    noise = " ".join(
+        f"WHEN line_text RLIKE {sql.literal(to_java(pattern))} THEN '{kind}'" for kind, pattern in _NOISE.items()
+    )
     kinds = lines.selectExpr(
         *DELIVERY,
         f"CASE {noise} WHEN startswith(ltrim(line_text), '{{') THEN 'json' ELSE 'whole' END AS kind",
@@ -57,7 +59,8 @@ def _format_votes(lines: DataFrame) -> DataFrame:
         best="max(IF(per_line > 0, struct(n, length(mark), per_line, mark), NULL))",
         **{kind: f"sum(IF(mark = '{kind}', n, 0))" for kind in ("json", "whole", *_NOISE)},
     )
-    layout = f"CASE WHEN json > whole THEN 'json' WHEN best.n >= whole * {_MIN_CONSISTENT_SHARE} THEN best.mark ELSE 'whole' END"
+    layout = f"""CASE WHEN json > whole THEN 'json'
+                      WHEN best.n >= whole * {_MIN_CONSISTENT_SHARE} THEN best.mark ELSE 'whole' END"""
     ballots = ", ".join([layout, "json + whole", *(f"'{kind}', {kind}" for kind in _NOISE)])
     cast = files.selectExpr("import_name", f"stack({len(_NOISE) + 1}, {ballots}) AS (vote, n)")
     return aggregate(cast.where("n > 0"), ["import_name", "vote"], n_lines="sum(n)")

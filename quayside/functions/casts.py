@@ -47,6 +47,29 @@ _PLAIN_TYPES = {
     "timestamp": TargetType("timestamp", "TIMESTAMP_NTZ", _SAFE_DATE + _TIME),
 }
 _SPELLINGS = {"integer": _INTEGER, "date": _DATE, "timestamp": _DATE + _TIME}
+# PostgreSQL's other names for the types above.
+_ALIASES = {
+    "bigint": "int8",
+    "boolean": "bool",
+    "character varying": "varchar",
+    "decimal": "numeric",
+    "double precision": "float8",
+    "float": "float8",
+    "int": "int4",
+    "integer": "int4",
+    "smallint": "int2",
+    "timestamp without time zone": "timestamp",
+}
+
+
+def standard_type_name(name: str) -> str:
+    """The spelling of a type that ``parse_type`` knows. A ``numeric`` without a size gets 38 digits, 18 decimals."""
+    base, bracket, size = name.lower().partition("(")
+    base = " ".join(base.split())
+    base, size = _ALIASES.get(base, base), size.replace(" ", "")
+    if base == "numeric" and "," not in size:
+        return f"numeric({size[:-1]},0)" if size else "numeric(38,18)"
+    return base + bracket + size
 
 
 def parse_type(name: str) -> TargetType | None:

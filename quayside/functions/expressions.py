@@ -13,7 +13,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
-from quayside.functions.casts import cast_to, parse_type
+from quayside.functions.casts import cast_to, parse_type, standard_type_name
 from quayside.functions.json_text import Path
 from quayside.functions.regex import to_java
 from quayside.functions.sql import literal
@@ -28,15 +28,6 @@ _KEYWORDS = set(
     "when , || = <> != < <= > >= + - * / %".split()
 )
 _LIKE_OPERATORS = {"~~": "like", "!~~": "not like", "~~*": "ilike", "!~~*": "not ilike"}
-_TYPE_ALIASES = {
-    "bigint": "int8",
-    "boolean": "bool",
-    "decimal": "numeric",
-    "float": "float8",
-    "int": "int4",
-    "integer": "int4",
-    "smallint": "int2",
-}
 _SAME_FUNCTIONS = set(
     "abs ascii btrim ceil char_length character_length coalesce floor greatest least length lower lpad md5 "
     "mod nullif octet_length overlay position repeat replace reverse round rpad split_part translate".split()
@@ -168,10 +159,9 @@ class _Respeller:
         name = self.tokens.popleft().lower()
         if name in ("json", "jsonb"):
             return _Operand(operand.sql, json_source=operand.json_source or (operand.sql, ()))
-        name = _TYPE_ALIASES.get(name, name)
         if self._takes("("):
             name += f"({_text(self.until(')')).replace(' ', '')})"
-        name = "numeric(38,18)" if name == "numeric" else name
+        name = standard_type_name(name)
         if parse_type(name) is None:
             raise ValueError(f"unknown type {name}")
         return _Operand(cast_to(f"string({operand.sql})", name))

@@ -3,3 +3,25 @@
 The input folder is never changed. Jobs that store something do so in a fresh scratch warehouse; to
 work on lasting tables, call the functions in ``quayside.workflows`` with a warehouse of your own.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of this package's modules, by name."""
+    modules = [import_module(each.name) for each in pkgutil.iter_modules(__path__, f"{__name__}.") if not each.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -18,7 +18,7 @@ from quayside.sinks.warehouse import Warehouse
 from quayside.sources.deliveries import Deliveries
 from quayside.sources.tables import Tables
 from quayside.workflows import importing, repair
-from quayside.workflows.nightly import run_due_imports
+from quayside.workflows.nightly import run_due_imports, store_sources
 from quayside.workflows.publishing import Batch, publish_castable
 from quayside.workflows.upkeep import store_books
 
@@ -44,7 +44,7 @@ def import_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_import_run(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """The nightly run: publish the clean deliveries of every due source and restart its timer."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
-    store_books(warehouse, tables.named("import_source"))
+    store_sources(warehouse, tables["import_source"])
     return run_due_imports(warehouse, tables["raw_lines"], tables.mapping(), tables.published(), now)
 
 

@@ -52,7 +52,9 @@ def read_delimited_with_header(spark: SparkSession, folder: str) -> DataFrame:
     return fields.select("task_id", "line_no", "field_no", "field_name", "field_value")
 
 
-def read_headerless_delimited(spark: SparkSession, folder: str, source: str = "building_register", width: int = 10) -> DataFrame:
+def read_headerless_delimited(
+    spark: SparkSession, folder: str, source: str = "building_register", width: int = 10
+) -> DataFrame:
     """Read a source without headers into the positional columns c0, c1 and so on."""
     records = Tables(spark, folder).deliveries("import_source", source).records()
     return records.selectExpr("task_id", "line_no", *(f"get(field_values, {at}) AS c{at}" for at in range(width)))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.casts import cast_to
-from quayside.operators import constraints, lookups, trends
+from quayside.operators import constraints, lookups, losses, trends
 from quayside.operators.cells import CAST, LOOKUP, REGEX
 from quayside.operators.checks import (
     REPORTED_CHECKS,
@@ -17,7 +17,7 @@ from quayside.operators.checks import (
     stage_for_checks,
     wide_report,
 )
-from quayside.operators.staging import stage_table
+from quayside.operators.staging import stage_deliveries, stage_table
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.tables import BUILDINGS, LEASE_FIELDS, LEASE_ROW, LEASE_SOURCE, Tables
@@ -121,6 +121,22 @@ def compare_consecutive_deliveries(spark: SparkSession, folder: str) -> DataFram
     return trends.row_changes(Tables(spark, folder)["raw_leases"], "lease_no", compared, "row_no")
 
 
+def truncation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Show where a declared length would silently cut values, and the length that would keep them whole."""
+    deliveries = Tables(spark, folder).deliveries("column_router")
+    return losses.truncated_values(stage_deliveries(deliveries), deliveries.mapping)
+
+
+def field_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Find delivered fields that the mapping ignores, and mapped fields that deliveries lack."""
+    return losses.field_coverage(Tables(spark, folder).deliveries("column_router"))
+
+
+def append_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the staged rows that an append would double, to choose between appending, merging and recreating."""
+    return losses.append_overlap(stage_deliveries(Tables(spark, folder).deliveries("column_router")))
+
+
 def _listing(report: DataFrame, rule_name: str) -> DataFrame:
     return report.selectExpr(
         "task_id", "target_table", "target_column", "bad_value", f"rule AS {rule_name}", "n_rows", "first_line_no"

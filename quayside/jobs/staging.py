@@ -113,7 +113,8 @@ def cast_rich_types(spark: SparkSession, folder: str) -> DataFrame:
         f"{interval_parts('notice_text')} AS notice",
         f"{utc_instant('signed_text')} AS signed",
     )
-    failed = (f"IF({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in ("extras", "notice", "signed"))
+    names = ("extras", "notice", "signed")
+    failed = (f"IF({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in names)
     return converted.selectExpr(
         *LEASE_ROW,
         "extras",

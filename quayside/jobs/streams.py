@@ -64,7 +64,8 @@ def stream_lookup_report(spark: SparkSession, folder: str, source: str = "rent_l
     """Keep the lookup report of arriving lines current, withdrawing a miss when its lookup row comes late."""
     tables, report = Tables(spark, folder), live_reports.lookup_report_table(Warehouse.scratch(spark))
     lines, mapping = tables.stream("raw_lines"), tables.mapping("column_router").only([source])
-    live_reports.follow_lookup_misses(report, lines, mapping, tables.published(), StreamRun.once(spark)).awaitTermination()
+    query = live_reports.follow_lookup_misses(report, lines, mapping, tables.published(), StreamRun.once(spark))
+    query.awaitTermination()
     return report.read().select("task_id", "target_table", "target_column", "bad_value", "n_rows")
 
 
@@ -82,5 +83,6 @@ def stream_upsert_leases(spark: SparkSession, folder: str) -> DataFrame:
     leases = ingest.current_rows_table(Warehouse.scratch(spark), CURRENT_LEASES, ["lease_no"])
     arriving = tables.stream("raw_leases").withColumnRenamed("row_no", "line_no")
     staged = stage_table(arriving, Mapping.of(CURRENT_LEASES), LEASE_SOURCE, LEASE_FIELDS)
-    ingest.upsert_valid_rows(leases, staged, CURRENT_LEASES, tables.published(), StreamRun.once(spark)).awaitTermination()
+    query = ingest.upsert_valid_rows(leases, staged, CURRENT_LEASES, tables.published(), StreamRun.once(spark))
+    query.awaitTermination()
     return leases.read().selectExpr("lease_no", "task_id", "line_no AS row_no", "* EXCEPT (lease_no, task_id, line_no)")

@@ -66,5 +66,5 @@ def cleanup_task_tables(spark: SparkSession, folder: str) -> DataFrame:
     tasks = materialize(current_tasks(tables["task_board"], tables["task_updates"]).select("task_id", "status"))
     retention.clean_completed(warehouse, tasks, tables.mapping("import_source"))
     retention.clean_tasks(warehouse, tasks.where(is_error()), "ledger.%")
-    retention.clean_source(warehouse, "meter_feed")
+    retention.clean(warehouse, source="meter_feed")
     return working.book("task_tables").drop("target_table")

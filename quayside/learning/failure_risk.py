@@ -27,16 +27,20 @@ _PENALTY = 3.0
 
 def with_outcome(tasks: DataFrame) -> DataFrame:
     """Add ``failed`` to tasks with their current status; it is null while a task is undecided."""
-    return tasks.selectExpr("*", f"CASE WHEN {is_error()} THEN true WHEN status = '{COMPLETED}' THEN false END AS failed")
+    failed = f"CASE WHEN {is_error()} THEN true WHEN status = '{COMPLETED}' THEN false END"
+    return tasks.withColumn("failed", F.expr(failed))
 
 
 def train(tasks: DataFrame, path: str) -> PipelineModel | None:
     """Fit on the decided tasks and save the model under ``path``; None if there are none."""
-    examples, facts = measure(_with_traits(tasks.dropna(subset="failed")).selectExpr(*_TRAITS, "double(failed) AS label"), n="count(*)")
+    decided = _with_traits(tasks.dropna(subset="failed"))
+    examples, facts = measure(decided.selectExpr(*_TRAITS, "double(failed) AS label"), n="count(*)")
     if not facts["n"]:
         return None
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_N_FEATURES)
-    regression = LogisticRegression(regParam=_PENALTY / facts["n"], standardization=False, maxIter=30, family="binomial")
+    regression = LogisticRegression(
+        regParam=_PENALTY / facts["n"], standardization=False, maxIter=30, family="binomial"
+    )
     PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(path)
     # The loaded model lacks the training summary, which holds the session and cannot be sent to executors.
     return PipelineModel.load(path)

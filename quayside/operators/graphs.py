@@ -23,7 +23,8 @@ def reach(edges: DataFrame, seeds: Iterable[str]) -> DataFrame:
     Only the part of the graph that the seeds touch is walked, one hop per pass.
     """
     steps = edges.selectExpr("origin AS via", "node")
-    reached = rows_frame(edges.sparkSession, {(seed, seed, 0) for seed in seeds}, "origin string, node string, hops int")
+    starts = sorted({(seed, seed, 0) for seed in seeds})
+    reached = rows_frame(edges.sparkSession, starts, "origin string, node string, hops int")
     found, depth = SideTable.of(reached, depth="max(hops)"), 0
     while found.facts["depth"] == depth:
         frontier = found.narrowed(lambda rows: rows.where(f"hops = {depth}").selectExpr("origin", "node AS via"))

@@ -47,7 +47,7 @@ class SideTable:
         return replace(self, frame=shrink(self.frame))
 
     def join_evenly(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """As ``join_to``, for keys that identify single rows and so need no salt."""
+        """As ``join_to``, for keys that few rows share and that so need no salt."""
         return rows.join(F.broadcast(self.frame) if self.fits_broadcast else self.frame, list(keys), how)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,7 +56,9 @@ class SideTable:
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.frame), keys, how)
         n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-        salted = materialize(rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt"))
+        # Salts go by position, so that equal rows part too. They are stored, so a retried task cannot draw others.
+        salt = f"pmod(xxhash64(monotonically_increasing_id()), {n_salts})"
+        salted = materialize(rows.selectExpr("*", f"{salt} AS _salt"))
         # A row of this table is copied only to the salts at which its key really occurs.
         copies = salted.select(*keys, "_salt").distinct().join(self.frame, keys)
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

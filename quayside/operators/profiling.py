@@ -44,9 +44,9 @@ def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def match_patterns(counted: DataFrame, keys: Sequence[str], library: DataFrame) -> DataFrame:
     """Per group of counted values and usable library pattern: ``n_values`` and how many of them match."""
     entries = [row for row in mapping_rows(library) if usable_pattern(row.check_expression)]
-    patterns = {at: f"value RLIKE {sql.literal(usable_pattern(row.check_expression))}" for at, row in enumerate(entries)}
+    tests = (f"value RLIKE {sql.literal(usable_pattern(row.check_expression))}" for row in entries)
     trials = counted.selectExpr(
-        *keys, "IF(value IS NULL, 0, n) AS n", f"posexplode({sql.array(patterns.values(), 'BOOLEAN')}) AS (at, matches)"
+        *keys, "IF(value IS NULL, 0, n) AS n", f"posexplode({sql.array(tests, 'BOOLEAN')}) AS (at, matches)"
     )
     return aggregate(trials, [*keys, "at"], n_values="sum(n)", n_matching="sum(IF(matches, n, 0))").selectExpr(
         *keys,
@@ -89,7 +89,8 @@ def type_profile(counted: DataFrame, keys: Sequence[str], **aggregates: str) ->
     )
     as_text = "('varchar' AS name, n_values AS n_fitting)"
     fitting = " ".join(
-        f"WHEN n_{name} * 10 >= n_values * 9 THEN ('{name}' AS name, n_{name} AS n_fitting)" for name in _CANDIDATE_TYPES
+        f"WHEN n_{name} * 10 >= n_values * 9 THEN ('{name}' AS name, n_{name} AS n_fitting)"
+        for name in _CANDIDATE_TYPES
     )
     choice = f"CASE WHEN n_values = 0 OR n_zero_led * 100 > n_values THEN {as_text} {fitting} ELSE {as_text} END"
     return profile.selectExpr("*", f"{choice} AS choice").selectExpr(

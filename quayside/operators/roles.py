@@ -12,6 +12,7 @@ from quayside.operators.graphs import closure, reach
 from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.operators.ordering import number_rows
 from quayside.plans.mapping import mapping_rows
+from quayside.scratch import materialize
 
 ROLE = ["maintainer_role"]
 
@@ -63,13 +64,11 @@ def visibility_by_reader(sources: DataFrame, grants: DataFrame, children: Mappin
     """
     counts = [aggregate(rows, ["import_name"], **{name: "count(*)"}) for name, rows in children.items()]
     sums = {name: f"coalesce(sum({name}), 0)" for name in children}
-    per_source = aggregate(
-        union_all([sources.select("import_name", *ROLE), *counts]), ["import_name"], origin="max(maintainer_role)", **sums
-    )
+    facts = union_all([sources.select("import_name", *ROLE), *counts])
+    per_source = aggregate(facts, ["import_name"], origin="max(maintainer_role)", **sums)
     per_role = aggregate(per_source.dropna(subset="origin"), ["origin"], sources="collect_list(import_name)", **sums)
     owners = [row.maintainer_role for row in mapping_rows(sources.select(*ROLE))]
-    readers = reach(_edges(grants).selectExpr("node AS origin", "origin AS node"), owners)
-    seen = skew_safe_join(readers.withColumnRenamed("node", "name"), per_role, ["origin"])
+    seen = skew_safe_join(_holders_of(grants, owners), per_role, ["origin"])
     everyone = _names(grants).join(seen, "name", "left").withColumnRenamed("name", "reader")
     return aggregate(everyone, ["reader"], sources="sort_array(flatten(collect_list(sources)))", **sums)
 
@@ -101,6 +100,19 @@ def audit_task_roles(board: DataFrame, sources: DataFrame, grants: DataFrame) ->
     )
 
 
+def _holders_of(grants: DataFrame, roles: Iterable[str]) -> DataFrame:
+    """Each ``name`` that holds one of a few roles, with that role as ``origin``.
+
+    Users far outnumber roles and pass nothing on, so they stay out of the walk and join in last.
+    """
+    members = _edges(grants).selectExpr("node AS origin", "origin AS node")
+    granted = members.selectExpr("origin AS node").distinct()
+    between_roles = materialize(skew_safe_join(members, granted, ["node"], "left_semi"))
+    holding_roles = reach(between_roles, roles).selectExpr("origin", "node AS via")
+    through_roles = skew_safe_join(members.selectExpr("origin AS via", "node AS name"), holding_roles, ["via"])
+    return through_roles.select("origin", "name").union(holding_roles).distinct()
+
+
 def _edges(grants: DataFrame) -> DataFrame:
     return grants.where("member_name <> role_name").selectExpr("member_name AS origin", "role_name AS node")
 

@@ -68,7 +68,8 @@ def certainly_missing(values: DataFrame, keys: DataFrame, column: str) -> DataFr
     bits = " | ".join(f"shiftleft(1L, int(shiftright(bit_hash, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
 
     def hashed(rows: DataFrame) -> DataFrame:
-        located = rows.selectExpr("*", f"pmod(xxhash64({column}), {n_words}) AS word", f"xxhash64(1, {column}) AS bit_hash")
+        word = f"pmod(xxhash64({column}), {n_words})"
+        located = rows.selectExpr("*", f"{word} AS word", f"xxhash64(1, {column}) AS bit_hash")
         return located.selectExpr("*", f"{bits} AS bits")
 
     words = aggregate(hashed(keys), ["word"], set_bits="bit_or(bits)")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 
 from quayside.concurrency import run_together
+from quayside.functions.casts import standard_type_name
 from quayside.functions.regex import usable_pattern
 
 WORKING_SCHEMA = "import_tmp"
@@ -106,6 +107,12 @@ class Target:
     def has_lookup(self) -> bool:
         return any(column.lookup for column in self.columns)
 
+    @property
+    def expressions(self) -> list[str]:
+        """Everything that the target evaluates over a record's fields."""
+        routing = [self.route.path] if self.route else []
+        return [*routing, *(column.path for column in self.columns), *self.row_filters]
+
     def position(self, column_name: str) -> int | None:
         """The column's place among the staged values, from 0, or None if the target lacks it."""
         return next((at for at, column in enumerate(self.columns) if column.name == column_name), None)
@@ -152,16 +159,39 @@ class Mapping:
     def source_names(self) -> list[str]:
         return [source.name for source in self.sources]
 
+    @property
+    def sources_in_debug_mode(self) -> list[str]:
+        return [source.name for source in self.sources if source.debugmode]
+
+    @property
+    def lookup_tables(self) -> list[str]:
+        return sorted({column.lookup.table for target in self.targets for column in target.columns if column.lookup})
+
     @cached_property
     def staged_targets(self) -> list[Target]:
         """The targets that have columns; only they get staged rows."""
         return [target for target in self.targets if target.columns]
 
     def source(self, name: str) -> Source:
-        return {source.name: source for source in self.sources}[name]
+        for source in self.sources:
+            if source.name == name:
+                return source
+        raise ValueError(f"the mapping has no source {name!r}")
 
     def target(self, name: str) -> Target:
-        return {target.name: target for target in self.targets}[name]
+        for target in self.targets:
+            if target.name == name:
+                return target
+        raise ValueError(f"the mapping has no target {name!r}")
+
+    def with_standard_types(self) -> Mapping:
+        """The mapping with PostgreSQL's other type names, such as ``integer``, in their standard spelling."""
+
+        def respelled(target: Target) -> Target:
+            columns = (replace(each, type_name=standard_type_name(each.type_name)) for each in target.columns)
+            return replace(target, columns=tuple(columns))
+
+        return Mapping(self.sources, tuple(map(respelled, self.targets)))
 
     def only(self, source_names: Iterable[str]) -> Mapping:
         """The part of the mapping that belongs to the named sources."""

@@ -21,7 +21,9 @@ def needed_schemas(sources: DataFrame, routers: DataFrame) -> DataFrame:
     )
     for_work = sources.selectExpr(*database, f"'{WORKING_SCHEMA}' AS schema_name")
     return aggregate(
-        union_all([for_targets, for_work]), [*database, "schema_name"], target_tables="sort_array(collect_set(target_table))"
+        union_all([for_targets, for_work]),
+        [*database, "schema_name"],
+        target_tables="sort_array(collect_set(target_table))",
     )
 
 

@@ -1,4 +1,4 @@
-"""The mapping and the source settings as they apply to each task, for review and for outside tools.
+"""The mapping and the source settings as they apply to each task, for people and for outside tools.
 
 Each text is built once per target or source and then joined to the tasks.
 """

@@ -18,7 +18,8 @@ def mapping_faults(sources: DataFrame, routers: DataFrame, columns: DataFrame, l
     checks = [row.rgx_check_name for row in mapping_rows(library) if usable_pattern(row.check_expression)]
     mapped = columns.selectExpr("target_table AS lookup_table", "target_column AS lookup_column")
 
-    target_facts = _flag(_flag(routers, sources.select("import_name"), "has_source"), columns.select(*target), "has_columns")
+    target_facts = _flag(routers, sources.select("import_name"), "has_source")
+    target_facts = _flag(target_facts, columns.select(*target), "has_columns")
     target_rules = {
         "unknown_source": "has_source IS NULL",
         "no_columns": "has_columns IS NULL",
@@ -39,7 +40,8 @@ def mapping_faults(sources: DataFrame, routers: DataFrame, columns: DataFrame, l
 
 def check_library(library: DataFrame, columns: DataFrame) -> DataFrame:
     """Try each pattern on its own example, and count the mapped columns that rely on it."""
-    java_forms = {row.rgx_check_name: sql.literal(usable_pattern(row.check_expression)) for row in mapping_rows(library)}
+    entries = mapping_rows(library)
+    java_forms = {row.rgx_check_name: sql.literal(usable_pattern(row.check_expression)) for row in entries}
     uses = aggregate(columns, ["rgx_check_name"], n_columns="count(*)")
     return (
         library.selectExpr("*", f"{sql.switch('rgx_check_name', java_forms, sql.NULL_TEXT)} AS pattern")

@@ -14,7 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_ROW_GROUP_BYTES = 8 << 20
+# Small row groups and pages, whose statistics let a reader skip closely around the values that it wants.
+_SPILL_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2000}
 
 _folder_lock = threading.Lock()
 
@@ -60,15 +61,14 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
 def spilled(rows: DataFrame, sort_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet for the length of a ``with`` block.
 
-    Unlike a checkpoint, this lets each reader skip the columns that it does not need and, by the statistics
-    of small row groups, the values of ``sort_by``. There is one file per task, so reads stay as balanced as
-    the write was.
+    Unlike a checkpoint, this lets each reader skip the columns and the values of ``sort_by`` that it does
+    not need. There is one file per task, so reads stay as balanced as the write was.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "spill")
     ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
     try:
-        ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        ordered.write.options(**_SPILL_LAYOUT).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -14,7 +14,7 @@ from quayside.operators.frames import empty_frame
 from quayside.operators.joins import SideTable
 from quayside.sinks.warehouse import Warehouse, in_partitions
 
-_LOAD = "load_id"
+LOAD = "load_id"
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,9 @@ class TaskTable:
         """Store ``rows`` in place of whatever belongs to ``owners``, and return them as read back."""
         self.delete(owners)
         load = uuid.uuid4().hex[:16]
-        marked = self._declared(rows).selectExpr("*", f"'{load}' AS {_LOAD}")
-        self.warehouse.append(self.name, marked, [*self.partition_by, _LOAD])
-        return self._declared(self.warehouse.read(self.name).where(f"{_LOAD} = '{load}'"))
+        marked = self._declared(rows).selectExpr("*", f"'{load}' AS {LOAD}")
+        self.warehouse.append(self.name, marked, [*self.partition_by, LOAD])
+        return self._declared(self.warehouse.read(self.name).where(f"{LOAD} = '{load}'"))
 
     def delete(self, owners: DataFrame) -> None:
         """Remove the rows that equal a row of ``owners`` in its columns, one of which is ``task_id``."""
@@ -54,7 +54,7 @@ class TaskTable:
         doomed = SideTable.of(owners.distinct(), low="min(task_id)", high="max(task_id)")
         if doomed.is_empty:
             return
-        stored, keys, layout = self.warehouse.read(self.name), owners.columns, [*self.partition_by, _LOAD]
+        stored, keys, layout = self.warehouse.read(self.name), owners.columns, [*self.partition_by, LOAD]
         in_range = stored.where(f"task_id BETWEEN {doomed.facts['low']} AND {doomed.facts['high']}")
         holders = in_range.select(*dict.fromkeys(keys + layout)).distinct().join(doomed.frame, keys, "left_semi")
         if partitions := self._partitions_of(holders):
@@ -74,9 +74,9 @@ class TaskTable:
 
     def _partitions_of(self, rows: DataFrame) -> list[Row]:
         """The partitions in which ``rows`` lie: a part of what the catalog already lists."""
-        return rows.select(*self.partition_by, _LOAD).distinct().collect()
+        return rows.select(*self.partition_by, LOAD).distinct().collect()
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
-            return rows.drop(_LOAD)
+            return rows.drop(LOAD)
         return rows.selectExpr(*(column.split()[0] for column in self.schema.split(",")))

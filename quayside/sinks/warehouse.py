@@ -70,6 +70,10 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.catalog_name(table))
         return self.spark.table(self.catalog_name(table))
 
+    def read_existing(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of the tables that exist, by name."""
+        return {table: self.read(table) for table in tables if self.exists(table)}
+
     def create(self, table: str, columns: Iterable[StructField], partition_by: Sequence[str] = ()) -> None:
         """Create the table and its schema, unless they exist."""
         if self.exists(table):
@@ -123,6 +127,12 @@ class Warehouse:
             self._rename(outgoing, backup)
         self._drop(outgoing)
 
+    def restore(self, table: str) -> None:
+        """Undo a ``replace`` that kept a backup. The content that is undone becomes the backup in turn."""
+        if not self.exists(table + BACKUP_SUFFIX):
+            raise ValueError(f"{table} has no backup")
+        self.replace(table, self.read(table + BACKUP_SUFFIX), keep_backup=True)
+
     def rewrite_partitions(self, table: str, partitions: Sequence[Row], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions, and drop those for which there is no row."""
         if not partitions:

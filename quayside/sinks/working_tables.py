@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.operators.frames import empty_frame
-from quayside.operators.staging import per_column
+from quayside.operators.staging import per_column, text_rows
 from quayside.operators.steps import STEP
-from quayside.plans.mapping import WORKING_SCHEMA, Mapping
-from quayside.sinks.task_table import TaskTable
+from quayside.plans.mapping import WORKING_SCHEMA, Mapping, Target
+from quayside.sinks.task_table import LOAD, TaskTable
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.deliveries import DELIVERY, LINE, named_fields
 from quayside.sources.tables import SCHEMAS
@@ -61,14 +61,20 @@ class WorkingTables:
         """Replace the staged rows of ``owners`` and return the new ones as read back."""
         return self.staged.replace(owners, with_column_names(staged, mapping)).drop("column_names")
 
+    def store_named_copy(self, owners: DataFrame, staged: DataFrame, target: Target) -> None:
+        """Replace the rows of ``owners`` in the target's ``staged_table``."""
+        rows = text_rows(staged, target, keep=LINE).toDF(*(name_in_copy(each.name) for each in target.columns), *LINE)
+        self.staged_table(target.name).replace(owners, rows)
+
     def read_staged(self, mapping: Mapping) -> DataFrame:
         """The stored rows of the mapping's targets. Values staged under other columns raise when they are used."""
         names = per_column(mapping.staged_targets, lambda column: column.name)
         outdated = "raise_error(concat('the mapping of ', target_table, ' changed; restage task ', task_id))"
+        values = f"IF(column_names = {names}, staged_values, {outdated})"
         return (
             self.staged.read()
             .where(sql.is_in("target_table", (target.name for target in mapping.staged_targets)))
-            .selectExpr(*LINE, "target_table", f"IF(column_names = {names}, staged_values, {outdated}) AS staged_values")
+            .selectExpr(*LINE, "target_table", f"{values} AS staged_values")
         )
 
     def record_refusals(self, owners: DataFrame, refusals: DataFrame) -> None:
@@ -117,6 +123,11 @@ class WorkingTables:
         self.append_to_book("task_tables", entries, unless_present=[*DELIVERY, "kind", "table_path"])
 
 
+def name_in_copy(column_name: str) -> str:
+    """A column's name in a ``staged_table``: its own, unless that table needs the name for its bookkeeping."""
+    return f"{column_name}_value" if column_name.lower() in (*LINE, LOAD) else column_name
+
+
 def with_column_names(staged: DataFrame, mapping: Mapping) -> DataFrame:
     """Add ``column_names``, so that stored values can be understood without the mapping."""
     return staged.selectExpr("*", f"{per_column(mapping.staged_targets, lambda c: c.name)} AS column_names")

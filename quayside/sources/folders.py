@@ -23,41 +23,46 @@ _SPLIT = [*DELIVERY, "file_name", "split_start"]
 BINARY_FILES_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {_LAYOUT}"
 
 
-def decode_folder(spark: SparkSession, path: str, encoding: str = "UTF8") -> tuple[DataFrame, list[str]]:
-    """The numbered lines of all files, shaped like decoded uploads, and the names of their sources."""
+def decode_folder(
+    spark: SparkSession, path: str, encoding: str = "UTF8", source: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The numbered lines of one source's files or of all, shaped like decoded uploads, and the sources' names."""
     if encoding not in CODECS:
         raise ValueError(f"encoding must be one of {', '.join(CODECS)}")
     text, is_valid = _decoded("value", encoding)
+    scanned = _scan(spark, path).where("true" if source is None else f"import_name = {sql.literal(source)}")
     # Stored first, so that the positions within each split cannot change between the two readers below.
     lines = materialize(
-        _scan(spark, path).selectExpr(
+        scanned.selectExpr(
             *_SPLIT,
-            "position",
+            "monotonically_increasing_id() AS position",
             f"IF({is_valid}, {text}, NULL) AS line_text",
             f"split_start = 0 AND {is_gzip('binary(value)')} AS looks_packed",
         )
     )
+    # Both lists are parts of the folder listing, which Spark has just held to plan the scan.
     splits = SideTable.of(
         _split_offsets(lines),
         sources="collect_set(import_name)",
         packed_tasks="collect_set(IF(is_packed, task_id, NULL))",
     )
     readable = splits.narrowed(lambda rows: rows.where("is_readable AND NOT is_packed"))
+    unreadable = splits.frame.where("NOT is_readable AND NOT is_packed")
     parts = [
-        readable.join_to(lines, _SPLIT).selectExpr(
+        readable.join_evenly(lines, _SPLIT).selectExpr(
             *DELIVERY,
             "position + shift AS line_no",
             "IF(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text) AS line_text",
         ),
-        splits.frame.where("NOT is_readable AND NOT is_packed")
-        .selectExpr(*DELIVERY, f"{sql.literal(INVALID_BYTES)} AS problem")
-        .distinct(),
+        unreadable.selectExpr(*DELIVERY, f"{sql.literal(INVALID_BYTES)} AS problem").distinct(),
     ]
     sources = sorted(splits.facts["sources"])
     if misnamed := splits.facts["packed_tasks"]:
+        # Spark unpacks by file name, so gzip under another name is read again, whole, as an upload would be.
         files = spark.read.format("binaryFile").schema(BINARY_FILES_SCHEMA).load(path)
-        files = files.where(sql.is_in("task_id", misnamed)).withColumnRenamed("content", "file_bytes")
-        parts.append(decode_uploads(files, Mapping(tuple(Source(name, encoding=encoding) for name in sources))))
+        packed = files.where(sql.is_in("task_id", misnamed))
+        settings = Mapping(tuple(Source(name, encoding=encoding) for name in sources))
+        parts.append(decode_uploads(packed.withColumnRenamed("content", "file_bytes"), settings))
     return union_all(parts), sources
 
 
@@ -68,13 +73,8 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         if not spark.read.text(path).isEmpty():
             raise ValueError(f"files in {path} must lie in import_name=<source>/task_id=<n>/") from error
-        return empty_frame(spark, f"value string, {_LAYOUT}, file_name string, split_start long, position long")
-    return files.selectExpr(
-        "*",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-    )
+        return empty_frame(spark, f"value string, {_LAYOUT}, file_name string, split_start long")
+    return files.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split_start")
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:

@@ -72,10 +72,11 @@ class Tables:
     def named(self, *names: str) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files."""
+    def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
+        """The table as a stream of its files. A backlog is worked off in batches of about ``batch_bytes``."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A stream cannot be pointed at one file, but it accepts a glob that matches just that file.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def mapping(self, through: str = "rgx_lib") -> Mapping:
         """The mapping, read from ``import_source`` up to and including the table named by ``through``."""

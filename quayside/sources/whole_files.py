@@ -27,6 +27,11 @@ class OpenFiles:
     deliveries: Deliveries
     unreadable: DataFrame
 
+    @property
+    def keys(self) -> DataFrame:
+        """Task and source of each file that has lines or is unreadable."""
+        return self.lines.select(*DELIVERY).union(self.unreadable.select(*DELIVERY)).distinct()
+
     def refusals(self) -> DataFrame:
         """The files that are unreadable or have a malformed line, with the ``reason``."""
         return self.unreadable.union(self.deliveries.refusals())

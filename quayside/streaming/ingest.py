@@ -66,15 +66,13 @@ def upsert_valid_rows(
     missing_keys = sql.array(
         f"IF(staged_values[{target.position(key)}] IS NULL, {sql.literal('key:' + key)}, NULL)" for key in table.keys
     )
+    all_reasons = f"array_compact(concat({missing_keys}, nvl(reasons, array())))"
     quarantine = WorkingTables(table.warehouse).quarantine
 
     def merge(arrived: DataFrame) -> None:
         arrived = materialize(arrived)
-        judged = (
-            SideTable.of(bad_rows(arrived, mapping, published))
-            .join_evenly(arrived, STAGED_ROW, "left")
-            .selectExpr("* EXCEPT (reasons)", f"array_compact(concat({missing_keys}, nvl(reasons, array()))) AS reasons")
-        )
+        checked = SideTable.of(bad_rows(arrived, mapping, published)).join_evenly(arrived, STAGED_ROW, "left")
+        judged = checked.selectExpr("* EXCEPT (reasons)", f"{all_reasons} AS reasons")
         invalid = with_column_names(judged.where("size(reasons) > 0"), mapping)
         run_together(
             arrived.sparkSession,

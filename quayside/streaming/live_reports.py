@@ -26,7 +26,8 @@ _FINDING = ["target_table", "target_column", "bad_value"]
 
 
 def regex_report_table(warehouse: Warehouse, n_buckets: int = 8) -> KeyedTable:
-    return KeyedTable(warehouse, f"{WORKING_SCHEMA}.live_regex_report", _FINDING, ["n_rows"], by_hash(_FINDING, n_buckets))
+    name = f"{WORKING_SCHEMA}.live_regex_report"
+    return KeyedTable(warehouse, name, _FINDING, ["n_rows"], by_hash(_FINDING, n_buckets))
 
 
 def lookup_report_table(warehouse: Warehouse) -> KeyedTable:

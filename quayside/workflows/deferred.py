@@ -1,4 +1,4 @@
-"""Running the publish steps that an import left for after the review."""
+"""Running the publish steps that an import left for when its reports have been read."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def run_steps(
         selected.join(steps.frame, ["task_id", "target_table"], "left").selectExpr(
             "task_id",
             "target_table",
-            "CASE WHEN import_name IS NULL THEN 'no_data' WHEN reason IS NULL THEN 'completed' ELSE 'failed' END AS outcome",
+            """CASE WHEN import_name IS NULL THEN 'no_data'
+                    WHEN reason IS NULL THEN 'completed' ELSE 'failed' END AS outcome""",
             "IF(reason IS NULL, coalesce(n_staged, 0), 0) AS n_rows",
         )
     )

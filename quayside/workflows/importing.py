@@ -1,4 +1,4 @@
-"""The import proper: from raw text to staged rows, error reports and publish steps that wait for a review."""
+"""The import proper: from raw text to staged rows, error reports and waiting publish steps."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values,
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.lookups import Published
-from quayside.operators.staging import stage, stage_table, text_rows, with_targets
+from quayside.operators.staging import stage, stage_table, with_targets
 from quayside.operators.steps import publish_steps, registry_entries, step_names
 from quayside.operators.tasks import highest_task_id, interrupted_tasks
 from quayside.plans.mapping import Mapping, Target
@@ -22,6 +22,8 @@ from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse, split_name
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.deliveries import DELIVERY, MALFORMED, Deliveries, spread_lines
+from quayside.sources.folders import decode_folder
+from quayside.sources.whole_files import OpenFiles, open_files
 from quayside.workflows.loading import open_uploads
 
 _COUNTS = ("n_staged", "n_regex", "n_lookup")
@@ -53,26 +55,20 @@ def import_uploads(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping, p
 
     The decoded lines are working files that go when the import ends, except for sources in debug mode.
     """
-    working = WorkingTables(warehouse)
     known = uploads.where(sql.is_in("import_name", mapping.source_names))
-    working.log_status(known, sql.literal(status.PREPARING))
+    WorkingTables(warehouse).log_status(known, sql.literal(status.PREPARING))
     with open_uploads(known, mapping) as files:
-        tasks = materialize(known.select(*DELIVERY).join(files.refusals(), DELIVERY, "left"))
-        in_debug_mode = sql.is_in("import_name", (source.name for source in mapping.sources if source.debugmode))
-        (raw, totals), _ = run_together(
-            warehouse.spark,
-            [
-                partial(_import, working, tasks, files.deliveries, published),
-                partial(working.decoded_lines.replace, tasks.select(*DELIVERY), files.lines.where(in_debug_mode)),
-            ],
-        )
-    return aggregate(
-        union_all([tasks, aggregate(raw, DELIVERY, n_records="count(*)"), totals]),
-        DELIVERY,
-        outcome=f"CASE WHEN max(reason) IS NULL THEN 'staged' WHEN max(reason) = '{MALFORMED}' THEN 'rejected' "
-        "ELSE 'unreadable' END",
-        **{count: f"coalesce(sum({count}), 0)" for count in ("n_records", *_COUNTS)},
-    )
+        return _import_open_files(warehouse, files, known.select(*DELIVERY), mapping, published)
+
+
+def import_folder(warehouse: Warehouse, mapping: Mapping, published: Published, source: str, path: str) -> DataFrame:
+    """Import a source's files under ``<path>/import_name=<source>/task_id=<n>/``. Returns a row per task.
+
+    This is the way in for large files: they are read in parallel splits, while an upload is read by one task.
+    """
+    decoded, _ = decode_folder(warehouse.spark, path, mapping.source(source).encoding, source)
+    with open_files(decoded, mapping.only([source])) as files:
+        return _import_open_files(warehouse, files, files.keys, mapping, published)
 
 
 def import_files(
@@ -106,9 +102,8 @@ def resume_imports(
     stopped = materialize(interrupted_tasks(working.book("task_board"), working.book("task_updates")))
     deliveries = Deliveries.of(lines, mapping).among(stopped)
     reason = f"CASE WHEN well_formed IS NULL THEN 'no raw data' WHEN NOT well_formed THEN '{MALFORMED}' END"
-    tasks = materialize(
-        stopped.join(deliveries.summary, DELIVERY, "left").selectExpr(*DELIVERY, "status", "status_at", f"{reason} AS reason")
-    )
+    found = stopped.join(deliveries.summary, DELIVERY, "left")
+    tasks = materialize(found.selectExpr(*DELIVERY, "status", "status_at", f"{reason} AS reason"))
     _, totals = _import(working, tasks, deliveries, published)
     return tasks.join(aggregate(totals, ["task_id"], n_staged="sum(n_staged)"), "task_id", "left").selectExpr(
         "task_id",
@@ -118,7 +113,9 @@ def resume_imports(
     )
 
 
-def restage(warehouse: Warehouse, mapping: Mapping, records: DataFrame | None = None, tasks: DataFrame | None = None) -> DataFrame:
+def restage(
+    warehouse: Warehouse, mapping: Mapping, records: DataFrame | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
     """Stage ``records``, by default the stored raw ones, in place of what ``tasks`` had; return the staged rows.
 
     Each target also gets a table ``<target>_staged`` with named text columns, for people to query.
@@ -127,25 +124,45 @@ def restage(warehouse: Warehouse, mapping: Mapping, records: DataFrame | None =
     if records is None:
         records = working.raw.read().where(sql.is_in("import_name", mapping.source_names))
     owners = (records if tasks is None else tasks).select(*DELIVERY)
-    return _store_for_review(working, owners, stage(records, mapping), mapping)
+    return _store_with_copies(working, owners, stage(records, mapping), mapping)
 
 
-def restage_table(warehouse: Warehouse, mapping: Mapping, source: str, raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+def restage_table(
+    warehouse: Warehouse, mapping: Mapping, source: str, raw: DataFrame, fields: Sequence[str]
+) -> DataFrame:
     """As ``restage``, for a raw table of one source with ``task_id``, ``line_no`` and named ``fields``."""
     owners = raw.selectExpr("task_id", f"{sql.literal(source)} AS import_name")
     staged = stage_table(raw, mapping, source, fields)
-    return _store_for_review(WorkingTables(warehouse), owners, staged, mapping.only([source]))
+    return _store_with_copies(WorkingTables(warehouse), owners, staged, mapping.only([source]))
 
 
-def _store_for_review(working: WorkingTables, owners: DataFrame, staged: DataFrame, mapping: Mapping) -> DataFrame:
+def _store_with_copies(working: WorkingTables, owners: DataFrame, staged: DataFrame, mapping: Mapping) -> DataFrame:
     stored = working.store_staged(owners, staged, mapping)
+    copies = [partial(working.store_named_copy, owners, stored, target) for target in mapping.staged_targets]
+    run_together(stored.sparkSession, copies)
+    return stored
 
-    def store_named(target: Target) -> None:
-        rows = text_rows(stored, target, keep=[*DELIVERY, "line_no"])
-        working.staged_table(target.name).replace(owners, rows)
 
-    run_together(stored.sparkSession, [partial(store_named, target) for target in mapping.staged_targets])
-    return stored
+def _import_open_files(
+    warehouse: Warehouse, files: OpenFiles, owners: DataFrame, mapping: Mapping, published: Published
+) -> DataFrame:
+    working = WorkingTables(warehouse)
+    tasks = materialize(owners.join(files.refusals(), DELIVERY, "left"))
+    kept_lines = files.lines.where(sql.is_in("import_name", mapping.sources_in_debug_mode))
+    (raw, totals), _ = run_together(
+        warehouse.spark,
+        [
+            partial(_import, working, tasks, files.deliveries, published),
+            partial(working.decoded_lines.replace, tasks.select(*DELIVERY), kept_lines),
+        ],
+    )
+    return aggregate(
+        union_all([tasks, aggregate(raw, DELIVERY, n_records="count(*)"), totals]),
+        DELIVERY,
+        outcome=f"""CASE WHEN max(reason) IS NULL THEN 'staged'
+                         WHEN max(reason) = '{MALFORMED}' THEN 'rejected' ELSE 'unreadable' END""",
+        **{count: f"coalesce(sum({count}), 0)" for count in ("n_records", *_COUNTS)},
+    )
 
 
 def _import(
@@ -167,6 +184,7 @@ def _import(
             partial(working.register_tables, registry_entries(tables)),
             partial(working.log_status, accepted, sql.literal(status.LOADING)),
             partial(working.record_refusals, owners, tasks.dropna(subset="reason")),
+            *(partial(working.staged_table(target.name).delete, owners) for target in mapping.staged_targets),
         ],
     )
 

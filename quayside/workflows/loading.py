@@ -64,10 +64,11 @@ def store_routed(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """Store each record under every target whose route it takes, or as unrouted; return its ``targets``."""
     working = WorkingTables(warehouse)
     routed = materialize(route(deliveries.records(), deliveries.mapping))
+    by_target = routed.selectExpr("*", "explode(targets) AS target_table")
     run_together(
         warehouse.spark,
         [
-            partial(working.routed.replace, deliveries.keys, routed.selectExpr("*", "explode(targets) AS target_table")),
+            partial(working.routed.replace, deliveries.keys, by_target),
             partial(working.unrouted.replace, deliveries.keys, routed.where("size(targets) = 0")),
         ],
     )
@@ -103,8 +104,7 @@ def load_delimited_folder(
     decoded, names = decode_folder(warehouse.spark, path, encoding)
     mapping = Mapping(tuple(Source(name, delimiter, has_headers, encoding) for name in names))
     with open_files(decoded, mapping) as files:
-        owners = files.deliveries.keys.union(files.unreadable.select(*DELIVERY))
-        records = _store_whole_files(warehouse, files, owners)
+        records = _store_whole_files(warehouse, files, files.keys)
     fields = files.deliveries.well_formed().summary.selectExpr("posexplode(field_names) AS (at, name)")
     in_order = sorted(mapping_rows(aggregate(fields, ["name"], at="min(at)").select("at", "name")))
     return named_fields(records, [field.name for field in in_order], keep=[*DELIVERY, "record_no"])

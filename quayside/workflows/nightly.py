@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.operators.frames import aggregate
@@ -17,6 +18,15 @@ from quayside.sources.deliveries import Deliveries
 from quayside.workflows.publishing import Batch, publish_gated
 
 
+def store_sources(warehouse: Warehouse, sources: DataFrame) -> None:
+    """Store the sources' settings for the run. A timer that earlier runs have moved on is not set back."""
+    working = WorkingTables(warehouse)
+    timers = working.book("import_source").selectExpr("import_name", "last_update AS last_run")
+    merged = sources.join(timers, "import_name", "left")
+    latest = F.greatest("last_update", "last_run")
+    working.replace_book("import_source", merged.withColumn("last_update", latest).drop("last_run"))
+
+
 def run_due_imports(
     warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published, now: datetime
 ) -> DataFrame:

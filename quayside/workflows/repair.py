@@ -14,7 +14,7 @@ from quayside.operators.lookups import Published
 from quayside.operators.steps import LOOKUP_REPORT, REGEX_REPORT, selection
 from quayside.plans.mapping import Mapping, Target
 from quayside.sinks.warehouse import Warehouse
-from quayside.sinks.working_tables import WorkingTables
+from quayside.sinks.working_tables import WorkingTables, name_in_copy
 from quayside.sources.deliveries import Deliveries
 
 # Takes SQL for a staged value and gives SQL for the corrected one.
@@ -41,7 +41,7 @@ def correct_staged(
         f"target_table = {sql.literal(target.name)} AND {selection(task_id)}",
         {"staged_values": f"zip_with(column_names, staged_values, (name, value) -> {corrected})"},
     )
-    named = {name: correct(sql.identifier(name)) for name, correct in corrections.items()}
+    named = {name_in_copy(name): correct(sql.identifier(name_in_copy(name))) for name, correct in corrections.items()}
     working.staged_table(target.name).update(selection(task_id), named)
 
 

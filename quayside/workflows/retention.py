@@ -27,26 +27,24 @@ from quayside.sources.deliveries import DELIVERY
 _FINDINGS = {STAGED: sql.literal(CAST), REGEX_REPORT: sql.literal(REGEX), LOOKUP_REPORT: sql.literal(LOOKUP)}
 
 
-def clean_task(warehouse: Warehouse, task_id: int, target_pattern: str | None = None) -> None:
-    """Remove all that a task left or, with a LIKE pattern, its staged rows and reports of matching targets."""
+def clean(
+    warehouse: Warehouse, task_id: int | None = None, source: str | None = None, target_pattern: str | None = None
+) -> None:
+    """Remove all that a task or a source left or, with a LIKE pattern, only what belongs to matching targets."""
+    if task_id is None and source is None:
+        raise ValueError("name the task or the source to clean up after")
     working = WorkingTables(warehouse)
-    _remove(working, working.book("task_tables"), selection(int(task_id), None, target_pattern))
-
-
-def clean_source(warehouse: Warehouse, source: str) -> None:
-    """Remove all that the tasks of a source left."""
-    working = WorkingTables(warehouse)
-    _remove(working, working.book("task_tables"), f"import_name = {sql.literal(source)}")
+    _remove(working, working.book("task_tables"), selection(task_id, source, target_pattern))
 
 
 def clean_tasks(warehouse: Warehouse, tasks: DataFrame, target_pattern: str | None = None) -> None:
-    """As ``clean_task``, for every ``task_id`` in ``tasks`` at once."""
+    """As ``clean``, for every ``task_id`` in ``tasks`` at once."""
     _remove_listed(WorkingTables(warehouse), tasks, selection(target_pattern=target_pattern))
 
 
 def clean_completed(warehouse: Warehouse, tasks: DataFrame, mapping: Mapping) -> None:
     """Remove all that the ``tasks`` with a completed ``status`` left, except for sources in debug mode."""
-    in_debug_mode = sql.is_in("import_name", (source.name for source in mapping.sources if source.debugmode))
+    in_debug_mode = sql.is_in("import_name", mapping.sources_in_debug_mode)
     _remove_listed(WorkingTables(warehouse), tasks.where(f"status = '{COMPLETED}'"), f"NOT {in_debug_mode}")
 
 
@@ -69,7 +67,12 @@ def _remove(working: WorkingTables, entries: DataFrame, condition: str) -> None:
     raw = going.where(f"kind = '{RAW}'").select(*DELIVERY)
     staged = going.where(f"kind = '{STAGED}'").select(*STAGED_TABLE)
     findings = going.selectExpr(*STAGED_TABLE, f"{sql.switch('kind', _FINDINGS, sql.NULL_TEXT)} AS check_kind")
-    deletions = [(working.raw, raw), (working.decoded_lines, raw), (working.staged, staged), (working.reports, findings)]
+    deletions = [
+        (working.raw, raw),
+        (working.decoded_lines, raw),
+        (working.staged, staged),
+        (working.reports, findings),
+    ]
     for name in facts["targets"]:
         if (table := working.staged_table(name)).exists():
             deletions.append((table, staged.where(f"target_table = {sql.literal(name)}").select(*DELIVERY)))

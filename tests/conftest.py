@@ -5,20 +5,26 @@ from pathlib import Path
 
 import pytest
 
+from quayside.operators.joins import BROADCAST_LIMIT_SETTING
 from quayside.session import build_session
 from quayside.sinks.warehouse import Warehouse
+from quayside.sinks.working_tables import WorkingTables
 from tests.model.world import World
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
         },
@@ -28,11 +34,30 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which nothing is small enough to broadcast, so that joins run as they do on large data."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "shuffling_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def working(warehouse):
+    return WorkingTables(warehouse)
+
+
 @pytest.fixture(scope="session")
 def small():
     return World(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"))
@@ -41,3 +66,10 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return World(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd(small, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(small.folder, folder)
+    return World(str(folder))

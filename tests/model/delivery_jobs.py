@@ -5,8 +5,9 @@ import copy
 import re
 from collections import Counter
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
-from tests.model.values import FAILED, Number, ascii_upper, blank_to_null, cast, parse_json, unpack
+from tests.model.values import FAILED, Number, ascii_upper, blank_to_null, cast, evaluate, parse_json, unpack
 from tests.model.world import StagedRow, grouped, has_lookup
 
 STAGED = "pre import procedures completed"
@@ -225,7 +226,8 @@ def fix_and_refresh_reports(world):
     for d in world.deliveries_of("rent_ledger"):
         fixed = restaged(d, [corrected(row) for row in d.staged])
         for table in (t.target_table for t in d.targets if t.target_table.startswith("ledger.")):
-            yield d.task_id, table, *(len(x.found(kind, table=table)) for kind in ("regex", "lookup") for x in (d, fixed))
+            counts = [len(each.found(kind, table=table)) for kind in ("regex", "lookup") for each in (d, fixed)]
+            yield d.task_id, table, *counts
 
 
 def import_downloaded_deliveries(world):
@@ -347,7 +349,8 @@ def publish_append_by_name(world):
 
 def publish_recreate_with_backup(world):
     usable = delivered_buildings(world)
-    kept = [("estate.buildings_old" if usable else "estate.buildings", *vars(row).values()) for row in world["buildings"]]
+    kept_as = "estate.buildings_old" if usable else "estate.buildings"
+    kept = [(kept_as, *vars(row).values()) for row in world["buildings"]]
     return kept + [("estate.buildings", *row.values(), None) for rows in usable[-1:] for row in rows]
 
 
@@ -364,6 +367,48 @@ def values_by_field(world):
     return {key: [blank_to_null(cell[2]) for cell in group] for key, group in grouped(cells, lambda c: c[:2]).items()}
 
 
+def truncation_report(world):
+    for d in world.deliveries:
+        for column in (column for target in d.targets for column in target.columns):
+            if column.target_type.startswith("varchar("):
+                values = {row.line_no: row.values[column.target_column] for row in d.staged_in(column.target_table)}
+                limit = int(column.target_type[8:-1])
+                if long := {line_no: len(value) for line_no, value in values.items() if len(value or "") > limit}:
+                    sizes = len(long), sum(long.values()) - limit * len(long), max(long.values())
+                    yield d.task_id, column.target_table, column.target_column, column.target_type, *sizes, min(long)
+
+
+def fields_read(targets):
+    names = set()
+    for target in targets:
+        texts = [text for column in target.columns for text in (column.value_path, column.row_filter)]
+        for text in filter(None, texts + [target.routing_key_path] * (target.routing_key is not None)):
+            evaluate(text, SimpleNamespace(get=names.add))
+    return names
+
+
+def field_coverage_report(world):
+    values = values_by_field(world)
+    for source, deliveries in grouped((d for d in world.deliveries if d.prepared), lambda d: d.name).items():
+        read = fields_read(deliveries[0].all_targets)
+        for name in read.union(*(d.names for d in deliveries)):
+            having = sum(name in d.names for d in deliveries)
+            lacking = len(deliveries) - having if name in read else 0
+            verdict = "partly_missing" if having and lacking else "missing" if lacking else "mapped"
+            filled = sum(value is not None for value in values.get((source, name), ()))
+            yield source, name, verdict if name in read else "ignored", having, lacking, filled
+
+
+def append_overlap_report(world):
+    seen = set()
+    for d in world.deliveries:
+        for table, rows in grouped(d.staged, lambda row: row.table).items():
+            distinct = {(table, *row.values.values()) for row in rows}
+            counts = len(rows), len(distinct - seen), len(distinct & seen), len(rows) - len(distinct)
+            yield d.task_id, d.name, table, *counts
+            seen |= distinct
+
+
 def suggest_field_types(world):
     for key, cells in values_by_field(world).items():
         values = [value for value in cells if value is not None]
@@ -385,7 +430,9 @@ def json_path_inventory(world):
             return [leaf for child in node for leaf in leaves(child, path + "[]")]
         return [(path, kinds.get(type(node), "null"))]
 
-    lines = {(r.task_id, r.line_no): parse_json(r.line_text) for r in world["raw_lines"] if r.import_name == "meter_feed"}
-    found = [(leaf, line) for line, root in lines.items() if root and isinstance(root, dict) for leaf in leaves(root, "$")]
+    rows = [row for row in world["raw_lines"] if row.import_name == "meter_feed"]
+    roots = {(row.task_id, row.line_no): parse_json(row.line_text) for row in rows}
+    objects = {line: root for line, root in roots.items() if root and isinstance(root, dict)}
+    found = [(leaf, line) for line, root in objects.items() for leaf in leaves(root, "$")]
     for leaf, places in grouped(found, lambda pair: pair[0]).items():
         yield *leaf, len(places), len(set(places)), len({line[0] for _, line in places})

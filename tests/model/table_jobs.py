@@ -83,7 +83,8 @@ def instant(text):
 def cast_rich_types(world):
     for row in world["raw_leases"]:
         texts = (row.extras, json_text(row.terms, "notice"), json_text(row.terms, "signed"))
-        values = [blank_to_null(text) and read(cut(text)) for text, read in zip(texts, (array_literal, interval, instant))]
+        readers = (array_literal, interval, instant)
+        values = [blank_to_null(text) and read(cut(text)) for text, read in zip(texts, readers)]
         failed = [name for name, value in zip(("extras", "notice", "signed"), values) if value is FAILED]
         extras, notice, signed = (None if value is FAILED else value for value in values)
         yield row.task_id, row.row_no, extras, *(notice or (None, None)), signed, failed
@@ -124,10 +125,12 @@ def lease_values(world):
 
 def profile_patterns(world):
     types = {row.rgx_check_name: row.common_data_type for row in world["rgx_lib"]}
+    patterns = {name: pattern for name, pattern in world.patterns.items() if pattern}
     for column, values in lease_values(world).items():
-        counts = {name: sum(bool(pattern.search(v)) for v in values) for name, pattern in world.patterns.items() if pattern}
+        counts = {name: sum(bool(pattern.search(value)) for value in values) for name, pattern in patterns.items()}
         for rank, name in enumerate(sorted(counts, key=lambda name: (-counts[name], name)), start=1):
-            yield column, name, types[name], len(values), counts[name], counts[name] / len(values) if values else None, rank
+            share = counts[name] / len(values) if values else None
+            yield column, name, types[name], len(values), counts[name], share, rank
 
 
 def regex_library_selftest(world):

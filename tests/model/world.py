@@ -20,6 +20,11 @@ def has_lookup(column):
     return column.lookup_table is not None and column.lookup_column is not None
 
 
+def keys_of(rows, column, condition):
+    keys = [row.get(column) for row in rows if condition is None or evaluate(condition, row) is True]
+    return keys, set(keys)
+
+
 class World:
     def __init__(self, folder):
         self.folder = folder
@@ -41,8 +46,7 @@ class World:
     def published_keys(self, column, condition):
         if (column, condition) not in self._published_keys:
             rows = [vars(row) for row in self["buildings"]]
-            keys = [row.get(column) for row in rows if condition is None or evaluate(condition, row) is True]
-            self._published_keys[column, condition] = keys, set(keys)
+            self._published_keys[column, condition] = keys_of(rows, column, condition)
         return self._published_keys[column, condition]
 
     @cached_property
@@ -135,8 +139,7 @@ class Delivery:
         condition = column.lookup_filter if filtered else None
         if any(target.target_table == column.lookup_table for target in self.all_targets):
             rows = [row.values for row in self.staged_in(column.lookup_table)]
-            keys = [row.get(column.lookup_column) for row in rows if condition is None or evaluate(condition, row) is True]
-            return keys, set(keys)
+            return keys_of(rows, column.lookup_column, condition)
         if column.lookup_table == "estate.buildings":
             return self.world.published_keys(column.lookup_column, condition)
         return [], set()

@@ -1,27 +1,29 @@
-"""Helpers for comparing rows."""
+"""Helpers for building and comparing rows."""
 
-import inspect
 import math
-import pkgutil
 from collections import Counter
-from importlib import import_module
 from importlib.resources import files
 
 import duckdb
 
-from quayside import jobs
+from quayside.jobs import all_jobs
 from quayside.jobs.sql import statement
 from quayside.sources.tables import SCHEMAS
 from tests.model import delivery_jobs, table_jobs
 
-JOBS = {
-    name: function
-    for module in pkgutil.iter_modules(jobs.__path__, "quayside.jobs.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and not module.ispkg and not name.startswith("_")
-}
+JOBS = all_jobs()
 SQL_JOBS = sorted(name for name in JOBS if (files("quayside.jobs.sql") / f"{name}.sql").is_file())
-MODELS = {name: getattr(module, name) for module in (delivery_jobs, table_jobs) for name in JOBS if hasattr(module, name)}
+MODELS = {name: model for name, model in (vars(delivery_jobs) | vars(table_jobs)).items() if name in JOBS}
+
+
+def computed(spark, values, *expressions):
+    """For each text in ``values``, the results of SQL expressions over it as ``value``."""
+    rows = spark.createDataFrame(list(enumerate(values)), "at int, value string")
+    return [tuple(row[1:]) for row in sorted(rows.selectExpr("at", *expressions).collect(), key=lambda row: row.at)]
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def expected_rows(name, world):
@@ -46,7 +48,7 @@ def _hashable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_hashable, value))
     if isinstance(value, float):
-        # Rounded in binary: a decimal cut would fall exactly on the halves that means of round numbers give.
+        # Rounded in binary: a decimal cut would fall exactly on the halves that means of whole numbers give.
         fraction, exponent = math.frexp(value)
         return math.ldexp(round(fraction * 2**36), exponent - 36)
     return value

@@ -1,10 +1,33 @@
 """Every job with an exact result against its SQL statement or its brute-force model."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import JOBS, MODELS, SQL_JOBS, assert_same_rows, expected_rows
 
+# Odd rows take the broadcast joins of small data; the given tables take the shuffled joins of large data.
+SETUPS = {"odd": ("spark", "odd"), "shuffled": ("shuffling_spark", "medium")}
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The rows of the selected jobs. Small jobs mostly wait for planning, so several run side by side."""
+
+    def run(name, session, world):
+        return JOBS[name](session, world.folder).collect()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, setup): pool.submit(run, name, *map(request.getfixturevalue, SETUPS[setup]))
+        for name, setup in ((each["name"], each["setup"]) for each in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", sorted({*SQL_JOBS, *MODELS}))
-def test_job_returns_the_expected_rows(spark, medium, name):
-    assert_same_rows(JOBS[name](spark, medium.folder), expected_rows(name, medium))
+@pytest.mark.parametrize("setup", SETUPS)
+def test_job_returns_the_expected_rows(request, results, name, setup):
+    world = request.getfixturevalue(SETUPS[setup][1])
+    assert_same_rows(results[name, setup].result(), expected_rows(name, world))
