@@ -21,7 +21,6 @@ from quayside.sources.tables import Tables
 from quayside.streaming import ingest
 from quayside.streaming.queries import StreamRun
 from quayside.workflows import deferred, importing, nightly, repair, retention
-from quayside.workflows.publishing import Batch
 
 
 @dataclass
@@ -113,8 +112,7 @@ def _refresh(call: Call) -> DataFrame:
 def _publish(call: Call) -> DataFrame:
     """Run the waiting publish steps of one kind."""
     given = call.options
-    batch = Batch.waiting(call.warehouse, call.mapping, given.step, given.target or "%", given.task)
-    return deferred.run_steps(call.warehouse, batch, given.step, given.target or "%", given.task, call.published)
+    return deferred.run_waiting_steps(call.warehouse, call.mapping, given.step, given.target or "%", given.task)
 
 
 def _restore(call: Call) -> None:

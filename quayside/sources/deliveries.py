@@ -154,7 +154,7 @@ class Deliveries:
 
     def _n_tasks(self) -> int:
         size, cores = self._heads.facts["text_bytes"], self._lines.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, size // _MIN_TASK_BYTES + 1), size // _MAX_TASK_BYTES + 1)
+        return max(2, min(cores, size // _MIN_TASK_BYTES + 1), size // _MAX_TASK_BYTES + 1)
 
 
 def apply_line_steps(lines: DataFrame, mapping: Mapping) -> DataFrame:

@@ -10,6 +10,7 @@ from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published, check_foreign_keys
 from quayside.operators.staging import with_targets
 from quayside.operators.steps import FILL, RECREATE, SET_FK, pending_steps
+from quayside.plans.mapping import Mapping
 from quayside.scratch import materialize
 from quayside.sinks.targets import append_targets
 from quayside.sinks.warehouse import Warehouse
@@ -18,6 +19,15 @@ from quayside.sources.deliveries import MALFORMED
 from quayside.workflows.publishing import Batch, recreate_targets, rows_without_reason
 
 
+def run_waiting_steps(
+    warehouse: Warehouse, mapping: Mapping, step_name: str, target_pattern: str = "%", task_id: int | None = None
+) -> DataFrame:
+    """``run_steps`` on what earlier imports have staged, with the warehouse's own tables for lookups."""
+    batch = Batch.waiting(warehouse, mapping, step_name, target_pattern, task_id)
+    published = warehouse.read_existing(batch.mapping.lookup_tables)
+    return run_steps(warehouse, batch, step_name, target_pattern, task_id, published)
+
+
 def run_steps(
     warehouse: Warehouse,
     batch: Batch,
