@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import getpass
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from quayside.jobs import all_jobs
 from quayside.operators.steps import FILL, RECREATE, SET_FK, selection
 from quayside.plans.mapping import Mapping
 from quayside.session import build_session
+from quayside.sinks.database import Database
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.tables import Tables
@@ -120,6 +122,14 @@ def _restore(call: Call) -> None:
     call.warehouse.restore(call.options.table)
 
 
+def _deliver(call: Call) -> None:
+    """Copy a published target to its source's PostgreSQL database, logging in as PGUSER with PGPASSWORD."""
+    target = call.mapping.target(call.options.table)
+    source = call.tables["import_source"].where(selection(source=target.source)).first()
+    database = Database.of_source(source, os.environ["PGUSER"], os.environ["PGPASSWORD"])
+    database.write(call.warehouse.read(target.name), target.name, recreate=call.options.mode == "recreate")
+
+
 def _cleanup(call: Call) -> None:
     """Remove the raw records, staged rows and reports of a task or a source."""
     retention.clean(call.warehouse, call.options.task, call.options.source, call.options.target)
@@ -144,6 +154,7 @@ _ARGUMENTS = {
     "path": {"help": "any path that Spark can read"},
     "step": {"choices": (RECREATE, FILL, SET_FK)},
     "table": {"help": "the target's name"},
+    "mode": {"choices": ("append", "recreate")},
     "state": {"help": "a shared folder in which the stream keeps its position"},
     "--source": {"help": "only this source"},
     "--task": {"type": int, "help": "only this task"},
@@ -164,6 +175,7 @@ _COMMANDS: dict[str, tuple[Callable[[Call], DataFrame | None], Sequence[str]]] =
     "refresh": (_refresh, ("--task", "--source", "--target")),
     "publish": (_publish, ("step", "--task", "--target")),
     "restore": (_restore, ("table",)),
+    "deliver": (_deliver, ("table", "mode")),
     "cleanup": (_cleanup, ("--task", "--source", "--target")),
     "nightly": (_nightly, ("--now",)),
     "watch": (_watch, ("path", "state", "--every")),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.status import COMPLETED, is_error
+from quayside.operators.frames import aggregate
 from quayside.scratch import measure
 
 # Traits are hashed, so null and unseen names need no special care.
@@ -33,13 +34,14 @@ def with_outcome(tasks: DataFrame) -> DataFrame:
 
 def train(tasks: DataFrame, path: str) -> PipelineModel | None:
     """Fit on the decided tasks and save the model under ``path``; None if there are none."""
-    decided = _with_traits(tasks.dropna(subset="failed"))
-    examples, facts = measure(decided.selectExpr(*_TRAITS, "double(failed) AS label"), n="count(*)")
+    decided = _with_traits(tasks.dropna(subset="failed")).selectExpr(*_TRAITS, "double(failed) AS label")
+    # Equal tasks become one weighted example, so the iterations run over combinations of traits, not tasks.
+    examples, facts = measure(aggregate(decided, decided.columns, weight="count(*)"), n="sum(weight)")
     if not facts["n"]:
         return None
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_N_FEATURES)
     regression = LogisticRegression(
-        regParam=_PENALTY / facts["n"], standardization=False, maxIter=30, family="binomial"
+        weightCol="weight", regParam=_PENALTY / facts["n"], standardization=False, maxIter=30, family="binomial"
     )
     PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(path)
     # The loaded model lacks the training summary, which holds the session and cannot be sent to executors.

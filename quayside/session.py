@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One import generates more classes than the default of 100, and each further batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case mapping gives the same letters and spares each executor seconds of table loading.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.operators.frames import empty_frame
-from quayside.operators.staging import per_column, text_rows
+from quayside.operators.staging import text_rows
 from quayside.operators.steps import STEP
 from quayside.plans.mapping import WORKING_SCHEMA, Mapping, Target
 from quayside.sinks.task_table import LOAD, TaskTable
@@ -20,7 +21,7 @@ from quayside.sources.tables import SCHEMAS
 _DELIVERY = "task_id bigint, import_name string"
 _LINE = f"{_DELIVERY}, line_no bigint"
 _RECORD = f"{_LINE}, field_names array<string>, field_values array<string>"
-_STAGED = f"{_LINE}, target_table string, column_names array<string>, staged_values array<string>"
+_STAGED = f"{_LINE}, target_table string, column_names string, staged_values array<string>"
 _FINDING = (
     f"{_DELIVERY}, target_table string, target_column string, check_kind string, rule string, "
     "bad_value string, n_rows bigint, first_line_no bigint"
@@ -68,9 +69,8 @@ class WorkingTables:
 
     def read_staged(self, mapping: Mapping) -> DataFrame:
         """The stored rows of the mapping's targets. Values staged under other columns raise when they are used."""
-        names = per_column(mapping.staged_targets, lambda column: column.name)
         outdated = "raise_error(concat('the mapping of ', target_table, ' changed; restage task ', task_id))"
-        values = f"IF(column_names = {names}, staged_values, {outdated})"
+        values = f"IF(column_names = {_column_names(mapping)}, staged_values, {outdated})"
         return (
             self.staged.read()
             .where(sql.is_in("target_table", (target.name for target in mapping.staged_targets)))
@@ -110,6 +110,18 @@ class WorkingTables:
         updates = tasks.selectExpr("task_id", f"{status} AS status", f"{moment} AS updated_at")
         self.append_to_book("task_updates", updates.selectExpr("shiftrightunsigned(xxhash64(*), 1) AS update_id", "*"))
 
+    def register_tasks(self, tasks: DataFrame) -> None:
+        """Put the tasks that the board lacks on it, as started now by the session's user under their own name."""
+        opened = tasks.selectExpr(
+            "task_id",
+            f"{sql.NULL_TEXT} AS status",
+            "import_name",
+            f"{sql.moment(datetime.now(UTC))} AS start_time",
+            "current_user() AS maintainer_user",
+            "current_user() AS maintainer_role",
+        )
+        self.append_to_book("task_board", opened, unless_present=["task_id"])
+
     def register_steps(self, steps: DataFrame) -> None:
         """Register publish steps as not completed, unless they are already known."""
         self.append_to_book("task_steps", _step_rows(steps, completed=False), unless_present=STEP)
@@ -129,8 +141,14 @@ def name_in_copy(column_name: str) -> str:
 
 
 def with_column_names(staged: DataFrame, mapping: Mapping) -> DataFrame:
-    """Add ``column_names``, so that stored values can be understood without the mapping."""
-    return staged.selectExpr("*", f"{per_column(mapping.staged_targets, lambda c: c.name)} AS column_names")
+    """Add ``column_names``, a JSON list, so that stored values can be understood without the mapping."""
+    return staged.selectExpr("*", f"{_column_names(mapping)} AS column_names")
+
+
+def _column_names(mapping: Mapping) -> str:
+    """One text per target, which costs a single dictionary entry in Parquet however many columns there are."""
+    lists = {target.name: json.dumps([column.name for column in target.columns]) for target in mapping.staged_targets}
+    return sql.switch("target_table", {name: sql.literal(text) for name, text in lists.items()}, sql.NULL_TEXT)
 
 
 def _step_rows(steps: DataFrame, completed: bool) -> DataFrame:

@@ -6,6 +6,9 @@ files in one task's folder are parts of one delivery, in the order of their name
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,7 @@ from quayside.functions.unpacking import CODECS, INVALID_BYTES
 from quayside.operators.frames import aggregate, empty_frame, union_all
 from quayside.operators.joins import SideTable
 from quayside.plans.mapping import Mapping, Source
-from quayside.scratch import materialize
+from quayside.scratch import materialize, spilled
 from quayside.sources.deliveries import DELIVERY
 from quayside.sources.uploads import decode_uploads, is_gzip
 
@@ -23,47 +26,52 @@ _SPLIT = [*DELIVERY, "file_name", "split_start"]
 BINARY_FILES_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {_LAYOUT}"
 
 
+@contextmanager
 def decode_folder(
     spark: SparkSession, path: str, encoding: str = "UTF8", source: str | None = None
-) -> tuple[DataFrame, list[str]]:
-    """The numbered lines of one source's files or of all, shaped like decoded uploads, and the sources' names."""
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Read the files of one source, or of all, once for the length of a ``with`` block.
+
+    Gives their numbered lines, shaped like decoded uploads, and the names of their sources.
+    """
     if encoding not in CODECS:
         raise ValueError(f"encoding must be one of {', '.join(CODECS)}")
     text, is_valid = _decoded("value", encoding)
     scanned = _scan(spark, path).where("true" if source is None else f"import_name = {sql.literal(source)}")
-    # Stored first, so that the positions within each split cannot change between the two readers below.
-    lines = materialize(
-        scanned.selectExpr(
-            *_SPLIT,
-            "monotonically_increasing_id() AS position",
-            f"IF({is_valid}, {text}, NULL) AS line_text",
-            f"split_start = 0 AND {is_gzip('binary(value)')} AS looks_packed",
-        )
-    )
-    # Both lists are parts of the folder listing, which Spark has just held to plan the scan.
-    splits = SideTable.of(
-        _split_offsets(lines),
-        sources="collect_set(import_name)",
-        packed_tasks="collect_set(IF(is_packed, task_id, NULL))",
+    positioned = scanned.selectExpr(
+        *_SPLIT,
+        "monotonically_increasing_id() AS position",
+        f"IF({is_valid}, {text}, NULL) AS line_text",
+        f"split_start = 0 AND {is_gzip('binary(value)')} AS looks_packed",
     )
+    # Stored first, so that the positions within each split are the same for all readers.
+    with spilled(positioned) as lines:
+        # Both lists are parts of the folder listing, which Spark has just held to plan the scan.
+        splits = SideTable.of(
+            _split_offsets(lines),
+            sources="sort_array(collect_set(import_name))",
+            packed_tasks="collect_set(IF(is_packed, task_id, NULL))",
+        )
+        decoded, sources = _numbered(lines, splits), list(splits.facts["sources"])
+        if misnamed := splits.facts["packed_tasks"]:
+            # Spark unpacks by file name, so gzip under another name is read again, whole, as an upload would be.
+            files = spark.read.format("binaryFile").schema(BINARY_FILES_SCHEMA).load(path)
+            uploads = files.where(sql.is_in("task_id", misnamed)).withColumnRenamed("content", "file_bytes")
+            settings = Mapping(tuple(Source(name, encoding=encoding) for name in sources))
+            decoded = union_all([decoded, materialize(decode_uploads(uploads, settings))])
+        yield decoded, sources
+
+
+def _numbered(lines: DataFrame, splits: SideTable) -> DataFrame:
+    """The lines of the readable files, and one row with the ``problem`` for each file with invalid bytes."""
     readable = splits.narrowed(lambda rows: rows.where("is_readable AND NOT is_packed"))
-    unreadable = splits.frame.where("NOT is_readable AND NOT is_packed")
-    parts = [
-        readable.join_evenly(lines, _SPLIT).selectExpr(
-            *DELIVERY,
-            "position + shift AS line_no",
-            "IF(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text) AS line_text",
-        ),
-        unreadable.selectExpr(*DELIVERY, f"{sql.literal(INVALID_BYTES)} AS problem").distinct(),
-    ]
-    sources = sorted(splits.facts["sources"])
-    if misnamed := splits.facts["packed_tasks"]:
-        # Spark unpacks by file name, so gzip under another name is read again, whole, as an upload would be.
-        files = spark.read.format("binaryFile").schema(BINARY_FILES_SCHEMA).load(path)
-        packed = files.where(sql.is_in("task_id", misnamed))
-        settings = Mapping(tuple(Source(name, encoding=encoding) for name in sources))
-        parts.append(decode_uploads(packed.withColumnRenamed("content", "file_bytes"), settings))
-    return union_all(parts), sources
+    numbered = readable.join_evenly(lines, _SPLIT).selectExpr(
+        *DELIVERY,
+        "position + shift AS line_no",
+        "IF(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text) AS line_text",
+    )
+    unreadable = splits.frame.where("NOT is_readable AND NOT is_packed").select(*DELIVERY).distinct()
+    return union_all([numbered, unreadable.selectExpr("*", f"{sql.literal(INVALID_BYTES)} AS problem")])
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

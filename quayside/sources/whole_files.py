@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.fields import has_open_quote
 from quayside.operators.frames import aggregate
+from quayside.operators.joins import SideTable
 from quayside.operators.ordering import BLOCK, block_of
 from quayside.plans.mapping import Mapping
 from quayside.scratch import spilled
@@ -45,34 +46,34 @@ def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @contextmanager
 def open_files(decoded: DataFrame, mapping: Mapping) -> Iterator[OpenFiles]:
-    """Decode and prepare the files once, into working files that are removed when the block ends."""
-    with spilled(decoded) as stored:
-        lines, unreadable = split_decoded(stored)
-        prepared = apply_line_steps(lines, mapping).where("NOT dropped")
-        with spilled(join_quoted_lines(prepared, mapping)) as joined:
-            yield OpenFiles(lines, Deliveries.of(joined, mapping, prepared=True), unreadable)
+    """Prepare decoded files for the length of a ``with`` block. They are read repeatedly and should be stored.
+
+    The lines are shuffled and copied only if a quoted field somewhere spans lines.
+    """
+    lines, unreadable = split_decoded(decoded)
+    toggle = f"IF({is_delimited(mapping)} AND {has_open_quote('line_text')}, line_no, NULL) AS toggle"
+    kept = apply_line_steps(lines, mapping).where("NOT dropped")
+    prepared = kept.selectExpr(*LINE, "line_text", toggle).withColumn(BLOCK, block_of("line_no"))
+    blocks = SideTable.of(_quoting_between_blocks(prepared))
+    with ExitStack() as working_files:
+        if not blocks.is_empty:
+            prepared = working_files.enter_context(spilled(_join_quoted_lines(prepared, blocks)))
+        yield OpenFiles(lines, Deliveries.of(prepared, mapping, prepared=True), unreadable)
 
 
-def join_quoted_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, blocks: SideTable) -> DataFrame:
     """Join each line that ends inside quotes with those after it, under the first one's ``line_no``.
 
     A line with an odd number of quotes toggles the quoting. A line is a continuation exactly if an odd
     number of toggles precede it, and its record then starts at the last of them. Both are running
     aggregates, so they are taken per block and carried across blocks; no task reads a whole file.
     """
-    if not any(source.delimiter for source in mapping.sources):
-        return lines.select(*LINE, "line_text").repartition(*DELIVERY, block_of("line_no"))
-    toggle = f"IF({is_delimited(mapping)} AND {has_open_quote('line_text')}, line_no, NULL) AS toggle"
-    marked = lines.selectExpr(*LINE, "line_text", toggle).withColumn(BLOCK, block_of("line_no"))
     in_block = f"OVER ({_FILE}, {BLOCK} ORDER BY line_no {_EARLIER})"
-    placed = (
-        marked.selectExpr("*", f"count(toggle) {in_block} AS n_toggles", f"max(toggle) {in_block} AS last_toggle")
-        .join(_quoting_between_blocks(marked), [*DELIVERY, BLOCK], "left")
-        .selectExpr(
-            "*",
-            """IF((n_toggles % 2 = 1) <> (open_since IS NOT NULL),
-                  coalesce(last_toggle, open_since), toggle) AS record_start""",
-        )
+    counted = lines.selectExpr("*", f"count(toggle) {in_block} AS n_toggles", f"max(toggle) {in_block} AS last_toggle")
+    placed = blocks.join_evenly(counted, [*DELIVERY, BLOCK], "left").selectExpr(
+        "*",
+        """IF((n_toggles % 2 = 1) <> (open_since IS NOT NULL),
+              coalesce(last_toggle, open_since), toggle) AS record_start""",
     )
     # A quote that never closes spoils its file; its first line shows that without gathering the rest.
     parts = placed.where("record_start IS NOT NULL AND NOT coalesce(line_no > never_closed, false)")
@@ -84,13 +85,13 @@ def join_quoted_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:
     return placed.where("record_start IS NULL").select(*LINE, "line_text").union(joined)
 
 
-def _quoting_between_blocks(marked: DataFrame) -> DataFrame:
-    """For the blocks that need to know: where the quote that is open on entry began, and one never closed."""
-    blocks = aggregate(marked, [*DELIVERY, BLOCK], n="count(toggle)", last="max(toggle)")
+def _quoting_between_blocks(lines: DataFrame) -> DataFrame:
+    """For each block that an open quote touches: where the one open on entry began, and one never closed."""
+    blocks = aggregate(lines, [*DELIVERY, BLOCK], n="count(toggle)", last="max(toggle)")
     earlier, whole_file = f"OVER ({_FILE} ORDER BY {BLOCK} {_EARLIER})", f"OVER ({_FILE})"
-    return blocks.selectExpr(
-        *DELIVERY,
-        BLOCK,
+    states = blocks.selectExpr(
+        "*",
         f"IF(sum(n) {earlier} % 2 = 1, max(last) {earlier}, NULL) AS open_since",
         f"IF(sum(n) {whole_file} % 2 = 1, max(last) {whole_file}, NULL) AS never_closed",
-    ).where("open_since IS NOT NULL OR never_closed IS NOT NULL")
+    )
+    return states.where("n > 0 OR open_since IS NOT NULL").drop("n", "last")

@@ -71,7 +71,7 @@ def run_steps(
     succeeding = steps.frame.where("reason IS NULL")
     if step_name == FILL:
         targets = batch.mapping.only_targets(steps.facts["targets"]).staged_targets
-        append_targets(warehouse, batch.rows, targets, rows_without_reason(steps, STAGED_TABLE))
+        append_targets(warehouse, batch.rows, targets, rows_without_reason(steps))
     elif step_name == RECREATE:
         recreate_targets(warehouse, batch, succeeding)
     working.complete_steps(succeeding)

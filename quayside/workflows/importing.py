@@ -66,8 +66,10 @@ def import_folder(warehouse: Warehouse, mapping: Mapping, published: Published,
 
     This is the way in for large files: they are read in parallel splits, while an upload is read by one task.
     """
-    decoded, _ = decode_folder(warehouse.spark, path, mapping.source(source).encoding, source)
-    with open_files(decoded, mapping.only([source])) as files:
+    with (
+        decode_folder(warehouse.spark, path, mapping.source(source).encoding, source) as (decoded, _),
+        open_files(decoded, mapping.only([source])) as files,
+    ):
         return _import_open_files(warehouse, files, files.keys, mapping, published)
 
 
@@ -170,8 +172,8 @@ def _import(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace all output of ``tasks``, which fail if they have a ``reason``. Returns raw records and totals.
 
-    Intermediate data is registered first and the final status is logged last, so a stop at any point
-    leaves tasks that can be found, resumed and cleaned up.
+    Tasks and intermediate data are registered first and the final status is logged last, so a stop at any
+    point leaves tasks that can be found, resumed and cleaned up.
     """
     spark, mapping = tasks.sparkSession, deliveries.mapping
     owners, accepted = tasks.select(*DELIVERY), tasks.where("reason IS NULL").select(*DELIVERY)
@@ -181,6 +183,7 @@ def _import(
     run_together(
         spark,
         [
+            partial(working.register_tasks, owners),
             partial(working.register_tables, registry_entries(tables)),
             partial(working.log_status, accepted, sql.literal(status.LOADING)),
             partial(working.record_refusals, owners, tasks.dropna(subset="reason")),

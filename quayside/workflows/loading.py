@@ -14,7 +14,7 @@ from quayside.operators.ordering import number_rows
 from quayside.operators.routing import route
 from quayside.operators.steps import RAW_TABLE_NAME
 from quayside.plans.mapping import WHOLE_LINE_DELIMITERS, Mapping, Source, mapping_rows
-from quayside.scratch import materialize
+from quayside.scratch import materialize, spilled
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.deliveries import DELIVERY, Deliveries, named_fields, whole_line_records
@@ -85,7 +85,7 @@ def unpack_uploads(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping) -
 @contextmanager
 def open_uploads(uploads: DataFrame, mapping: Mapping) -> Iterator[OpenFiles]:
     """Unpack, decode and prepare uploads for the length of a ``with`` block."""
-    with open_files(decode_uploads(uploads, mapping), mapping) as files:
+    with spilled(decode_uploads(uploads, mapping)) as decoded, open_files(decoded, mapping) as files:
         yield files
 
 
@@ -101,10 +101,10 @@ def load_delimited_folder(
     """Store the records of each file in a folder, all or nothing, and return them with named text columns."""
     if delimiter in WHOLE_LINE_DELIMITERS:
         raise ValueError("files without a delimiter are loaded by load_line_folder")
-    decoded, names = decode_folder(warehouse.spark, path, encoding)
-    mapping = Mapping(tuple(Source(name, delimiter, has_headers, encoding) for name in names))
-    with open_files(decoded, mapping) as files:
-        records = _store_whole_files(warehouse, files, files.keys)
+    with decode_folder(warehouse.spark, path, encoding) as (decoded, names):
+        mapping = Mapping(tuple(Source(name, delimiter, has_headers, encoding) for name in names))
+        with open_files(decoded, mapping) as files:
+            records = _store_whole_files(warehouse, files, files.keys)
     fields = files.deliveries.well_formed().summary.selectExpr("posexplode(field_names) AS (at, name)")
     in_order = sorted(mapping_rows(aggregate(fields, ["name"], at="min(at)").select("at", "name")))
     return named_fields(records, [field.name for field in in_order], keep=[*DELIVERY, "record_no"])
@@ -113,10 +113,10 @@ def load_delimited_folder(
 def load_line_folder(warehouse: Warehouse, path: str, encoding: str = "UTF8") -> DataFrame:
     """Store each line of the files in a folder as a record, and return the lines as ``c0``."""
     working = WorkingTables(warehouse)
-    decoded, _ = decode_folder(warehouse.spark, path, encoding)
-    lines, unreadable = split_decoded(decoded)
-    working.record_refusals(decoded, unreadable)
-    return named_fields(working.raw.replace(decoded.select(*DELIVERY), whole_line_records(lines)), ["c0"])
+    with decode_folder(warehouse.spark, path, encoding) as (decoded, _):
+        lines, unreadable = split_decoded(decoded)
+        working.record_refusals(decoded, unreadable)
+        return named_fields(working.raw.replace(decoded.select(*DELIVERY), whole_line_records(lines)), ["c0"])
 
 
 def _store_whole_files(warehouse: Warehouse, files: OpenFiles, owners: DataFrame) -> DataFrame:

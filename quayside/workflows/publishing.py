@@ -29,7 +29,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage_deliveries, typed_rows, with_targets
-from quayside.operators.steps import FILL, RECREATE, STAGED, pending_steps
+from quayside.operators.steps import FILL, RECREATE, STAGED, STEP, pending_steps
 from quayside.plans.mapping import Mapping, Target, mapping_rows
 from quayside.scratch import materialize, spilled
 from quayside.sinks.targets import RowChoice, append_target, append_targets, merge_target, recreate_target
@@ -100,10 +100,9 @@ class Batch:
         )
 
 
-def rows_without_reason(verdicts: SideTable, keys: Sequence[str]) -> RowChoice:
-    """Lets through the staged rows whose verdict, found by ``keys``, has no ``reason`` against them."""
-    accepted = verdicts.narrowed(lambda rows: rows.where("reason IS NULL").select(*keys))
-    return lambda staged: accepted.join_to(staged, keys, "left_semi")
+def rows_without_reason(verdicts: SideTable) -> RowChoice:
+    """Lets through the rows of the staged tables whose verdict has no ``reason`` against them."""
+    return _rows_of(verdicts.narrowed(lambda rows: rows.where("reason IS NULL")))
 
 
 def publish_castable(warehouse: Warehouse, batch: Batch, also_refused: DataFrame | None = None) -> None:
@@ -112,16 +111,16 @@ def publish_castable(warehouse: Warehouse, batch: Batch, also_refused: DataFrame
     ``also_refused`` gives the ``reason`` for files that never made it into the batch.
     """
     working = WorkingTables(warehouse)
-    verdicts = SideTable.of(union_all([batch.cast_verdicts()] + ([] if also_refused is None else [also_refused])))
-    choose = rows_without_reason(verdicts, STAGED_TABLE)
+    verdicts = materialize(union_all([batch.cast_verdicts()] + ([] if also_refused is None else [also_refused])))
+    steps = _open_fill_steps(working, verdicts.where("reason IS NULL"))
     run_together(
         warehouse.spark,
         [
-            partial(append_targets, warehouse, batch.rows, batch.mapping.staged_targets, choose),
-            partial(working.record_refusals, verdicts.frame, verdicts.frame.dropna(subset="reason")),
+            partial(append_targets, warehouse, batch.rows, batch.mapping.staged_targets, _rows_of(steps)),
+            partial(working.record_refusals, verdicts, verdicts.dropna(subset="reason")),
         ],
     )
-    working.complete_steps(verdicts.frame.where("reason IS NULL").selectExpr("*", f"'{FILL}' AS step_name"))
+    working.complete_steps(steps.frame)
 
 
 def publish_gated(warehouse: Warehouse, batch: Batch, published: Published) -> DataFrame:
@@ -133,7 +132,7 @@ def publish_gated(warehouse: Warehouse, batch: Batch, published: Published) -> D
     working = WorkingTables(warehouse)
     findings = bad_values(batch.rows, batch.mapping, ALL_CHECKS, published)
     report = working.reports.replace(batch.deliveries.select(*DELIVERY), findings)
-    verdicts = SideTable.of(
+    verdicts = materialize(
         aggregate(
             union_all([batch.deliveries, table_totals(batch.rows, report)]),
             DELIVERY,
@@ -144,21 +143,21 @@ def publish_gated(warehouse: Warehouse, batch: Batch, published: Published) -> D
             n_staged="coalesce(sum(n_staged), 0)",
         )
     )
-    attempt = partial(_source_if_failed, warehouse, batch.rows, rows_without_reason(verdicts, DELIVERY))
+    steps = _open_fill_steps(working, with_targets(verdicts.where("reason IS NULL"), batch.mapping.staged_targets))
+    attempt = partial(_source_if_failed, warehouse, batch.rows, _rows_of(steps))
     failed = run_together(warehouse.spark, [partial(attempt, target) for target in batch.mapping.staged_targets])
     has_failed = sql.is_in("import_name", filter(None, failed))
-    outcomes = verdicts.frame.selectExpr(
+    outcomes = verdicts.selectExpr(
         "import_name",
         "task_id",
         f"coalesce(reason, IF({has_failed}, 'write_error', 'published')) AS outcome",
         "n_findings",
         "IF(outcome = 'published', n_staged, 0) AS n_published",
     )
-    filled = with_targets(outcomes.where("outcome = 'published'"), batch.mapping.staged_targets)
     run_together(
         warehouse.spark,
         [
-            partial(working.complete_steps, filled.selectExpr("*", f"'{FILL}' AS step_name")),
+            partial(working.complete_steps, steps.frame.where(f"NOT {has_failed}")),
             partial(working.log_status, outcomes, status.error_or("nullif(outcome, 'published')", status.COMPLETED)),
         ],
     )
@@ -206,7 +205,7 @@ def recreate_targets(warehouse: Warehouse, batch: Batch, candidates: DataFrame)
 
 def merge_newest(warehouse: Warehouse, batch: Batch, keys: dict[str, Sequence[str]]) -> None:
     """Merge the deliveries whose rows all cast into each target named in ``keys``, by the key given for it."""
-    usable = rows_without_reason(SideTable.of(batch.cast_verdicts()), STAGED_TABLE)(batch.rows)
+    usable = rows_without_reason(SideTable.of(batch.cast_verdicts()))(batch.rows)
     for target in batch.mapping.only_targets(keys).staged_targets:
         merge_target(warehouse, usable, target, keys[target.name])
 
@@ -219,6 +218,16 @@ def cast_whole_tasks(warehouse: Warehouse, staged: DataFrame, target: Target) ->
     return typed_rows(refused.join_to(staged, DELIVERY, "left_anti"), target)
 
 
+def _rows_of(staged_tables: SideTable) -> RowChoice:
+    return partial(staged_tables.join_to, keys=STAGED_TABLE, how="left_semi")
+
+
+def _open_fill_steps(working: WorkingTables, staged_tables: DataFrame) -> SideTable:
+    """The fill steps of the staged tables, without those that an earlier run has completed."""
+    steps = staged_tables.selectExpr(*STAGED_TABLE, f"'{FILL}' AS step_name")
+    return SideTable.of(steps.join(working.book("task_steps").where("completed"), STEP, "left_anti"))
+
+
 def _append_all_but(warehouse: Warehouse, batch: Batch, excluded: SideTable) -> None:
     choose = partial(excluded.join_evenly, keys=STAGED_ROW, how="left_anti")
     append_targets(warehouse, batch.rows, batch.mapping.staged_targets, choose)

@@ -36,10 +36,11 @@ def correct_staged(
     if unknown := [name for name in corrections if target.position(name) is None]:
         raise ValueError(f"{target.name} has no column {', '.join(unknown)}")
     corrected = sql.switch("name", {name: correct("value") for name, correct in corrections.items()}, "value")
+    stored_names = "from_json(column_names, 'array<string>')"
     working = WorkingTables(warehouse)
     working.staged.update(
         f"target_table = {sql.literal(target.name)} AND {selection(task_id)}",
-        {"staged_values": f"zip_with(column_names, staged_values, (name, value) -> {corrected})"},
+        {"staged_values": f"zip_with({stored_names}, staged_values, (name, value) -> {corrected})"},
     )
     named = {name_in_copy(name): correct(sql.identifier(name_in_copy(name))) for name, correct in corrections.items()}
     working.staged_table(target.name).update(selection(task_id), named)

@@ -56,14 +56,14 @@ def _remove_listed(working: WorkingTables, tasks: DataFrame, condition: str) ->
 
 def _remove(working: WorkingTables, entries: DataFrame, condition: str) -> None:
     """Data goes before its entries do, so that a stopped cleanup can be repeated."""
-    entries, facts = measure(
-        entries.selectExpr(*STAGED_TABLE, "kind", "table_path", f"coalesce({condition}, false) AS goes"),
-        n_going="count_if(goes)",
-        targets=f"collect_set(IF(goes AND kind = '{STAGED}', target_table, NULL))",
+    entries = entries.selectExpr(*STAGED_TABLE, "kind", "table_path", f"coalesce({condition}, false) AS goes")
+    going, facts = measure(
+        entries.where("goes").select(*STAGED_TABLE, "kind"),
+        n_going="count(*)",
+        targets=f"collect_set(IF(kind = '{STAGED}', target_table, NULL))",
     )
     if not facts["n_going"]:
         return
-    going = entries.where("goes")
     raw = going.where(f"kind = '{RAW}'").select(*DELIVERY)
     staged = going.where(f"kind = '{STAGED}'").select(*STAGED_TABLE)
     findings = going.selectExpr(*STAGED_TABLE, f"{sql.switch('kind', _FINDINGS, sql.NULL_TEXT)} AS check_kind")

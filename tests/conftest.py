@@ -12,6 +12,9 @@ from quayside.sinks.working_tables import WorkingTables
 from tests.model.world import World
 from tests.odd_tables import write_odd_tables
 
+# The tests run much code on little data, which never repays the JVM's optimising compiler.
+SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +23,9 @@ def spark(tmp_path_factory):
         "local[8]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_OPTIONS}",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -1,8 +1,10 @@
 """The command line, from a file to a published table and back."""
 
 import pytest
+from pyspark.sql import Row
 
 from quayside.cli import main
+from quayside.sinks.database import Database
 from tests.shop import drop_file
 from tests.support import JOBS, assert_same_rows, expected_rows
 
@@ -47,3 +49,20 @@ def test_files_are_imported_published_restored_and_cleaned_up(warehouse, working
     quayside("cleanup", "--source", "building_register")
     assert_same_rows(buildings(), [("B000000001", "Haus Ümit")])
     assert working.staged.read().isEmpty()
+
+
+def test_a_target_is_delivered_with_the_credentials_of_the_caller(spark, warehouse, quayside, monkeypatch):
+    stand_in, logins = Database.embedded(Row(target_database="estate")), []
+
+    def connect(source, user, password):
+        logins.append((source.import_name, user, password))
+        return stand_in
+
+    monkeypatch.setattr(Database, "of_source", connect)
+    # These credentials are made up for the test.
+    monkeypatch.setenv("PGUSER", "me")
+    monkeypatch.setenv("PGPASSWORD", "secret")
+    warehouse.append("estate.buildings", spark.range(2))
+    quayside("deliver", "estate.buildings", "recreate")
+    assert logins == [("building_register", "me", "secret")]
+    assert_same_rows(stand_in.read(spark, "estate.buildings"), [(0,), (1,)])

@@ -39,6 +39,7 @@ def test_an_import_stores_everything_and_a_rerun_replaces_one_task(spark, wareho
     assert tasks_in(working.raw.read()) == tasks_in(working.staged.read()) == [1, 1, 2, 2, 2, 3, 3]
     assert_same_rows(findings(working), [(FLAWED, "regex", "fr"), (FLAWED, "lookup", "9")])
     assert tasks_in(working.book("task_updates").where("status LIKE 'error%'")) == [RAGGED]
+    assert tasks_in(working.book("task_board")) == [1, 2, 3, RAGGED]
     assert not warehouse.exists("sales.orders")
 
     importing.import_lines(warehouse, lines_of(spark, {FLAWED: FILES[CLEAN]}), MAPPING, {})

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from quayside.operators.steps import FILL, RECREATE, SET_FK, pending_steps
 from quayside.workflows import deferred, importing, nightly, publishing, retention
 from quayside.workflows.publishing import Batch
-from tests.shop import CLEAN, FLAWED, MAPPING, NOTE, RAGGED, UNCASTABLE, deliveries_of, lines_of
+from tests.shop import CLEAN, FILES, FLAWED, MAPPING, NOTE, RAGGED, UNCASTABLE, deliveries_of, lines_of
 from tests.support import assert_same_rows
 
 
@@ -30,6 +30,14 @@ def test_a_cast_failure_refuses_one_target_of_one_delivery(spark, warehouse, wor
     assert_same_rows(working.refusals.read().drop("import_name"), refusals)
 
 
+def test_a_completed_fill_is_not_repeated_after_its_target_was_recreated(spark, warehouse):
+    with Batch.of(deliveries_of(spark, {NOTE: FILES[NOTE]})) as batch:
+        publishing.publish_castable(warehouse, batch)
+        publishing.recreate_from_newest(warehouse, batch)
+        publishing.publish_castable(warehouse, batch)
+    assert keys_in(warehouse, "notes") == ['a "note']
+
+
 def test_the_gate_lets_only_clean_deliveries_through(spark, warehouse, working):
     with Batch.of(deliveries_of(spark)) as batch:
         for _ in range(2):
