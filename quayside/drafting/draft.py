@@ -20,7 +20,7 @@ from quayside.operators.profiling import count_values, match_patterns, type_prof
 from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping, Target, TargetColumn, mapping_rows
 from quayside.scratch import materialize
-from quayside.sources.deliveries import LINE, Deliveries, distinct_lines
+from quayside.sources.deliveries import LINE, Deliveries
 
 # Words that files commonly use for a missing value, in lower case.
 _NULL_WORDS = ("-", "--", "?", "\\n", "k.a.", "n.a.", "n/a", "na", "nil", "none", "null")
@@ -36,7 +36,7 @@ DRAFT_SCHEMA = """
 
 def draft_mapping(lines: DataFrame, library: DataFrame) -> Mapping:
     """A mapping for every source in ``lines``, from their text alone. It can be run as it is, or edited first."""
-    lines = materialize(distinct_lines(lines.select(*LINE, "line_text")).select(*LINE, "line_text"))
+    lines = materialize(lines.select(*LINE, "line_text").distinct())
     formats, json_sources = guess_sources(lines)
     deliveries = Deliveries.of(lines, formats)
     records = materialize(deliveries.records())

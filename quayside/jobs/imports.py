@@ -58,7 +58,7 @@ def resume_interrupted_imports(spark: SparkSession, folder: str) -> DataFrame:
 def fix_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Import the rent ledger, correct its postings, refresh the reports, and compare the counts."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
-    mapping, published = tables.mapping().only(["rent_ledger"]), tables.published()
+    mapping, published = tables.mapping().of_source("rent_ledger"), tables.published()
     importing.import_lines(warehouse, tables["raw_lines"], mapping, published)
 
     def counts(when: str) -> DataFrame:
@@ -99,7 +99,7 @@ def import_ticket_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publish_source(spark: SparkSession, folder: str, source: str) -> Warehouse:
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
-    mapping = tables.mapping("column_router").only([source])
+    mapping = tables.mapping("column_router").of_source(source)
     with Batch.of(Deliveries.of(tables["raw_lines"], mapping)) as batch:
         publish_castable(warehouse, batch)
     ensure_targets(warehouse, mapping.staged_targets)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions import sql
 from quayside.learning.training import fit_classifier
 from quayside.operators.frames import aggregate
-from quayside.sources.deliveries import DELIVERY, distinct_lines
+from quayside.sources.deliveries import DELIVERY, LINE
 
 _N_FEATURES = 512
 # Counts are scaled to this many lines and rounded: files weigh the same, and sums of whole numbers
@@ -26,9 +26,9 @@ _LINES_PER_FILE = 10
 def file_features(lines: DataFrame) -> DataFrame:
     """One row per file, with its ``features`` and its earliest ``received_at``."""
     shape = r"regexp_replace(regexp_replace(line_text, '\\p{L}++', 'a'), '[0-9]++', '9')"
-    shaped = distinct_lines(lines.selectExpr(*DELIVERY, "line_no", "received_at", "line_text"))
+    distinct = aggregate(lines, [*LINE, "line_text"], received_at="min(received_at)")
     shapes = aggregate(
-        shaped.selectExpr("*", f"concat('^^', {shape}, '$') AS shape"),
+        distinct.selectExpr("*", f"concat('^^', {shape}, '$') AS shape"),
         [*DELIVERY, "shape"],
         n="count(*)",
         received_at="min(received_at)",

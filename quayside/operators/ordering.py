@@ -47,10 +47,11 @@ def number_rows(
     )
 
 
-def with_previous(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` of the row before in the group; null for its first row."""
+def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` of the row before in the group; null for its first row.
+
+    ``order`` must be unique within a group.
+    """
     # Range borders come from sampling, so the pieces are stored to make both readers below agree on them.
     pieces = materialize(rows.repartitionByRange(*groups, *order).withColumn("_piece", F.spark_partition_id()))
     carried = F.struct(*dict.fromkeys([*groups, *order, *columns]))

@@ -13,7 +13,7 @@ from quayside.functions.regex import usable_pattern
 from quayside.functions.text import clean
 from quayside.operators.frames import aggregate, rows_frame, spread, union_all
 from quayside.plans.mapping import mapping_rows
-from quayside.sources.deliveries import LINE, distinct_lines, field_rows
+from quayside.sources.deliveries import LINE, field_rows
 
 FIELD = ["import_name", "field_name"]
 # The types to suggest, narrowest first.
@@ -106,7 +106,7 @@ def type_profile(counted: DataFrame, keys: Sequence[str], **aggregates: str) ->
 
 def json_inventory(lines: DataFrame) -> DataFrame:
     """The leaf paths and value kinds in lines of JSON objects, with counts of values, lines and tasks."""
-    documents = distinct_lines(lines.select(*LINE, "line_text")).select("task_id", "line_text")
+    documents = lines.select(*LINE, "line_text").distinct().select("task_id", "line_text")
     return aggregate(
         documents.mapInArrow(count_leaves, LEAF_COUNTS_SCHEMA),
         ["json_path", "value_kind"],

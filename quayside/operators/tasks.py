@@ -62,8 +62,8 @@ def retry_tasks(board: DataFrame, updates: DataFrame, sources: DataFrame, now: d
 def phase_durations(board: DataFrame, updates: DataFrame) -> DataFrame:
     """Per source and status: how long tasks stay in it, and how often an error comes next."""
     phases = (
-        with_previous(updates, ["task_id"], UPDATE_ORDER, [*UPDATE_ORDER, "status"])
-        .where("previous.update_id <> update_id")
+        with_previous(updates.distinct(), ["task_id"], UPDATE_ORDER, ["updated_at", "status"])
+        .where("previous IS NOT NULL")
         .selectExpr(
             "task_id",
             "previous.status AS phase",

@@ -201,6 +201,10 @@ class Mapping:
             tuple(target for target in self.targets if target.source in names),
         )
 
+    def of_source(self, name: str) -> Mapping:
+        """The part of the mapping that belongs to one source, which must exist."""
+        return self.only([self.source(name).name])
+
     def only_targets(self, target_names: Iterable[str]) -> Mapping:
         """The named targets and their sources."""
         names = set(target_names)

@@ -30,6 +30,8 @@ _TOTALS = {"sources": "collect_set(import_name)", "text_bytes": "coalesce(sum(te
 # Text per task. Staging costs far more per byte than adaptive execution assumes when it merges partitions.
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 256 << 20
+# A block with more rows than this holds mostly resent copies.
+_MAX_BLOCK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ class Deliveries:
         """
         lines = lines.where(sql.is_in("import_name", mapping.source_names))
         stepped = _all_kept(lines) if prepared else apply_line_steps(lines, mapping)
-        heads = SideTable.of(_summarize(stepped, mapping), **_TOTALS)
+        heads = SideTable.of(_summarize(stepped, mapping), **_TOTALS, most_rows="coalesce(max(n_stored), 0)")
+        if not prepared and heads.facts["most_rows"] > _MAX_BLOCK_ROWS:
+            lines = _without_floods(lines)
         return cls(mapping.only(heads.facts["sources"]), lines, heads, prepared)
 
     @property
@@ -147,7 +151,8 @@ class Deliveries:
         if self._is_prepared:
             lines = _all_kept(lines)
         else:
-            lines = distinct_lines(apply_line_steps(lines.repartition(self._n_tasks(), *DELIVERY, BLOCK), self.mapping))
+            by_block = lines.repartition(self._n_tasks(), *DELIVERY, BLOCK)
+            lines = _distinct_in_blocks(apply_line_steps(by_block, self.mapping))
         if heads.fits_broadcast:
             return heads.join_to(lines, DELIVERY)
         return lines.join(blocks.distinct().join(heads.frame, DELIVERY), [*DELIVERY, BLOCK])
@@ -169,14 +174,6 @@ def apply_line_steps(lines: DataFrame, mapping: Mapping) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop resent copies. The result is partitioned by block and in file order, which later steps use."""
-    if BLOCK not in lines.columns:
-        lines = lines.withColumn(BLOCK, block_of("line_no"))
-    before = F.lag("line_no").over(Window.partitionBy(*DELIVERY, BLOCK).orderBy("line_no"))
-    return lines.withColumn("_before", before).where("NOT _before <=> line_no").drop("_before")
-
-
 def spread_lines(rows: DataFrame) -> DataFrame:
     """Even out stored records or staged rows, which lie in one folder per source or target."""
     return spread(rows, "task_id", block_of("line_no"))
@@ -184,13 +181,14 @@ def spread_lines(rows: DataFrame) -> DataFrame:
 
 def renumbered_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:
     """The lines left after the pre-import steps, with gapless ``prepared_no`` and whether they ``changed``."""
-    known = lines.where(sql.is_in("import_name", mapping.source_names))
+    known = _without_floods(lines.where(sql.is_in("import_name", mapping.source_names)))
     kept = (
         apply_line_steps(known.selectExpr(*LINE, "line_text", "line_text AS original"), mapping)
         .where("NOT dropped")
         .selectExpr(*LINE, "line_text", "line_text <> original AS changed")
+        .withColumn(BLOCK, block_of("line_no"))
     )
-    return number_rows(distinct_lines(kept), DELIVERY, "line_no", "prepared_no")
+    return number_rows(_distinct_in_blocks(kept), DELIVERY, "line_no", "prepared_no")
 
 
 def standalone_records(lines: DataFrame, mapping: Mapping) -> DataFrame:
@@ -230,6 +228,19 @@ def is_delimited(mapping: Mapping) -> str:
     return sql.is_in("import_name", (source.name for source in mapping.sources if source.delimiter))
 
 
+def _without_floods(lines: DataFrame) -> DataFrame:
+    """Fold resent copies by an aggregation if they would swamp a block; otherwise spare that second shuffle."""
+    sizes = lines.groupBy("task_id", block_of("line_no")).count()
+    fullest = sizes.agg(F.max("count")).first()[0] or 0
+    return lines.select(*LINE, "line_text").distinct() if fullest > _MAX_BLOCK_ROWS else lines
+
+
+def _distinct_in_blocks(lines: DataFrame) -> DataFrame:
+    """Drop resent copies. The result is partitioned by block and in file order, which later steps use."""
+    before = F.lag("line_no").over(Window.partitionBy(*DELIVERY, BLOCK).orderBy("line_no"))
+    return lines.withColumn("_before", before).where("NOT _before <=> line_no").drop("_before")
+
+
 def _all_kept(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "false AS dropped")
 

@@ -33,7 +33,7 @@ def import_lines(
     warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published, source: str | None = None
 ) -> DataFrame:
     """Import the deliveries in stored lines, of one source or all. Returns a row per delivery and target."""
-    deliveries = Deliveries.of(lines, mapping if source is None else mapping.only([mapping.source(source).name]))
+    deliveries = Deliveries.of(lines, mapping if source is None else mapping.of_source(source))
     tasks = deliveries.summary.selectExpr(*DELIVERY, f"IF(well_formed, NULL, '{MALFORMED}') AS reason")
     _, totals = _import(WorkingTables(warehouse), tasks, deliveries, published)
     return (

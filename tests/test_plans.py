@@ -9,6 +9,7 @@ from quayside.operators.cells import LOOKUP
 from quayside.operators.checks import ALL_CHECKS, check_deliveries, checked_part
 from quayside.operators.staging import stage_deliveries
 from quayside.scratch import shared_folder, spilled
+from quayside.sources.deliveries import LINE, Deliveries
 from quayside.sources.tables import Tables
 from tests import shop
 from tests.support import JOBS, plan_of
@@ -31,6 +32,13 @@ def test_all_targets_are_staged_in_one_scan_and_one_shuffle_by_block(spark, smal
     assert re.search(r"Exchange hashpartitioning\(task_id\S+ import_name\S+ _block", plan_of(staged))
 
 
+def test_a_flood_of_copies_is_folded_before_it_is_shuffled(spark):
+    lines = spark.range(30_000).selectExpr("1L", "'notes'", "least(id, 2)", "'text'").toDF(*LINE, "line_text")
+    records = Deliveries.of(lines, shop.MAPPING).records()
+    assert "HashAggregate" in plan_of(records).split("Exchange hashpartitioning")[-1]
+    assert sorted(row.line_no for row in records.collect()) == [0, 1, 2]
+
+
 def test_all_checks_add_one_shuffle(spark, small):
     tables = Tables(spark, small.folder)
     assert n_shuffles(check_deliveries(tables.deliveries(), ALL_CHECKS, tables.published())) == 2
