@@ -8,8 +8,11 @@ such a null from one that was delivered.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+from quayside.functions import rich_casts
 from quayside.functions.sql import NULL_TEXT, literal
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -17,48 +20,91 @@ _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# Dates that exist in every year.
+_SAFE_DATE = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 # The spellings of the two truth values, in any case.
 _TRUE = "(?i:t|true|y|yes|on|1)"
 _FALSE = "(?i:f|false|n|no|off|0)"
 _MAX_PRECISION = 38
-# Dates that exist in every year.
-_SAFE_DATE = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 
 
 @dataclass(frozen=True)
 class TargetType:
-    """A declared type: its broad kind, the Spark type that holds it, and text that is sure to convert."""
+    """A declared type: its broad kind, the SQL that converts a value, and text that is sure to convert."""
 
     kind: str
-    spark_type: str
-    safe_spelling: str = ""
+    convert: Callable[[str], str]
+    safe_spelling: str | None = None
     max_length: int | None = None
 
 
-_PLAIN_TYPES = {
-    "varchar": TargetType("text", "STRING"),
-    "text": TargetType("text", "STRING"),
-    "int2": TargetType("integer", "SMALLINT", "[+-]?0*[0-9]{1,4}"),
-    "int4": TargetType("integer", "INT", "[+-]?0*[0-9]{1,9}"),
-    "int8": TargetType("integer", "BIGINT", "[+-]?[0-9]{1,18}"),
-    "float8": TargetType("decimal", "DOUBLE", r"[+-]?[0-9]{1,300}+(?:\.[0-9]*+)?"),
-    "bool": TargetType("bool", "BOOLEAN", f"{_TRUE}|{_FALSE}"),
-    "date": TargetType("date", "DATE", _SAFE_DATE),
-    "timestamp": TargetType("timestamp", "TIMESTAMP_NTZ", _SAFE_DATE + _TIME),
+def _spelled(value: str, pattern: str) -> str:
+    padded = rf"\A\s*+{pattern}\s*+\z"
+    return f"({value} RLIKE {literal(padded)})"
+
+
+def _checked_cast(pattern: str, spark_type: str, value: str) -> str:
+    return f"CASE WHEN {_spelled(value, pattern)} THEN try_cast({value} AS {spark_type}) END"
+
+
+def _boolean(value: str) -> str:
+    return f"CASE WHEN {_spelled(value, _TRUE)} THEN true WHEN {_spelled(value, _FALSE)} THEN false END"
+
+
+def _double(value: str) -> str:
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"CASE WHEN {_spelled(value, _NUMBER)} AND abs({number}) < double('inf') THEN {number} END"
+
+
+def _decimal(precision: int, scale: int, value: str) -> str:
+    # An exponent is sized up as a double first: exact arithmetic on 1e-999999999 would stall the task.
+    size = f"abs(try_cast({value} AS DOUBLE))"
+    return f"""try_cast(CASE WHEN {_spelled(value, _PLAIN_NUMBER)} THEN {value}
+        WHEN NOT {_spelled(value, _NUMBER)} THEN NULL
+        WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {value} END AS DECIMAL({precision},{scale}))"""
+
+
+_UNSIZED_TYPES = {
+    "varchar": TargetType("text", lambda value: value),
+    "text": TargetType("text", lambda value: value),
+    "int2": TargetType("integer", partial(_checked_cast, _INTEGER, "SMALLINT"), "[+-]?0*[0-9]{1,4}"),
+    "int4": TargetType("integer", partial(_checked_cast, _INTEGER, "INT"), "[+-]?0*[0-9]{1,9}"),
+    "int8": TargetType("integer", partial(_checked_cast, _INTEGER, "BIGINT"), "[+-]?[0-9]{1,18}"),
+    "float8": TargetType("decimal", _double, r"[+-]?[0-9]{1,300}+(?:\.[0-9]*+)?"),
+    "bool": TargetType("bool", _boolean, f"{_TRUE}|{_FALSE}"),
+    "date": TargetType("date", partial(_checked_cast, _DATE, "DATE"), _SAFE_DATE),
+    "timestamp": TargetType("timestamp", partial(_checked_cast, _DATE + _TIME, "TIMESTAMP_NTZ"), _SAFE_DATE + _TIME),
+    # These take only the commonest of PostgreSQL's spellings, so a mapping must ask for them by full name.
+    "pg_catalog.text[]": TargetType("array", rich_casts.text_array),
+    "pg_catalog.interval": TargetType("interval", rich_casts.interval_parts),
+    "pg_catalog.timestamptz": TargetType("timestamp", rich_casts.utc_instant),
+    "pg_catalog.uuid": TargetType("uuid", rich_casts.uuid_text),
 }
-_SPELLINGS = {"integer": _INTEGER, "date": _DATE, "timestamp": _DATE + _TIME}
-# PostgreSQL's other names for the types above.
+# PostgreSQL's other type names, and the nearest type above.
 _ALIASES = {
     "bigint": "int8",
     "boolean": "bool",
+    "char": "varchar",
+    "character": "varchar",
     "character varying": "varchar",
     "decimal": "numeric",
     "double precision": "float8",
     "float": "float8",
+    "float4": "float8",
     "int": "int4",
     "integer": "int4",
+    "interval": "pg_catalog.interval",
+    "json": "text",
+    "jsonb": "text",
+    "name": "text",
+    "real": "float8",
     "smallint": "int2",
+    "text[]": "pg_catalog.text[]",
+    "timestamp with time zone": "pg_catalog.timestamptz",
     "timestamp without time zone": "timestamp",
+    "timestamptz": "pg_catalog.timestamptz",
+    "uuid": "pg_catalog.uuid",
+    "varchar[]": "pg_catalog.text[]",
 }
 
 
@@ -75,35 +121,20 @@ def standard_type_name(name: str) -> str:
 def parse_type(name: str) -> TargetType | None:
     """The type spelled exactly as ``name``, or None if there is none."""
     if sized := re.fullmatch(r"varchar\(([1-9][0-9]{0,8})\)", name):
-        return TargetType("text", "STRING", max_length=int(sized[1]))
+        return TargetType("text", lambda value: f"substring({value}, 1, {sized[1]})", max_length=int(sized[1]))
     if scaled := re.fullmatch(r"numeric\(([1-9][0-9]*),([0-9]+)\)", name):
         precision, scale = int(scaled[1]), int(scaled[2])
         if scale <= precision <= _MAX_PRECISION:
             # One digit is kept in reserve for rounding up.
-            safe = rf"[+-]?(?=[0-9])0*+[0-9]{{0,{precision - scale - 1}}}+(?:\.[0-9]*+)?" if precision > scale else "0"
-            return TargetType("decimal", f"DECIMAL({precision},{scale})", safe)
-    return _PLAIN_TYPES.get(name)
+            safe = rf"[+-]?(?=[0-9])0*+[0-9]{{0,{precision - scale - 1}}}+(?:\.[0-9]*+)?" if precision > scale else None
+            return TargetType("decimal", partial(_decimal, precision, scale), safe)
+    return _UNSIZED_TYPES.get(name)
 
 
 def cast_to(value: str, type_name: str) -> str:
     """``value`` as the named type, or null where it does not convert. Nothing converts to an unknown type."""
     target = parse_type(type_name)
-    if target is None:
-        return NULL_TEXT
-    if target.kind == "text":
-        return f"substring({value}, 1, {target.max_length})" if target.max_length else value
-    if target.kind == "bool":
-        return f"CASE WHEN {_spelled(value, _TRUE)} THEN true WHEN {_spelled(value, _FALSE)} THEN false END"
-    converted = f"try_cast({value} AS {target.spark_type})"
-    if target.kind != "decimal":
-        return f"CASE WHEN {_spelled(value, _SPELLINGS[target.kind])} THEN {converted} END"
-    size = f"abs(try_cast({value} AS DOUBLE))"
-    if target.spark_type == "DOUBLE":
-        return f"CASE WHEN {_spelled(value, _NUMBER)} AND {size} < double('inf') THEN {converted} END"
-    # An exponent is sized up as a double first: exact arithmetic on 1e-999999999 would stall the task.
-    return f"""try_cast(CASE WHEN {_spelled(value, _PLAIN_NUMBER)} THEN {value}
-        WHEN NOT {_spelled(value, _NUMBER)} THEN NULL
-        WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {value} END AS {target.spark_type})"""
+    return target.convert(value) if target else NULL_TEXT
 
 
 def takes_any_text(type_name: str) -> bool:
@@ -120,12 +151,7 @@ def cast_fails(value: str, type_name: str) -> str:
 def cast_may_fail(value: str, type_name: str) -> str:
     """A cheap screen that is true wherever ``cast_fails`` is: one pattern clears all but rare spellings."""
     target = parse_type(type_name)
-    if target is None or target.kind == "text":
+    if target is None or target.safe_spelling is None:
         return cast_fails(value, type_name)
     whole_value = rf"\A(?:{target.safe_spelling})\z"
     return f"NOT {value} RLIKE {literal(whole_value)}"
-
-
-def _spelled(value: str, pattern: str) -> str:
-    padded = rf"\A\s*+{pattern}\s*+\z"
-    return f"({value} RLIKE {literal(padded)})"

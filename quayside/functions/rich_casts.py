@@ -1,8 +1,7 @@
-"""Conversion of text to arrays, intervals and instants. Each gives null for text of another form."""
+"""Conversion of text to arrays, intervals, instants and UUIDs. Each gives null for text of another form."""
 
 from __future__ import annotations
 
-from quayside.functions.casts import cast_to
 from quayside.functions.sql import literal
 
 _QUOTED_ELEMENT = r'"(?:[^"\\]++|\\.)*+"'
@@ -14,7 +13,10 @@ _QUOTE_OR_ESCAPE = r'(?s)\\(.)|"'
 _AMOUNT = "[0-9]++ ++(?:year|mon|day)s?"
 _INTERVAL = rf"\A{_AMOUNT}(?: ++{_AMOUNT})*+\z"
 
-_ZONED_TIME = r"\A[0-9-]{10}T[0-9:]{8}(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_ZONED_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}:[0-5][0-9](?:Z|[+-]{_CLOCK})\z"
+
+_UUID = r"(?i)\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
 def text_array(value: str) -> str:
@@ -43,8 +45,13 @@ def interval_parts(value: str) -> str:
 
 def utc_instant(value: str) -> str:
     """The time in UTC for text such as ``2024-03-09T08:15:00+01:00``, whatever the session's zone."""
-    local_time = cast_to(f"left({value}, 19)", "timestamp")
+    local_time = f"try_cast(left({value}, 19) AS TIMESTAMP_NTZ)"
     minutes = f"int(substring({value}, 21, 2)) * 60 + int(substring({value}, 24, 2))"
     offset = f"CASE substring({value}, 20, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -({minutes}) ELSE 0 END"
     shifted = f"{local_time} - make_dt_interval(0, 0, {offset})"
     return f"CASE WHEN {value} RLIKE {literal(_ZONED_TIME)} THEN {shifted} END"
+
+
+def uuid_text(value: str) -> str:
+    """A UUID in its usual form with four dashes, in lower case."""
+    return f"CASE WHEN {value} RLIKE {literal(_UUID)} THEN lower({value}) END"

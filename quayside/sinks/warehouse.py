@@ -57,18 +57,13 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` {location}")
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. One that a stopped ``replace`` had moved aside is put back first."""
-        if self._is_listed(table):
-            return True
-        if self._is_listed(table + _OUTGOING_SUFFIX):
-            self._rename(table + _OUTGOING_SUFFIX, table)
-            return True
-        return False
+        return self._listed_as(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        if self.exists(table):
-            self.spark.catalog.refreshTable(self.catalog_name(table))
-        return self.spark.table(self.catalog_name(table))
+        """The table's rows, even if a stopped ``replace`` has left them moved aside."""
+        name = self.catalog_name(self._listed_as(table) or table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def read_existing(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the tables that exist, by name."""
@@ -76,7 +71,7 @@ class Warehouse:
 
     def create(self, table: str, columns: Iterable[StructField], partition_by: Sequence[str] = ()) -> None:
         """Create the table and its schema, unless they exist."""
-        if self.exists(table):
+        if self._recover(table):
             return
         self.ensure_schema(split_name(table)[0])
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -118,7 +113,7 @@ class Warehouse:
         incoming, outgoing, backup = (table + end for end in (_INCOMING_SUFFIX, _OUTGOING_SUFFIX, BACKUP_SUFFIX))
         self._drop(incoming)
         self.append(incoming, rows)
-        if had_content := self.exists(table):
+        if had_content := self._recover(table):
             self._drop(outgoing)
             self._rename(table, outgoing)
         self._rename(incoming, table)
@@ -158,8 +153,16 @@ class Warehouse:
     def _catalog_schema(self, schema: str) -> str:
         return _catalog_safe(self.prefix + schema)
 
-    def _is_listed(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.catalog_name(table))
+    def _listed_as(self, table: str) -> str | None:
+        names = (table, table + _OUTGOING_SUFFIX)
+        return next((name for name in names if self.spark.catalog.tableExists(self.catalog_name(name))), None)
+
+    def _recover(self, table: str) -> bool:
+        """Before a write, put back a table that was left moved aside. Returns whether the table exists."""
+        name = self._listed_as(table)
+        if name not in (table, None):
+            self._rename(name, table)
+        return name is not None
 
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} RENAME TO {self.catalog_name(new_name)}")

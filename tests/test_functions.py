@@ -10,7 +10,6 @@ from quayside.functions import sql
 from quayside.functions.casts import cast_fails, cast_may_fail, cast_to, standard_type_name
 from quayside.functions.fields import has_open_quote, occurrences, outside_quotes, split_fields
 from quayside.functions.regex import usable_pattern
-from quayside.functions.rich_casts import interval_parts, text_array, utc_instant
 from quayside.functions.status import is_active
 from quayside.functions.text import clean
 from tests.model.values import FAILED, cast, split_line
@@ -109,12 +108,14 @@ def test_only_completed_and_error_statuses_are_inactive(spark):
 
 
 @pytest.mark.parametrize(
-    ("convert", "cases"),
+    ("type_name", "cases"),
     [
-        (text_array, {"{}": [], r'{ a b ,"c,\"",NuLL,"NULL"}': ["a b", 'c,"', None, "NULL"], "{a,}": None, "a": None}),
-        (interval_parts, {"1 year 2 mons 3 day": (14, 3), "0 days": (0, 0), "-1 day": None, "999999999 years": None}),
-        (utc_instant, {"2024-12-31T23:30:00-01:45": datetime(2025, 1, 1, 1, 15), "2024-12-31T23:30:00": None}),
+        ("text[]", {"{}": [], r'{ a b ,"c,\"",NuLL,"NULL"}': ["a b", 'c,"', None, "NULL"], "{a,}": None, "a": None}),
+        ("interval", {"1 year 2 mons 3 day": (14, 3), "0 days": (0, 0), "-1 day": None, "999999999 years": None}),
+        ("timestamptz", {"2024-12-31T23:30:00-01:45": datetime(2025, 1, 1, 1, 15), "2024-12-31T23:30:00": None}),
+        ("uuid", {"0A0A0A0A-0000-0000-0000-00000000000F": "0a0a0a0a-0000-0000-0000-00000000000f", "": None}),
     ],
 )
-def test_rich_types(spark, convert, cases):
-    assert computed(spark, cases, convert("value")) == list(zip(cases.values()))
+def test_rich_types(spark, type_name, cases):
+    expressions = [convert("value", standard_type_name(type_name)) for convert in (cast_to, cast_may_fail)]
+    assert computed(spark, cases, *expressions) == [(value, value is None) for value in cases.values()]

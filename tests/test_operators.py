@@ -9,6 +9,7 @@ from quayside.operators import constraints
 from quayside.operators.graphs import chain_ends, closure, reach
 from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.operators.ordering import number_rows, with_previous
+from quayside.operators.roles import visible_children
 from tests.support import assert_same_rows, plan_of
 
 EDGES = "origin string, node string"
@@ -85,6 +86,13 @@ def test_chains_are_followed_to_their_end(spark):
     assert_same_rows(chain_ends(spark.createDataFrame(chain + circle, EDGES)), expected)
 
 
+def test_rows_are_visible_when_their_source_is(spark):
+    grants = spark.createDataFrame([("me", "desk"), ("desk", "all")], "member_name string, role_name string")
+    sources = spark.createDataFrame([("open", "all"), ("shut", "board")], "import_name string, maintainer_role string")
+    rows = spark.createDataFrame(zip(["open", "open", "shut", "unknown", None]), "import_name string")
+    assert_same_rows(visible_children(rows, sources, grants, "me"), [("open",)] * 2)
+
+
 def test_constraints_work_on_any_table(spark):
     table = spark.createDataFrame([(1, "a", 5), (2, "a", None), (3, " ", 0), (4, None, 9)], "id int, tag string, n int")
     rules = [

@@ -57,6 +57,8 @@ def test_a_replace_that_stops_between_its_renames_is_undone(spark, warehouse, mo
         patched.setattr(Warehouse, "_rename", rename_and_stop)
         warehouse.replace("t", numbers(spark, 2))
     assert_same_rows(warehouse.read("t"), [(1,)])
+    warehouse.append("t", numbers(spark, 3))
+    assert_same_rows(spark.table(warehouse.catalog_name("t")), [(1,), (3,)])
 
 
 def test_names_that_a_catalog_refuses_stay_apart(warehouse):
@@ -83,7 +85,7 @@ def test_an_upsert_keeps_the_newest_version_and_leaves_other_buckets_alone(spark
     first = spark.createDataFrame([(1, 2, "new"), (2, 1, "old"), (30, 1, "far")], schema)
     table.create(first)
     table.upsert(first)
-    far_files = {path for path in warehouse.read("t").selectExpr("input_file_name()").where("key = 30").first()}
+    far_files = set(warehouse.read("t").where("key = 30").selectExpr("input_file_name()").first())
     table.upsert(spark.createDataFrame([(1, 1, "late"), (2, 2, None)], schema))
     assert_same_rows(table.read(), [(1, 2, "new"), (2, 2, None), (30, 1, "far")])
     assert far_files < {row[0] for row in warehouse.read("t").selectExpr("input_file_name()").collect()}
