@@ -67,7 +67,7 @@ def _layouts(records: DataFrame, sources: list[str]) -> DataFrame:
     counts = aggregate(characters, [*_RECORD_TYPE, "at", "char"], n="count(*)")
     positions = aggregate(counts, [*_RECORD_TYPE, "at"], reach="sum(n)", symbol=_SYMBOL)
     # The last field runs to the end of the line, so positions that few lines reach need no symbol.
-    common = skew_safe_join(positions, types, _RECORD_TYPE).where("reach * 2 >= n_lines")
+    common = skew_safe_join(positions, types, _RECORD_TYPE).where("reach * 20 >= n_lines")
     return aggregate(common, [*_RECORD_TYPE, "share"], layout="listagg(symbol, '') WITHIN GROUP (ORDER BY at)")
 
 

@@ -61,6 +61,15 @@ class TaskTable:
             kept = doomed.join_to(stored.where(in_partitions(partitions)), keys, "left_anti")
             self.warehouse.rewrite_partitions(self.name, partitions, kept)
 
+    def delete_where(self, condition: str) -> None:
+        """Remove the rows that meet ``condition``."""
+        if not self.exists():
+            return
+        stored = self.warehouse.read(self.name)
+        partitions = self._partitions_of(stored.where(condition))
+        kept = stored.where(in_partitions(partitions)).where(f"({condition}) IS NOT TRUE")
+        self.warehouse.rewrite_partitions(self.name, partitions, kept)
+
     def update(self, condition: str, values: Mapping[str, str]) -> None:
         """Set columns to the SQL expressions in ``values``, in the rows that meet ``condition``."""
         if not self.exists():

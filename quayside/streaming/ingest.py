@@ -28,10 +28,10 @@ from quayside.workflows.publishing import Batch, publish_castable
 STAGED_SCHEMA = "task_id bigint, import_name string, line_no bigint, staged_values array<string>, target_table string"
 
 
-def watch_folder(spark: SparkSession, path: str) -> DataFrame:
+def watch_folder(spark: SparkSession, path: str, batch_files: int = 100_000) -> DataFrame:
     """A stream of the files dropped into ``<path>/import_name=<source>/task_id=<n>/``, shaped like uploads."""
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILES_SCHEMA).load(path)
-    return files.selectExpr(*DELIVERY, "content AS file_bytes")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES_SCHEMA).option("maxFilesPerTrigger", batch_files)
+    return reader.load(path).selectExpr(*DELIVERY, "content AS file_bytes")
 
 
 def publish_files(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping, run: StreamRun) -> StreamingQuery:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayside.functions import status
 from quayside.operators.checks import STAGED_TABLE
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published, check_foreign_keys
 from quayside.operators.staging import with_targets
-from quayside.operators.steps import FILL, RECREATE, SET_FK, pending_steps
+from quayside.operators.steps import FILL, RECREATE, SET_FK, STAGED, pending_steps
+from quayside.operators.tasks import current_tasks
 from quayside.plans.mapping import Mapping
 from quayside.scratch import materialize
 from quayside.sinks.targets import append_targets
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
-from quayside.sources.deliveries import MALFORMED
+from quayside.sources.deliveries import DELIVERY, MALFORMED
 from quayside.workflows.publishing import Batch, recreate_targets, rows_without_reason
 
 
@@ -23,7 +25,9 @@ def run_waiting_steps(
     warehouse: Warehouse, mapping: Mapping, step_name: str, target_pattern: str = "%", task_id: int | None = None
 ) -> DataFrame:
     """``run_steps`` on what earlier imports have staged, with the warehouse's own tables for lookups."""
-    batch = Batch.waiting(warehouse, mapping, step_name, target_pattern, task_id)
+    working = WorkingTables(warehouse)
+    pending = pending_steps(working.book("task_steps"), step_name, target_pattern, task_id)
+    batch = _stored_batch(working, mapping, pending)
     published = warehouse.read_existing(batch.mapping.lookup_tables)
     return run_steps(warehouse, batch, step_name, target_pattern, task_id, published)
 
@@ -86,6 +90,32 @@ def set_foreign_keys(warehouse: Warehouse, batch: Batch, published: Published) -
     return keys
 
 
+def _stored_batch(working: WorkingTables, mapping: Mapping, steps: DataFrame) -> Batch:
+    """The stored staged rows, corrections included, of the tasks that have all the rows that ``steps`` need.
+
+    A cleanup, or a second import that was refused or stopped, leaves steps behind whose rows are gone.
+    Running those would publish an empty table.
+    """
+    staged_table = ["task_id", "target_table"]
+    registered = working.book("task_tables").where(f"kind = '{STAGED}'")
+    cleaned = steps.join(registered, staged_table, "left_anti")
+    finished = current_tasks(working.book("task_board"), working.book("task_updates")).where(
+        f"status = '{status.STAGED}'"
+    )
+    ready = (
+        registered.join(steps, staged_table, "left_semi")
+        .join(finished, "task_id", "left_semi")
+        .join(cleaned, "task_id", "left_anti")
+    )
+    deliveries = SideTable.of(
+        ready.select(*DELIVERY).distinct(), sources="collect_set(import_name)", oldest="coalesce(min(task_id), 0)"
+    )
+    mapping = mapping.only(deliveries.facts["sources"])
+    recent = working.read_staged(mapping).where(f"task_id >= {deliveries.facts['oldest']}")
+    rows = deliveries.join_to(recent, DELIVERY, "left_semi")
+    return Batch(mapping, deliveries.frame.selectExpr("*", "true AS well_formed"), rows)
+
+
 def _key_verdicts(batch: Batch, published: Published) -> DataFrame:
     keys = check_foreign_keys(batch.deliveries, batch.rows, batch.mapping, published)
     broken = "min(IF(accepted, NULL, concat('no foreign key on ', target_column)))"

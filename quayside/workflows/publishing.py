@@ -29,7 +29,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage_deliveries, typed_rows, with_targets
-from quayside.operators.steps import FILL, RECREATE, STAGED, STEP, pending_steps
+from quayside.operators.steps import FILL, RECREATE, STEP
 from quayside.plans.mapping import Mapping, Target, mapping_rows
 from quayside.scratch import materialize, spilled
 from quayside.sinks.targets import RowChoice, append_target, append_targets, merge_target, recreate_target
@@ -62,30 +62,6 @@ class Batch:
         rows, mapping = stage_for_checks(deliveries, [LOOKUP])
         return cls(mapping, deliveries.summary.select(*DELIVERY, "well_formed"), rows)
 
-    @classmethod
-    def waiting(
-        cls,
-        warehouse: Warehouse,
-        mapping: Mapping,
-        step_name: str,
-        target_pattern: str = "%",
-        task_id: int | None = None,
-    ) -> Batch:
-        """What earlier imports staged, corrections included, for the tasks that have such a step pending."""
-        working = WorkingTables(warehouse)
-        pending = pending_steps(working.book("task_steps"), step_name, target_pattern, task_id)
-        staged = working.book("task_tables").where(f"kind = '{STAGED}'")
-        # A cleanup leaves steps behind whose rows are gone. Running them would publish an empty table.
-        cleaned = pending.join(staged, ["task_id", "target_table"], "left_anti")
-        ready = staged.join(pending, ["task_id", "target_table"], "left_semi").join(cleaned, "task_id", "left_anti")
-        deliveries = SideTable.of(
-            ready.select(*DELIVERY).distinct(), sources="collect_set(import_name)", oldest="coalesce(min(task_id), 0)"
-        )
-        mapping = mapping.only(deliveries.facts["sources"])
-        recent = working.read_staged(mapping).where(f"task_id >= {deliveries.facts['oldest']}")
-        rows = deliveries.join_to(recent, DELIVERY, "left_semi")
-        return cls(mapping, deliveries.frame.selectExpr("*", "true AS well_formed"), rows)
-
     def cast_verdicts(self) -> DataFrame:
         """Per delivery and target: ``n_staged``, and the ``reason`` if its rows cannot all be published."""
         totals = table_totals(self.rows, bad_values(self.rows, self.mapping, [CAST]))

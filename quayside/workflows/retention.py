@@ -33,8 +33,12 @@ def clean(
     """Remove all that a task or a source left or, with a LIKE pattern, only what belongs to matching targets."""
     if task_id is None and source is None:
         raise ValueError("name the task or the source to clean up after")
-    working = WorkingTables(warehouse)
-    _remove(working, working.book("task_tables"), selection(task_id, source, target_pattern))
+    working, chosen = WorkingTables(warehouse), selection(task_id, source, target_pattern)
+    _remove(working, working.book("task_tables"), chosen)
+    # Plain loads and gated publishes store rows without registering them.
+    tables = [working.routed, working.staged, working.reports]
+    tables += [working.raw, working.unrouted] if target_pattern is None else []
+    run_together(warehouse.spark, [partial(table.delete_where, chosen) for table in tables])
 
 
 def clean_tasks(warehouse: Warehouse, tasks: DataFrame, target_pattern: str | None = None) -> None:

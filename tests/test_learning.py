@@ -66,7 +66,7 @@ def test_a_draft_finds_the_formats_and_record_types_of_the_real_mapping(spark, m
         assert (drafted.csv_delimiter, drafted.has_headers) == (real.csv_delimiter, real.has_headers)
     assert {"TN", "AC", "PO", "reading", "alarm"} <= {target.route.key for target in draft.targets if target.route}
     real_starts = {column.value_from for column in medium.targets["ledger.postings"].columns}
-    assert len(real_starts - {column.start for column in draft.target("rent_ledger.PO").columns}) <= 2
+    assert {column.start for column in draft.target("rent_ledger.PO").columns} == real_starts
     assert mapping_table(spark, draft).count() == sum(len(target.columns) for target in draft.targets)
 
 

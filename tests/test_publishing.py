@@ -47,6 +47,9 @@ def test_the_gate_lets_only_clean_deliveries_through(spark, warehouse, working):
     statuses = ["completed", "error: blocked", "error: cast_error", "error: rejected", "completed"]
     assert_same_rows(working.book("task_updates").select("task_id", "status").distinct(), enumerate(statuses, 1))
 
+    retention.clean(warehouse, FLAWED, target_pattern="%.orders")
+    assert_same_rows(working.reports.read().select("task_id", "bad_value"), [(2, "fr"), (3, "x")])
+
 
 def test_every_staged_row_is_published_or_quarantined(spark, warehouse, working):
     with Batch.of(deliveries_of(spark), strict=False) as batch:
@@ -90,6 +93,13 @@ def test_waiting_steps_run_once_and_never_on_cleaned_rows(spark, warehouse, work
     assert keys_in(warehouse, "sales.orders_old") == [10, 20, 21]
 
 
+def test_the_steps_of_a_task_whose_second_import_was_refused_publish_nothing(spark, warehouse):
+    for content in (FILES[CLEAN], FILES[RAGGED]):
+        importing.import_lines(warehouse, lines_of(spark, {CLEAN: content}), MAPPING, {})
+    assert_same_rows(deferred.run_waiting_steps(warehouse, MAPPING, RECREATE).select("outcome"), [("no_data",)] * 2)
+    assert not warehouse.exists("sales.orders")
+
+
 def test_a_nightly_run_survives_a_failing_source_and_keeps_its_timers(spark, warehouse):
     schema = """import_name string, download_link string, automate boolean, last_update date,
                 download_interval struct<n_months: int, n_days: int, n_hours: int>"""
