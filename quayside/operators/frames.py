@@ -1,10 +1,11 @@
-"""Small conveniences for building DataFrames from SQL text."""
+"""Small general steps that the other operators are built from."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +47,20 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
+def fold_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop rows that repeat within an Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` per key. As an aggregate, it shrinks hot keys before the shuffle."""
     others = [sql.identifier(name) for name in rows.columns if name not in (*keys, *version)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.functions.fields import field_named, has_open_quote, occurrences, outside_quotes, split_fields
-from quayside.operators.frames import aggregate, spread
+from quayside.operators.frames import aggregate, fold_nearby_copies, spread
 from quayside.operators.joins import SideTable
 from quayside.operators.ordering import BLOCK, block_of, number_rows
 from quayside.plans.mapping import Mapping, Source
@@ -196,8 +196,8 @@ def standalone_records(lines: DataFrame, mapping: Mapping) -> DataFrame:
     if any(source.has_headers or source.delimiter for source in mapping.sources):
         raise ValueError("only lines of sources without header and delimiter can be read one by one")
     known = lines.where(sql.is_in("import_name", mapping.source_names))
-    prepared = apply_line_steps(known, mapping).where("NOT dropped")
-    return whole_line_records(prepared.dropDuplicates(["task_id", "line_no"]))
+    prepared = apply_line_steps(known, mapping).where("NOT dropped").select(*LINE, "line_text")
+    return whole_line_records(fold_nearby_copies(prepared).dropDuplicates(["task_id", "line_no"]))
 
 
 def whole_line_records(lines: DataFrame) -> DataFrame:
