@@ -67,3 +67,10 @@ class SideTable:
 def skew_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``side`` that has few rows per key."""
     return SideTable.of(side).join_to(rows, keys, how)
+
+
+def rows_of_tasks(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``tasks`` in its columns. The range of ``task_id`` is pushed into the scan."""
+    wanted = SideTable.of(tasks.distinct(), low="min(task_id)", high="max(task_id)")
+    in_range = rows.where(F.col("task_id").between(wanted.facts["low"], wanted.facts["high"]))
+    return wanted.join_to(in_range, tasks.columns, "left_semi")

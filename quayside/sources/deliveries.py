@@ -26,7 +26,6 @@ DELIVERY = ["task_id", "import_name"]
 LINE = [*DELIVERY, "line_no"]
 MALFORMED = "malformed line"
 
-_TOTALS = {"sources": "collect_set(import_name)", "text_bytes": "coalesce(sum(text_bytes), 0)"}
 # Text per task. Staging costs far more per byte than adaptive execution assumes when it merges partitions.
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 256 << 20
@@ -57,7 +56,12 @@ class Deliveries:
         """
         lines = lines.where(sql.is_in("import_name", mapping.source_names))
         stepped = _all_kept(lines) if prepared else apply_line_steps(lines, mapping)
-        heads = SideTable.of(_summarize(stepped, mapping), **_TOTALS, most_rows="coalesce(max(n_stored), 0)")
+        heads = SideTable.of(
+            _summarize(stepped, mapping),
+            sources="collect_set(import_name)",
+            text_bytes="coalesce(sum(text_bytes), 0)",
+            most_rows="coalesce(max(n_stored), 0)",
+        )
         if not prepared and heads.facts["most_rows"] > _MAX_BLOCK_ROWS:
             lines = _without_floods(lines)
         return cls(mapping.only(heads.facts["sources"]), lines, heads, prepared)
@@ -86,12 +90,6 @@ class Deliveries:
         """The deliveries that such a load refuses, with the ``reason``."""
         return self.summary.where("NOT well_formed").selectExpr(*DELIVERY, f"'{MALFORMED}' AS reason")
 
-    def among(self, wanted: DataFrame) -> Deliveries:
-        """Only the deliveries whose ``task_id`` and ``import_name`` occur in ``wanted``."""
-        chosen = self.summary.join(wanted, DELIVERY, "left_semi")
-        heads = SideTable.of(chosen, **_TOTALS)
-        return replace(self, mapping=self.mapping.only(heads.facts["sources"]), _heads=heads, _is_selection=True)
-
     def lines(self) -> DataFrame:
         """Every distinct line with its ``line_kind``: dropped, header, malformed or record.
 

@@ -12,7 +12,7 @@ from quayside.concurrency import run_together
 from quayside.functions import sql, status
 from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values, table_totals
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import skew_safe_join
+from quayside.operators.joins import rows_of_tasks, skew_safe_join
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage, stage_table, with_targets
 from quayside.operators.steps import publish_steps, registry_entries, step_names
@@ -102,7 +102,7 @@ def resume_imports(
     """Carry the interrupted tasks of the stored board through staging, and report on them if ``published`` is given."""
     working = WorkingTables(warehouse)
     stopped = materialize(interrupted_tasks(working.book("task_board"), working.book("task_updates")))
-    deliveries = Deliveries.of(lines, mapping).among(stopped)
+    deliveries = Deliveries.of(rows_of_tasks(lines, stopped.select(*DELIVERY)), mapping)
     reason = f"CASE WHEN well_formed IS NULL THEN 'no raw data' WHEN NOT well_formed THEN '{MALFORMED}' END"
     found = stopped.join(deliveries.summary, DELIVERY, "left")
     tasks = materialize(found.selectExpr(*DELIVERY, "status", "status_at", f"{reason} AS reason"))
