@@ -19,7 +19,7 @@ from quayside.functions.regex import to_java
 from quayside.functions.sql import literal
 
 _TOKEN = re.compile(
-    r"""'(?:[^']|'')*+' | "(?:[^"]|"")*+" | [0-9]+\.?[0-9]* | [^\W\d][\w$]*
+    r"""[eE]'(?:[^'\\]|''|\\.)*+' | '(?:[^']|'')*+' | "(?:[^"]|"")*+" | [0-9]+\.?[0-9]* | [^\W\d][\w$]*
       | :: | [-\#]>>? | \|\| | <> | [!<>]= | !?~~?\*? | \S""",
     re.VERBOSE,
 )
@@ -27,6 +27,8 @@ _KEYWORDS = set(
     "and between both distinct else escape for from ilike in is leading like not or placing then trailing "
     "when , || = <> != < <= > >= + - * / %".split()
 )
+# What a backslash and a character stand for in a literal such as E'\t'.
+_TEXT_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "'": "'", "\\": "\\"}
 _LIKE_OPERATORS = {"~~": "like", "!~~": "not like", "~~*": "ilike", "!~~*": "not ilike"}
 _SAME_FUNCTIONS = set(
     "abs ascii btrim ceil char_length character_length coalesce floor greatest least length lower lpad md5 "
@@ -140,6 +142,9 @@ class _Respeller:
         return found
 
     def _operand(self, token: str) -> _Operand:
+        if token[:2] in ("e'", "E'"):
+            content = re.sub(r"\\.|''", lambda escape: _TEXT_ESCAPES[escape[0][1]], token[2:-1])
+            return _Operand(literal(content), content)
         if len(token) > 1 and token[0] in "'\"":
             content = token[1:-1].replace(token[0] * 2, token[0])
             return _Operand(literal(content), content) if token[0] == "'" else _Operand(self.field(content))
@@ -159,6 +164,8 @@ class _Respeller:
         name = self.tokens.popleft().lower()
         if name in ("json", "jsonb"):
             return _Operand(operand.sql, json_source=operand.json_source or (operand.sql, ()))
+        if self.tokens and self.tokens[0].lower() in ("precision", "varying"):
+            name += " " + self.tokens.popleft()
         if self._takes("("):
             name += f"({_text(self.until(')')).replace(' ', '')})"
         name = standard_type_name(name)

@@ -20,6 +20,8 @@ MEANINGS = {
     "concat(absent, a)": "Straße 12",
     "replace(replace(\"Net (€)\", '.', ''), ',', '.')": "1204.50",
     r"'it''s \n'": r"it's \n",
+    r"E'it\'s\t\\'": "it's\t\\",
+    "a::character varying(2) || '1.5'::double precision": "St1.5",
     "upper(a)": "STRAßE 12",
     "initcap('ab-cD ef')": "Ab-Cd Ef",
     "left(a, -3) || right(a, -7)": "Straße12",
