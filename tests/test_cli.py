@@ -66,3 +66,19 @@ def test_a_target_is_delivered_with_the_credentials_of_the_caller(spark, warehou
     quayside("deliver", "estate.buildings", "recreate")
     assert logins == [("building_register", "me", "secret")]
     assert_same_rows(stand_in.read(spark, "estate.buildings"), [(0,), (1,)])
+
+
+def test_stored_lines_are_imported_and_leave_nothing_to_resume(spark, small, working, quayside, tmp_path):
+    quayside("import-lines", "--source", "building_register")
+    quayside("resume", "--output", tmp_path / "resumed")
+    loadable = [delivery for delivery in small.deliveries_of("building_register") if not delivery.malformed]
+    assert working.staged.read().count() == sum(len(delivery.staged) for delivery in loadable)
+    assert spark.read.parquet(str(tmp_path / "resumed")).isEmpty()
+
+
+def test_the_unattended_commands(spark, warehouse, quayside, tmp_path):
+    drop_file(tmp_path / "drop", "building_register", 1, BUILDING.format("B000000001").encode("latin-1"))
+    quayside("watch", tmp_path / "drop", tmp_path / "position")
+    assert_same_rows(warehouse.read("estate.buildings").select("building_code"), [("B000000001",)])
+    quayside("nightly", "--now", "2000-01-01T03:00", "--output", tmp_path / "sources")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "sources")).select("is_due").distinct(), [(False,)])
