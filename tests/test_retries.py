@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter, Row
 
 from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.scratch import spilled
+from quayside.sinks.database import Database
 from tests.support import assert_same_rows
 
 N_ROWS = 30_000
@@ -35,3 +37,19 @@ def test_spills_and_appends_hold_nothing_of_the_lost_attempt(warehouse, flaky):
         assert_same_rows(rows, NUMBERS)
     warehouse.append("t", flaky)
     assert_same_rows(warehouse.read("t"), NUMBERS)
+
+
+def test_a_database_load_that_was_committed_twice_is_done_again(spark, monkeypatch):
+    write, extra_commits = DataFrameWriter.jdbc, [1]
+
+    def write_and_repeat_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if mode == "append" and extra_commits:
+            extra_commits.pop()
+            write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
+    database = Database.embedded(Row(target_database="shop"))
+    database.write(spark.range(3), "sales.t")
+    assert not extra_commits
+    assert_same_rows(database.read(spark, "sales.t"), NUMBERS[:3])
