@@ -18,6 +18,9 @@ from quayside.sinks.warehouse import Warehouse
 from quayside.sources.deliveries import DELIVERY, LINE, named_fields
 from quayside.sources.tables import SCHEMAS
 
+# Stands in for the target of the records that no route takes.
+UNROUTED = "(unrouted)"
+
 _DELIVERY = "task_id bigint, import_name string"
 _LINE = f"{_DELIVERY}, line_no bigint"
 _RECORD = f"{_LINE}, field_names array<string>, field_values array<string>"
@@ -40,8 +43,7 @@ class WorkingTables:
         self.warehouse = warehouse
         self.decoded_lines = table("decoded_lines", f"{_LINE}, line_text string", "import_name")
         self.raw = table("raw_records", _RECORD, "import_name")
-        self.routed = table("routed_records", f"{_RECORD}, target_table string", "target_table")
-        self.unrouted = table("unrouted_records", _RECORD)
+        self.routed = table("routed_records", f"{_RECORD}, targets array<string>, target_table string", "target_table")
         self.staged = table("staged_rows", _STAGED, "target_table")
         self.reports = table("error_reports", _FINDING, "target_table")
         self.refusals = table("refusals", f"{_DELIVERY}, target_table string, reason string")

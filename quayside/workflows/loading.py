@@ -16,7 +16,7 @@ from quayside.operators.steps import RAW_TABLE_NAME
 from quayside.plans.mapping import WHOLE_LINE_DELIMITERS, Mapping, Source, mapping_rows
 from quayside.scratch import materialize, spilled
 from quayside.sinks.warehouse import Warehouse
-from quayside.sinks.working_tables import WorkingTables
+from quayside.sinks.working_tables import UNROUTED, WorkingTables
 from quayside.sources.deliveries import DELIVERY, Deliveries, named_fields, whole_line_records
 from quayside.sources.folders import decode_folder
 from quayside.sources.uploads import decode_uploads
@@ -61,18 +61,14 @@ def load_leniently(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
 
 
 def store_routed(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
-    """Store each record under every target whose route it takes, or as unrouted; return its ``targets``."""
-    working = WorkingTables(warehouse)
-    routed = materialize(route(deliveries.records(), deliveries.mapping))
-    by_target = routed.selectExpr("*", "explode(targets) AS target_table")
-    run_together(
-        warehouse.spark,
-        [
-            partial(working.routed.replace, deliveries.keys, by_target),
-            partial(working.unrouted.replace, deliveries.keys, routed.where("size(targets) = 0")),
-        ],
-    )
-    return routed
+    """Store each record in the partition of every target whose route it takes, or in that of ``UNROUTED``.
+
+    Returns each stored record once, with all its ``targets``.
+    """
+    places = f"IF(size(targets) = 0, array('{UNROUTED}'), targets)"
+    copies = route(deliveries.records(), deliveries.mapping).selectExpr("*", f"explode({places}) AS target_table")
+    stored = WorkingTables(warehouse).routed.replace(deliveries.keys, copies)
+    return stored.where(f"target_table = {places}[0]").drop("target_table")
 
 
 def unpack_uploads(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping) -> DataFrame:

@@ -36,8 +36,7 @@ def clean(
     working, chosen = WorkingTables(warehouse), selection(task_id, source, target_pattern)
     _remove(working, working.book("task_tables"), chosen)
     # Plain loads and gated publishes store rows without registering them.
-    tables = [working.routed, working.staged, working.reports]
-    tables += [working.raw, working.unrouted] if target_pattern is None else []
+    tables = [working.routed, working.staged, working.reports] + ([working.raw] if target_pattern is None else [])
     run_together(warehouse.spark, [partial(table.delete_where, chosen) for table in tables])
 
 

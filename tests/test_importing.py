@@ -12,7 +12,7 @@ from quayside.functions.status import LOADING, PREPARING, STAGED
 from quayside.functions.text import ascii_upper
 from quayside.plans.mapping import Mapping
 from quayside.scratch import shared_folder
-from quayside.sinks.working_tables import WorkingTables
+from quayside.sinks.working_tables import UNROUTED, WorkingTables
 from quayside.sources.tables import SCHEMAS
 from quayside.workflows import importing, loading, repair, retention, upkeep
 from tests.shop import CLEAN, CUSTOMERS, FILES, FLAWED, MAPPING, NOTE, RAGGED, content_of, deliveries_of, lines_of
@@ -122,11 +122,11 @@ def test_an_import_that_stops_halfway_is_resumed_once(spark, warehouse, working,
 def test_every_data_line_is_stored_or_set_aside(spark, warehouse, working):
     deliveries = deliveries_of(spark, {RAGGED: ("orders", [*FILES[RAGGED][1], "X,1,2"])})
     loading.load_leniently(warehouse, deliveries)
-    loading.store_routed(warehouse, deliveries)
+    for _ in range(2):
+        loading.store_routed(warehouse, deliveries)
     assert_same_rows(working.raw_table("orders", RAGGED), [(2, "C", "4", "ES"), (4, "X", "1", "2")])
     assert_same_rows(working.malformed.read().select("line_no", "reason"), [(3, "too_few")])
-    assert_same_rows(working.routed.read().select("line_no", "target_table"), [(2, "sales.customers")])
-    assert_same_rows(working.unrouted.read().select("line_no"), [(4,)])
+    assert_same_rows(working.routed.read().select("line_no", "target_table"), [(2, "sales.customers"), (4, UNROUTED)])
 
 
 def test_statuses_merge_and_retries_open_only_once(spark, warehouse, working):
