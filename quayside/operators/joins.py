@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -9,19 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scratch import materialize, measure
+from quayside.scratch import measure
 
 BROADCAST_LIMIT_SETTING = "spark.quayside.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
+_FEW_ROWS = 100
 
 
 @dataclass(frozen=True)
 class SideTable:
     """The smaller side of a join, materialized once and measured on the way.
 
-    While its measured size is within ``spark.quayside.broadcastBytes`` it is broadcast. Beyond that the
-    larger side is salted, so that a hot key is spread over all shuffle partitions.
+    While its measured size is within ``spark.quayside.broadcastBytes`` it is broadcast. Beyond that both
+    sides are shuffled by ``salted_join``.
     """
 
     frame: DataFrame
@@ -52,16 +54,35 @@ class SideTable:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(self, keys, how)`` for an inner, left, semi or anti join."""
-        keys = list(keys)
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.frame), keys, how)
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-        # Salts go by position, so that equal rows part too. They are stored, so a retried task cannot draw others.
-        salt = f"pmod(xxhash64(monotonically_increasing_id()), {n_salts})"
-        salted = materialize(rows.selectExpr("*", f"{salt} AS _salt"))
-        # A row of this table is copied only to the salts at which its key really occurs.
-        copies = salted.select(*keys, "_salt").distinct().join(self.frame, keys)
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+            return rows.join(F.broadcast(self.frame), list(keys), how)
+        return salted_join(rows, self.frame, keys, how)
+
+
+def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled inner, left, semi or anti join that spreads each hot key of ``rows`` over several tasks.
+
+    One pass over the key columns finds the hot keys. Only their rows of ``side`` are copied, and ``rows``
+    are never stored. A row's salt comes from the partition that holds it, which a retried task finds again.
+    """
+    keys = list(keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = _salts_of_hot_keys(rows.select(key_hash.alias("key")))
+    if not hot:
+        return rows.join(side, keys, how)
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    n_salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """For each ``key`` that would fill over half a shuffle partition, the salts that cut it to quarters of one."""
+    n_partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(2 * n_partitions + 1))
+    share = largest.pop(None, 0) / n_partitions
+    return {key: math.ceil(4 * count / share) for key, count in largest.items() if count > max(share / 2, _FEW_ROWS)}
 
 
 def skew_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
