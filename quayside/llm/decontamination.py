@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -139,7 +140,7 @@ class _Windows:
         text_starts = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
         firsts = np.append(positions - text_of, text_starts + earlier.field("first_word").to_numpy())
         lengths = np.append(self.lengths[phrases][phrase_of], earlier.field("n_words").to_numpy())
-        return {"n_words": words.counts, "item_ids": item_ids, **_removal(words, firsts, firsts + lengths)}
+        return {"n_words": words.counts, "item_ids": item_ids, **_removal(texts, words, firsts, firsts + lengths)}
 
     def _listed(self, texts: np.ndarray, items: np.ndarray, n_texts: int) -> pa.ListArray:
         """For each text, the ids of its items."""
@@ -148,7 +149,7 @@ class _Windows:
         return as_lists(self.item_ids.take(items), texts.searchsorted(np.arange(n_texts + 1)))
 
 
-def _removal(words: Words, firsts: np.ndarray, ends: np.ndarray) -> dict:
+def _removal(originals: pa.Array, words: Words, firsts: np.ndarray, ends: np.ndarray) -> dict:
     """Merge word ranges that overlap or touch within a text, and cut them out."""
     order = firsts.argsort()
     firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
@@ -161,9 +162,9 @@ def _removal(words: Words, firsts: np.ndarray, ends: np.ndarray) -> dict:
     spans, remainders = [[] for _ in words.counts], [None] * len(words.counts)
     for text in distinct(texts).tolist():
         own = slice(bounds[text], bounds[text + 1])
-        edges = np.column_stack([words.starts[firsts[own]], words.ends[ends[own] - 1]]).reshape(-1).tolist()
-        cuts = [words.text_starts[text], *edges, words.text_starts[text + 1] - 1]
-        parts = [words.data[start:end].decode() for start, end in zip(cuts, cuts[1:])]
+        edges = np.column_stack([words.starts[firsts[own]], words.ends[ends[own] - 1]]) - words.text_starts[text]
+        original = originals[text].as_py().encode()
+        parts = [original[start:end].decode() for start, end in pairwise([0, *edges.flat, len(original)])]
         code_points = np.cumsum([len(part) for part in parts[:-1]]).reshape(-1, 2)
         fields = np.column_stack([firsts[own] - words.bounds[text], ends[own] - firsts[own], code_points])
         spans[text] = list(map(tuple, fields.tolist()))
