@@ -23,7 +23,7 @@ from quayside.llm.fm_index import FMIndex
 from quayside.llm.words import NOT_ALPHANUMERIC, Words
 
 WINDOW = 10
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 8 << 20
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"

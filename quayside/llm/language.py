@@ -71,7 +71,7 @@ class LanguageIdentifier:
         model = cls(tuple(languages.tolist()), subwords, embeddings, output)
         model._descend(texts.filter(~held_back), targets[~held_back], steps_per_language * len(languages), random)
         judged = held_back if held_back.any() else ~held_back
-        return model._calibrated(texts.filter(judged), targets[judged], random)
+        return model._for_scoring()._calibrated(texts.filter(judged), targets[judged], random)
 
     def identify(self, text: Column | str = "text", min_confidence: float = 0.5) -> Column:
         """A struct of the likeliest ``lang`` of the whole text, its calibrated ``score``, and ``rejected``.
@@ -96,7 +96,7 @@ class LanguageIdentifier:
         sums, counts = np.zeros((len(texts), len(self.output))), np.zeros((len(texts), 1))
         for rows in chunk_slices(texts):
             for buckets, bounds in self.subwords.scan(texts[rows]):
-                sums[rows] += run_sums(self.embeddings.take(buckets, axis=0), bounds)
+                sums[rows] += run_sums(self.embeddings.T.take(buckets, axis=1).T, bounds)
                 counts[rows, 0] += np.diff(bounds)
         return sums / np.maximum(counts, 1) @ self.output, counts
 
@@ -119,6 +119,13 @@ class LanguageIdentifier:
             np.subtract.at(self.embeddings.reshape(-1), cells.reshape(-1), change.reshape(-1))
             self.output[:] -= rate * hidden.T @ error
 
+    def _for_scoring(self) -> LanguageIdentifier:
+        """The same model, stored by column. With few languages the output layer is multiplied in beforehand."""
+        width, n_languages = self.output.shape
+        if n_languages >= width:
+            return replace(self, embeddings=np.asfortranarray(self.embeddings))
+        return replace(self, embeddings=np.asfortranarray(self.embeddings @ self.output), output=np.eye(n_languages))
+
     def _calibrated(self, texts: pa.Array, targets: np.ndarray, random: np.random.Generator) -> LanguageIdentifier:
         """The scaling of least cross-entropy on the texts and on short excerpts of them.
 
