@@ -27,6 +27,8 @@ NGRAMS = Subwords(shortest=4, longest=7, bits=21)
 _SIGNIFICANT = 10.83
 # The log-odds of toxicity that hold before any label is seen.
 _PRIOR_BIAS = -2.0
+# How freely the shared weight moves, against the weight of a single n-gram.
+_SHARING = 0.2
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,11 @@ def _log_count_ratios(counts: np.ndarray, max_features: int) -> np.ndarray:
 def _logistic_weights(
     texts: pa.Array, targets: np.ndarray, ngrams: Subwords, ratios: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weight of each bucket and the bias, by ridge logistic regression on the ratio-scaled counts."""
+    """The weight of each bucket and the bias, by ridge logistic regression on the ratio-scaled counts.
+
+    The weights are drawn towards a shared one, under which the model is naive Bayes. So an insult keeps its
+    weight even if training never saw it without another.
+    """
     features, weights = np.flatnonzero(ratios), np.zeros(len(ratios))
     if not len(targets):
         return weights, _PRIOR_BIAS
@@ -124,16 +130,18 @@ def _logistic_weights(
     # The rarer label is weighted up half way, which trades a little precision for recall.
     sizes = np.bincount(targets)
     importance = np.sqrt(sizes.max() / sizes[targets])
-    prior = np.append(np.zeros(len(features)), _PRIOR_BIAS)
+    prior = np.append(np.zeros(len(features) + 1), _PRIOR_BIAS)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = np.bincount(rows, values * point[columns], len(targets)) + point[-1]
-        errors, drift = importance * (sigmoid(logits) - targets), point - prior
-        gradient = np.append(np.bincount(columns, values * errors[rows], len(features)), errors.sum())
+        own, (shared, bias), drift = point[:-2], point[-2:], point - prior
+        logits = np.bincount(rows, values * (own + _SHARING * shared)[columns], len(targets)) + bias
+        errors = importance * (sigmoid(logits) - targets)
+        slopes = np.bincount(columns, values * errors[rows], len(features))
+        gradient = np.append(slopes, [_SHARING * slopes.sum(), errors.sum()])
         return importance @ (np.logaddexp(0, logits) - targets * logits) + drift @ drift / 2, gradient + drift
 
-    best = minimize(loss, prior, steps=60)
-    weights[features] = best[:-1]
+    best = minimize(loss, prior, steps=80)
+    weights[features] = best[:-2] + _SHARING * best[-2]
     return weights, float(best[-1])
 
 
