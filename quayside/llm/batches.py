@@ -18,12 +18,13 @@ from pyspark.sql.types import StructType
 from quayside.llm.arrays import bounds_of, starts_run
 
 CHUNK_BYTES = 1 << 19
+_MOST_TEXTS_PER_CHUNK = 4096
 _ROWS_AT_ONCE = 256
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold about ``chunk_bytes``, and at most one text more."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
+    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, chunk_bytes // _MOST_TEXTS_PER_CHUNK)
     cuts = [*np.flatnonzero(starts_run(bounds_of(sizes)[:-1] // chunk_bytes)).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 

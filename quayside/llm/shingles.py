@@ -17,6 +17,7 @@ from quayside.llm.words import Words
 
 TOKEN_BYTES = 4
 
+_PARITY_BITS = 1024
 _STANDARD_DEVIATIONS = 5
 _SHINGLES_AT_ONCE = 4096
 
@@ -34,7 +35,10 @@ class Similarity:
     n_tokens: int = 128
 
     def summary(self, text: Column | str) -> Column:
-        """A struct of ``n_shingles``, a ``digest`` of the set, its minwise ``tokens``, and their first bytes."""
+        """A struct of ``n_shingles``, a ``digest`` of the set, its minwise ``tokens``, and a ``sketch``.
+
+        The sketch has one byte of each token, and a bitmap in which every shingle flips the bit of its hash.
+        """
         multipliers = mix(np.arange(1, self.n_tokens + 1, dtype=np.uint64)) | 1
 
         def compute(texts: pa.Array) -> dict:
@@ -44,28 +48,35 @@ class Similarity:
             # A minimum is small, but its low half is still uniform, and so names the shingle that won.
             tokens = np.zeros((len(sets), self.n_tokens), "<u4")
             tokens[sizes > 0] = np.column_stack([np.minimum.reduceat(shingles * each, starts) for each in multipliers])
+            cells = owners_of(sizes) * _PARITY_BITS + (shingles & (_PARITY_BITS - 1)).astype(np.int64)
+            parities = np.packbits(np.bincount(cells, minlength=len(sets) * _PARITY_BITS) & 1).reshape(len(sets), -1)
             return {
                 "n_shingles": sizes,
                 "digest": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
                 "tokens": [each.tobytes() for each in tokens],
-                "sketch": [each.tobytes() for each in tokens.astype(np.uint8)],
+                "sketch": [each.tobytes() for each in np.hstack([tokens.astype(np.uint8), parities])],
             }
 
         return text_function(compute, "n_shingles bigint, digest binary, tokens binary, sketch binary", 1 << 18)(text)
 
-    def may_hold(
-        self, sizes: np.ndarray, sketches: Sequence[bytes], left: np.ndarray, right: np.ndarray
-    ) -> np.ndarray:
+    def may_hold(self, sizes: np.ndarray, sketches: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each of the ``left`` sets and each of the ``right``, whether sizes and sketches allow similarity.
 
-        A pair exactly at the threshold is ruled out about once in a million.
+        Two sets differ in at least as many shingles as their bitmaps do in bits. That bound loses nothing and is
+        nearly exact for short texts. For long ones the tokens decide, which rule out a pair exactly at the
+        threshold about once in a million.
         """
-        share = self.percent / 100
-        least = self.n_tokens * share - _STANDARD_DEVIATIONS * math.sqrt(self.n_tokens * share * (1 - share))
-        table = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, self.n_tokens)
-        agreeing = (table[left, None] == table[right]).sum(axis=2, dtype=np.uint16)
+        table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+        tokens, parities = table[:, : self.n_tokens], table[:, self.n_tokens :].copy().view(np.uint64)
         one, other = sizes[left, None], sizes[right]
-        return (agreeing >= int(least)) & (100 * np.minimum(one, other) >= self.percent * np.maximum(one, other))
+        differing = np.bitwise_count(parities[left, None] ^ parities[right]).sum(axis=2, dtype=np.int64)
+        differing = np.maximum(differing, abs(one - other))
+        allowed = (100 + self.percent) * differing <= (100 - self.percent) * (one + other)
+
+        share, (rows, columns) = self.percent / 100, allowed.nonzero()
+        least = self.n_tokens * share - _STANDARD_DEVIATIONS * math.sqrt(self.n_tokens * share * (1 - share))
+        allowed[rows, columns] = (tokens[left[rows]] == tokens[right[columns]]).sum(axis=1) >= int(least)
+        return allowed
 
     def links(self, doc_ids: Sequence[int], texts: Sequence[str]) -> Iterator[tuple[int, int]]:
         """Compare the full sets of a few texts, and give just enough similar pairs to connect all that are."""
