@@ -44,9 +44,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which also cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a reliable checkpoint, which also cuts their lineage.
+
+    A checkpoint inherits the optimizer's size estimate, and each join multiplies estimates. In a loop their digits
+    would double until planning stalls, so one that has left the range of real sizes is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    unsized = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
