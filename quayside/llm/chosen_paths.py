@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.llm.shingles import TOKEN_BYTES, Similarity
@@ -52,17 +52,21 @@ class Forest:
             miss = one_fails**whole * (1 - extra + extra * one_fails)
         return miss
 
-    def at_roots(self, sets: DataFrame) -> DataFrame:
-        """Add ``nodes``: every document starts at the root of every tree."""
-        return sets.withColumn("nodes", F.array(*(F.xxhash64(F.lit(self.seed), F.lit(n)) for n in range(self.n_trees))))
-
-    def descend(self, frontier: DataFrame, steps: int) -> DataFrame:
-        """One row per document and ``node`` that its ``tokens`` lead to, ``steps`` levels below its ``nodes``."""
-        rows = frontier.withColumn("node", F.explode("nodes")).drop("nodes")
-        chance = F.xxhash64("node") / 2.0**64 + 0.5
-        picks = F.sequence(F.lit(1), F.floor(chance + self.branching).cast("int"))
-        function = F.pmod(F.xxhash64("node", "pick"), self.similarity.n_tokens).cast("int")
-        token = F.substring("tokens", function * TOKEN_BYTES + 1, TOKEN_BYTES)
+    def roots(self) -> Column:
+        """The list of nodes at which every document starts: one for each tree."""
+        return F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.n_trees)))
+
+    def descend(self, nodes: Column, steps: int) -> Column:
+        """The list of nodes to which a document's ``tokens`` lead, ``steps`` levels below ``nodes``."""
+
+        def child(node: Column, pick: Column) -> Column:
+            function = F.pmod(F.xxhash64(node, pick), self.similarity.n_tokens).cast("int")
+            return F.xxhash64(node, pick, F.substring("tokens", function * TOKEN_BYTES + 1, TOKEN_BYTES))
+
+        def children(node: Column) -> Column:
+            n_picks = F.floor(F.xxhash64(node) / 2.0**64 + (0.5 + self.branching)).cast("int")
+            return F.transform(F.sequence(F.lit(1), n_picks), lambda pick: child(node, pick))
+
         for _ in range(steps):
-            rows = rows.withColumn("pick", F.explode(picks)).withColumn("node", F.xxhash64("node", "pick", token))
-        return rows.drop("pick", "tokens")
+            nodes = F.flatten(F.transform(nodes, children))
+        return nodes

@@ -23,6 +23,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable, salted_join
 from quayside.scratch import materialize
 
+_CARRIED = ["doc_id", "n_shingles", "n_copies"]
 _LEVELS_PER_PASS = 2
 # Large nodes that have grown by this factor hold groups of near copies, and are given pivots again.
 _GROWTH_BEFORE_PIVOTS = 3
@@ -48,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     equal_sets = aggregate(worded, ["digest"], original="min(doc_id)", n_copies="count(*)").where("n_copies > 1")
     equal_sets = SideTable.of(equal_sets)
     originals = equal_sets.join_to(worded, ["digest"], "left").where("original IS NULL OR original = doc_id")
-    components = _Join(forest, texts, materialize(originals.drop("digest", "original", "n_rows"))).components()
+    sets = originals.drop("digest", "original", "n_rows").withColumn("nodes", forest.descend(forest.roots(), 1))
+    components = _Join(forest, texts, materialize(sets)).components()
 
     members = equal_sets.join_to(documents.select("doc_id", "n_rows", "n_shingles", "digest"), ["digest"], "left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))
@@ -80,15 +82,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 @dataclass(frozen=True)
 class _Join:
-    """The join over the distinct shingle ``sets``, whose full ``texts`` are fetched only to confirm links."""
+    """The join over the distinct ``sets`` with their first ``nodes``. ``texts`` are fetched only to confirm links."""
 
     forest: Forest
     texts: DataFrame
     sets: DataFrame
 
     def components(self) -> SideTable:
-        frontier = self.forest.at_roots(self.sets.select("doc_id", "n_shingles", "n_copies", "tokens"))
-        placed = self.forest.descend(frontier, 1)
+        frontier, placed = self.sets, _placed(self.sets)
         shared = SideTable.of(aggregate(placed, ["node"], size="count(*)").where("size > 1"))
         placed = materialize(shared.join_to(placed, ["node"]))
         known = connected_components(self._pivot_links(placed))
@@ -102,8 +103,9 @@ class _Join:
             if n_crowded > _GROWTH_BEFORE_PIVOTS * least_crowded:
                 known, least_crowded = _joined_up(known, self._pivot_links(crowded.where("is_outsider"))), n_crowded
             paths = SideTable.of(aggregate(crowded, ["doc_id"], nodes="collect_list(node)"))
-            frontier = materialize(paths.join_evenly(frontier.drop("nodes"), ["doc_id"]))
-            placed, depth = self.forest.descend(frontier, _LEVELS_PER_PASS), depth + _LEVELS_PER_PASS
+            frontier = paths.join_evenly(frontier.select(*_CARRIED, "tokens"), ["doc_id"])
+            frontier = materialize(frontier.withColumn("nodes", self.forest.descend(F.col("nodes"), _LEVELS_PER_PASS)))
+            placed, depth = _placed(frontier), depth + _LEVELS_PER_PASS
 
     def _with_node_sizes(self, placed: DataFrame, known: SideTable, may_branch: bool) -> tuple[DataFrame, int]:
         """The rows of nodes that hold more than one component, and how many of them lie in large nodes.
@@ -111,7 +113,7 @@ class _Join:
         A document outside its node's largest component is an outsider. Only pairs with an outsider are open.
         """
         labelled = known.join_evenly(placed, ["doc_id"], "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
         places = f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE}))"
         parts = aggregate(labelled, ["node", "component"], n="count(*)", places=places)
         largest = "max(struct(n, places, component))"
@@ -177,5 +179,9 @@ class _Join:
         return map_groups(seated, "batch", confirm, "a bigint, b bigint")
 
 
+def _placed(frontier: DataFrame) -> DataFrame:
+    return frontier.select(*_CARRIED, F.explode("nodes").alias("node"))
+
+
 def _joined_up(known: SideTable, links: DataFrame) -> SideTable:
     return connected_components(links.union(known.frame))
