@@ -21,9 +21,9 @@ from quayside.llm.license_rules import LicenseRule
 NO_LICENSE = "none"
 
 # A sentence ends at a stop that is not the "v." of a version, at a colon that ends its line, at a line that
-# holds only comment marks, and around a line with an SPDX tag. Other line breaks only wrap it.
+# holds only comment marks, and around a line with a licence tag. Other line breaks only wrap it.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;-]*+\n"
-_SPDX_LINE = r"spdx-license-identifier[^\n]*"
+_TAG_LINE = r"(?m)(spdx-license-identifier|^[ \t#*/]*+licen[sc]e:)[^\n]*"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = known.RULES) -> DataFrame:
@@ -38,7 +38,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = known.RULES) -
     are ignored, and no rows give no rows.
     """
     lowered = docs.select("doc_id", F.lower(F.col("text").cast("string")).alias("lowered"))
-    sentences = F.split(F.regexp_replace("lowered", _SPDX_LINE, "\n\n$0\n\n"), _SENTENCE_END)
+    sentences = F.split(F.regexp_replace("lowered", _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
     identifiers = F.flatten(F.transform(F.transform(F.filter(sentences, _may_be_legal), _normalised), _identifiers))
     listed = F.when(_may_be_legal(F.col("lowered")), identifiers).otherwise(F.array())
     identified = lowered.select("doc_id", listed.alias("sentences"))
