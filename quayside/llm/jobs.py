@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.class_model import ClassModel
 from quayside.llm.decontamination import find_passages
-from quayside.llm.language import LanguageIdentifier
+from quayside.llm.language import fit_language_identifier
 from quayside.llm.licenses import scan_licenses
 from quayside.llm.near_duplicates import near_duplicate_groups
 from quayside.llm.packing import pack_best_fit, sized_by_words
@@ -52,7 +52,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document, with a model that learns from three quarters of them."""
     docs, held_out = read_table(spark, folder, "documents"), _is_in_fold(2, of=4)
-    guess = LanguageIdentifier.fit(docs.where(~held_out)).identify("text")
+    guess = fit_language_identifier(docs.where(~held_out)).identify("text")
     return docs.select("doc_id", guess.alias("guess")).select(
         "doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.rejected"
     )

@@ -43,21 +43,10 @@ class LanguageIdentifier:
     doubt: float = 1.0
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        sample: SampleBound = SAMPLE,
-        subwords: Subwords = SUBWORDS,
-        dimensions: int = 16,
-        steps_per_language: int = 750,
-        seed: int = 0,
+    def of_examples(
+        cls, texts: pa.Array, names: list[str], subwords: Subwords, dimensions: int, steps_per_language: int, seed: int
     ) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang`` of a bounded ``sample`` of the documents, drawn by ``doc_id``.
-
-        Rows with a null in these columns or an empty text teach nothing, and other columns are ignored.
-        """
-        labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-        texts, names = sample.draw(docs, labels.where(F.col("label") != UNDETERMINED))
+        """Train on four fifths of each language's texts, and calibrate on the rest."""
         if not names:
             return cls((UNDETERMINED,), subwords, np.zeros((subwords.n_buckets, 1), np.float32), np.zeros((1, 1)))
         languages, targets = np.unique(names, return_inverse=True)
@@ -145,6 +134,23 @@ class LanguageIdentifier:
         )
 
 
+def fit_language_identifier(
+    docs: DataFrame,
+    sample: SampleBound = SAMPLE,
+    subwords: Subwords = SUBWORDS,
+    dimensions: int = 16,
+    steps_per_language: int = 750,
+    seed: int = 0,
+) -> LanguageIdentifier:
+    """Learn from ``text`` and ``lang`` of a bounded ``sample`` of the documents, drawn by ``doc_id``.
+
+    Rows with a null in these columns or an empty text teach nothing, and other columns are ignored.
+    """
+    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
+    texts, names = sample.draw(docs, labels.where(F.col("label") != UNDETERMINED))
+    return LanguageIdentifier.of_examples(texts, names, subwords, dimensions, steps_per_language, seed)
+
+
 def _subwords_by_text(subwords: Subwords, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All subword buckets, those of each text together, and their bounds."""
     parts, counts = [], []

@@ -68,11 +68,12 @@ class QualityFilter:
 
         A null or empty text has zero for all numbers, and is not kept. Equal texts get equal results.
         """
+        field = self.field
 
         def compute(texts: pa.Array) -> dict:
             lines = Lines.of(texts)
             totals = {name: run_sums(counts, lines.bounds) for name, counts in lines.counts.items()}
-            is_content = self.field.decode(lines.features, lines.bounds)
+            is_content = field.decode(lines.features, lines.bounds)
             content_chars = run_sums(lines.counts["word_chars"] * is_content, lines.bounds)
             share = content_chars / np.maximum(totals["word_chars"], 1)
             repetitive = 100 * totals["n_repeat_words"] > max_repeat_percent * totals["n_words"]

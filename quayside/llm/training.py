@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.scratch import materialize
+
 MAX_LABELS = 2000
 
 
@@ -36,19 +38,15 @@ class SampleBound:
         turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
         ranked = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "label")
         drawn = ranked.select(turn.alias("turn"), "doc_id", "label").orderBy("turn", "doc_id", "label").limit(self.rows)
-        earlier = Window.partitionBy("label").orderBy("turn", "text").rowsBetween(Window.unboundedPreceding, -1)
-        sample = (
-            docs.select("doc_id", F.col("text").cast("string"))
-            .join(F.broadcast(drawn), "doc_id")
-            .where("text <> ''")
-            .groupBy("label", "text")
-            .agg(F.min("turn").alias("turn"))
-            .withColumn("bytes_before", F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0)))
-            .where(F.col("bytes_before") * len(sizes) < self.text_bytes)
-            .orderBy("turn", "label", "text")
-            .limit(self.rows)
-            .toArrow()
-        )
+        found = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
+        found = found.where("text <> ''").groupBy("label", "text").agg(F.min("turn").alias("turn"))
+        found = materialize(found.withColumn("key", F.xxhash64("label", "text")))
+        listed = found.select("turn", "key", "label", F.octet_length("text").cast("bigint").alias("bytes"))
+        listed = listed.orderBy("turn", "key").limit(self.rows).toArrow()
+        bytes_before = listed.to_pandas().groupby("label")["bytes"].cumsum().to_numpy() - listed["bytes"].to_numpy()
+        taken = listed.select(["key"]).filter(bytes_before * len(sizes) < self.text_bytes)
+        sample = found.join(F.broadcast(docs.sparkSession.createDataFrame(taken)), "key").toArrow()
+        sample = sample.sort_by([("turn", "ascending"), ("key", "ascending")])
         return sample["text"].combine_chunks(), sample["label"].to_pylist()
 
 
