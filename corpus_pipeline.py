@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.decontamination import cut_passages
 from quayside.llm.jobs import read_table
-from quayside.llm.language import LanguageIdentifier
+from quayside.llm.language import fit_language_identifier
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.packing import pack_best_fit, sized_by_words
 from quayside.llm.quality import QualityFilter
@@ -24,7 +24,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The model learns from the documents' own ``lang``. A null there is no reason to go, and repeated rows stay.
     """
-    return docs.where(~LanguageIdentifier.fit(docs).identify("text")["rejected"])
+    return docs.where(~fit_language_identifier(docs).identify("text")["rejected"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
