@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.functions.fields import occurrences, outside_quotes
-from quayside.functions.regex import escape, to_java
+from quayside.functions.regex import escape, respell
 from quayside.operators.frames import aggregate
 from quayside.plans.mapping import Mapping, Source, mapping_rows
 from quayside.sources.deliveries import DELIVERY, Deliveries
@@ -42,7 +42,7 @@ def guess_sources(lines: DataFrame) -> tuple[Mapping, set[str]]:
 def _format_votes(lines: DataFrame) -> DataFrame:
     """Lines per source and ``vote``. A file votes as a whole: for json, its steadiest delimiter, or whole lines."""
     noise = " ".join(
-        f"WHEN line_text RLIKE {sql.literal(to_java(pattern))} THEN '{kind}'" for kind, pattern in _NOISE.items()
+        f"WHEN line_text RLIKE {sql.literal(respell(pattern).text)} THEN '{kind}'" for kind, pattern in _NOISE.items()
     )
     kinds = lines.selectExpr(
         *DELIVERY,

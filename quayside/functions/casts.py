@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from quayside.functions import rich_casts
-from quayside.functions.sql import NULL_TEXT, literal
+from quayside.functions.sql import NULL_TEXT, let, literal
 
 _INTEGER = r"[+-]?[0-9]++"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -26,6 +26,7 @@ _SAFE_DATE = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:
 _TRUE = "(?i:t|true|y|yes|on|1)"
 _FALSE = "(?i:f|false|n|no|off|0)"
 _MAX_PRECISION = 38
+_ARRAY_OF = "array of "
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ def _double(value: str) -> str:
     return f"CASE WHEN {_spelled(value, _NUMBER)} AND abs({number}) < double('inf') THEN {number} END"
 
 
+def _single(value: str) -> str:
+    return let("number", _double(value), "IF(abs(float(number)) < float('inf'), float(number), NULL)")
+
+
 def _decimal(precision: int, scale: int, value: str) -> str:
     # An exponent is sized up as a double first: exact arithmetic on 1e-999999999 would stall the task.
     size = f"abs(try_cast({value} AS DOUBLE))"
@@ -74,54 +79,61 @@ _UNSIZED_TYPES = {
     "bool": TargetType("bool", _boolean, f"{_TRUE}|{_FALSE}"),
     "date": TargetType("date", partial(_checked_cast, _DATE, "DATE"), _SAFE_DATE),
     "timestamp": TargetType("timestamp", partial(_checked_cast, _DATE + _TIME, "TIMESTAMP_NTZ"), _SAFE_DATE + _TIME),
-    # These take only the commonest of PostgreSQL's spellings, so a mapping must ask for them by full name.
-    "pg_catalog.text[]": TargetType("array", rich_casts.text_array),
+    # A mapping must ask for the further types by full name. The first two take only the commonest spellings.
     "pg_catalog.interval": TargetType("interval", rich_casts.interval_parts),
     "pg_catalog.timestamptz": TargetType("timestamp", rich_casts.utc_instant),
     "pg_catalog.uuid": TargetType("uuid", rich_casts.uuid_text),
+    "pg_catalog.json": TargetType("json", rich_casts.json_text),
+    "pg_catalog.float4": TargetType("decimal", _single),
 }
 # PostgreSQL's other type names, and the nearest type above.
 _ALIASES = {
     "bigint": "int8",
     "boolean": "bool",
-    "char": "varchar",
-    "character": "varchar",
+    "char": "pg_catalog.bpchar",
+    "char varying": "varchar",
+    "character": "pg_catalog.bpchar",
     "character varying": "varchar",
+    "dec": "numeric",
     "decimal": "numeric",
     "double precision": "float8",
     "float": "float8",
-    "float4": "float8",
+    "float4": "pg_catalog.float4",
     "int": "int4",
     "integer": "int4",
     "interval": "pg_catalog.interval",
-    "json": "text",
-    "jsonb": "text",
+    "json": "pg_catalog.json",
+    "jsonb": "pg_catalog.json",
     "name": "text",
-    "real": "float8",
+    "real": "pg_catalog.float4",
     "smallint": "int2",
-    "text[]": "pg_catalog.text[]",
     "timestamp with time zone": "pg_catalog.timestamptz",
     "timestamp without time zone": "timestamp",
     "timestamptz": "pg_catalog.timestamptz",
     "uuid": "pg_catalog.uuid",
-    "varchar[]": "pg_catalog.text[]",
 }
 
 
 def standard_type_name(name: str) -> str:
     """The spelling of a type that ``parse_type`` knows. A ``numeric`` without a size gets 38 digits, 18 decimals."""
+    if listed := re.fullmatch(r"(?i)([^\[]+?) *(\[ *[0-9]* *\]| array) *", name):
+        return f"{_ARRAY_OF}{standard_type_name(listed[1])}"
     base, bracket, size = name.lower().partition("(")
     base = " ".join(base.split())
     base, size = _ALIASES.get(base, base), size.replace(" ", "")
     if base == "numeric" and "," not in size:
         return f"numeric({size[:-1]},0)" if size else "numeric(38,18)"
-    return base + bracket + size
+    return f"{base}(1)" if base == "pg_catalog.bpchar" and not size else base + bracket + size
 
 
 def parse_type(name: str) -> TargetType | None:
     """The type spelled exactly as ``name``, or None if there is none."""
     if sized := re.fullmatch(r"varchar\(([1-9][0-9]{0,8})\)", name):
         return TargetType("text", lambda value: f"substring({value}, 1, {sized[1]})", max_length=int(sized[1]))
+    if padded := re.fullmatch(r"pg_catalog\.bpchar\(([1-9][0-9]{0,6})\)", name):
+        return TargetType("text", lambda value: f"rpad({value}, {padded[1]})", max_length=int(padded[1]))
+    if name.startswith(_ARRAY_OF) and (element := parse_type(name.removeprefix(_ARRAY_OF))):
+        return TargetType("array", partial(rich_casts.typed_array, element.convert))
     if scaled := re.fullmatch(r"numeric\(([1-9][0-9]*),([0-9]+)\)", name):
         precision, scale = int(scaled[1]), int(scaled[2])
         if scale <= precision <= _MAX_PRECISION:

@@ -1,8 +1,8 @@
 """Mapping expressions, written in PostgreSQL's SQL, respelled as Spark SQL.
 
 Spark parses and plans the result. This module only swaps the words that the two dialects spell or
-mean differently: names, text literals, ``::`` casts, JSON arrows, regex operators and a few text
-functions. Only the functions listed here can be called, so a mapping cannot reach tables or JVM classes.
+mean differently: names, text literals, ``::`` casts, subscripts, JSON arrows and regex operators.
+Functions are respelled by ``calls``.
 """
 
 from __future__ import annotations
@@ -11,15 +11,17 @@ import re
 from collections import deque
 from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from quayside.functions.calls import Operand, call
 from quayside.functions.casts import cast_to, parse_type, standard_type_name
 from quayside.functions.json_text import Path
-from quayside.functions.regex import to_java
-from quayside.functions.sql import literal
+from quayside.functions.matching import matches
+from quayside.functions.regex import respell
 
 _TOKEN = re.compile(
-    r"""[eE]'(?:[^'\\]|''|\\.)*+' | '(?:[^']|'')*+' | "(?:[^"]|"")*+" | [0-9]+\.?[0-9]* | [^\W\d][\w$]*
+    r"""[eE]'(?:[^'\\]|''|\\.)*+' | '(?:[^']|'')*+' | "(?:[^"]|"")*+" | --.* | /\*[\s\S]*?\*/
+      | (?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? | [^\W\d][\w$]*
       | :: | [-\#]>>? | \|\| | <> | [!<>]= | !?~~?\*? | \S""",
     re.VERBOSE,
 )
@@ -27,47 +29,31 @@ _KEYWORDS = set(
     "and between both distinct else escape for from ilike in is leading like not or placing then trailing "
     "when , || = <> != < <= > >= + - * / %".split()
 )
-# What a backslash and a character stand for in a literal such as E'\t'.
-_TEXT_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "'": "'", "\\": "\\"}
-_LIKE_OPERATORS = {"~~": "like", "!~~": "not like", "~~*": "ilike", "!~~*": "not ilike"}
-_SAME_FUNCTIONS = set(
-    "abs ascii btrim ceil char_length character_length coalesce floor greatest least length lower lpad md5 "
-    "mod nullif octet_length overlay position repeat replace reverse round rpad split_part translate".split()
-)
-# Functions that need another spelling, by name and number of arguments.
-_RESPELLED_FUNCTIONS = {
-    ("div", 2): "({0} div {1})",
-    ("initcap", 1): r"array_join(transform(split({0}, '(?<=[^\\p{{L}}0-9])'), word -> initcap(word)), '')",
-    ("left", 2): "left({0}, IF({1} < 0, length({0}) + {1}, {1}))",
-    ("ltrim", 1): "ltrim({0})",
-    ("ltrim", 2): "trim(LEADING {1} FROM {0})",
-    ("right", 2): "right({0}, IF({1} < 0, length({0}) + {1}, {1}))",
-    ("rtrim", 1): "rtrim({0})",
-    ("rtrim", 2): "trim(TRAILING {1} FROM {0})",
-    ("starts_with", 2): "startswith({0}, {1})",
-    ("strpos", 2): "instr({0}, {1})",
-    ("substring", 2): "substring({0}, IF({1} < 1, 1, {1}))",
-    ("substring", 3): "substring({0}, IF({1} < 1, 1, {1}), IF({2} < 0, NULL, {2} + least({1} - 1, 0)))",
-    ("trim", 2): "btrim({0}, {1})",
-    # The JVM would turn a sharp s into two letters and so shift every position after it.
-    ("upper", 1): "replace(upper(replace({0}, 'ß', 'ẞ')), 'ẞ', 'ß')",
+_RESPELLED_KEYWORDS = {
+    "~~": "like",
+    "!~~": "not like",
+    "~~*": "ilike",
+    "!~~*": "not ilike",
+    "isnull": "is null",
+    "notnull": "is not null",
 }
-# Parts of a date or time template, and Spark's letters for them.
-_TEMPLATE_PARTS = {"YYYY": "yyyy", "MM": "MM", "DD": "dd", "HH24": "HH", "MI": "mm", "SS": "ss"}
+# Words and signs of valid expressions that are not offered: those that begin an operand, and those that follow one.
+_OTHER_OPERANDS = set("select current_date current_time current_timestamp current_user localtimestamp".split())
+_OTHER_OPERATORS = set("at collate overlaps similar ^ & | # @ ?".split())
+# What a backslash and a character stand for in a literal such as E'\t'; any other character stands for itself.
+_TEXT_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t"}
+_TEXT_ESCAPE = re.compile(r"\\(?:([0-7]{1,3})|(x[0-9a-fA-F]{1,2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8})|.)|''", re.DOTALL)
 
 
 class ExpressionError(ValueError):
     """A mapping expression cannot be understood."""
 
 
-@dataclass(frozen=True)
-class _Operand:
-    sql: str
-    constant: str | None = None
-    json_source: tuple[str, Path] | None = None
+class UnsupportedExpression(ExpressionError):
+    """A mapping expression uses a part of PostgreSQL that is not offered."""
 
 
-_Piece = _Operand | str
+_Piece = Operand | str
 
 # Gives the SQL for the text at a path into a document or, without a path, for whether it is valid JSON.
 JsonValue = Callable[[str, Path | None], str]
@@ -75,15 +61,18 @@ JsonValue = Callable[[str, Path | None], str]
 
 def to_spark_sql(text: str, field: Callable[[str], str], json_value: JsonValue) -> str:
     """Respell ``text``. ``field`` gives the SQL for a name."""
-    tokens = deque(_TOKEN.findall(text))
+    tokens = deque(token for token in _TOKEN.findall(text) if token[:2] not in ("--", "/*"))
     try:
         pieces = _Respeller(tokens, field, json_value).until(None)
-    except (IndexError, KeyError, ValueError) as error:
+    except NotImplementedError as error:
+        raise UnsupportedExpression(f"{text!r} uses {error}, which is not offered") from error
+    except (IndexError, TypeError, ValueError, RecursionError) as error:
         reason = "it ends too early" if isinstance(error, IndexError) else error
         raise ExpressionError(f"cannot understand {text!r}: {reason}") from error
-    if not pieces or "," in pieces:
+    if not pieces or "," in pieces or pieces == ["*"]:
         raise ExpressionError(f"{text!r} is not one expression")
-    return _joined(pieces).sql
+    result = _joined(pieces)
+    return result.spelling or result.sql
 
 
 def field_names_in(text: str | None) -> set[str]:
@@ -100,6 +89,14 @@ def field_names_in(text: str | None) -> set[str]:
     return set()
 
 
+def reads_json(text: str) -> bool:
+    """Whether an expression takes a JSON document apart."""
+    documents = []
+    with suppress(ExpressionError):
+        to_spark_sql(text, lambda _: "NULL", lambda document, _: documents.append(document) or document)
+    return bool(documents)
+
+
 @dataclass
 class _Respeller:
     tokens: deque[str]
@@ -112,14 +109,14 @@ class _Respeller:
         while closer or self.tokens:
             token = self.tokens.popleft()
             word = token.lower()
-            after_operand = bool(pieces) and isinstance(pieces[-1], _Operand)
+            after_operand = bool(pieces) and isinstance(pieces[-1], Operand)
             if word == closer:
                 break
             if word == "is" and after_operand and self.tokens[0].lower() == "json":
                 self.tokens.popleft()
-                pieces.append(_Operand(self.json_value(pieces.pop().sql, None)))
-            elif word in _KEYWORDS or word in _LIKE_OPERATORS:
-                pieces.append(_LIKE_OPERATORS.get(word, word))
+                pieces.append(Operand(self.json_value(pieces.pop().sql, None)))
+            elif word in _KEYWORDS or word in _RESPELLED_KEYWORDS:
+                pieces.append(_RESPELLED_KEYWORDS.get(word, word))
             elif not after_operand:
                 pieces.append(self._operand(token))
             elif word == "::":
@@ -129,8 +126,10 @@ class _Respeller:
             elif word in ("->", "->>", "#>", "#>>"):
                 pieces.append(self._json_step(pieces.pop(), word))
             elif word in ("~", "~*", "!~", "!~*"):
-                pattern = to_java(_constant(self._operand(self.tokens.popleft())), word.endswith("*"))
-                pieces += ["not rlike" if word[0] == "!" else "rlike", _Operand(literal(pattern))]
+                pattern = respell(self._operand(self.tokens.popleft()).fixed, "i" * word.endswith("*"))
+                pieces.append(Operand(f"({'NOT ' * (word[0] == '!')}{matches(_pop_text(pieces).sql, pattern)})"))
+            elif word in _OTHER_OPERATORS or (word == ":" and closer == "]"):
+                raise NotImplementedError(token)
             else:
                 raise ValueError(f"unexpected {token}")
         return pieces
@@ -141,52 +140,72 @@ class _Respeller:
             self.tokens.popleft()
         return found
 
-    def _operand(self, token: str) -> _Operand:
+    def _operand(self, token: str) -> Operand:
         if token[:2] in ("e'", "E'"):
-            content = re.sub(r"\\.|''", lambda escape: _TEXT_ESCAPES[escape[0][1]], token[2:-1])
-            return _Operand(literal(content), content)
+            return Operand.of_text(_TEXT_ESCAPE.sub(_unescaped, token[2:-1]))
         if len(token) > 1 and token[0] in "'\"":
             content = token[1:-1].replace(token[0] * 2, token[0])
-            return _Operand(literal(content), content) if token[0] == "'" else _Operand(self.field(content))
+            return Operand.of_text(content) if token[0] == "'" else Operand(self.field(content))
         word = token.encode().lower().decode()
-        if word[0].isdigit() or word in ("null", "true", "false"):
-            return _Operand(word)
+        if word.removeprefix(".")[:1].isdigit() or word in ("null", "true", "false"):
+            return Operand(word)
         if word == "(":
-            inner = self.until(")")
-            return _Operand(f"({_text(inner)})", json_source=_joined(inner).json_source)
+            inner = _joined(self.until(")"))
+            if self._takes("["):
+                return Operand(f"get({inner.sql}, int({_joined(self.until(']')).sql}) - 1)")
+            return inner if inner.sql.startswith("(") else replace(inner, sql=f"({inner.sql})")
         if word == "case":
-            return _Operand(f"CASE {_text(self.until('end'))} END")
+            return Operand(f"CASE {_text(self.until('end'))} END")
+        if word == "array" and self._takes("["):
+            return Operand.of_list(f"array({_text(self.until(']'))})")
+        if word in ("date", "timestamp", "interval") and self.tokens and self.tokens[0][0] == "'":
+            return _converted(self._operand(self.tokens.popleft()), word)
+        if word in _OTHER_OPERANDS:
+            raise NotImplementedError(token)
         if not word[0].isidentifier():
             raise ValueError(f"unexpected {token}")
-        return _call(word, self.until(")")) if self._takes("(") else _Operand(self.field(word))
+        return _call(word, self.until(")")) if self._takes("(") else Operand(self.field(word))
 
-    def _cast(self, operand: _Operand) -> _Operand:
+    def _cast(self, operand: Operand) -> Operand:
         name = self.tokens.popleft().lower()
         if name in ("json", "jsonb"):
-            return _Operand(operand.sql, json_source=operand.json_source or (operand.sql, ()))
-        if self.tokens and self.tokens[0].lower() in ("precision", "varying"):
+            return Operand(operand.sql, json_source=operand.json_source or (operand.sql, ()))
+        while self.tokens and self.tokens[0].lower() in ("precision", "varying", "with", "without", "time", "zone"):
             name += " " + self.tokens.popleft()
         if self._takes("("):
             name += f"({_text(self.until(')')).replace(' ', '')})"
-        name = standard_type_name(name)
-        if parse_type(name) is None:
-            raise ValueError(f"unknown type {name}")
-        return _Operand(cast_to(f"string({operand.sql})", name))
+        if self._takes("[") and self._takes("]"):
+            return Operand.of_list(_converted(operand, f"{name}[]").sql)
+        return _converted(operand, name)
 
-    def _json_step(self, operand: _Operand, arrow: str) -> _Operand:
+    def _json_step(self, operand: Operand, arrow: str) -> Operand:
         if operand.json_source is None:
             raise ValueError(f"{arrow} needs JSON on its left")
         document, path = operand.json_source
         sign = "-" if self._takes("-") else ""
         selector = self._operand(self.tokens.popleft())
         if arrow[0] == "#":
-            path += _path_steps(_constant(selector))
+            path += _path_steps(selector.fixed)
         elif selector.constant is None:
             path += ((None, int(sign + selector.sql)),)
         else:
             path += ((selector.constant, None),)
         stays_json = not arrow.endswith(">>")
-        return _Operand(self.json_value(document, path), json_source=(document, path) if stays_json else None)
+        return Operand(self.json_value(document, path), json_source=(document, path) if stays_json else None)
+
+
+def _unescaped(escape: re.Match) -> str:
+    octal, hexadecimal = escape.groups()
+    if octal or hexadecimal:
+        return chr(int(octal, 8) if octal else int(hexadecimal[1:], 16))
+    return _TEXT_ESCAPES.get(escape[0][1], escape[0][1])
+
+
+def _converted(operand: Operand, type_name: str) -> Operand:
+    name = standard_type_name(type_name)
+    if parse_type(name) is None or type_name == "interval":
+        raise NotImplementedError(f"the type {type_name}")
+    return Operand(cast_to(operand.text, name), operand.constant if name == "text" else None)
 
 
 def _path_steps(path: str) -> Path:
@@ -198,81 +217,37 @@ def _path_steps(path: str) -> Path:
     return tuple((key, int(key) if re.fullmatch("-?[0-9]+", key) else None) for key in keys)
 
 
-def _call(name: str, pieces: list[_Piece]) -> _Operand:
+def _call(name: str, pieces: list[_Piece]) -> Operand:
     name = "substring" if name == "substr" else name
     if name == "substring" and "for" in pieces and "from" not in pieces:
         at = pieces.index("for")
-        pieces = [*pieces[:at], "from", _Operand("1"), *pieces[at:]]
-    arguments = _arguments(pieces, (",", "from", "for") if name == "substring" else (",",))
-    values = [argument.sql for argument in arguments]
-    match name, len(arguments):
-        case "cast", 1:
-            return arguments[0]
-        case "chr", 1:
-            return _Operand(literal(chr(int(values[0]))), chr(int(values[0])))
-        case ("concat" | "concat_ws"), _:
-            texts = ["''"] * (name == "concat") + [f"string({value})" for value in values]
-            return _Operand(f"concat_ws({', '.join(texts)})")
-        case "regexp_replace", (3 | 4):
-            return _Operand(_regex_replacement(values[0], *map(_constant, arguments[1:])))
-        case "substring", 2 if arguments[1].constant is not None:
-            return _Operand(_regex_extraction(values[0], arguments[1].constant))
-        case ("to_date" | "to_timestamp"), 2:
-            parsed = f"to_timestamp_ntz({values[0]}, {literal(_time_format(_constant(arguments[1])))})"
-            return _Operand(f"date({parsed})" if name == "to_date" else parsed)
-        case signature if signature in _RESPELLED_FUNCTIONS:
-            return _Operand(_RESPELLED_FUNCTIONS[signature].format(*values))
-        case _ if name in _SAME_FUNCTIONS or name == "trim":
-            return _Operand(f"{name}({_text(pieces)})")
-    raise ValueError(f"no function {name} with {len(arguments)} arguments")
-
-
-def _regex_extraction(value: str, pattern: str) -> str:
-    """The first group of the first match, or the whole match if the pattern has no group."""
-    java = to_java(pattern)
-    group = int("(" in re.sub(r"(?s)\\.|\(\?", "", java))
-    return f"IF({value} RLIKE {literal(java)}, regexp_extract({value}, {literal(java)}, {group}), NULL)"
-
-
-def _regex_replacement(value: str, pattern: str, replacement: str, flags: str = "") -> str:
-    """Replace the first match or, with the flag ``g``, all of them."""
-
-    def respell(found: re.Match) -> str:
-        return f"${found[1].replace('&', '0')}" if found[1] else "\\" + found[0][0]
-
-    java = to_java(pattern, ignore_case="i" in flags)
-    replacement = re.sub(r"\\([1-9&])|\\\\|[\\$]", respell, replacement)
-    if "g" not in flags:
-        # The first match takes the rest of the text along, and no match may start where it ended.
-        java, replacement = rf"(?:\A|(?!\G))(?:{java})(?<rest>(?s:.*))", replacement + "${rest}"
-    return f"regexp_replace({value}, {literal(java)}, {literal(replacement)})"
-
-
-def _time_format(template: str) -> str:
-    parts = "|".join(_TEMPLATE_PARTS)
-    return re.sub(f"{parts}|[A-Z]", lambda part: _TEMPLATE_PARTS[part[0]], template.upper())
-
-
-def _arguments(pieces: list[_Piece], separators: tuple[str, ...]) -> list[_Operand]:
+        pieces = [*pieces[:at], "from", Operand("1"), *pieces[at:]]
     groups: list[list[_Piece]] = [[]]
     for piece in pieces:
-        if piece in separators:
+        if piece == "," or (name == "substring" and piece in ("from", "for")):
             groups.append([])
         else:
             groups[-1].append(piece)
-    return [_joined(group) for group in groups]
+    return call(name, [_joined(group) for group in groups], _text(pieces))
 
 
-def _constant(operand: _Operand) -> str:
-    if operand.constant is None:
-        raise ValueError("patterns, paths and templates must be text literals")
-    return operand.constant
+def _pop_text(pieces: list[_Piece]) -> Operand:
+    """Take the last operand off ``pieces``, with all that is concatenated in front of it."""
+    taken = [pieces.pop()]
+    while pieces[-1:] == ["||"]:
+        taken += [pieces.pop(), pieces.pop()]
+    return _joined(taken[::-1])
 
 
-def _joined(pieces: list[_Piece]) -> _Operand:
-    single = len(pieces) == 1 and isinstance(pieces[0], _Operand)
-    return pieces[0] if single else _Operand(f"({_text(pieces)})")
+def _joined(pieces: list[_Piece]) -> Operand:
+    single = len(pieces) == 1 and isinstance(pieces[0], Operand)
+    return pieces[0] if single else Operand(f"({_text(pieces)})")
 
 
 def _text(pieces: list[_Piece]) -> str:
-    return " ".join(piece.sql if isinstance(piece, _Operand) else piece for piece in pieces)
+    """The pieces as SQL. An operand of a concatenation is spelled as PostgreSQL spells it."""
+
+    def spelled(at: int, operand: Operand) -> str:
+        return operand.spelling if operand.spelling and "||" in pieces[max(at - 1, 0) : at + 2] else operand.sql
+
+    return " ".join(spelled(at, piece) if isinstance(piece, Operand) else piece for at, piece in enumerate(pieces))

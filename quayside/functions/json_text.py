@@ -60,6 +60,25 @@ def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(column) for column in columns], names=names)
 
 
+def scalar_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct ``steps`` to a set scalar in each batch of documents: keys as SQL literals, and indexes."""
+    decoder = _strict_decoder(number=float)
+    for batch in batches:
+        found = set()
+        for text in batch[0].drop_null().to_pylist():
+            waiting = [((), _object_in(text, decoder))]
+            while waiting:
+                steps, node = waiting.pop()
+                if type(node) is dict:
+                    waiting += [((*steps, "'" + key.replace("'", "''") + "'"), child) for key, child in node.items()]
+                elif type(node) is list:
+                    waiting += [((*steps, str(index)), child) for index, child in enumerate(node)]
+                elif node is not None:
+                    found.add(steps)
+        storable = [steps for steps in found if not _LONE_SURROGATE.search("".join(steps))]
+        yield pa.record_batch({"steps": pa.array(storable, pa.list_(pa.string()))})
+
+
 def _strict_decoder(number: type) -> json.JSONDecoder:
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
@@ -106,13 +125,18 @@ def _as_written(text: str, path: Path, decoder: json.JSONDecoder) -> str:
     return text
 
 
-def _leaves(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
-    """Path and kind of every leaf inside ``text``; nothing unless it is a valid JSON object."""
+def _object_in(text: str, decoder: json.JSONDecoder) -> dict:
+    """The JSON object that ``text`` is, or else an empty one."""
     try:
         root = decoder.decode(text)
     except (ValueError, RecursionError):
-        return
-    waiting = [("$", root)] if root and type(root) is dict else []
+        return {}
+    return root if type(root) is dict else {}
+
+
+def _leaves(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
+    """Path and kind of every leaf inside ``text``; nothing unless it is a valid JSON object."""
+    waiting = [("$", root)] if (root := _object_in(text, decoder)) else []
     while waiting:
         path, node = waiting.pop()
         if node and type(node) is dict:

@@ -1,13 +1,15 @@
 """PostgreSQL regular expressions, respelled for the JVM.
 
 Java accepts most of these patterns unchanged but reads them differently: ``[[:alpha:]]`` is a set of
-five characters, ``$`` matches before a final line break and ``.`` stops at one.
+five characters, ``$`` matches before a final line break and ``.`` stops at one. The new spelling means the
+same to Python's ``regex`` package, which ``matching`` falls back on where the JVM's matcher is not safe.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 # Members of each POSIX class. Letters are Unicode; digits and white space are ASCII.
@@ -22,7 +24,7 @@ _CLASSES = {
     "lower": r"\p{Ll}",
     "print": r"\p{L}\p{M}\p{N}\p{P}\p{S}\p{Zs}",
     "punct": r"\p{P}\p{S}",
-    "space": r"\s",
+    "space": r" \t-\r",
     "upper": r"\p{Lu}",
     "word": r"\p{L}0-9_",
     "xdigit": r"0-9A-Fa-f",
@@ -32,7 +34,11 @@ _WORD_START = f"(?<!{_WORD})(?={_WORD})"
 _WORD_END = f"(?<={_WORD})(?!{_WORD})"
 
 # What a backslash and a letter stand for: a set of characters, a position, or one character.
-_SET_ESCAPES = {"d": r"\d", "D": r"\D", "s": r"\s", "S": r"\S", "w": _WORD, "W": f"[^{_CLASSES['word']}]"}
+_SET_ESCAPES = {
+    letter: f"[{'^' * letter.isupper()}{_CLASSES[name]}]"
+    for name in ("digit", "space", "word")
+    for letter in (name[0], name[0].upper())
+}
 _POSITION_ESCAPES = {
     "A": r"\A",
     "Z": r"\z",
@@ -44,11 +50,27 @@ _POSITION_ESCAPES = {
 _CHARACTER_ESCAPES = dict(zip("abBefnrtv", "\a\b\\\x1b\f\n\r\t\v"))
 _MAX_REPEAT = 255
 
+# What each option letter sets. Later letters override earlier ones.
+_OPTIONS = {
+    "c": {"ignores_case": False},
+    "i": {"ignores_case": True},
+    "m": {"stops_at_lines": True, "anchors_at_lines": True},
+    "n": {"stops_at_lines": True, "anchors_at_lines": True},
+    "p": {"stops_at_lines": True, "anchors_at_lines": False},
+    "q": {"is_literal": True},
+    "s": {"stops_at_lines": False, "anchors_at_lines": False},
+    "t": {"is_expanded": False},
+    "w": {"stops_at_lines": False, "anchors_at_lines": True},
+    "x": {"is_expanded": True},
+}
+
 _ESCAPE = r"\\(?:x[0-9a-fA-F]+|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|c.|0[0-7]{0,2}|[0-3][0-7]{2}|.)"
 _MEMBER = rf"\[:.*?:\]|\[\..+?\.\]|\[=.+?=\]|{_ESCAPE}"
+_BRACKET = rf"\[\^?+\]?+(?:{_MEMBER}|[^\]\\])*+\]"
 _BRACKET_ITEM = re.compile(rf"({_MEMBER}|.)(?:-({_MEMBER}|.))?", re.DOTALL)
+_LAYOUT = re.compile(rf"({_BRACKET}|\\.)|\s|#[^\n]*", re.DOTALL)
 _TOKEN = re.compile(
-    rf"""(?P<bracket>\[\^?+\]?+(?:{_MEMBER}|[^\]\\])*+\])
+    rf"""(?P<bracket>{_BRACKET})
        | (?P<escape>{_ESCAPE})
        | (?P<repeat>(?:[*+?]|\{{[0-9]+(?:,[0-9]*)?\}})\??)
        | (?P<comment>\(\?\#[^)]*\))
@@ -64,78 +86,140 @@ class InvalidPattern(ValueError):
     """The text is not a regular expression that can be used."""
 
 
+@dataclass(frozen=True)
+class Pattern:
+    """A respelled pattern, and what the JVM would make of it.
+
+    If it ``recurses``, the JVM needs stack in proportion to the value's length. If it ``looks_far_behind``, the
+    JVM cannot run it at all.
+    """
+
+    text: str
+    recurses: bool = False
+    looks_far_behind: bool = False
+    n_groups: int = 0
+
+
 def escape(text: str) -> str:
     """A Java pattern, or members of a Java character set, that match ``text`` literally."""
     return "".join(char if char.isalnum() or not char.isascii() else "\\" + char for char in text)
 
 
 @lru_cache(maxsize=4096)
-def usable_pattern(pattern: str | None) -> str | None:
-    """The Java form of ``pattern``, or None if it is missing or invalid."""
+def usable_pattern(pattern: str | None) -> Pattern | None:
+    """The respelled ``pattern``, or None if it is missing or invalid."""
     try:
-        return None if pattern is None else to_java(pattern)
+        return None if pattern is None else respell(pattern)
     except InvalidPattern:
         return None
 
 
-def to_java(pattern: str, ignore_case: bool = False) -> str:
-    """The Java form of ``pattern``. Of the leading options, ``***=``, ``***:`` and ``(?icst)`` are known."""
-    if pattern.startswith("***="):
-        body = escape(pattern[4:])
-    else:
-        pattern = pattern.removeprefix("***:")
-        if options := re.match(r"\(\?([icst]+)\)", pattern):
-            ignore_case = "i" in options[1] or (ignore_case and "c" not in options[1])
-            pattern = pattern[options.end() :]
-        body = _respell(pattern.replace("[[:<:]]", r"\m").replace("[[:>:]]", r"\M"))
-    return ("(?siu)" if ignore_case else "(?s)") + body
-
-
-def _respell(pattern: str) -> str:
-    parts, open_groups, closed_captures, repeatable = [], [], 0, False
-    for token in _TOKEN.finditer(pattern):
-        kind, text = token.lastgroup, token[0]
-        if kind == "comment":
-            continue
-        if kind == "broken" or (kind == "repeat" and not repeatable) or (kind == "close" and not open_groups):
-            raise InvalidPattern(f"misplaced {text!r} in {pattern!r}")
-        repeatable = kind not in ("repeat", "open") and text not in ("^", "$", "|")
-        if kind == "repeat":
-            _check_repeat(text, looks_behind=any(group.startswith("(?<") for group in open_groups))
-        elif kind == "open":
-            open_groups.append(text)
-        elif kind == "close":
-            opener = open_groups.pop()
-            closed_captures += opener == "("
-            repeatable = opener in ("(", "(?:")
-        elif kind == "bracket":
-            text = _bracket(text)
-        elif kind == "other":
-            text = r"\z" if text == "$" else text if text in "^|." else escape(text)
-        elif text[1:] in _POSITION_ESCAPES:
-            text, repeatable = _POSITION_ESCAPES[text[1:]], False
-        elif re.fullmatch(r"\\[1-9]", text):
-            if int(text[1]) > closed_captures:
-                raise InvalidPattern(f"{text} refers to no group in {pattern!r}")
-        else:
-            text = _SET_ESCAPES.get(text[1:]) or escape(_character(text))
-        parts.append(text)
-    if open_groups:
-        raise InvalidPattern(f"unclosed group in {pattern!r}")
-    return "".join(parts)
+def respell(pattern: str, flags: str = "") -> Pattern:
+    """Respell ``pattern`` under the option letters in ``flags`` and those that it starts with, as in ``(?ix)``."""
+    pattern = re.sub(r"^\*\*\*=", "(?q)", pattern).removeprefix("***:")
+    if embedded := re.match(r"\(\?([a-z]+)\)", pattern):
+        pattern, flags = pattern[embedded.end() :], flags + embedded[1]
+    if unknown := set(flags) - set(_OPTIONS):
+        raise InvalidPattern(f"unknown option {min(unknown)}")
+    options = {name: value for letter in flags for name, value in _OPTIONS[letter].items()}
+    return _Speller(**options).spell(pattern)
+
+
+@dataclass
+class _Group:
+    """An open group. ``shape`` has a letter for each of its parts: c for one character, | for itself, else x."""
+
+    opener: str
+    parts: list[str] = field(default_factory=list)
+    shape: str = ""
+
+    def add(self, text: str, letter: str = "x") -> None:
+        self.parts.append(text)
+        self.shape += letter
+
+
+@dataclass
+class _Speller:
+    ignores_case: bool = False
+    stops_at_lines: bool = False
+    anchors_at_lines: bool = False
+    is_literal: bool = False
+    is_expanded: bool = False
+
+    def spell(self, pattern: str) -> Pattern:
+        prefix = "(?siu)" if self.ignores_case else "(?s)"
+        if self.is_literal:
+            return Pattern(prefix + escape(pattern))
+        pattern = pattern.replace("[[:<:]]", r"\m").replace("[[:>:]]", r"\M")
+        groups, closed, n_groups, repeatable, recurses, looks_far = [_Group("")], None, 0, False, False, False
+        for token in _TOKEN.finditer(_LAYOUT.sub(r"\1", pattern) if self.is_expanded else pattern):
+            kind, text, group = token.lastgroup, token[0], groups[-1]
+            if kind == "comment":
+                continue
+            if kind == "broken" or (kind == "repeat" and not repeatable) or (kind == "close" and not group.opener):
+                raise InvalidPattern(f"misplaced {text!r} in {pattern!r}")
+            repeated, closed, repeatable = closed, None, False
+            if kind == "repeat":
+                looks_far |= _is_endless(text) and any(each.opener.startswith("(?<") for each in groups)
+                recurses |= _repeat_last(group, text, repeated)
+            elif kind == "open":
+                groups.append(_Group(text))
+            elif kind == "close":
+                closed, repeatable = groups.pop(), group.opener in ("(", "(?:")
+                groups[-1].add(f"{group.opener}{''.join(group.parts)})")
+                n_groups += group.opener == "("
+            elif re.fullmatch(r"\\[1-9]", text):
+                if int(text[1]) > n_groups:
+                    raise InvalidPattern(f"{text} refers to no group in {pattern!r}")
+                group.add(text)
+                repeatable = True
+            else:
+                group.add(*self._atom(kind, text))
+                repeatable = group.shape.endswith("c")
+        if len(groups) > 1:
+            raise InvalidPattern(f"unclosed group in {pattern!r}")
+        return Pattern(prefix + "".join(groups[0].parts), recurses, looks_far, n_groups)
+
+    def _atom(self, kind: str, text: str) -> tuple[str, str]:
+        """The spelling of a character, set, position or bar, and its letter in a group's shape."""
+        if text == "|":
+            return text, text
+        if text == "^":
+            return r"(?<![^\n])" if self.anchors_at_lines else "^", "x"
+        if text == "$":
+            return r"(?![^\n])" if self.anchors_at_lines else r"\z", "x"
+        if text == ".":
+            return r"[^\n]" if self.stops_at_lines else ".", "c"
+        if kind == "bracket":
+            return _bracket(text, self.stops_at_lines), "c"
+        if text[1:] in _POSITION_ESCAPES:
+            return _POSITION_ESCAPES[text[1:]], "x"
+        return _SET_ESCAPES.get(text[1:]) or escape(_character(text)), "c"
+
+
+def _is_endless(repeat: str) -> bool:
+    bounds = [int(number) for number in re.findall("[0-9]+", repeat)]
+    if bounds != sorted(bounds) or any(bound > _MAX_REPEAT for bound in bounds):
+        raise InvalidPattern(f"invalid repeat count {repeat}")
+    return bool(re.search(r"[*+]|,\}", repeat))
 
 
-def _check_repeat(text: str, looks_behind: bool) -> None:
-    bounds = [int(number) for number in re.findall("[0-9]+", text)]
-    if bounds != sorted(bounds) or any(bound > _MAX_REPEAT for bound in bounds):
-        raise InvalidPattern(f"invalid repeat count {text}")
-    if looks_behind and re.search(r"[*+]|,\}", text):
-        raise InvalidPattern("a look-behind needs a greatest length")
+def _repeat_last(group: _Group, repeat: str, last: _Group | None) -> bool:
+    """Repeat the group's last part, which is ``last`` if it is a group. Returns whether the JVM will recurse.
+
+    A choice between single characters becomes a set, over which the JVM loops; its last turn is still captured.
+    """
+    if last and repeat in ("*", "+") and re.fullmatch(r"c(\|c)*", last.shape):
+        members = "." if "." in last.parts else f"[{''.join(last.parts[::2])}]"
+        group.parts[-1] = f"(?:{members}*{last.opener}{members})){'?' * (repeat == '*')}"
+        return False
+    group.add(repeat)
+    return last is not None and _is_endless(repeat)
 
 
-def _bracket(text: str) -> str:
+def _bracket(text: str, stops_at_lines: bool) -> str:
     negation = "^" if text.startswith("[^") else ""
-    members = []
+    members = [r"\n"] if negation and stops_at_lines else []
     for first, last in _BRACKET_ITEM.findall(text[1 + len(negation) : -1]):
         if last:
             low, high = _character(first), _character(last)

@@ -1,8 +1,10 @@
-"""Conversion of text to arrays, intervals, instants and UUIDs. Each gives null for text of another form."""
+"""Conversion of text to arrays, intervals, instants, UUIDs and JSON. Each gives null for text of another form."""
 
 from __future__ import annotations
 
-from quayside.functions.sql import literal
+from collections.abc import Callable
+
+from quayside.functions.sql import let, literal
 
 _QUOTED_ELEMENT = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_WORD = r'(?:[^"\\{}, ]++|\\.)++'
@@ -16,7 +18,11 @@ _INTERVAL = rf"\A{_AMOUNT}(?: ++{_AMOUNT})*+\z"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ZONED_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}:[0-5][0-9](?:Z|[+-]{_CLOCK})\z"
 
-_UUID = r"(?i)\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+_HEX_GROUPS = "[0-9a-f]{4}(?:-?[0-9a-f]{4}){7}"
+_UUID = rf"(?i)\A(?:{_HEX_GROUPS}|\{{{_HEX_GROUPS}\}})\z"
+
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_JSON_TOKENS = rf"\A(?:[\[\]{{}},:0-9.eE+ \t\r\n-]++|true|false|null|{_JSON_STRING})++\z"
 
 
 def text_array(value: str) -> str:
@@ -52,6 +58,26 @@ def utc_instant(value: str) -> str:
     return f"CASE WHEN {value} RLIKE {literal(_ZONED_TIME)} THEN {shifted} END"
 
 
+def typed_array(convert: Callable[[str], str], value: str) -> str:
+    """The elements of an array literal, each converted; null if any of them does not convert."""
+    all_convert = "size(array_compact(typed)) = size(array_compact(items))"
+    typed = let("typed", f"transform(items, item -> {convert('item')})", f"IF({all_convert}, typed, NULL)")
+    return let("items", text_array(value), typed)
+
+
 def uuid_text(value: str) -> str:
-    """A UUID in its usual form with four dashes, in lower case."""
-    return f"CASE WHEN {value} RLIKE {literal(_UUID)} THEN lower({value}) END"
+    """A UUID, with or without braces and dashes, in its usual form with four dashes and in lower case."""
+    digits = f"lower(translate({value}, '{{-}}', ''))"
+    usual = f"regexp_replace({digits}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})', '$1-$2-$3-$4-$5')"
+    return f"CASE WHEN {value} RLIKE {literal(_UUID)} THEN {usual} END"
+
+
+def json_text(value: str) -> str:
+    """The text as it is, if it is one valid JSON value.
+
+    Spark's parser takes odd tokens and ignores what follows a value. So a pattern checks the tokens, and the text
+    is parsed inside an array and inside an object, of which a stray bracket can close only one.
+    """
+    is_one_value = f"""json_array_length(concat('[', {value}, ']')) = 1
+        AND json_object_keys(concat('{{"":', {value}, '}}')) IS NOT NULL"""
+    return f"CASE WHEN {value} RLIKE {literal(_JSON_TOKENS)} AND {is_one_value} THEN {value} END"

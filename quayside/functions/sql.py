@@ -61,7 +61,12 @@ def unfused(expression: str, set_column: str) -> str:
 
 def interpreted(expression: str) -> str:
     """The expression inside a lambda, for which Spark generates no code. Suits a large one over few rows."""
-    return f"get(transform(array(0), unused -> {expression}), 0)"
+    return let("unused", "0", expression)
+
+
+def let(name: str, value: str, expression: str) -> str:
+    """The expression, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"get(transform(array({value}), {name} -> {expression}), 0)"
 
 
 def moment(time: datetime) -> str:

@@ -12,6 +12,7 @@ import io
 import sys
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, TextIO
 
 import pyarrow as pa
@@ -28,33 +29,28 @@ DAMAGED_GZIP = "damaged gzip"
 INVALID_BYTES = "bytes do not fit the encoding"
 UNKNOWN_ENCODING = "unknown encoding"
 
-LINES_SCHEMA = "task_id bigint, import_name string, lines_before bigint, lines array<string>, problem string"
-_ARROW_LINES = pa.schema(
-    {
-        "task_id": pa.int64(),
-        "import_name": pa.string(),
-        "lines_before": pa.int64(),
-        "lines": pa.list_(pa.string()),
-        "problem": pa.string(),
-    }
-)
+LINES_SCHEMA = "lines_before bigint, lines array<string>, problem string"
+_ARROW_LINES = pa.schema({"lines_before": pa.int64(), "lines": pa.list_(pa.string()), "problem": pa.string()})
 _GZIP_ERRORS = (OSError, EOFError, zlib.error)
 _CHUNK_SIZE = 1 << 20
 
 
 def decode_files(batches: Iterator[pa.RecordBatch], encodings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    """Chunks of lines for each readable file, and one row with the ``problem`` for each other file."""
-    rows, size = [], 0
+    """Chunks of lines for each readable file, and one row with the ``problem`` for each other file.
+
+    The columns of ``LINES_SCHEMA`` take the place of ``file_bytes``, which must be the last.
+    """
     for batch in batches:
-        for task_id, source, content in zip(batch["task_id"], batch["import_name"], batch["file_bytes"]):
-            for chunk in _chunks(content.as_py(), encodings[source.as_py()]):
-                rows.append({"task_id": task_id.as_py(), "import_name": source.as_py(), **chunk})
+        rows, size, files = [], 0, batch.drop_columns("file_bytes")
+        schema = pa.schema([*files.schema, *_ARROW_LINES])
+        for file, content in zip(files.to_pylist(), batch["file_bytes"]):
+            for chunk in _chunks(content.as_py(), encodings[file["import_name"]]):
+                rows.append(file | chunk)
                 size += sum(map(len, chunk["lines"])) + len(chunk["lines"]) + 1
                 if size >= _CHUNK_SIZE:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_LINES)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _ARROW_LINES)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def fingerprint_contents(contents: pa.Array) -> pa.Array:
@@ -73,31 +69,24 @@ def fingerprint_contents(contents: pa.Array) -> pa.Array:
 
 
 def _chunks(content: bytes, encoding: str) -> Iterator[dict]:
-    if problem := _problem(content, encoding):
-        yield {"lines": [], "problem": problem}
+    if encoding not in CODECS:
+        yield {"lines": [], "problem": UNKNOWN_ENCODING}
+        return
+    # The file is read to its end first, since one that turns out unreadable must not have given any lines.
+    try:
+        text = _text(content, encoding)
+        lines, n_more = text.readlines(_CHUNK_SIZE), sum(1 for _ in iter(lambda: text.read(_CHUNK_SIZE), ""))
+    except (*_GZIP_ERRORS, UnicodeDecodeError) as error:
+        yield {"lines": [], "problem": INVALID_BYTES if isinstance(error, UnicodeDecodeError) else DAMAGED_GZIP}
         return
-    text, lines_before = _text(content, encoding), 0
-    while lines := text.readlines(_CHUNK_SIZE):
+    lines_before = 0
+    chunks = iter(partial(_text(content, encoding).readlines, _CHUNK_SIZE), []) if n_more else filter(None, [lines])
+    for lines in chunks:
         bare = "".join(lines).replace("\r\n", "\n").removesuffix("\n").split("\n")
         yield {"lines_before": lines_before, "lines": bare}
         lines_before += len(lines)
 
 
-def _problem(content: bytes, encoding: str) -> str | None:
-    """Read the file to its end first: one that turns out unreadable must not have given any lines."""
-    if encoding not in CODECS:
-        return UNKNOWN_ENCODING
-    try:
-        text = _text(content, encoding)
-        while text.read(_CHUNK_SIZE):
-            pass
-    except _GZIP_ERRORS:
-        return DAMAGED_GZIP
-    except UnicodeDecodeError:
-        return INVALID_BYTES
-    return None
-
-
 def _unpacked(content: bytes) -> BinaryIO:
     return gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
 

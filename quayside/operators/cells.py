@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
+from quayside.functions.matching import with_matcher
 from quayside.plans.binding import Expression, Scope, bind
 from quayside.plans.mapping import Mapping, Target, TargetColumn
 
@@ -107,7 +108,7 @@ def pick_cells(staged: DataFrame, picks: Iterable[Pick]) -> DataFrame:
     ordered = [pick for group in by_target.values() for pick in group]
     first_picks = dict(zip(by_target, map(str, accumulate(map(len, by_target.values()), initial=0))))
     conditions = {name: sql.array(pick.condition for pick in group) for name, group in by_target.items()}
-    wanted = sql.switch("target_table", conditions, sql.array([], "BOOLEAN"))
+    wanted = with_matcher(staged.sparkSession, sql.switch("target_table", conditions, sql.array([], "BOOLEAN")))
     if len(ordered) > _MAX_FUSED_PICKS:
         wanted = sql.unfused(wanted, "target_table")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from quayside.functions import sql
 from quayside.functions.casts import cast_fails, cast_may_fail, takes_any_text
 from quayside.functions.expressions import field_names_in
+from quayside.functions.matching import matches
 from quayside.functions.regex import usable_pattern
 from quayside.operators.cells import CAST, LOOKUP, REGEX, Cells, NumberedColumn, Pick, pick_cells
 from quayside.operators.frames import aggregate
@@ -95,6 +96,12 @@ def bad_rows(staged: DataFrame, mapping: Mapping, published: Published) -> DataF
     return aggregate(findings, STAGED_ROW, reasons=f"sort_array(collect_list({reason}))")
 
 
+def uncastable_rows(staged: DataFrame, mapping: Mapping) -> DataFrame:
+    """The keys of the staged rows that have a cast failure."""
+    cells = Cells(mapping)
+    return _without_castable(pick_cells(staged, _picks(cells, [CAST])), cells).select(*STAGED_ROW).distinct()
+
+
 def regex_violations(staged: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per violating value, with its staged row's other columns. Has no shuffle and suits streams."""
     cells = Cells(mapping)
@@ -136,7 +143,7 @@ def _picks(cells: Cells, checks: Sequence[str]) -> list[Pick]:
 def _column_picks(each: NumberedColumn) -> list[Pick]:
     picks = lookup_picks(each)
     if pattern := usable_pattern(each.column.pattern):
-        picks.append(Pick(each, REGEX, lambda value: f"NOT {value} RLIKE {sql.literal(pattern)}"))
+        picks.append(Pick(each, REGEX, lambda value: f"NOT {matches(value, pattern)}"))
     if not takes_any_text(each.column.type_name):
         picks.append(Pick(each, CAST, partial(cast_may_fail, type_name=each.column.type_name)))
     return picks

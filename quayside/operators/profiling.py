@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quayside.functions import sql
 from quayside.functions.casts import cast_to
 from quayside.functions.json_text import LEAF_COUNTS_SCHEMA, count_leaves
+from quayside.functions.matching import matches, with_matcher
 from quayside.functions.regex import usable_pattern
 from quayside.functions.text import clean
 from quayside.operators.frames import aggregate, rows_frame, spread, union_all
@@ -44,10 +45,9 @@ def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def match_patterns(counted: DataFrame, keys: Sequence[str], library: DataFrame) -> DataFrame:
     """Per group of counted values and usable library pattern: ``n_values`` and how many of them match."""
     entries = [row for row in mapping_rows(library) if usable_pattern(row.check_expression)]
-    tests = (f"value RLIKE {sql.literal(usable_pattern(row.check_expression))}" for row in entries)
-    trials = counted.selectExpr(
-        *keys, "IF(value IS NULL, 0, n) AS n", f"posexplode({sql.array(tests, 'BOOLEAN')}) AS (at, matches)"
-    )
+    tests = sql.array((matches("value", usable_pattern(row.check_expression)) for row in entries), "BOOLEAN")
+    results = f"posexplode({with_matcher(counted.sparkSession, tests)}) AS (at, matches)"
+    trials = counted.selectExpr(*keys, "IF(value IS NULL, 0, n) AS n", results)
     return aggregate(trials, [*keys, "at"], n_values="sum(n)", n_matching="sum(IF(matches, n, 0))").selectExpr(
         *keys,
         f"{sql.pick('at', (row.rgx_check_name for row in entries))} AS rgx_check_name",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.functions.casts import cast_to
+from quayside.functions.expressions import reads_json
 from quayside.functions.text import clean, cut
 from quayside.plans.binding import Expression, Scope, bind
 from quayside.plans.mapping import Mapping, Target, TargetColumn
@@ -87,8 +88,20 @@ def targets_where(targets: Iterable[Target], test: Callable[[Target], str]) -> s
 def stage(
     records: DataFrame, mapping: Mapping, keep: Sequence[str] = LINE, fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """One staged row per record and target that takes it, with the record's ``keep`` columns."""
+    """One staged row per record and target that takes it, with the record's ``keep`` columns.
+
+    Sources that read JSON take a branch of their own, so that the other records never wait for Python. A stream
+    keeps one branch, since a second would double its state.
+    """
     targets = mapping.staged_targets
+    with_json = {target.source for target in targets if any(map(reads_json, target.expressions))}
+    others = {target.source for target in targets} - with_json
+    if with_json and others and not records.isStreaming:
+        first, second = (
+            stage(records.where(sql.is_in("import_name", sorted(names))), mapping.only(names), keep, fields)
+            for names in (others, with_json)
+        )
+        return first.union(second)
     bound = BoundTargets(records, mapping.only_targets(target.name for target in targets), fields)
     offers = {}
     for target in targets:
@@ -122,12 +135,14 @@ def stage_table(raw: DataFrame, mapping: Mapping, source: str, fields: Sequence[
     return stage(records, mapping.only([source]), keep, fields)
 
 
-def extract_columns(raw: DataFrame, columns: Sequence[TargetColumn], keep: Sequence[str]) -> DataFrame:
+def extract_columns(
+    raw: DataFrame, columns: Sequence[TargetColumn], keep: Sequence[str], row_filter: str = "true"
+) -> DataFrame:
     """Named staged columns straight from a table. An expression that is not understood raises at once."""
     scope = Scope.of_columns(raw.columns)
-    paths = [Expression(scope, column.path) for column in columns]
-    rows, bound = bind(raw, paths, strict=True)
-    return rows.selectExpr(
+    paths, test = [Expression(scope, column.path) for column in columns], Expression(scope, row_filter, True)
+    rows, bound = bind(raw, [*paths, test], strict=True)
+    return rows.where(bound[test]).selectExpr(
         *keep,
         *(
             f"{clean(bound[path], column.start, column.length, column.null_token)} AS {sql.identifier(column.name)}"

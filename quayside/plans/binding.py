@@ -15,10 +15,13 @@ from quayside.functions import sql
 from quayside.functions.expressions import ExpressionError, to_spark_sql
 from quayside.functions.fields import field_named
 from quayside.functions.json_text import Path, json_values
+from quayside.functions.matching import with_matcher
 from quayside.plans.mapping import Source, Target
 
 log = logging.getLogger(__name__)
 
+POSITIONAL_NAME = "c(0|[1-9][0-9]{0,8})"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -34,7 +37,7 @@ class Scope:
         def field(name: str) -> str | None:
             if source.has_headers:
                 return field_named(name)
-            place = re.fullmatch("c(0|[1-9][0-9]{0,8})", name)
+            place = re.fullmatch(POSITIONAL_NAME, name)
             return place and f"get(field_values, {place[1]})"
 
         return cls(f"import_name = {sql.literal(source.name)}", field)
@@ -72,28 +75,35 @@ def bind(
     An expression that fails for a row is null (a condition: false) for that row. One that cannot be
     understood at all is so for every row or, if ``strict``, raises ``ExpressionError``.
     """
-    documents = _JsonDocuments()
-    bound: dict[Expression, str] = {}
-
-    def refuse(expression: Expression, error: Exception) -> None:
+    rows, bound, refused = bind_usable(rows, expressions)
+    for expression, error in refused.items():
         if strict:
-            raise ExpressionError(f"cannot use {expression.text!r}: {error}") from error
+            raise error
         log.warning("%r is treated as null: %s", expression.text, error)
         bound[expression] = "false" if expression.is_condition else sql.NULL_TEXT
+    return rows, bound
 
+
+def bind_usable(
+    rows: DataFrame, expressions: Iterable[Expression]
+) -> tuple[DataFrame, dict[Expression, str], dict[Expression, ExpressionError]]:
+    """As ``bind`` for the expressions that can be understood, and the error of each other one."""
+    documents, bound, refused = _JsonDocuments(), {}, {}
     for expression in dict.fromkeys(expressions):
         try:
-            bound[expression] = _translate(expression, documents)
+            bound[expression] = with_matcher(rows.sparkSession, _translate(expression, documents))
         except ExpressionError as error:
-            refuse(expression, error)
+            refused[expression] = error
     rows = documents.add_to(rows)
-    if _analysis_error(rows, [text for text in bound.values() if _GUARD in text]):
+    if _analysis_error(rows, [text for text in bound.values() if _GUARD in text or _JSON in text]):
         for expression, text in list(bound.items()):
             if error := _analysis_error(rows, [text]):
-                refuse(expression, error)
-    return rows, bound
+                refused[expression] = ExpressionError(f"cannot use {expression.text!r}: {error.getCondition()}")
+                del bound[expression]
+    return rows, bound, refused
 
 
+_JSON = "_json_"
 # Spark has no general try(); this function turns an error anywhere in its argument into null.
 _GUARD = "try_to_binary"
 
@@ -138,7 +148,7 @@ class _JsonDocuments:
 
     def value(self, document: str, path: Path | None) -> str:
         paths = self._paths.setdefault(document, [])
-        column = f"_json_{list(self._paths).index(document)}"
+        column = f"{_JSON}{list(self._paths).index(document)}"
         if path is None:
             return f"IF({document} IS NULL, NULL, {column} IS NOT NULL)"
         if path not in paths:
@@ -148,7 +158,7 @@ class _JsonDocuments:
     def add_to(self, rows: DataFrame) -> DataFrame:
         for number, (document, paths) in enumerate(self._paths.items()):
             try:
-                rows = rows.withColumn(f"_json_{number}", json_values(F.expr(document), paths))
+                rows = rows.withColumn(f"{_JSON}{number}", json_values(F.expr(document), paths))
             except AnalysisException:
                 log.debug("no JSON can be read from %s; expressions that need it will be refused", document)
         return rows

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from quayside.concurrency import run_together
 from quayside.functions.casts import standard_type_name
-from quayside.functions.regex import usable_pattern
+from quayside.functions.regex import Pattern, usable_pattern
 
 WORKING_SCHEMA = "import_tmp"
 DEFAULT_SCHEMA = "default"
@@ -26,9 +26,9 @@ MAX_MAPPING_ROWS = 100_000
 
 @dataclass(frozen=True)
 class LineStep:
-    """A pre-import step: replace each match of a Java pattern or, without replacement, drop the line."""
+    """A pre-import step: replace each match of a pattern or, without replacement, drop the line."""
 
-    pattern: str
+    pattern: Pattern
     replacement: str | None = None
 
 
@@ -54,7 +54,7 @@ class Source:
         steps = []
         for line in re.split(r"\r?\n", self.pre_import_steps or ""):
             step = re.fullmatch(r"/(.*)/d", line) or re.fullmatch(r"s/((?:[^/\\]|\\.)*)/(.*)/g", line)
-            if step and (pattern := usable_pattern(step[1])):
+            if step and (pattern := usable_pattern(step[1])) and not (pattern.looks_far_behind and line[0] == "s"):
                 steps.append(LineStep(pattern, *step.groups()[1:]))
         return steps
 
@@ -163,6 +163,10 @@ class Mapping:
     def sources_in_debug_mode(self) -> list[str]:
         return [source.name for source in self.sources if source.debugmode]
 
+    @property
+    def sources_without_headers(self) -> list[str]:
+        return [source.name for source in self.sources if not source.has_headers]
+
     @property
     def lookup_tables(self) -> list[str]:
         return sorted({column.lookup.table for target in self.targets for column in target.columns if column.lookup})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import sql
 from quayside.functions.casts import parse_type
+from quayside.functions.matching import matches, with_matcher
 from quayside.functions.regex import usable_pattern
 from quayside.operators.frames import aggregate
 from quayside.plans.mapping import mapping_rows
@@ -40,19 +41,16 @@ def mapping_faults(sources: DataFrame, routers: DataFrame, columns: DataFrame, l
 
 def check_library(library: DataFrame, columns: DataFrame) -> DataFrame:
     """Try each pattern on its own example, and count the mapped columns that rely on it."""
-    entries = mapping_rows(library)
-    java_forms = {row.rgx_check_name: sql.literal(usable_pattern(row.check_expression)) for row in entries}
+    patterns = {row.rgx_check_name: usable_pattern(row.check_expression) for row in mapping_rows(library)}
+    tests = {name: matches("valid_example", pattern) for name, pattern in patterns.items() if pattern}
+    passes = with_matcher(library.sparkSession, sql.switch("rgx_check_name", tests, "false"))
     uses = aggregate(columns, ["rgx_check_name"], n_columns="count(*)")
-    return (
-        library.selectExpr("*", f"{sql.switch('rgx_check_name', java_forms, sql.NULL_TEXT)} AS pattern")
-        .join(uses, "rgx_check_name", "left")
-        .selectExpr(
-            "rgx_check_name",
-            """CASE WHEN check_expression IS NULL THEN 'no_pattern' WHEN pattern IS NULL THEN 'invalid'
-                    WHEN valid_example IS NULL THEN 'no_example' WHEN valid_example RLIKE pattern THEN 'pass'
-                    ELSE 'fail' END AS verdict""",
-            "coalesce(n_columns, 0) AS n_columns",
-        )
+    return library.join(uses, "rgx_check_name", "left").selectExpr(
+        "rgx_check_name",
+        f"""CASE WHEN check_expression IS NULL THEN 'no_pattern'
+                 WHEN NOT {sql.is_in("rgx_check_name", tests)} THEN 'invalid'
+                 WHEN valid_example IS NULL THEN 'no_example' WHEN {passes} THEN 'pass' ELSE 'fail' END AS verdict""",
+        "coalesce(n_columns, 0) AS n_columns",
     )
 
 

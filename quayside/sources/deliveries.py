@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.functions.fields import field_named, has_open_quote, occurrences, outside_quotes, split_fields
+from quayside.functions.matching import matches, with_matcher
 from quayside.operators.frames import aggregate, fold_nearby_copies, spread
 from quayside.operators.joins import SideTable
 from quayside.operators.ordering import BLOCK, block_of, number_rows
@@ -60,6 +61,7 @@ class Deliveries:
             _summarize(stepped, mapping),
             sources="collect_set(import_name)",
             text_bytes="coalesce(sum(text_bytes), 0)",
+            n_refused="count_if(NOT well_formed)",
             most_rows="coalesce(max(n_stored), 0)",
         )
         if not prepared and heads.facts["most_rows"] > _MAX_BLOCK_ROWS:
@@ -77,7 +79,7 @@ class Deliveries:
     def well_formed(self) -> Deliveries:
         """Only the deliveries without a malformed line, for loads that are all or nothing."""
         heads = self._heads.narrowed(lambda summary: summary.where("well_formed"))
-        return replace(self, _heads=heads)
+        return replace(self, _heads=heads, _is_selection=self._is_selection or self._heads.facts["n_refused"] > 0)
 
     def of_sources(self, names: Iterable[str]) -> Deliveries:
         """Only the deliveries of the named sources."""
@@ -168,7 +170,7 @@ def apply_line_steps(lines: DataFrame, mapping: Mapping) -> DataFrame:
     return lines.selectExpr(
         "* EXCEPT (line_text)",
         f"{sql.switch('import_name', rewritten, 'line_text')} AS line_text",
-        f"{sql.switch('import_name', dropped, 'false')} AS dropped",
+        with_matcher(lines.sparkSession, f"{sql.switch('import_name', dropped, 'false')} AS dropped"),
     )
 
 
@@ -252,10 +254,10 @@ def _line_steps(source: Source) -> tuple[str, str]:
     drops, text = [], "line_text"
     for step in source.line_steps:
         if step.replacement is None:
-            drops.append(f"{text} RLIKE {sql.literal(step.pattern)}")
+            drops.append(matches(text, step.pattern))
         else:
             verbatim = step.replacement.replace("\\", "\\\\").replace("$", "\\$")
-            text = f"regexp_replace({text}, {sql.literal(step.pattern)}, {sql.literal(verbatim)})"
+            text = f"regexp_replace({text}, {sql.literal(step.pattern.text)}, {sql.literal(verbatim)})"
     return " OR ".join(drops) or "false", text
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions import sql
 from quayside.functions.unpacking import GZIP_MAGIC, LINES_SCHEMA, decode_files, fingerprint_contents
@@ -21,18 +23,19 @@ def is_gzip(content: str) -> str:
     return f"startswith({content}, X'{GZIP_MAGIC.hex()}')"
 
 
-def decode_uploads(uploads: DataFrame, mapping: Mapping) -> DataFrame:
-    """The lines of each upload of a known source, as ``line_no`` and ``line_text``.
+def decode_uploads(uploads: DataFrame, mapping: Mapping, keep: Sequence[str] = DELIVERY) -> DataFrame:
+    """The lines of each upload of a known source, as ``line_no`` and ``line_text``, with its ``keep`` columns.
 
     An unreadable file gives no lines but one row whose ``problem`` says why.
     """
     encodings = {source.name: source.encoding for source in mapping.sources}
-    files = uploads.where(sql.is_in("import_name", encodings)).select(*DELIVERY, "file_bytes")
+    files = uploads.where(sql.is_in("import_name", encodings)).select(*keep, "file_bytes")
+    schema = StructType([*files.schema[:-1], *StructType.fromDDL(LINES_SCHEMA)])
     return (
         spread(files, "task_id")
-        .mapInArrow(partial(decode_files, encodings=encodings), LINES_SCHEMA)
+        .mapInArrow(partial(decode_files, encodings=encodings), schema)
         .selectExpr("*", "posexplode_outer(lines) AS (at, line_text)")
-        .selectExpr(*DELIVERY, "lines_before + at + 1 AS line_no", "line_text", "problem")
+        .selectExpr(*keep, "lines_before + at + 1 AS line_no", "line_text", "problem")
     )
 
 

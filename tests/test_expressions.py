@@ -5,6 +5,7 @@ import pytest
 from quayside.functions.expressions import ExpressionError, field_names_in
 from quayside.operators.staging import extract_columns
 from quayside.plans.binding import Expression, Scope, bind
+from quayside.plans.expression_checks import Setting, judge_expressions
 from quayside.plans.mapping import TargetColumn
 
 RECORD = {
@@ -49,6 +50,31 @@ MEANINGS = {
     "cut::json->>'n'": None,
     "split_part(a, ' ', 0)": None,
     "a::int4": None,
+    "format('%s|%5s|%-3s|%1$L|%I|%%', 'it''s', absent, 7)": None,
+    "format('%s|%3s|%-3s|%1$L|%3$I|%%', 'it''s', absent, 7)": "it's|   |7  |'it''s'|\"7\"|%",
+    "quote_literal(a) || quote_nullable(absent) -- a remark": "'Straße 12'NULL",
+    r"regexp_substr(a, '\d', 1, 2) || regexp_substr(a, 's(.)', 1, 1, 'i', 1) || regexp_count(a, '[ae]')": "2t2",
+    "regexp_match(a, '(x)?(e )(y*)([0-9]+)')": '{NULL,"e ","",12}',
+    "(regexp_match(a, '[0-9]+'))[1] || coalesce((regexp_match(a, 'x'))[1], '-')": "12-",
+    "regexp_like(a, '^s', 'i') AND 'x' || a ~ '^xS'": "true",
+    "string_to_array('a.b..c', '.', 'b')": '{a,NULL,"",c}',
+    "(regexp_split_to_array(a, '[aß]+'))[2] || cardinality(string_to_array('', ','))": "e 120",
+    "array_to_string(ARRAY[a, absent, chr(64 + 1)], '+')": "Straße 12+A",
+    "to_number('12,454.8-', '99G999D9S')": "-12454.8",
+    "to_number('$1,234.567', 'L9,999.99') || '|' || to_number(' -007', '9999')": "1234.56|-7",
+    "to_number('1.5', '9.99') * 2 > 2.9": "true",
+    "to_number('n/a', '999')": None,
+    "concat_ws('|', to_char(485, '9,999'), to_char(-0.1, '99.99'), to_char(-0.1, 'FM90.99'))": "   485|  -.10|-0.1",
+    "concat_ws('|', to_char(12, '9990999.9'), to_char(1234.565, 'FM9G999D00'), to_char(0, '99'))": (
+        "    0012.0|1,234.57|  0"
+    ),
+    "concat_ws('|', to_char(-485, '999S'), to_char(485, 'S9999'), to_char(485, '999MI'), to_char(100, '99.9'))": (
+        "485-| +485|485 | ##.#"
+    ),
+    "to_char(to_date('9/mar/24', 'DD-Mon-YY'), 'Dy, FMDD Month YYYY \"Q\"Q')": "Sat, 9 March     2024 Q1",
+    "to_char(to_timestamp('20240309 1:05 pm', 'YYYYMMDD HH12:MI AM'), 'MON DD HH24:MI:SS')": "MAR 09 13:05:00",
+    "to_date('2023-02-29', 'YYYY-MM-DD')": None,
+    "date '2024-01-31' + 1": "2024-02-01",
 }
 NOT_UNDERSTOOD = ["", "a ||", "(a", "'a", "a, a", "nope(a)", "lower(a, a)", "a->>'k'", "(SELECT 1)", "reflect(a, a)"]
 
@@ -86,3 +112,16 @@ def test_extraction_refuses_such_an_expression_before_it_runs(record, text):
 def test_the_fields_of_an_expression_can_be_listed():
     assert field_names_in("upper(A) || \"B c\"::json->>'k' || 'd'") == {"a", "B c"}
     assert field_names_in("nope(a)") == field_names_in(None) == set()
+
+
+def test_a_mapping_check_tells_what_is_wrong_with_an_expression(spark):
+    verdicts = {
+        "to_char(C1::date, 'YYYY') || c0": (["c0", "c1"], "usable"),
+        "c01 || c0": (["c0", "c01"], "unknown_field"),
+        "sqrt(c0::float8)": ([], "unsupported"),
+        "c0 SIMILAR TO 'a%'": ([], "unsupported"),
+        "c0 ~ '('": ([], "invalid"),
+    } | dict.fromkeys(set(NOT_UNDERSTOOD) - {"(SELECT 1)"}, ([], "invalid"))
+    judged = judge_expressions(spark, [Setting("plain", "t", "c", "value_path", text) for text in verdicts], ["plain"])
+    assert {row[4]: row[5:7] for row in judged} == verdicts
+    assert all((row[7] is None) == (row[6] == "usable") for row in judged)

@@ -9,6 +9,7 @@ import pytest
 from quayside.functions import sql
 from quayside.functions.casts import cast_fails, cast_may_fail, cast_to, standard_type_name
 from quayside.functions.fields import has_open_quote, occurrences, outside_quotes, split_fields
+from quayside.functions.matching import matches, with_matcher
 from quayside.functions.regex import usable_pattern
 from quayside.functions.status import is_active
 from quayside.functions.text import clean
@@ -80,10 +81,18 @@ def test_patterns_keep_their_postgresql_meaning(spark):
         (r"^(a|b)\1$", "bb", "ab"),
         ("(?i)ä", "Ä", "a"),
         ("***=a.b", "a.b", "axb"),
+        ("(?x)^ [0-9 ]+ \\# $  # a remark", "1 2#", "1 2"),
+        ("(?n)^a.*[^x]$", "x\nab\nx", "a\nb"),
+        ("(?<=^a+c*)b", "aacb", "cacb"),
+        ("^([[:alpha:]]| |😀)*$", "ab 😀" * 25_000, "ab 😀" * 25_000 + "1"),
+        ("^([a-z]+,|[0-9]{2})+$", "abc,12" * 20_000, "abc,12" * 20_000 + "3"),
+        (r"(?i)^(\w+\s)*end$", "Größe " * 20_000 + "END", "a\xa0end"),
     ]
-    rows = [(pattern, usable_pattern(pattern), hit, miss) for pattern, hit, miss in cases]
-    trials = spark.createDataFrame(rows, "pattern string, java string, hit string, miss string")
-    assert trials.where("NOT coalesce(hit RLIKE java AND NOT miss RLIKE java, false)").collect() == []
+    rows = [(at, text, text is hit) for at, (_, hit, miss) in enumerate(cases) for text in (hit, miss)]
+    tests = {at: matches(f"IF(at = {at}, text, NULL)", usable_pattern(case[0])) for at, case in enumerate(cases)}
+    trials = spark.createDataFrame(rows, "at int, text string, expected boolean")
+    wrong = trials.where(with_matcher(spark, f"NOT expected <=> {sql.switch('at', tests, 'NULL')}"))
+    assert [cases[row.at][0] for row in wrong.collect()] == []
 
 
 @pytest.mark.parametrize("pattern", [None, *r"( a) [a a++ *a a{3,2} a{256} [z-a] \p{L} [[:x:]] \1 (?<n>a)".split()])
@@ -114,6 +123,10 @@ def test_only_completed_and_error_statuses_are_inactive(spark):
         ("interval", {"1 year 2 mons 3 day": (14, 3), "0 days": (0, 0), "-1 day": None, "999999999 years": None}),
         ("timestamptz", {"2024-12-31T23:30:00-01:45": datetime(2025, 1, 1, 1, 15), "2024-12-31T23:30:00": None}),
         ("uuid", {"0A0A0A0A-0000-0000-0000-00000000000F": "0a0a0a0a-0000-0000-0000-00000000000f", "": None}),
+        ("UUID", {"{0a0a0a0a0000-0000-0000-0000-0000000f}": "0a0a0a0a-0000-0000-0000-00000000000f", "{0a0a}": None}),
+        ("integer[]", {'{1, "2",NULL}': [1, 2, None], "{1,x}": None, "{2147483648}": None}),
+        ("json", {'{"a": [1], "a": null} ': '{"a": [1], "a": null} ', "1]": None, "1}": None, "'a'": None, "": None}),
+        ("char(3)", {"a": "a  ", "abcd": "abc"}),
     ],
 )
 def test_rich_types(spark, type_name, cases):
