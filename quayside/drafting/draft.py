@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import replace
+from dataclasses import astuple, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +17,7 @@ from quayside.functions import sql
 from quayside.operators.cells import Cells
 from quayside.operators.frames import aggregate, rows_frame
 from quayside.operators.profiling import count_values, match_patterns, type_profile
+from quayside.operators.routing import route
 from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping, Target, TargetColumn, mapping_rows
 from quayside.scratch import materialize
@@ -27,6 +28,7 @@ _NULL_WORDS = ("-", "--", "?", "\\n", "k.a.", "n.a.", "n/a", "na", "nil", "none"
 _MIN_SHARE = 0.9
 _SPARE_DIGITS = 2
 
+UNMAPPED = "(unmapped)"
 DRAFT_SCHEMA = """
     import_name string, csv_delimiter string, has_headers boolean, pre_import_steps string,
     target_table string, routing_key string, routing_key_path string, routing_key_from int,
@@ -58,15 +60,28 @@ def mapping_table(spark: SparkSession, mapping: Mapping) -> DataFrame:
     """One row per mapped column with its source's and its target's settings, under the mapping tables' names."""
     rows = []
     for target in mapping.targets:
-        source, route = mapping.source(target.source), target.route
+        source, key = mapping.source(target.source), target.route
         reading = (source.name, source.csv_delimiter, source.has_headers, source.pre_import_steps)
-        routing = (route.key, route.path, route.start, route.length) if route else (None, None, 1, None)
+        routing = astuple(key) if key else (None, None, 1, None)
         for place, column in enumerate(target.columns, start=1):
             cutting = (column.name, column.path, column.start, column.length, column.null_token)
             rows.append((*reading, target.name, *routing, *cutting, column.type_name, column.check_name, 10 * place))
     return rows_frame(spark, rows, DRAFT_SCHEMA)
 
 
+def with_record_counts(lines: DataFrame, mapping: Mapping) -> DataFrame:
+    """The ``mapping_table`` with ``n_records`` for each target, so that every data line is accounted for.
+
+    The lines that no target takes, malformed ones included, are counted in a row per source named ``(unmapped)``.
+    """
+    deliveries, table = Deliveries.of(lines, mapping), ["import_name", "target_table"]
+    routed = route(deliveries.records(), mapping.only_targets(target.name for target in mapping.staged_targets))
+    places = routed.selectExpr("import_name", "explode_outer(targets) AS target_table")
+    places = places.union(deliveries.malformed().selectExpr("import_name", "NULL")).fillna(UNMAPPED)
+    counts = aggregate(places, table, n_records="count(*)")
+    return mapping_table(lines.sparkSession, mapping).join(counts, table, "full")
+
+
 def _with_types(records: DataFrame, mapping: Mapping, library: DataFrame) -> Mapping:
     """Stage the records under the drafted paths, and settle each column by the values that it gets."""
     cells = Cells(mapping)

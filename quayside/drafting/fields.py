@@ -10,10 +10,15 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
+from quayside.functions.json_text import scalar_paths
 from quayside.operators.frames import aggregate
-from quayside.operators.profiling import json_inventory
+from quayside.operators.joins import skew_safe_join
 from quayside.plans.mapping import Route, Target, TargetColumn, mapping_rows
-from quayside.sources.deliveries import LINE
+from quayside.scratch import materialize
+
+# A longer array, or an object with more keys, holds data instead of fields.
+_MAX_ELEMENTS = 32
+_MAX_KEYS = 500
 
 
 def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:
@@ -28,16 +33,20 @@ def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:
 
 
 def json_target(records: DataFrame, source: str) -> Target:
-    """One column per scalar path; an array gets as many as it has elements on average."""
-    lines = records.where(f"import_name = {sql.literal(source)}").selectExpr(*LINE, "field_values[0] AS line_text")
-    scalars = json_inventory(lines.dropna()).where("value_kind IN ('string', 'number', 'boolean')")
-    widths = aggregate(scalars, ["json_path"], width="max(ceil(n_values / n_lines))")
+    """One column for every path to a scalar in any record. A very long array or wide object is one column, whole."""
+    documents = records.where(f"import_name = {sql.literal(source)}").selectExpr("field_values[0]")
+    paths = materialize(documents.mapInArrow(scalar_paths, "steps array<string>").distinct())
+    ancestry = paths.selectExpr("*", "posexplode(steps) AS (depth, step)").selectExpr(
+        "*", "slice(steps, 1, depth) AS parent"
+    )
+    is_wide = f"count(*) > {_MAX_KEYS} OR count(try_cast(step AS INT)) > {_MAX_ELEMENTS}"
+    wide = aggregate(ancestry.select("parent", "step").distinct(), ["parent"], is_wide=is_wide).where("is_wide")
+    flagged = skew_safe_join(ancestry, wide, ["parent"], "left")
+    folded = aggregate(flagged, ["steps"], path="nvl(min(IF(is_wide, parent, NULL)), steps)").select("path").distinct()
     columns = []
-    for path, width in sorted(mapping_rows(widths)):
-        for index in range(width):
-            steps = path[2:].replace("[]", f".{index}", 1).replace("[]", ".0").split(".")
-            quoted = ",".join(step if re.fullmatch(r"\w+", step) else f'"{step}"' for step in steps).replace("'", "''")
-            columns.append(TargetColumn(" ".join(steps), f"c0::json#>>'{{{quoted}}}'"))
+    for [steps] in sorted(mapping_rows(folded)):
+        path = "->>".join(["->".join(["c0::json", *steps[:-1]]), *steps[-1:]]) if steps else "c0"
+        columns.append(TargetColumn(" ".join(steps), path))
     return drafted_target(source, columns)
 
 

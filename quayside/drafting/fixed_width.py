@@ -8,72 +8,91 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby, zip_longest
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
 from quayside.drafting.fields import drafted_target
+from quayside.drafting.keys import description_costs, of_record_types, route_for
 from quayside.functions import sql
 from quayside.operators.frames import aggregate
-from quayside.operators.joins import skew_safe_join
-from quayside.plans.mapping import Route, Target, TargetColumn, mapping_rows
+from quayside.plans.mapping import Target, TargetColumn, mapping_rows
+from quayside.scratch import materialize
 
-_RECORD_TYPE = ["import_name", "prefix"]
-# A record type must make up this share of its source; rarer ones are more likely slips.
-_MIN_TYPE_SHARE = 0.001
+_RECORD_TYPE = ["import_name", "key", "has_variants"]
+_MAX_KEY_WIDTH = 4
 _NEARLY_ALL = 0.9
 
 _DATE = r"([09]{4}-[09]{2}-[09]{2}|[09]{2}\.[09]{2}\.[09]{4})"
 _FIELD = r" *[09]+\.[09]+| *A?0*9(?:9|0(?!0))*| *A?0+|A?a[a ]*|A+(?!a) *|[^ ] *"
 
-_FILLED = "sum(IF(char = ' ', 0, n))"
+# The kind of a character, in the symbols of a layout. The end of a line counts as a character too.
+_KIND = """CASE WHEN char IS NULL THEN 'end' WHEN char IN (' ', '0', '.', '-') THEN char
+    WHEN char BETWEEN '1' AND '9' OR char = '+' THEN '9' WHEN char <> lower(char) THEN 'A' ELSE 'a' END"""
+_FILLED = "sum(IF(kind = ' ', 0, n))"
 _SYMBOL = f"""CASE
     WHEN {_FILLED} = 0 THEN ' '
-    WHEN sum(IF(char = '0', n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN '0'
-    WHEN sum(IF(char = '.', n, 0)) >= {_NEARLY_ALL} * sum(n) THEN '.'
-    WHEN sum(IF(char = '-', n, 0)) >= {_NEARLY_ALL} * sum(n) THEN '-'
-    WHEN sum(IF(char RLIKE '[0-9+-]', n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN '9'
-    WHEN sum(IF(char <> lower(char), n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN 'A'
+    WHEN sum(IF(kind = '0', n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN '0'
+    WHEN sum(IF(kind = '.', n, 0)) >= {_NEARLY_ALL} * sum(n) THEN '.'
+    WHEN sum(IF(kind = '-', n, 0)) >= {_NEARLY_ALL} * sum(n) THEN '-'
+    WHEN sum(IF(kind IN ('0', '9', '-'), n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN '9'
+    WHEN sum(IF(kind = 'A', n, 0)) >= {_NEARLY_ALL} * {_FILLED} THEN 'A'
     ELSE 'a' END"""
 
 
 def fixed_width_targets(records: DataFrame, sources: list[str]) -> list[Target]:
-    """One target per leading pair of capitals or, if lines do not start so, one for the whole source."""
-    targets = []
-    for source, group in groupby(sorted(mapping_rows(_layouts(records, sources))), key=lambda row: row.import_name):
-        types = list(group)
-        marked = [row for row in types if row.prefix]
-        if sum(row.share for row in marked) < _NEARLY_ALL:
-            commonest = max(types, key=lambda row: row.share)
-            targets.append(drafted_target(source, _columns(commonest.layout, 0)))
-            continue
-        for row in marked:
-            width = len(row.prefix)
-            targets.append(drafted_target(source, _columns(row.layout, width), Route(row.prefix, "c0", 1, width)))
-    return targets
-
-
-def _layouts(records: DataFrame, sources: list[str]) -> DataFrame:
-    """The ``share`` and ``layout`` of each record type."""
-    lines = records.where(sql.is_in("import_name", sources)).selectExpr(
-        "import_name", "field_values[0] AS line", "regexp_extract(field_values[0], '^[A-Z]{2}', 0) AS prefix"
+    """One target per record type, however rare, if the start of a line tells its layout; else one per source."""
+    lines = records.where(sql.is_in("import_name", sources))
+    lines = lines.selectExpr("import_name", "task_id", "field_values[0] AS line").dropna()
+    characters = lines.selectExpr(
+        "import_name",
+        f"left(line, {_MAX_KEY_WIDTH}) AS start",
+        "posexplode(array_append(split(line, ''), string(NULL))) AS (at, char)",
     )
-    types = (
-        aggregate(lines.dropna(), _RECORD_TYPE, n_lines="count(*)")
-        .selectExpr("*", "n_lines / sum(n_lines) OVER (PARTITION BY import_name) AS share")
-        .where(f"share >= {_MIN_TYPE_SHARE}")
+    counts = aggregate(characters, ["import_name", "start", "at", "char"], n="count(*)")
+    counts = materialize(counts.selectExpr("* EXCEPT (char)", f"{_KIND} AS kind"))
+
+    width = sql.switch("import_name", _key_widths(counts), "0")
+    keyed = lines.selectExpr("*", f"rtrim(left(line, {width})) AS key")
+    keyed = keyed.where(rf"{width} = 0 OR key RLIKE '^[\\p{{L}}0-9]+$'")
+    typed = of_record_types(counts.selectExpr("*", f"rtrim(left(start, {width})) AS key"), keyed, "import_name")
+    return [
+        drafted_target(source, _columns(layout, length), route_for(key, has_variants, "c0", length) if length else None)
+        for source, key, has_variants, layout, length in sorted(mapping_rows(_layouts(typed).selectExpr("*", width)))
+    ]
+
+
+def _key_widths(counts: DataFrame) -> dict[str, str]:
+    """For each source, the length of the start that best predicts where digits, letters and line ends stand.
+
+    Of lengths that predict equally well the longest made of letters wins, or else the shortest.
+    """
+    keyed = counts.selectExpr("*", f"explode(sequence(0, {_MAX_KEY_WIDTH})) AS width").selectExpr(
+        "*", "left(start, width) AS key", "lower(replace(kind, '0', '9')) AS symbol"
     )
-    characters = lines.selectExpr(*_RECORD_TYPE, "posexplode(split(line, '')) AS (at, char)")
-    counts = aggregate(characters, [*_RECORD_TYPE, "at", "char"], n="count(*)")
-    positions = aggregate(counts, [*_RECORD_TYPE, "at"], reach="sum(n)", symbol=_SYMBOL)
-    # The last field runs to the end of the line, so positions that few lines reach need no symbol.
-    common = skew_safe_join(positions, types, _RECORD_TYPE).where("reach * 20 >= n_lines")
-    return aggregate(common, [*_RECORD_TYPE, "share"], layout="listagg(symbol, '') WITHIN GROUP (ORDER BY at)")
+    candidate = ["import_name", "width"]
+    costs = description_costs(keyed.where(f"at >= {_MAX_KEY_WIDTH} AND kind <> ' '"), candidate)
+    keys = keyed.select(*candidate, "key").distinct()
+    spellings = aggregate(keys, candidate, of_letters=r"avg(int(key RLIKE '^\\p{L}+$')) > 0.5")
+    best = "string(min(struct(cost, IF(of_letters, -width, width), width)).width)"
+    return dict(mapping_rows(aggregate(spellings.join(costs, candidate, "left"), ["import_name"], width=best)))
+
+
+def _layouts(counts: DataFrame) -> DataFrame:
+    """The ``layout`` of each record type, over all positions that any of its lines reaches.
+
+    Free text that most lines end before is the last field, which runs to the end of the line.
+    """
+    positions = aggregate(counts.where("kind <> 'end'"), [*_RECORD_TYPE, "at"], reach="sum(n)", symbol=_SYMBOL)
+    of_type = "OVER (PARTITION BY import_name, key)"
+    marked = positions.selectExpr("*", f"IF(symbol = 'a' AND 2 * reach < max(reach) {of_type}, at, NULL) AS ragged_at")
+    laid_out = marked.selectExpr("*", f"min(ragged_at) {of_type} AS last").where("last IS NULL OR at <= last")
+    return aggregate(laid_out, _RECORD_TYPE, layout="listagg(symbol, '') WITHIN GROUP (ORDER BY at)")
 
 
 def _columns(layout: str, offset: int) -> Iterator[TargetColumn]:
     """A column wherever the kind of character changes; the last one runs to the end of the line."""
-    starts = list(_field_starts(layout, offset))
+    starts = list(_field_starts(layout, offset)) or [offset]
     for start, end in zip_longest(starts, starts[1:]):
         yield TargetColumn(f"at {start + 1}", "c0", start + 1, None if end is None else end - start)
 

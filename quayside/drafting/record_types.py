@@ -1,72 +1,75 @@
-"""Finding the routing field of a source: the one whose few values decide which other fields are filled."""
+"""Finding the routing field of a source: the one whose values decide which other fields are filled."""
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 
 from quayside.drafting.fields import drafted_target
+from quayside.drafting.keys import description_costs, of_record_types, route_for
+from quayside.functions import sql
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.staging import stage
-from quayside.plans.mapping import Mapping, Route, Target, mapping_rows
+from quayside.plans.mapping import Mapping, Target, mapping_rows
 from quayside.scratch import materialize
 
-_KEY_SPELLING = "^[A-Za-z][A-Za-z_-]{0,19}$"
-_NEARLY_ALL = 0.9
-_NEARLY_NONE = 0.02
+_FIELD = ["target_table", "place"]
+_KEY = [*_FIELD, "key", "has_variants"]
 
 
 def split_by_record_type(records: DataFrame, mapping: Mapping) -> list[Target]:
     """Each target as it is or, if it has a routing field, as one target per routing key."""
-    found = sorted(mapping_rows(_key_candidates(stage(records, mapping))))
-    candidates = {name: list(rows) for name, rows in groupby(found, key=lambda row: row.target_table)}
-    return [part for target in mapping.targets for part in _split(target, candidates.get(target.name, []))]
-
-
-def _key_candidates(staged: DataFrame) -> DataFrame:
-    """Each frequent ``word`` of each field, its ``share``, and the ``rates`` at which its rows fill all fields."""
-    # A constant word in front of the values, at place 0, counts all rows of the target.
-    words = staged.selectExpr(
+    staged = stage(records, mapping, keep=["task_id", "import_name", "field_names"])
+    # A constant in front of the values, at place 0, stands for having no routing field.
+    keyed = materialize(staged.where("size(array_compact(staged_values)) > 0")).selectExpr(
         "target_table",
+        "task_id",
+        "xxhash64(field_names) AS header",
         "transform(staged_values, value -> value IS NOT NULL) AS filled",
-        "posexplode(array_prepend(staged_values, 'all')) AS (place, word)",
-    )
-    candidate = ["target_table", "place", "word"]
-    shapes = aggregate(words.where(f"word RLIKE '{_KEY_SPELLING}'"), [*candidate, "filled"], n="count(*)")
-    rates = aggregate(
-        shapes.selectExpr("*", "posexplode(filled) AS (at, is_filled)"),
-        [*candidate, "at"],
-        n_rows="sum(n)",
-        rate="sum(IF(is_filled, n, 0)) / sum(n)",
-    )
-    profiles = aggregate(rates, [*candidate, "n_rows"], rates="sort_array(collect_list(struct(at, rate))).rate")
-    profiles = materialize(profiles)
-    totals = profiles.where("place = 0").selectExpr("target_table", "n_rows AS n_all")
-    return (
-        skew_safe_join(profiles.where("place > 0"), totals, ["target_table"])
-        .selectExpr(*candidate, "n_rows / n_all AS share", "rates")
-        .where(f"share >= {_NEARLY_NONE}")
+        "posexplode(array_prepend(staged_values, '')) AS (place, key)",
     )
+    counts = materialize(_filled_counts(keyed))
+    # Each header is described on its own, since a field that a file lacks says nothing about its records.
+    costs = description_costs(counts.selectExpr("* EXCEPT (at)", "struct(header, at) AS at"), _FIELD)
+    best = dict(mapping_rows(aggregate(costs, ["target_table"], place="string(min(struct(cost, place)).place)")))
+    is_best = f"place > 0 AND place = {sql.switch('target_table', best, '0')}"
+    chosen = of_record_types(counts.where(is_best), keyed.where(is_best), "target_table")
+    fields = aggregate(chosen, [*_KEY, "at"], n="sum(n)", filled="sum(IF(symbol, n, 0))")
+    profiles = aggregate(fields, [*_KEY, "n"], filled="sort_array(collect_list(struct(at, filled))).filled")
+    keys = {name: list(rows) for name, rows in groupby(sorted(mapping_rows(profiles)), key=lambda row: row[0])}
+    return [part for target in mapping.targets for part in _split(target, keys.get(target.name, []))]
 
 
-def _split(target: Target, candidates: list[Row]) -> list[Target]:
-    fields = [list(words) for _, words in groupby(candidates, key=lambda row: row.place)]
-    keys = max(fields, key=_n_fields_decided, default=[])
-    if not _n_fields_decided(keys):
+def _filled_counts(keyed: DataFrame) -> DataFrame:
+    """How often each field is filled under each key. Fields whose values hardly repeat name records, not types."""
+    values = aggregate(keyed, [*_FIELD, "key"], n="count(*)")
+    repeating = aggregate(values, _FIELD, records_per_key="avg(n)").where("records_per_key > 2 OR place = 0")
+    candidates = skew_safe_join(keyed, repeating, _FIELD, "left_semi")
+    shapes = aggregate(candidates, [*_FIELD, "key", "header", "filled"], n="count(*)")
+    cells = shapes.selectExpr("*", "posexplode(filled) AS (at, symbol)")
+    return aggregate(cells, [*_FIELD, "key", "header", "at", "symbol"], n="sum(n)")
+
+
+def _split(target: Target, keys: list[Row]) -> list[Target]:
+    if not any(_is_decided(keys, at) for at in range(len(target.columns))):
         return [target]
     routing = target.columns[keys[0].place - 1]
     parts = []
-    for key in keys:
-        columns = (column for column, rate in zip(target.columns, key.rates) if rate > 0 and column is not routing)
-        parts.append(drafted_target(target.source, columns, Route(key.word, routing.path)))
+    for each in keys:
+        columns = [column for column, n in zip(target.columns, each.filled) if n and column is not routing]
+        route = route_for(each.key, each.has_variants, routing.path)
+        parts.append(drafted_target(target.source, columns or [routing], route))
     return parts
 
 
-def _n_fields_decided(words: list[Row]) -> int:
-    """How many fields are nearly always filled under one of a field's words and nearly never under another."""
-    if sum(word.share for word in words) < _NEARLY_ALL:
-        return 0
-    by_field = zip(*(word.rates for word in words))
-    return sum(max(rates) >= _NEARLY_ALL and min(rates) <= _NEARLY_NONE for rates in by_field)
+def _is_decided(keys: list[Row], at: int) -> bool:
+    """Whether knowing the key removes most of the doubt about whether a field is filled."""
+
+    def doubt(n_filled: int, n: int) -> float:
+        return sum(part * math.log(n / part) for part in (n_filled, n - n_filled) if part)
+
+    overall = doubt(sum(key.filled[at] for key in keys), sum(key.n for key in keys))
+    return sum(doubt(key.filled[at], key.n) for key in keys) < overall / 2

@@ -1,11 +1,12 @@
 """Models and drafts, judged on data that they were not given the answers for."""
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from quayside.drafting.draft import draft_mapping, mapping_table
+from quayside.drafting.draft import UNMAPPED, draft_mapping, mapping_table, with_record_counts
 from quayside.learning import source_recognition
 from quayside.operators.cells import CAST
 from quayside.operators.checks import bad_values
@@ -13,6 +14,8 @@ from quayside.operators.staging import stage_deliveries
 from quayside.scratch import materialize
 from quayside.sources.deliveries import Deliveries
 from quayside.sources.tables import Tables
+from tests.model.values import json_text
+from tests.shop import lines_of
 from tests.support import JOBS, assert_same_rows
 
 
@@ -70,8 +73,41 @@ def test_a_draft_finds_the_formats_and_record_types_of_the_real_mapping(spark, m
     assert mapping_table(spark, draft).count() == sum(len(target.columns) for target in draft.targets)
 
 
-def test_a_draft_can_be_run_and_nearly_all_its_values_cast(spark, medium, draft):
+def test_a_draft_maps_every_sound_record_and_nearly_all_its_values_cast(spark, medium, draft):
     staged = materialize(stage_deliveries(Deliveries.of(Tables(spark, medium.folder)["raw_lines"], draft)))
     n_failures = sum(row.n_rows for row in bad_values(staged, draft, [CAST]).collect())
-    assert staged.count() >= 0.95 * sum(len(delivery.records) for delivery in medium.deliveries)
+    counted = with_record_counts(Tables(spark, medium.folder)["raw_lines"], draft)
+    known = {row.target_table + row.import_name: row for row in counted.collect() if row.import_name in medium.sources}
+    n_unmapped = sum(row.n_records for row in known.values() if row.target_table == UNMAPPED)
+    n_staged = staged.where(staged.import_name.isin(list(medium.sources))).count()
+    n_lines = sum(bool(line.text.strip()) for each in medium.deliveries for line in each.records + each.malformed)
+    assert n_staged + n_unmapped == sum(row.n_records for row in known.values()) == n_lines
+    broken = [line for each in medium.deliveries for line in each.malformed]
+    broken += [r for each in medium.deliveries_of("meter_feed") for r in each.records if not json_text(r.text, "kind")]
+    broken += [r for each in medium.deliveries_of("rent_ledger") for r in each.records if r.text.startswith(" ")]
+    assert n_unmapped == sum(bool(line.text.strip()) for line in broken)
     assert n_failures <= 0.02 * staged.count()
+
+
+def test_a_draft_finds_rare_and_numeric_record_types_at_any_size(spark, small):
+    def ledger(size, header, posting, trailer):
+        postings = [f"{posting}{7 * at:012}2024-03-{at % 28 + 1:02}{at % 999:9.2f}EUR" for at in range(size)]
+        return [f"{header}2024-01-01Example Ltd", *postings, f"{trailer}{size:010}"]
+
+    def event(at):
+        reading = {"kind": "reading_v2", "values": [1] * (3 if at == 7 else 1), "by_id": {f"m{at}": at}}
+        return json.dumps({"id": at, **(reading if at % 100 else {"kind": "alarm", "level": 2, "path": [[1, 2]]})})
+
+    files = {
+        1: ("short", ledger(500, "HD", "PO", "TR")),
+        2: ("long", ledger(50_000, "HD", "PO", "TR")),
+        3: ("numeric", ledger(500, "01", "02", "99")),
+        4: ("numbered", [f"{at * 7919 % 10**6:06} 2024-01-01" for at in range(500)]),
+        5: ("events", [event(at) for at in range(1000)]),
+    }
+    drafted = draft_mapping(lines_of(spark, files), Tables(spark, small.folder)["rgx_lib"])
+    names = "short.HD short.PO short.TR long.HD long.PO long.TR numeric.01 numeric.02 numeric.99 numbered.records"
+    assert {target.name for target in drafted.targets} == {*names.split(), "events.reading_v2", "events.alarm"}
+    columns = {target.name: [column.name for column in target.columns] for target in drafted.targets}
+    assert columns["events.alarm"] == ["id", "level", "path_0_0", "path_0_1"]
+    assert columns["events.reading_v2"] == ["by_id", "id", "values_0", "values_1", "values_2"]
