@@ -1,35 +1,82 @@
-"""Rejecting the rows that lose their lookup row when other rows are rejected."""
+"""Rejecting the rows that lose their lookup row when other rows are rejected.
 
-from __future__ import annotations
+A row goes one round after the first of the values that it uses, and a value goes with the last of the rows that
+offer it. Rows and values are the nodes of a graph. Each link says that its node's round, as far as it depends on
+the link's ``input``, is that input's round plus ``delay``, held between ``low`` and ``high``. Infinity means never.
+
+A node with one open link is itself such a function, so links to it can skip it. Every pass thus halves all
+chains, and the nodes that are known to stay drop out of the table.
+"""
 
-from itertools import count
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from quayside.operators.cells import Cells
 from quayside.operators.checks import STAGED_ROW, bad_rows
-from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import SideTable
+from quayside.operators.frames import aggregate
+from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.operators.lookups import VALUE, Published, lookup_cells
 from quayside.plans.mapping import Mapping
-from quayside.scratch import materialize
+from quayside.scratch import materialize, measure
 from quayside.sources.deliveries import DELIVERY
 
+_NEVER = "double('inf')"
+_ROW_NODE, _VALUE_NODE = (f"unhex(md5(to_json(struct({', '.join(key)}))))" for key in (STAGED_ROW, VALUE))
+
 
 def cascade_rejections(staged: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
-    """The invalid rows (``reject_round`` 0) and, wave by wave, all rows that depended on rejected ones.
+    """The invalid rows (``reject_round`` 0) and all rows that depended on rejected ones, with their round.
 
-    The loop works on the lookup links alone, and a delivery leaves it as soon as a wave spares it.
+    The number of passes grows with the logarithm of the longest chain. ``staged`` is read repeatedly.
     """
-    referring = [each for each in Cells(mapping).columns if each.parent]
-    links = lookup_cells(staged, referring).where("admitted").drop("admitted", "check_kind")
-    wave = SideTable.of(bad_rows(staged, mapping, published).select(*STAGED_ROW))
-    waves = []
-    for number in count():
-        waves.append(wave.frame.selectExpr("*", f"{number} AS reject_round"))
-        affected = wave.narrowed(lambda rows: rows.select(*DELIVERY).distinct())
-        links = materialize(wave.join_to(affected.join_to(links, DELIVERY, "left_semi"), STAGED_ROW, "left_anti"))
-        orphaned = SideTable.of(aggregate(links, VALUE, has_key="bool_or(is_key)").where("NOT has_key"))
-        if orphaned.is_empty:
-            return union_all(waves)
-        wave = SideTable.of(orphaned.join_to(links, VALUE, "left_semi").select(*STAGED_ROW).distinct())
+    invalid = SideTable.of(bad_rows(staged, mapping, published).select(*STAGED_ROW))
+    affected = skew_safe_join(staged, invalid.frame.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
+    links, n_moved = _first_links(affected, invalid.frame, mapping), None
+    while n_moved != 0:
+        nodes = SideTable.of(_nodes(links))
+        links, facts = measure(_shortened(links, nodes), n_moved="count_if(moved)")
+        n_moved = facts["n_moved"]
+    rejected = nodes.narrowed(lambda rows: rows.where(f"next.high < {_NEVER}"))
+    rows = rejected.join_evenly(staged.selectExpr(*STAGED_ROW, f"{_ROW_NODE} AS input"), ["input"])
+    return rows.selectExpr(*STAGED_ROW, "int(next.high) AS reject_round")
+
+
+def _first_links(staged: DataFrame, invalid: DataFrame, mapping: Mapping) -> DataFrame:
+    """``waits_for_all`` marks the links of a value that several rows offer. Keys that nobody uses get none."""
+    cells = lookup_cells(staged, [each for each in Cells(mapping).columns if each.parent]).where("admitted")
+    cells = materialize(cells.selectExpr(f"{_ROW_NODE} AS row", f"{_VALUE_NODE} AS value", "is_key"))
+    used = aggregate(cells, ["value"], n_keys="count_if(is_key)", n="count(*)").where("n > n_keys")
+    keys = skew_safe_join(cells.where("is_key"), used, ["value"])
+    return (
+        keys.selectExpr("value", "n_keys > 1", "row", "0D", "0D", _NEVER)
+        .union(cells.where("NOT is_key").selectExpr("row", "false", "value", "1D", "0D", _NEVER))
+        .union(invalid.selectExpr(_ROW_NODE, "false", "NULL", "0D", "0D", "0D"))
+        .toDF("node", "waits_for_all", "input", "delay", "low", "high")
+    )
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node that may still go, as ``input``, and in ``next`` its bounds and its only open link, if so."""
+    low, high = (f"IF(waits_for_all, max({bound}), min({bound})) AS {bound}" for bound in ("low", "high"))
+    only_link = "IF(count(input) = 1, max(input), NULL) AS input, max(IF(input IS NULL, 0, delay)) AS delay"
+    nodes = aggregate(links, ["node", "waits_for_all"], next=f"struct({low}, {high}, {only_link})")
+    return nodes.where(f"next.low < {_NEVER}").selectExpr("node AS input", "next")
+
+
+def _shortened(links: DataFrame, nodes: SideTable) -> DataFrame:
+    """Narrow each open link by what is known of its input, and let it skip that input where it can."""
+    low, high = (f"least(high, greatest(low, nvl(next.{bound}, {_NEVER}) + delay))" for bound in ("low", "high"))
+    links = links.drop("moved")
+    narrowed = nodes.join_to(links.where("input IS NOT NULL"), ["input"], "left").selectExpr(
+        "node",
+        "waits_for_all",
+        f"IF({low} < {high}, nvl(next.input, input), NULL) AS input",
+        "delay + IF(next.input IS NULL, 0, next.delay) AS delay",
+        f"{low} AS low",
+        f"{high} AS high",
+        f"{high} < high AS moved",
+    )
+    closed = links.where("input IS NULL").selectExpr("*", "false")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrowed.where(f"waits_for_all OR low < {_NEVER}").union(closed).coalesce(partitions)

@@ -16,6 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.quayside.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 _FEW_ROWS = 100
+# Salts are hashed to partitions, so it takes many small ones to load them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,12 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
 
 
 def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
-    """For each ``key`` that would fill over half a shuffle partition, the salts that cut it to quarters of one."""
+    """For each ``key`` that would fill over half a shuffle partition, the number of salts that it gets."""
     n_partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(2 * n_partitions + 1))
     share = largest.pop(None, 0) / n_partitions
-    return {key: math.ceil(4 * count / share) for key, count in largest.items() if count > max(share / 2, _FEW_ROWS)}
+    hot = {key: count for key, count in largest.items() if count > max(share / 2, _FEW_ROWS)}
+    return {key: math.ceil(_SALTS_PER_PARTITION * count / share) for key, count in hot.items()}
 
 
 def skew_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -101,7 +101,7 @@ class PublishedKeys:
         values = values.selectExpr("*", f"{self.lookup_id} AS lookup_id")
         if self.is_empty:
             return values.selectExpr("*", "n_keys = 0 AS is_unknown")
-        found = (admitted or self.admitted(values.sparkSession)).join_to(values, _KEY, "left")
+        found = (admitted or self.admitted(values.sparkSession)).join_evenly(values, _KEY, "left")
         return found.selectExpr("* EXCEPT (_published)", "n_keys = 0 AND _published IS NULL AS is_unknown")
 
     def _keys_of(self, name: str) -> DataFrame:
@@ -136,7 +136,7 @@ def unmatched(suspects: DataFrame, cells: Cells, published: Published) -> DataFr
 
     def unpublished(rows: DataFrame) -> DataFrame:
         located = rows.selectExpr("*", f"IF(check_kind = '{LOOKUP}', {keys.lookup_id}, -1) AS lookup_id")
-        return admitted.join_to(located, _KEY, "left_anti").drop("lookup_id")
+        return admitted.join_evenly(located, _KEY, "left_anti").drop("lookup_id")
 
     return unoffered(unpublished(suspects)) if admitted.fits_broadcast else unpublished(unoffered(suspects))
 
@@ -147,19 +147,26 @@ def null_aware_report(staged: DataFrame, mapping: Mapping, published: Published)
     keys = PublishedKeys(cells, published)
     admitted = keys.admitted(staged.sparkSession)
     published_null = sql.is_in("lookup_id", admitted.facts["with_null"])
-    per_column = aggregate(
-        keys.flag_unknown(tally(lookup_cells(staged, cells.columns, with_nulls=True)), admitted),
+    values = materialize(keys.flag_unknown(tally(lookup_cells(staged, cells.columns, with_nulls=True)), admitted))
+    is_miss = "is_unknown AND n_rows > 0 AND value IS NOT NULL"
+    counts = aggregate(
+        values,
         COLUMN,
         n_staged="sum(n_rows)",
         has_null_key=f"bool_or(value IS NULL AND n_keys > 0 OR {published_null})",
-        misses="sort_array(collect_list(IF(is_unknown AND n_rows > 0, value, NULL)))",
+        n_misses=f"count_if({is_miss})",
     )
-    return per_column.where("n_staged > 0").selectExpr(
+    per_column = SideTable.of(counts.where("n_staged > 0"))
+    # Hidden misses are only counted; just those that are reported are gathered in a list.
+    shown = per_column.narrowed(lambda rows: rows.where("NOT has_null_key"))
+    misses = shown.join_to(values.where(is_miss), COLUMN, "left_semi")
+    lists = aggregate(misses, COLUMN, reported="sort_array(collect_list(value))")
+    return per_column.frame.join(lists, COLUMN, "left").selectExpr(
         "task_id",
         *cells.names(),
         "has_null_key",
-        f"IF(has_null_key, {sql.array([])}, misses) AS reported",
-        "bigint(IF(has_null_key, size(misses), 0)) AS n_hidden",
+        f"coalesce(reported, {sql.array([])}) AS reported",
+        "IF(has_null_key, n_misses, 0) AS n_hidden",
     )
 
 
@@ -216,7 +223,7 @@ def check_foreign_keys(
     values = lookup_cells(staged, checked).withColumn("value", F.expr(sql.switch("column_id", typed, "value")))
     values = tally(values).selectExpr("*", f"{keys.lookup_id} AS lookup_id")
     referenced = SideTable.of(keys.counts(staged.sparkSession).where("value IS NOT NULL"))
-    faults = referenced.join_to(values, _KEY, "left").selectExpr(
+    faults = referenced.join_evenly(values, _KEY, "left").selectExpr(
         *COLUMN,
         "IF(value IS NOT NULL AND n_offered = 0 AND n_published IS NULL, n_rows, 0) AS orphans",
         "IF(value IS NOT NULL AND n_offered > 1, 1, 0) AS repeats",

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from quayside.operators import constraints
+from quayside.operators import cascade, constraints
 from quayside.operators.graphs import chain_ends, closure, reach
 from quayside.operators.joins import SideTable, skew_safe_join
 from quayside.operators.ordering import number_rows, with_previous
 from quayside.operators.roles import visible_children
+from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
+from quayside.scratch import materialize, measure
 from tests.support import assert_same_rows, plan_of
 
 EDGES = "origin string, node string"
@@ -38,7 +41,7 @@ def test_equal_rows_of_a_hot_key_are_spread_when_the_side_is_too_large(shuffling
     for name, value in {**settings, "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
         session.conf.set(name, value)
     side = SideTable.of(session.range(1).toDF("key"))
-    joined = side.join_to(session.range(6000).selectExpr("0L AS key"), ["key"])
+    joined = side.join_to(session.range(6000, numPartitions=48).selectExpr("0L AS key"), ["key"])
     sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
     assert "Broadcast" not in plan_of(joined)
     assert sum(sizes.values()) == 6000 and max(sizes.values()) < 4500
@@ -86,6 +89,31 @@ def test_chains_are_followed_to_their_end(spark):
     assert_same_rows(chain_ends(spark.createDataFrame(chain + circle, EDGES)), expected)
 
 
+def test_a_cascade_finds_exact_rounds_in_few_passes(spark, monkeypatch):
+    referring = [TargetColumn(name, lookup=Lookup("t", "key")) for name in "ab"]
+    columns = TargetColumn("key"), *referring, TargetColumn("c", pattern="ok")
+    draw, rows = random.Random(0), [(0, at, [str(at), str(at - 1), None, "ok"]) for at in range(1000)]
+    for task, at in product(range(1, 30), range(40)):
+        keys = [str(at % 30), *(draw.choice([None, str(draw.randrange(30))]) for _ in "ab")]
+        rows.append((task, at, [*keys, "ok" if draw.random() < 0.85 else "bad"]))
+
+    expected, wave = {}, [row for row in rows if row[2][3] == "bad" or row[2][1] == "-1"]
+    for number in range(len(rows)):
+        expected |= {row[:2]: number for row in wave}
+        left = [row for row in rows if row[:2] not in expected]
+        keys = {(task, values[0]) for task, _, values in left}
+        if not (wave := [row for row in left if any(value and (row[0], value) not in keys for value in row[2][1:3])]):
+            break
+
+    passes = []
+    monkeypatch.setattr(cascade, "measure", lambda links, **facts: passes.append(1) or measure(links, **facts))
+    staged = spark.createDataFrame(rows, "task_id bigint, line_no bigint, staged_values array<string>")
+    staged = materialize(staged.selectExpr("*", "'s' AS import_name", "'t' AS target_table"))
+    found = cascade.cascade_rejections(staged, Mapping.of(Target("t", "s", columns)), {})
+    assert {(row.task_id, row.line_no): row.reject_round for row in found.collect()} == expected
+    assert expected[0, 999] == 999 and len(passes) <= 14
+
+
 def test_rows_are_visible_when_their_source_is(spark):
     grants = spark.createDataFrame([("me", "desk"), ("desk", "all")], "member_name string, role_name string")
     sources = spark.createDataFrame([("open", "all"), ("shut", "board")], "import_name string, maintainer_role string")

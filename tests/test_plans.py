@@ -7,6 +7,7 @@ import pytest
 
 from quayside.operators.cells import LOOKUP
 from quayside.operators.checks import ALL_CHECKS, check_deliveries, checked_part
+from quayside.operators.joins import rows_of_tasks
 from quayside.operators.staging import stage_deliveries
 from quayside.scratch import shared_folder, spilled
 from quayside.sources.deliveries import LINE, Deliveries
@@ -26,9 +27,12 @@ def test_extraction_reads_only_its_columns_and_does_not_shuffle(spark, small):
     assert n_shuffles(rows) == 0
 
 
-def test_all_targets_are_staged_in_one_scan_and_one_shuffle_by_block(spark, small):
+def test_each_line_is_shuffled_once_by_block_and_only_json_sources_pass_python(spark, small):
     staged = stage_deliveries(Tables(spark, small.folder).deliveries())
-    assert plan_of(staged).count("FileScan") == n_shuffles(staged) == 1
+    assert plan_of(staged).count("FileScan") == n_shuffles(staged) == 2
+    plain, with_json = re.findall(r"PushedFilters: .*", plan_of(staged))
+    assert "[meter_feed,repair_tickets]" in with_json and "[building_register,market_survey,rent_ledger]" in plain
+    assert plan_of(staged).index("FileScan") < plan_of(staged).index("ArrowEvalPython")
     assert re.search(r"Exchange hashpartitioning\(task_id\S+ import_name\S+ _block", plan_of(staged))
 
 
@@ -41,7 +45,7 @@ def test_a_flood_of_copies_is_folded_before_it_is_shuffled(spark):
 
 def test_all_checks_add_one_shuffle(spark, small):
     tables = Tables(spark, small.folder)
-    assert n_shuffles(check_deliveries(tables.deliveries(), ALL_CHECKS, tables.published())) == 2
+    assert n_shuffles(check_deliveries(tables.deliveries(), ALL_CHECKS, tables.published())) == 3
 
 
 def test_one_source_is_pushed_into_the_scan_and_needs_no_python_without_json(spark, small):
@@ -57,6 +61,15 @@ def test_large_inputs_are_neither_broadcast_nor_gathered(shuffling_spark, small)
         assert not re.search("Broadcast|SinglePartition|Cartesian", plan_of(rows))
 
 
+def test_a_large_join_stores_no_rows_so_that_columns_and_sources_are_pruned(shuffling_spark, small):
+    violations = JOBS["validate_table_constraints"](shuffling_spark, small.folder)
+    scans = re.findall(r"raw_leases.*ReadSchema: (.*)", plan_of(violations))
+    assert scans and not re.search("remark|terms", " ".join(scans))
+    lines = Tables(shuffling_spark, small.folder)["raw_lines"].where("import_name = 'rent_ledger'")
+    plan = plan_of(rows_of_tasks(lines, lines.select("task_id").limit(1)).select("line_no"))
+    assert "EqualTo(import_name,rent_ledger)" in plan and "line_text" not in plan
+
+
 def test_a_report_stages_only_what_it_checks():
     part = checked_part(shop.MAPPING, [LOOKUP])
     assert part.source_names == ["orders"]
