@@ -12,17 +12,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions import status
 from quayside.jobs import all_jobs
+from quayside.operators.frames import rows_frame
 from quayside.operators.steps import FILL, RECREATE, SET_FK, selection
-from quayside.plans.mapping import Mapping
+from quayside.plans.mapping import Mapping, mapping_rows
 from quayside.session import build_session
 from quayside.sinks.database import Database
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
-from quayside.sources.tables import Tables
+from quayside.sources.tables import MAPPING_TABLES, Tables
 from quayside.streaming import ingest
 from quayside.streaming.queries import StreamRun
-from quayside.workflows import deferred, importing, nightly, repair, retention
+from quayside.workflows import deferred, delivery, importing, nightly, repair, retention, upkeep, withdrawal
 
 
 @dataclass
@@ -51,6 +53,10 @@ class Call:
     def published(self) -> dict[str, DataFrame]:
         return self.warehouse.read_existing(self.mapping.lookup_tables)
 
+    @property
+    def tasks(self) -> DataFrame:
+        return rows_frame(self.spark, zip(self.options.tasks), "task_id bigint")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and write or show its result."""
@@ -73,6 +79,12 @@ def _run(call: Call) -> DataFrame:
     return all_jobs()[call.options.job](call.spark, call.options.tables)
 
 
+def _check(call: Call) -> DataFrame:
+    """Show and store the paths and filters of the mapping that cannot be used."""
+    verdicts = upkeep.check_expressions(call.warehouse, *call.tables.named(*MAPPING_TABLES[:3]).values())
+    return verdicts.where("reason IS NOT NULL")
+
+
 def _upload(call: Call) -> DataFrame:
     """Open a task for a file, or for each file in a folder, and import it."""
     given = call.options
@@ -117,17 +129,35 @@ def _publish(call: Call) -> DataFrame:
     return deferred.run_waiting_steps(call.warehouse, call.mapping, given.step, given.target or "%", given.task)
 
 
+def _set_keys(call: Call) -> DataFrame:
+    """Run the waiting foreign-key steps on the published tables."""
+    return deferred.set_published_keys(call.warehouse, call.mapping, call.options.target or "%", call.options.task)
+
+
+def _repair(call: Call) -> DataFrame:
+    """Correct the deliveries that the nightly run held back, and publish those that are now clean."""
+    if call.options.corrections:
+        repair.replace_values(call.warehouse, call.mapping, call.spark.read.parquet(call.options.corrections))
+    return repair.publish_repaired(call.warehouse, call.mapping, call.published, call.options.task)
+
+
+def _withdraw(call: Call) -> DataFrame:
+    """Take the rows that the tasks appended out of all targets."""
+    return withdrawal.withdraw_tasks(call.warehouse, call.tasks, (target.name for target in call.mapping.targets))
+
+
 def _restore(call: Call) -> None:
     """Swap a recreated target with its backup."""
     call.warehouse.restore(call.options.table)
 
 
-def _deliver(call: Call) -> None:
-    """Copy a published target to its source's PostgreSQL database, logging in as PGUSER with PGPASSWORD."""
-    target = call.mapping.target(call.options.table)
-    source = call.tables["import_source"].where(selection(source=target.source)).first()
-    database = Database.of_source(source, os.environ["PGUSER"], os.environ["PGPASSWORD"])
-    database.write(call.warehouse.read(target.name), target.name, recreate=call.options.mode == "recreate")
+def _deliver(call: Call) -> DataFrame:
+    """Send imported tasks to their sources' PostgreSQL databases, once, logging in as PGUSER with PGPASSWORD."""
+    working, login = WorkingTables(call.warehouse), (os.environ["PGUSER"], os.environ["PGPASSWORD"])
+    databases = {row.import_name: Database.of_source(row, *login) for row in mapping_rows(call.tables["import_source"])}
+    needed = working.book("task_steps").where(selection(call.options.tasks))
+    batch = deferred.stored_batch(working, call.mapping, needed, [status.STAGED, status.COMPLETED])
+    return delivery.deliver_tasks(batch, call.tasks, databases, recreate=call.options.mode == "recreate")
 
 
 def _cleanup(call: Call) -> None:
@@ -155,6 +185,8 @@ _ARGUMENTS = {
     "step": {"choices": (RECREATE, FILL, SET_FK)},
     "table": {"help": "the target's name"},
     "mode": {"choices": ("append", "recreate")},
+    "tasks": {"type": int, "nargs": "+", "help": "task ids"},
+    "--corrections": {"help": "Parquet rows of the error reports, each with a new_value"},
     "state": {"help": "a shared folder in which the stream keeps its position"},
     "--source": {"help": "only this source"},
     "--task": {"type": int, "help": "only this task"},
@@ -167,6 +199,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[Call], DataFrame | None], Sequence[str]]] = {
     "jobs": (_jobs, ()),
     "run": (_run, ("job",)),
+    "check": (_check, ()),
     "upload": (_upload, ("source", "path", "--user", "--role")),
     "import-folder": (_import_folder, ("source", "path")),
     "import-lines": (_import_lines, ("--source",)),
@@ -174,8 +207,11 @@ _COMMANDS: dict[str, tuple[Callable[[Call], DataFrame | None], Sequence[str]]] =
     "reports": (_reports, ("--task", "--source", "--target")),
     "refresh": (_refresh, ("--task", "--source", "--target")),
     "publish": (_publish, ("step", "--task", "--target")),
+    "set-keys": (_set_keys, ("--task", "--target")),
+    "repair": (_repair, ("--task", "--corrections")),
+    "withdraw": (_withdraw, ("tasks",)),
     "restore": (_restore, ("table",)),
-    "deliver": (_deliver, ("table", "mode")),
+    "deliver": (_deliver, ("mode", "tasks")),
     "cleanup": (_cleanup, ("--task", "--source", "--target")),
     "nightly": (_nightly, ("--now",)),
     "watch": (_watch, ("path", "state", "--every")),

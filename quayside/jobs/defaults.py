@@ -3,6 +3,7 @@
 from datetime import datetime
 
 RUN_TIME = datetime(2026, 1, 1, 3)
+NEXT_RUN_TIME = datetime(2026, 1, 2, 3)
 TRAINING_CUTOFF = datetime(2025, 7, 1)
 SCHEDULER_USER = "svc_scheduler"
 READER = "lead_analyst"

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import sql
 from quayside.functions.text import ascii_upper, zero_padded
-from quayside.jobs.defaults import RUN_TIME
-from quayside.operators.checks import STAGED_TABLE
-from quayside.operators.frames import union_all
+from quayside.jobs.defaults import NEXT_RUN_TIME, RUN_TIME
+from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE
+from quayside.operators.frames import aggregate, union_all
 from quayside.scratch import materialize
 from quayside.sinks.targets import ensure_targets, read_target
 from quayside.sinks.warehouse import Warehouse
-from quayside.sources.deliveries import Deliveries
+from quayside.sinks.working_tables import WorkingTables
+from quayside.sources.deliveries import DELIVERY, Deliveries
 from quayside.sources.tables import Tables
 from quayside.workflows import importing, repair
-from quayside.workflows.nightly import run_due_imports, store_sources
+from quayside.workflows.nightly import publish_due_deliveries, run_due_imports, store_sources
 from quayside.workflows.publishing import Batch, publish_castable
 from quayside.workflows.upkeep import store_books
 
@@ -48,6 +49,26 @@ def scheduled_import_run(spark: SparkSession, folder: str, now: datetime = RUN_T
     return run_due_imports(warehouse, tables["raw_lines"], tables.mapping(), tables.published(), now)
 
 
+def repair_blocked_deliveries(spark: SparkSession, folder: str, now: datetime = NEXT_RUN_TIME) -> DataFrame:
+    """After a nightly run, blank the values that held deliveries back, and publish those that are then clean."""
+    tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)
+    mapping, published, reports = tables.mapping(), tables.published(), WorkingTables(warehouse).reports
+    store_sources(warehouse, tables["import_source"])
+    _, tonight = publish_due_deliveries(warehouse, tables["raw_lines"], mapping, published, now)
+
+    corrections = reports.read().where(sql.is_in("check_kind", REPORTED_CHECKS)).selectExpr("*", "NULL AS new_value")
+    corrected = repair.replace_values(warehouse, mapping, corrections)
+    retried = repair.publish_repaired(warehouse, mapping, published).withColumnRenamed("outcome", "retried")
+    return aggregate(
+        union_all([tonight, corrected, retried, reports.read()]),
+        DELIVERY[::-1],
+        outcome="IF(max(retried) IS NULL, max(outcome), IF(max(retried) = 'published', 'repaired', 'blocked'))",
+        n_corrected="coalesce(sum(n_corrected), 0)",
+        n_remaining="coalesce(sum(n_rows), 0)",
+        n_published="sum(n_published)",
+    )
+
+
 def resume_interrupted_imports(spark: SparkSession, folder: str) -> DataFrame:
     """Find the tasks that a stop left halfway and carry them through staging."""
     tables, warehouse = Tables(spark, folder), Warehouse.scratch(spark)

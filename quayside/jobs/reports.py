@@ -17,9 +17,11 @@ from quayside.operators.checks import (
     stage_for_checks,
     wide_report,
 )
+from quayside.operators.control_totals import ControlTotals, reconcile
 from quayside.operators.staging import stage_deliveries, stage_table
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
 from quayside.sinks.warehouse import Warehouse
+from quayside.sources.deliveries import Deliveries
 from quayside.sources.tables import BUILDINGS, LEASE_FIELDS, LEASE_ROW, LEASE_SOURCE, Tables
 from quayside.workflows.repair import store_report
 
@@ -35,6 +37,10 @@ LEASE_LOOKUPS = Target(
     ),
 )
 
+LEDGER_TOTALS = ControlTotals(
+    "rent_ledger", "control.trailers", "n_postings", "total_amount", "ledger.postings", "amount"
+)
+
 
 def regex_report_long(spark: SparkSession, folder: str) -> DataFrame:
     """List and store every staged value that breaks its column's pattern, with counts."""
@@ -51,10 +57,17 @@ def lookup_report_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """List the staged values that would stop a typed publish, before it is tried."""
-    deliveries = Tables(spark, folder).deliveries("column_router")
+    tables = Tables(spark, folder)
+    deliveries = Deliveries.of(tables["raw_lines"], tables.mapping("column_router").with_standard_types())
     return _listing(check_deliveries(deliveries, [CAST]), "target_type")
 
 
+def reconcile_control_totals(spark: SparkSession, folder: str, totals: ControlTotals = LEDGER_TOTALS) -> DataFrame:
+    """Check every ledger file against the record count and the total in its trailer."""
+    tables = Tables(spark, folder)
+    return reconcile(tables["raw_lines"], tables.mapping("column_router"), totals)
+
+
 def regex_report_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per lease task, with the offending values of each checked contract column."""
     tables = Tables(spark, folder)

@@ -40,6 +40,24 @@ DERIVED_COLUMNS = (
     TargetColumn("segment", "CASE WHEN trim(use_class) IN ('OFFICE', 'RETAIL') THEN 'core' ELSE 'other' END"),
 )
 
+MASKED_COLUMNS = (
+    TargetColumn("floor_no", "(regexp_match(unit_ref, '/([0-9]+)-'))[1]"),
+    TargetColumn("area_text", r"regexp_substr(area_sqm, '-?[0-9]+(\.[0-9]+)?')"),
+    TargetColumn("state_name", "(string_to_array(lease_state, '-'))[2]"),
+    TargetColumn(
+        "rent_text",
+        r"""CASE WHEN regexp_like(monthly_rent, '^[0-9]{1,3}(\.[0-9]{3}){0,2},[0-9]{2}$')
+            THEN to_char(to_number(translate(monthly_rent, ',.', '.'), '999999999.99'), 'FM999,999,990.00') END""",
+    ),
+    TargetColumn(
+        "start_text",
+        """CASE WHEN start_date ~ '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$'
+           THEN to_char(to_date(start_date, 'YYYY-MM-DD'), 'DD Mon YYYY') END""",
+    ),
+    TargetColumn("label", "format('%s (%s)', tenant_name, postcode)"),
+)
+HAS_LEASE_NUMBER = "regexp_like(lease_no, '^L-[0-9]{10}$')"
+
 TERM_COLUMNS = (
     TargetColumn("json_ok", "terms IS JSON"),
     TargetColumn("deposit_months", "terms::json->'deposit'->>'months'"),
@@ -92,6 +110,11 @@ def extract_by_expression(spark: SparkSession, folder: str) -> DataFrame:
     return extract_columns(Tables(spark, folder)["raw_leases"], DERIVED_COLUMNS, LEASE_ROW)
 
 
+def extract_by_pattern_and_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage lease text through pattern searches, list elements, number and date masks, and a template."""
+    return extract_columns(Tables(spark, folder)["raw_leases"], MASKED_COLUMNS, LEASE_ROW, HAS_LEASE_NUMBER)
+
+
 def extract_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lease terms out of their JSON by key, nested path and array index."""
     terms = extract_columns(Tables(spark, folder)["raw_leases"], TERM_COLUMNS, LEASE_ROW)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from quayside.functions import sql
@@ -14,11 +16,15 @@ RECREATE, FILL, SET_FK = "recreate_table", "fill_table", "set_fk"
 STEP = ["task_id", "step_name", "target_table"]
 
 RAW, STAGED, REGEX_REPORT, LOOKUP_REPORT = "raw", "staged", "regex_report", "lookup_report"
+REPORTS = (REGEX_REPORT, LOOKUP_REPORT)
 # What is added to '<target>_<task>' in the name of each kind of intermediate table.
 _SUFFIXES = {STAGED: "", REGEX_REPORT: "_rgx", LOOKUP_REPORT: "_fk"}
 RAW_TABLE_NAME = "concat(import_name, '_', task_id)"
 STAGED_TABLE_NAME = "concat(target_table, '_', task_id)"
 
+# One task, a few, or None for all.
+Tasks = int | Collection[int] | None
+
 
 def step_names(mapping: Mapping) -> str:
     """SQL for the steps that can publish the row's target."""
@@ -40,7 +46,7 @@ def step_states(steps: DataFrame) -> DataFrame:
     return aggregate(steps, STEP, completed="bool_or(completed)")
 
 
-def pending_steps(steps: DataFrame, step_name: str, target_pattern: str = "%", task_id: int | None = None) -> DataFrame:
+def pending_steps(steps: DataFrame, step_name: str, target_pattern: str = "%", task_id: Tasks = None) -> DataFrame:
     """The steps of one kind that still wait, for the targets that match a LIKE pattern."""
     wanted = f"step_name = {sql.literal(step_name)} AND {selection(task_id, None, target_pattern)}"
     return step_states(steps.where(wanted)).where("NOT completed").drop("completed")
@@ -59,8 +65,11 @@ def step_backlog(steps: DataFrame, board: DataFrame) -> DataFrame:
     )
 
 
-def registry_entries(tables: DataFrame) -> DataFrame:
-    """The raw table of each delivery in ``tables``, and the staged table and reports of each set target."""
+def registry_entries(tables: DataFrame, only: Collection[str] = (RAW, *_SUFFIXES)) -> DataFrame:
+    """The raw table of each delivery in ``tables``, and the staged table and reports of each set target.
+
+    ``only`` chooses among these kinds.
+    """
     raw = tables.select(*DELIVERY).distinct().selectExpr(
         *DELIVERY,
         f"{sql.NULL_TEXT} AS target_table",
@@ -69,10 +78,13 @@ def registry_entries(tables: DataFrame) -> DataFrame:
     )
     kinds = ", ".join(f"'{kind}', concat({STAGED_TABLE_NAME}, '{suffix}')" for kind, suffix in _SUFFIXES.items())
     per_target = tables.select(*DELIVERY, "target_table").dropna().distinct()
-    return raw.union(per_target.selectExpr("*", f"stack({len(_SUFFIXES)}, {kinds})"))
+    return raw.union(per_target.selectExpr("*", f"stack({len(_SUFFIXES)}, {kinds})")).where(sql.is_in("kind", only))
 
 
-def selection(task_id: int | None = None, source: str | None = None, target_pattern: str | None = None) -> str:
-    """SQL for rows of a task, of a source and of targets that match a LIKE pattern, as far as these are given."""
-    tests = {"task_id =": task_id, "import_name =": source, "target_table LIKE": target_pattern}
-    return " AND ".join(f"{test} {sql.literal(value)}" for test, value in tests.items() if value is not None) or "true"
+def selection(task_id: Tasks = None, source: str | None = None, target_pattern: str | None = None) -> str:
+    """SQL for rows of some tasks, of a source and of targets that match a LIKE pattern, as far as these are given."""
+    tests = {"import_name =": source, "target_table LIKE": target_pattern}
+    chosen = [f"{test} {sql.literal(value)}" for test, value in tests.items() if value is not None]
+    if task_id is not None:
+        chosen.append(sql.is_in("task_id", [task_id] if isinstance(task_id, int) else task_id))
+    return " AND ".join(chosen) or "true"

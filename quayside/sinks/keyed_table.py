@@ -2,58 +2,75 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.operators.frames import newest
-from quayside.scratch import materialize, measure
+from quayside.scratch import measure
 from quayside.sinks.warehouse import Warehouse
 
-# Task ids rise over time, so with these buckets a batch of recent tasks leaves the older ones alone.
-BY_TASK_RANGE = "task_id div 100000"
-
-
-def by_hash(keys: Sequence[str], n_buckets: int) -> str:
-    """Buckets for keys without order. Choose ``n_buckets`` for the table's final size; it cannot change."""
-    return f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
+_DELTA = "delta"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``keys``: the one with the greatest ``version``.
+    """One row per ``keys``: the one with the greatest ``version``, unless it meets ``deleted_when``.
 
-    The table is partitioned by ``bucket``, an expression over the keys, and an upsert rewrites only the
-    buckets that it touches. Because the greater version wins, repeated and late batches do no harm.
+    An upsert appends only its own rows, as one delta, and a read picks the newest version among all deltas. So
+    late batches do no harm. Every ``fan_in`` deltas of one level are merged into one of the next. Both the
+    number of deltas and the times that a row is rewritten thus grow with the logarithm of the number of batches.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     version: Sequence[str]
-    bucket: str
+    deleted_when: str = "false"
+    fan_in: int = 8
 
     def create(self, like: DataFrame) -> None:
         """Create the table, unless it exists, for rows shaped as those of a batch or stream."""
-        self.warehouse.create(self.name, self._bucketed(like).schema, ["bucket"])
+        self.warehouse.create(self.name, like.withColumn(_DELTA, F.lit("")).schema, [_DELTA])
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.name).drop("bucket")
+        return self._newest(self.warehouse.read(self.name)).where(f"NOT ({self.deleted_when})")
 
-    def upsert(self, changes: DataFrame, delete_when: str | None = None) -> None:
-        """Merge ``changes``. A key whose newest version meets ``delete_when`` is removed."""
-        changes, facts = measure(self._bucketed(changes), buckets="collect_set(bucket)")
-        if not facts["buckets"]:
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes``. A delta is named after its content, so a replayed batch finds itself stored."""
+        checksums = (f"bit_xor(xxhash64({seed}, to_json(struct(*)), *))" for seed in (0, 1))
+        changes, facts = measure(self._newest(changes), n="count(*)", content=f"array({', '.join(checksums)})")
+        if not facts["n"]:
             return
-        stored = self.warehouse.read(self.name).where(sql.is_in("bucket", facts["buckets"]))
-        merged = newest(stored.unionByName(changes), ["bucket", *self.keys], self.version)
-        if delete_when is None:
-            self.warehouse.overwrite_partitions(self.name, merged)
-        else:
-            touched = [Row(bucket=bucket) for bucket in facts["buckets"]]
-            self.warehouse.rewrite_partitions(self.name, touched, materialize(merged.where(f"NOT ({delete_when})")))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"bigint({self.bucket}) AS bucket")
+        deltas = self.warehouse.partition_values(self.name)
+        if (name := _delta_name(0, facts["content"])) not in deltas:
+            self._write(name, changes)
+        self._compact(deltas | {name})
+
+    def _compact(self, deltas: set[str]) -> None:
+        """A merged delta is written before its parts go; until then they only repeat its rows."""
+        for level in count():
+            parts = sorted(name for name in deltas if name.startswith(f"{level}_"))
+            if len(parts) < self.fan_in:
+                return
+            merged = self._newest(self.warehouse.read(self.name).where(sql.is_in(_DELTA, parts)))
+            if len(parts) == len(deltas):
+                merged = merged.where(f"NOT ({self.deleted_when})")
+            self._write(_delta_name(level + 1, parts), merged)
+            self.warehouse.drop_partitions(self.name, [Row(**{_DELTA: name}) for name in parts])
+            deltas = self.warehouse.partition_values(self.name)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest(rows.drop(_DELTA), self.keys, self.version)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.warehouse.overwrite_partitions(self.name, rows.withColumn(_DELTA, F.lit(name)))
+
+
+def _delta_name(level: int, content: Sequence) -> str:
+    return f"{level}_{hashlib.sha256(repr(list(content)).encode()).hexdigest()[:24]}"

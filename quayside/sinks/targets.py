@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,22 +15,36 @@ from quayside.operators.staging import typed_rows
 from quayside.plans.mapping import Target
 from quayside.sinks.warehouse import Warehouse
 
-# Appended rows say where they came from. That is also what lets a repeated append skip them.
-ORIGIN = ["import_task_id", "import_line_no"]
+# Appended rows say where they came from. That lets a repeated append skip them, and a withdrawal find them.
+ORIGIN_TASK = "import_task_id"
+ORIGIN = [ORIGIN_TASK, "import_line_no"]
 _AS_ORIGIN = ["task_id AS import_task_id", "line_no AS import_line_no"]
 
 RowChoice = Callable[[DataFrame], DataFrame]
 
 
-def append_target(warehouse: Warehouse, staged: DataFrame, target: Target, choose: RowChoice) -> None:
-    """Append, by column name and in one commit, the target's staged rows that ``choose`` lets through."""
-    own = staged.where(f"target_table = {sql.literal(target.name)}")
-    warehouse.append_new(target.name, typed_rows(choose(own), target, _AS_ORIGIN), ORIGIN)
+def append_targets(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    targets: Sequence[Target],
+    choose: RowChoice,
+    task_bounds: tuple[int, int] | None = None,
+) -> None:
+    """Append, by column name and in one commit each, the targets' staged rows that ``choose`` lets through.
 
+    Nothing is written unless the columns of all targets fit. ``staged`` should be stored split by target.
+    """
+
+    def append(target: Target) -> None:
+        own = staged.where(f"target_table = {sql.literal(target.name)}")
+        warehouse.append_new(target.name, typed_rows(choose(own), target, _AS_ORIGIN), ORIGIN, task_bounds, ORIGIN)
+
+    def check(target: Target) -> None:
+        if warehouse.exists(target.name):
+            warehouse.check_append(target.name, typed_rows(staged, target, _AS_ORIGIN), ORIGIN)
 
-def append_targets(warehouse: Warehouse, staged: DataFrame, targets: Iterable[Target], choose: RowChoice) -> None:
-    """Append to several targets side by side. ``staged`` should be stored partitioned by target."""
-    run_together(warehouse.spark, [partial(append_target, warehouse, staged, target, choose) for target in targets])
+    for step in check, append:
+        run_together(warehouse.spark, [partial(step, target) for target in targets])
 
 
 def ensure_targets(warehouse: Warehouse, targets: Iterable[Target]) -> None:
@@ -48,10 +62,13 @@ def read_target(warehouse: Warehouse, name: str) -> DataFrame:
     )
 
 
-def recreate_target(warehouse: Warehouse, staged: DataFrame, target: Target, task_id: int) -> None:
-    """Make one task's rows, with the mapped columns only, the whole target; keep the rest as a backup."""
-    rows = typed_rows(staged.where(f"task_id = {task_id}"), target, keep=())
-    warehouse.replace(target.name, rows, keep_backup=True)
+def recreate_targets(warehouse: Warehouse, staged: DataFrame, tasks: Mapping[Target, int]) -> None:
+    """Make one task's rows, with the mapped columns only, the whole of each target; all of them or none.
+
+    What the targets held stays as their backups.
+    """
+    contents = {each.name: typed_rows(staged.where(f"task_id = {task}"), each, keep=()) for each, task in tasks.items()}
+    warehouse.replace_all(contents, keep_backup=True)
 
 
 def merge_target(warehouse: Warehouse, staged: DataFrame, target: Target, keys: Sequence[str]) -> None:

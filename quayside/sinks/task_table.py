@@ -15,64 +15,68 @@ from quayside.operators.joins import SideTable
 from quayside.sinks.warehouse import Warehouse, in_partitions
 
 LOAD = "load_id"
+_SUCCESSOR = "successor"
 
 
 @dataclass(frozen=True)
 class TaskTable:
-    """A table with a ``task_id`` column, partitioned by ``partition_by`` and by the run that wrote a row.
+    """A table with a ``task_id`` column, partitioned by ``partition_by`` and by the load that wrote a row.
 
-    A partition per task would mean millions of tiny files. With one per run, new tasks are a plain append,
-    repeating a run drops its partitions, and removing single tasks rewrites only the runs that hold them.
+    A partition per task would mean millions of tiny files. With one per load, new tasks are a plain append,
+    and removing single tasks rewrites only the loads that hold them. Beyond ``max_loads``, the smaller half
+    of the loads is merged into one.
+
+    Rows are replaced in three steps: a journal names the old rows and the load that succeeds them, that load is
+    written, and the old rows are removed. They count as gone from the moment the load is there, and not before,
+    so a failure or stop at any point leaves either the old rows or the new ones.
     """
 
     warehouse: Warehouse
     name: str
-    schema: str | None = None
+    schema: str
     partition_by: Sequence[str] = ()
+    max_loads: int = 200
+
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(",")]
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
     def read(self) -> DataFrame:
-        """All rows. A table with a declared ``schema`` is empty until something is stored."""
-        if self.schema and not self.exists():
+        """All rows; none until something is stored."""
+        if not self.exists():
             return empty_frame(self.warehouse.spark, self.schema)
-        return self._declared(self.warehouse.read(self.name))
+        stored = self.warehouse.read(self.name)
+        if journal := self._journal_in_force():
+            stored = _without(stored, *journal)
+        return stored.select(*self.columns)
 
     def replace(self, owners: DataFrame, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of whatever belongs to ``owners``, and return them as read back."""
-        self.delete(owners)
-        load = uuid.uuid4().hex[:16]
-        marked = self._declared(rows).selectExpr("*", f"'{load}' AS {LOAD}")
-        self.warehouse.append(self.name, marked, [*self.partition_by, LOAD])
-        return self._declared(self.warehouse.read(self.name).where(f"{LOAD} = '{load}'"))
+        if self._settle():
+            self._merge_small_loads()
+        load = self._supersede(owners, rows)
+        return self.warehouse.read(self.name).where(f"{LOAD} = '{load}'").select(*self.columns)
 
     def delete(self, owners: DataFrame) -> None:
-        """Remove the rows that equal a row of ``owners`` in its columns, one of which is ``task_id``."""
-        if not self.exists():
-            return
-        doomed = SideTable.of(owners.distinct(), low="min(task_id)", high="max(task_id)")
-        if doomed.is_empty:
-            return
-        stored, keys, layout = self.warehouse.read(self.name), owners.columns, [*self.partition_by, LOAD]
-        in_range = stored.where(f"task_id BETWEEN {doomed.facts['low']} AND {doomed.facts['high']}")
-        holders = in_range.select(*dict.fromkeys(keys + layout)).distinct().join(doomed.frame, keys, "left_semi")
-        if partitions := self._partitions_of(holders):
-            kept = doomed.join_to(stored.where(in_partitions(partitions)), keys, "left_anti")
-            self.warehouse.rewrite_partitions(self.name, partitions, kept)
+        """Remove the rows that equal a row of ``owners`` in its columns."""
+        if self._settle():
+            doomed = _measured(owners)
+            self._remove(doomed, self._holders(doomed))
 
     def delete_where(self, condition: str) -> None:
         """Remove the rows that meet ``condition``."""
-        if not self.exists():
-            return
-        stored = self.warehouse.read(self.name)
-        partitions = self._partitions_of(stored.where(condition))
-        kept = stored.where(in_partitions(partitions)).where(f"({condition}) IS NOT TRUE")
-        self.warehouse.rewrite_partitions(self.name, partitions, kept)
+        if self._settle():
+            stored = self.warehouse.read(self.name)
+            partitions = self._partitions_of(stored.where(condition))
+            kept = stored.where(in_partitions(partitions)).where(f"({condition}) IS NOT TRUE")
+            self.warehouse.rewrite_partitions(self.name, partitions, kept)
 
     def update(self, condition: str, values: Mapping[str, str]) -> None:
         """Set columns to the SQL expressions in ``values``, in the rows that meet ``condition``."""
-        if not self.exists():
+        if not self._settle():
             return
         stored = self.warehouse.read(self.name)
         if partitions := self._partitions_of(stored.where(condition)):
@@ -81,11 +85,79 @@ class TaskTable:
             }
             self.warehouse.overwrite_partitions(self.name, stored.where(in_partitions(partitions)).withColumns(changed))
 
+    @property
+    def _journal(self) -> str:
+        return f"{self.name}__superseded"
+
+    def _supersede(self, owners: DataFrame, rows: DataFrame) -> str:
+        load = uuid.uuid4().hex[:16]
+        doomed = _measured(owners) if self.exists() else None
+        if partitions := doomed and self._holders(doomed):
+            self.warehouse.replace(self._journal, doomed.frame.withColumn(_SUCCESSOR, F.lit(load)))
+        self.warehouse.append(self.name, rows.select(*self.columns, F.lit(load).alias(LOAD)), self._layout)
+        if partitions:
+            self._remove(doomed, partitions)
+            self.warehouse.drop(self._journal)
+        return load
+
+    def _journal_in_force(self) -> tuple[SideTable, str] | None:
+        """The owners and the new load of a replacement that stopped after it had written that load."""
+        if not self.warehouse.exists(self._journal):
+            return None
+        journal = self.warehouse.read(self._journal)
+        load = journal.first()[_SUCCESSOR]
+        is_written = load in self.warehouse.partition_values(self.name)
+        return (_measured(journal.drop(_SUCCESSOR)), load) if is_written else None
+
+    def _settle(self) -> bool:
+        """Before a change, finish or forget a replacement that was cut short. Returns whether the table exists."""
+        if not self.exists():
+            return False
+        if journal := self._journal_in_force():
+            doomed, load = journal
+            self._remove(doomed, [each for each in self._holders(doomed) if each[LOAD] != load])
+        self.warehouse.drop(self._journal)
+        return True
+
+    def _merge_small_loads(self) -> None:
+        if len(self.warehouse.partition_values(self.name)) < self.max_loads:
+            return
+        stored = self.warehouse.read(self.name)
+        smallest = stored.groupBy(LOAD).count().orderBy("count", LOAD).take(self.max_loads // 2 + 1)
+        merged = stored.where(sql.is_in(LOAD, (row[LOAD] for row in smallest)))
+        self._supersede(merged.select(LOAD), merged)
+
+    @property
+    def _layout(self) -> list[str]:
+        return [*self.partition_by, LOAD]
+
+    def _holders(self, doomed: SideTable) -> list[Row]:
+        """The partitions that hold rows of the ``doomed`` owners."""
+        if doomed.is_empty:
+            return []
+        stored, keys = self.warehouse.read(self.name), doomed.frame.columns
+        if "low" in doomed.facts:
+            stored = stored.where(F.col("task_id").between(doomed.facts["low"], doomed.facts["high"]))
+        holders = stored.select(*dict.fromkeys(keys + self._layout)).distinct()
+        return self._partitions_of(doomed.join_evenly(holders, keys, "left_semi"))
+
+    def _remove(self, doomed: SideTable, partitions: list[Row]) -> None:
+        if partitions:
+            kept = _without(self.warehouse.read(self.name).where(in_partitions(partitions)), doomed)
+            self.warehouse.rewrite_partitions(self.name, partitions, kept)
+
     def _partitions_of(self, rows: DataFrame) -> list[Row]:
-        """The partitions in which ``rows`` lie: a part of what the catalog already lists."""
-        return rows.select(*self.partition_by, LOAD).distinct().collect()
+        """The partitions in which ``rows`` lie: at most ``max_loads`` for each source or target."""
+        return rows.select(*self._layout).distinct().collect()
+
+
+def _measured(owners: DataFrame) -> SideTable:
+    bounds = {"low": "min(task_id)", "high": "max(task_id)"} if "task_id" in owners.columns else {}
+    return SideTable.of(owners.distinct(), **bounds)
+
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return rows.drop(LOAD)
-        return rows.selectExpr(*(column.split()[0] for column in self.schema.split(",")))
+def _without(stored: DataFrame, doomed: SideTable, spared_load: str | None = None) -> DataFrame:
+    if spared_load is None:
+        return doomed.join_to(stored, doomed.frame.columns, "left_anti")
+    is_spared = F.col(LOAD) == spared_load
+    return stored.where(is_spared).unionByName(_without(stored.where(~is_spared), doomed))

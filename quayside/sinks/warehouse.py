@@ -6,19 +6,24 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructField
 
+from quayside.concurrency import run_together
 from quayside.functions import sql
+from quayside.operators.frames import empty_frame, union_all
 from quayside.plans.mapping import DEFAULT_SCHEMA
 from quayside.scratch import new_folder
 
 BACKUP_SUFFIX = "_old"
 _INCOMING_SUFFIX = "__incoming"
 _OUTGOING_SUFFIX = "__outgoing"
+_SWAPPING_SUFFIX = "__swapping"
 
 _schema_lock = threading.Lock()
 
@@ -69,6 +74,23 @@ class Warehouse:
         """Those of the tables that exist, by name."""
         return {table: self.read(table) for table in tables if self.exists(table)}
 
+    def sizes(self, tables: Iterable[str], count_as: str = "n_rows", suffix: str = "") -> DataFrame:
+        """The number of rows of each ``target_table`` whose name, followed by ``suffix``, is that of a table."""
+        counts = [empty_frame(self.spark, f"target_table string, {count_as} bigint")]
+        for table in (name for name in tables if self.exists(name + suffix)):
+            named = f"{sql.literal(table)} AS target_table"
+            counts.append(self.read(table + suffix).selectExpr(named, f"count(*) AS {count_as}"))
+        return union_all(counts)
+
+    def partition_values(self, table: str) -> set[str]:
+        """The values of the table's last partition column, from the catalog."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()
+        return {row.partition.rpartition("=")[2] for row in listed}
+
+    def create_view(self, view: str, query: str) -> None:
+        self.ensure_schema(split_name(view)[0])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
+
     def create(self, table: str, columns: Iterable[StructField], partition_by: Sequence[str] = ()) -> None:
         """Create the table and its schema, unless they exist."""
         if self._recover(table):
@@ -80,53 +102,89 @@ class Warehouse:
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitions}"
         )
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append by column name in one commit. Columns that either side lacks are added or left null."""
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), may_add: Sequence[str] = ()
+    ) -> None:
+        """Append by column name in one commit; columns that ``rows`` lack stay null.
+
+        A column that the table lacks is refused, unless ``may_add`` names it.
+        """
         self.create(table, rows.schema, partition_by)
-        name = self.catalog_name(table)
-        known = {column.lower() for column in self.spark.table(name).columns}
-        if new_columns := [field for field in rows.schema if field.name.lower() not in known]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_definitions(new_columns)})")
+        if new_columns := self._new_columns(table, rows, may_add):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD COLUMNS ({_definitions(new_columns)})")
         self._insert(table, rows, overwrite=False)
 
-    def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def check_append(self, table: str, rows: DataFrame, may_add: Sequence[str] = ()) -> None:
+        """Raise what ``append`` would raise for the names and types of the columns, and change nothing."""
+        if self._recover(table):
+            self._new_columns(table, rows, may_add)
+            self._insert(table, rows.limit(0), overwrite=False)
+
+    def append_new(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        bounds: tuple[int, int] | None = None,
+        may_add: Sequence[str] = (),
+    ) -> None:
         """Append the rows whose ``keys`` the table lacks, so that a repeated or half-done run is completed.
 
-        The first key is a task id. Its range is pushed into the scan, which thereby skips older files.
+        The first key is a task id. Its ``bounds``, which are measured unless they are given, are pushed into the
+        scan, which thereby skips older files.
         """
         stored = self.read(table) if self.exists(table) else None
         if stored is not None and set(keys) <= set(stored.columns):
-            low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+            low, high = bounds or rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
             if low is None:
                 return
             present = stored.where(f"{keys[0]} BETWEEN {low} AND {high}").select(*keys)
             if not present.isEmpty():
                 rows = rows.join(present, list(keys), "left_anti")
-        self.append(table, rows)
+        self.append(table, rows, may_add=may_add)
 
     def replace(self, table: str, rows: DataFrame, keep_backup: bool = False) -> None:
-        """Make ``rows``, which may be computed from the table itself, its whole content.
-
-        They are written under another name and swapped in last, so a failure leaves the table as it was.
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
+        self.replace_all({table: rows}, keep_backup)
+
+    def replace_all(
+        self,
+        contents: Mapping[str, DataFrame],
+        keep_backup: bool = False,
+        before_swap: Callable[[], None] | None = None,
+    ) -> None:
+        """Replace the content of several tables together.
+
+        All rows are written under other names and swapped in last, so a failure leaves every table as it was.
         With ``keep_backup`` the earlier content stays as ``<table>_old``, in place of an older backup.
         """
-        incoming, outgoing, backup = (table + end for end in (_INCOMING_SUFFIX, _OUTGOING_SUFFIX, BACKUP_SUFFIX))
-        self._drop(incoming)
-        self.append(incoming, rows)
-        if had_content := self._recover(table):
-            self._drop(outgoing)
-            self._rename(table, outgoing)
-        self._rename(incoming, table)
-        if had_content and keep_backup:
-            self._drop(backup)
-            self._rename(outgoing, backup)
-        self._drop(outgoing)
+        run_together(self.spark, [partial(self._write_aside, table, rows) for table, rows in contents.items()])
+        if before_swap:
+            before_swap()
+        with ExitStack() as undo:
+            had_content = list(filter(self._recover, contents))
+            moves = [(table, table + _OUTGOING_SUFFIX) for table in had_content]
+            for old_name, new_name in moves + [(table + _INCOMING_SUFFIX, table) for table in contents]:
+                self._rename(old_name, new_name)
+                undo.callback(self._rename, new_name, old_name)
+            undo.pop_all()
+        for table in had_content:
+            if keep_backup:
+                self._recover(table + BACKUP_SUFFIX)
+                self.drop(table + BACKUP_SUFFIX)
+                self._rename(table + _OUTGOING_SUFFIX, table + BACKUP_SUFFIX)
+            self.drop(table + _OUTGOING_SUFFIX)
 
     def restore(self, table: str) -> None:
-        """Undo a ``replace`` that kept a backup. The content that is undone becomes the backup in turn."""
-        if not self.exists(table + BACKUP_SUFFIX):
+        """Swap a table with its backup, by name only. A stop halfway leaves both readable."""
+        backup, aside = table + BACKUP_SUFFIX, table + _SWAPPING_SUFFIX
+        if not (self._recover(table) and self._recover(backup)):
             raise ValueError(f"{table} has no backup")
-        self.replace(table, self.read(table + BACKUP_SUFFIX), keep_backup=True)
+        for old_name, new_name in (table, aside), (backup, table), (aside, backup):
+            self._rename(old_name, new_name)
+
+    def drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
 
     def rewrite_partitions(self, table: str, partitions: Sequence[Row], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions, and drop those for which there is no row."""
@@ -135,14 +193,30 @@ class Warehouse:
         filled = set(rows.select(*partitions[0].asDict()).distinct().collect())
         if filled:
             self.overwrite_partitions(table, rows)
-        if emptied := [partition for partition in partitions if partition not in filled]:
-            specs = ", ".join(f"PARTITION ({_equalities(partition, ', ')})" for partition in emptied)
+        self.drop_partitions(table, [partition for partition in partitions if partition not in filled])
+
+    def drop_partitions(self, table: str, partitions: Sequence[Row]) -> None:
+        if partitions:
+            specs = ", ".join(f"PARTITION ({', '.join(_equalities(partition))})" for partition in partitions)
             self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} DROP IF EXISTS {specs}")
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
         self._insert(table, rows, overwrite=True)
 
+    def _write_aside(self, table: str, rows: DataFrame) -> None:
+        self.drop(table + _INCOMING_SUFFIX)
+        self.append(table + _INCOMING_SUFFIX, rows)
+        if self._recover(table):
+            self.drop(table + _OUTGOING_SUFFIX)
+
+    def _new_columns(self, table: str, rows: DataFrame, may_add: Sequence[str]) -> list[StructField]:
+        known = {column.lower() for column in self.spark.table(self.catalog_name(table)).columns}
+        new_columns = [field for field in rows.schema if field.name.lower() not in known]
+        if unknown := [field.name for field in new_columns if field.name not in may_add]:
+            raise ValueError(f"{table} has no column {', '.join(unknown)}")
+        return new_columns
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         name = self.catalog_name(table)
         given = {column.lower() for column in rows.columns}
@@ -154,7 +228,7 @@ class Warehouse:
         return _catalog_safe(self.prefix + schema)
 
     def _listed_as(self, table: str) -> str | None:
-        names = (table, table + _OUTGOING_SUFFIX)
+        names = (table, table + _OUTGOING_SUFFIX, table.removesuffix(BACKUP_SUFFIX) + _SWAPPING_SUFFIX)
         return next((name for name in names if self.spark.catalog.tableExists(self.catalog_name(name))), None)
 
     def _recover(self, table: str) -> bool:
@@ -167,17 +241,18 @@ class Warehouse:
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} RENAME TO {self.catalog_name(new_name)}")
 
-    def _drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
-
 
 def in_partitions(partitions: Iterable[Row]) -> str:
-    """SQL for whether a row lies in one of the partitions."""
-    return " OR ".join(f"({_equalities(partition, ' AND ')})" for partition in partitions) or "false"
+    """SQL for whether a row lies in one of the partitions: one list of last values for each leading value."""
+    lists: dict[tuple[str, ...], list[str]] = {}
+    for partition in partitions:
+        lists.setdefault((*_equalities(partition)[:-1], partition.__fields__[-1]), []).append(partition[-1])
+    tests = (" AND ".join([*leading, sql.is_in(last, values)]) for (*leading, last), values in lists.items())
+    return " OR ".join(tests) or "false"
 
 
-def _equalities(partition: Row, separator: str) -> str:
-    return separator.join(f"{name} = {sql.literal(value)}" for name, value in partition.asDict().items())
+def _equalities(partition: Row) -> list[str]:
+    return [f"{name} = {sql.literal(value)}" for name, value in partition.asDict().items()]
 
 
 def _definitions(columns: Iterable[StructField]) -> str:

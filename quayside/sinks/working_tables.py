@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quayside.concurrency import run_together
 from quayside.functions import sql
-from quayside.operators.frames import empty_frame
-from quayside.operators.staging import text_rows
-from quayside.operators.steps import STEP
+from quayside.operators.frames import empty_frame, rows_frame
+from quayside.operators.steps import REPORTS, STEP
+from quayside.plans.expression_checks import USABLE, VERDICT_SCHEMA, judge_expressions, settings_in_use
 from quayside.plans.mapping import WORKING_SCHEMA, Mapping, Target
-from quayside.sinks.task_table import LOAD, TaskTable
+from quayside.sinks.task_table import TaskTable
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.deliveries import DELIVERY, LINE, named_fields
 from quayside.sources.tables import SCHEMAS
@@ -30,7 +32,13 @@ _FINDING = (
     "bad_value string, n_rows bigint, first_line_no bigint"
 )
 _MALFORMED = f"{_LINE}, reason string, n_expected int, n_found int, line_text string"
-_BOOKS = {**SCHEMAS, "task_tables": f"{_DELIVERY}, target_table string, kind string, table_path string"}
+_BOOKS = {
+    **SCHEMAS,
+    "task_tables": f"{_DELIVERY}, target_table string, kind string, table_path string",
+    "dropped_files": f"{_DELIVERY}, file_name string",
+    "withdrawals": "task_id bigint, target_table string, n_rows bigint",
+    "unusable_expressions": VERDICT_SCHEMA,
+}
 
 
 class WorkingTables:
@@ -50,24 +58,24 @@ class WorkingTables:
         self.malformed = table("malformed_lines", _MALFORMED)
         self.quarantine = table("quarantined_rows", f"{_STAGED}, reasons array<string>")
 
+    @property
+    def task_tables(self) -> list[TaskTable]:
+        """Every table in which tasks leave rows."""
+        return [table for table in vars(self).values() if isinstance(table, TaskTable)]
+
     def raw_table(self, source: str, task_id: int) -> DataFrame:
         """One delivery's stored records as a table with its own field names."""
         records = self.raw.read().where(f"import_name = {sql.literal(source)} AND task_id = {int(task_id)}")
         sample = records.select("field_names").first()
         return named_fields(records, dict.fromkeys(sample.field_names if sample else ()), keep=["line_no"])
 
-    def staged_table(self, target_name: str) -> TaskTable:
-        """A target's staged rows under named text columns, in the target's own schema."""
-        return TaskTable(self.warehouse, f"{target_name}_staged")
-
     def store_staged(self, owners: DataFrame, staged: DataFrame, mapping: Mapping) -> DataFrame:
         """Replace the staged rows of ``owners`` and return the new ones as read back."""
         return self.staged.replace(owners, with_column_names(staged, mapping)).drop("column_names")
 
-    def store_named_copy(self, owners: DataFrame, staged: DataFrame, target: Target) -> None:
-        """Replace the rows of ``owners`` in the target's ``staged_table``."""
-        rows = text_rows(staged, target, keep=LINE).toDF(*(name_in_copy(each.name) for each in target.columns), *LINE)
-        self.staged_table(target.name).replace(owners, rows)
+    def create_staged_views(self, mapping: Mapping) -> None:
+        """Show each target's stored rows under named text columns, as the view ``<target>_staged``."""
+        run_together(self.warehouse.spark, [partial(self._create_view, each) for each in mapping.staged_targets])
 
     def read_staged(self, mapping: Mapping) -> DataFrame:
         """The stored rows of the mapping's targets. Values staged under other columns raise when they are used."""
@@ -85,6 +93,15 @@ class WorkingTables:
             refusals = refusals.selectExpr("*", f"{sql.NULL_TEXT} AS target_table")
         self.refusals.replace(owners.select(*DELIVERY), refusals)
 
+    def record_unusable_expressions(self, mapping: Mapping) -> None:
+        """Keep the book ``unusable_expressions`` current for the mapping's sources. An import reads those as null."""
+        spark, name = self.warehouse.spark, "unusable_expressions"
+        verdicts = judge_expressions(spark, list(settings_in_use(mapping)), mapping.sources_without_headers)
+        unusable = [row for row in verdicts if row[-2] != USABLE]
+        if unusable or self.warehouse.exists(f"{WORKING_SCHEMA}.{name}"):
+            others = self.book(name).where(f"NOT {sql.is_in('import_name', mapping.source_names)}")
+            self.replace_book(name, others.union(rows_frame(spark, unusable, VERDICT_SCHEMA)))
+
     def book(self, name: str) -> DataFrame:
         """A bookkeeping or mapping table, such as ``task_board``; empty if it was never written."""
         if not self.warehouse.exists(f"{WORKING_SCHEMA}.{name}"):
@@ -99,7 +116,7 @@ class WorkingTables:
         if keys := list(unless_present):
             self.warehouse.append_new(f"{WORKING_SCHEMA}.{name}", rows, keys)
         else:
-            self.warehouse.append(f"{WORKING_SCHEMA}.{name}", rows)
+            self.warehouse.append(f"{WORKING_SCHEMA}.{name}", rows, may_add=rows.columns)
 
     def log_status(self, tasks: DataFrame, status: str) -> None:
         """Append the SQL expression ``status`` for each task to the status log.
@@ -136,10 +153,23 @@ class WorkingTables:
         """List intermediate data for later cleanup."""
         self.append_to_book("task_tables", entries, unless_present=[*DELIVERY, "kind", "table_path"])
 
-
-def name_in_copy(column_name: str) -> str:
-    """A column's name in a ``staged_table``: its own, unless that table needs the name for its bookkeeping."""
-    return f"{column_name}_value" if column_name.lower() in (*LINE, LOAD) else column_name
+    def forget_reports(self, deliveries: DataFrame) -> None:
+        """Take the deliveries' reports off the registry, so that rows which were not checked do not pass for clean."""
+        registry, is_report = self.book("task_tables"), sql.is_in("kind", REPORTS)
+        if self.reports.exists() and not registry.where(is_report).join(deliveries, DELIVERY, "left_semi").isEmpty():
+            kept = registry.where(is_report).join(deliveries, DELIVERY, "left_anti")
+            self.replace_book("task_tables", registry.where(f"NOT {is_report}").unionByName(kept))
+
+    def _create_view(self, target: Target) -> None:
+        """Values are found by the names stored with them, so rows staged under an earlier mapping stay right."""
+        values = "map_from_arrays(from_json(column_names, 'array<string>'), staged_values)"
+        columns = []
+        for name in (column.name for column in target.columns):
+            shown = f"{name}_value" if name.lower() in LINE else name
+            columns.append(f"by_name[{sql.literal(name)}] AS {sql.identifier(shown)}")
+        rows = f"""SELECT *, {values} AS by_name FROM {self.warehouse.catalog_name(self.staged.name)}
+            WHERE target_table = {sql.literal(target.name)}"""
+        self.warehouse.create_view(f"{target.name}_staged", f"SELECT {', '.join(columns + LINE)} FROM ({rows})")
 
 
 def with_column_names(staged: DataFrame, mapping: Mapping) -> DataFrame:

@@ -1,117 +1,167 @@
 """Folders of large text files, laid out as ``import_name=<source>/task_id=<n>/<file>``.
 
-Plain files are read in parallel splits, and files named ``*.gz`` are unpacked as they are read. Several
-files in one task's folder are parts of one delivery, in the order of their names.
+Plain files are read in parallel splits, and each gzip file by one task. Several files in one task's folder are
+parts of one delivery, in the order of their names. A damaged file spoils its own delivery and no other.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import sql
-from quayside.functions.unpacking import CODECS, INVALID_BYTES
+from quayside.functions.unpacking import CODECS, DAMAGED_GZIP, INVALID_BYTES, UNKNOWN_ENCODING
 from quayside.operators.frames import aggregate, empty_frame, union_all
 from quayside.operators.joins import SideTable
-from quayside.plans.mapping import Mapping, Source
-from quayside.scratch import materialize, spilled
-from quayside.sources.deliveries import DELIVERY
+from quayside.plans.mapping import Mapping, mapping_rows
+from quayside.scratch import spilled
+from quayside.sources.deliveries import DELIVERY, LINE, apply_line_steps
 from quayside.sources.uploads import decode_uploads, is_gzip
 
+# Gzip files up to this size are unpacked from memory, and larger ones as they are read.
+WHOLE_GZIP_SETTING = "spark.quayside.wholeGzipBytes"
+DEFAULT_WHOLE_GZIP_BYTES = 128 << 20
+DIFFERENT_HEADERS = "parts have different headers"
+
 _LAYOUT = "import_name string, task_id bigint"
-_SPLIT = [*DELIVERY, "file_name", "split_start"]
+_FILE = [*DELIVERY, "file_name"]
+_SPLIT = [*_FILE, "split_start"]
 BINARY_FILES_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {_LAYOUT}"
+_BROKEN_GZIP = re.compile(r"(?s)FAILED_READ_FILE.*? file (\S+\.gz)\. .*?(EOFException|ZipException|[gG]zip|CRC)")
+
+
+def folder_sources(spark: SparkSession, path: str) -> list[str]:
+    """The names of the sources that have files in the folder."""
+    return sorted(row.import_name for row in mapping_rows(_files(spark, path).select("import_name").distinct()))
 
 
 @contextmanager
-def decode_folder(
-    spark: SparkSession, path: str, encoding: str = "UTF8", source: str | None = None
-) -> Iterator[tuple[DataFrame, list[str]]]:
-    """Read the files of one source, or of all, once for the length of a ``with`` block.
+def decode_folder(spark: SparkSession, path: str, mapping: Mapping) -> Iterator[DataFrame]:
+    """The numbered lines of the files of the mapping's sources, shaped like decoded uploads.
 
-    Gives their numbered lines, shaped like decoded uploads, and the names of their sources.
+    The files are read once, for the length of a ``with`` block. Of the headers of a delivery's parts only the
+    first stays; if they differ, the delivery is unreadable.
     """
-    if encoding not in CODECS:
-        raise ValueError(f"encoding must be one of {', '.join(CODECS)}")
-    text, is_valid = _decoded("value", encoding)
-    scanned = _scan(spark, path).where("true" if source is None else f"import_name = {sql.literal(source)}")
-    positioned = scanned.selectExpr(
-        *_SPLIT,
-        "monotonically_increasing_id() AS position",
-        f"IF({is_valid}, {text}, NULL) AS line_text",
-        f"split_start = 0 AND {is_gzip('binary(value)')} AS looks_packed",
-    )
-    # Stored first, so that the positions within each split are the same for all readers.
-    with spilled(positioned) as lines:
-        # Both lists are parts of the folder listing, which Spark has just held to plan the scan.
-        splits = SideTable.of(
-            _split_offsets(lines),
-            sources="sort_array(collect_set(import_name))",
-            packed_tasks="collect_set(IF(is_packed, task_id, NULL))",
-        )
-        decoded, sources = _numbered(lines, splits), list(splits.facts["sources"])
-        if misnamed := splits.facts["packed_tasks"]:
-            # Spark unpacks by file name, so gzip under another name is read again, whole, as an upload would be.
-            files = spark.read.format("binaryFile").schema(BINARY_FILES_SCHEMA).load(path)
-            uploads = files.where(sql.is_in("task_id", misnamed)).withColumnRenamed("content", "file_bytes")
-            settings = Mapping(tuple(Source(name, encoding=encoding) for name in sources))
-            decoded = union_all([decoded, materialize(decode_uploads(uploads, settings))])
-        yield decoded, sources
-
-
-def _numbered(lines: DataFrame, splits: SideTable) -> DataFrame:
-    """The lines of the readable files, and one row with the ``problem`` for each file with invalid bytes."""
-    readable = splits.narrowed(lambda rows: rows.where("is_readable AND NOT is_packed"))
-    numbered = readable.join_evenly(lines, _SPLIT).selectExpr(
+    is_wanted = sql.is_in("import_name", mapping.source_names)
+    limit = int(spark.conf.get(WHOLE_GZIP_SETTING, str(DEFAULT_WHOLE_GZIP_BYTES)))
+    is_small_gzip = f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size <= {limit}"
+    files = _files(spark, path).where(is_wanted)
+    scanned = _files(spark, path, "text").where(f"{is_wanted} AND NOT ({is_small_gzip})")
+    with ExitStack() as stored:
+        # Lines are stored first, so that the positions within each split are the same for all readers.
+        lines = _read_around_damage(stored, scanned, files, mapping)
+        if not files.where(is_small_gzip).isEmpty():
+            lines = union_all([lines, stored.enter_context(spilled(_unpacked(files.where(is_small_gzip), mapping)))])
+        # Spark unpacks by file name, so gzip under another name is read again. Its paths are part of the folder
+        # listing, which Spark has just held to plan the scan.
+        if misnamed := [row.gzip_path for row in lines.select("gzip_path").dropna().collect()]:
+            again = _unpacked(files.where(sql.is_in("_metadata.file_path", misnamed)), mapping)
+            wrong = SideTable.of(lines.where("gzip_path IS NOT NULL").select(*_FILE))
+            lines = union_all([wrong.join_to(lines, _FILE, "left_anti"), stored.enter_context(spilled(again))])
+        yield _numbered(lines, mapping)
+
+
+def _files(spark: SparkSession, path: str, kind: str = "binaryFile") -> DataFrame:
+    """The folder's whole files or undecoded lines. Only LF ends a line, so that a lone CR stays text."""
+    schema = BINARY_FILES_SCHEMA if kind == "binaryFile" else f"value string, {_LAYOUT}"
+    if {"import_name", "task_id"} <= set((listed := spark.read.format("binaryFile").load(path)).columns):
+        return spark.read.format(kind).schema(schema).load(path, lineSep="\n")
+    if not listed.select("path").isEmpty():
+        raise ValueError(f"files in {path} must lie in import_name=<source>/task_id=<n>/")
+    metadata = "struct<file_path: string, file_name: string, file_size: bigint, file_block_start: bigint>"
+    return empty_frame(spark, f"{schema}, _metadata {metadata}")
+
+
+def _read_around_damage(stored: ExitStack, scanned: DataFrame, files: DataFrame, mapping: Mapping) -> DataFrame:
+    """Store the decoded lines. A large gzip file that breaks the scan is set aside, and the scan is repeated."""
+    broken: list[str] = []
+    while True:
+        is_broken = sql.is_in("regexp_replace(_metadata.file_path, ':/+', ':/')", broken)
+        try:
+            lines = stored.enter_context(spilled(_decoded_lines(scanned.where(f"NOT {is_broken}"), mapping)))
+        except (PySparkException, Py4JJavaError) as error:
+            found = _BROKEN_GZIP.search(str(error))
+            if not found or (path := re.sub(":/+", ":/", found[1])) in broken:
+                raise
+            broken.append(path)
+            continue
+        refused = files.where(is_broken).selectExpr(*DELIVERY, "_metadata.file_name", f"'{DAMAGED_GZIP}' AS problem")
+        return union_all([lines, refused])
+
+
+def _decoded_lines(scanned: DataFrame, mapping: Mapping) -> DataFrame:
+    texts = {source.name: _decoded("value", source.encoding) for source in mapping.sources if source.encoding in CODECS}
+    problem = f"IF({sql.is_in('import_name', texts)}, '{INVALID_BYTES}', '{UNKNOWN_ENCODING}')"
+    return scanned.selectExpr(
         *DELIVERY,
-        "position + shift AS line_no",
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        f"{sql.switch('import_name', texts, sql.NULL_TEXT)} AS line_text",
+        f"IF(line_text IS NULL, {problem}, NULL) AS problem",
+        f"IF(split_start = 0 AND {is_gzip('binary(value)')}, _metadata.file_path, NULL) AS gzip_path",
+    ).selectExpr(
+        "* EXCEPT (line_text)",
         "IF(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text) AS line_text",
     )
-    unreadable = splits.frame.where("NOT is_readable AND NOT is_packed").select(*DELIVERY).distinct()
-    return union_all([numbered, unreadable.selectExpr("*", f"{sql.literal(INVALID_BYTES)} AS problem")])
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """The undecoded lines with their split. Only LF ends a line, so that a lone CR stays text."""
-    try:
-        files = spark.read.schema(f"value string, {_LAYOUT}").text(path, lineSep="\n")
-    except AnalysisException as error:
-        if not spark.read.text(path).isEmpty():
-            raise ValueError(f"files in {path} must lie in import_name=<source>/task_id=<n>/") from error
-        return empty_frame(spark, f"value string, {_LAYOUT}, file_name string, split_start long")
-    return files.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start AS split_start")
-
-
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """Per split, the ``shift`` from a line's position to its number, and the verdicts on its whole file."""
-    splits = aggregate(
-        lines,
-        _SPLIT,
-        n_lines="count(*)",
-        first_position="min(position)",
-        is_readable="count(line_text) = count(*)",
-        is_packed="min_by(looks_packed, position)",
+
+
+def _unpacked(files: DataFrame, mapping: Mapping) -> DataFrame:
+    uploads = files.selectExpr(*DELIVERY, "_metadata.file_name", "content AS file_bytes")
+    lines = decode_uploads(uploads, mapping, keep=_FILE)
+    return lines.selectExpr(*_FILE, "0L AS split_start", "line_no AS position", "line_text", "problem")
+
+
+def _numbered(lines: DataFrame, mapping: Mapping) -> DataFrame:
+    """The lines of the readable deliveries, and one row with the ``problem`` for each other one."""
+    with_headers = sql.is_in("import_name", (source.name for source in mapping.sources if source.has_headers))
+    splits = aggregate(lines, _SPLIT, n_lines="count(*)", first_position="min(position)", problem="max(problem)")
+    delivery = "PARTITION BY task_id, import_name"
+    splits = splits.selectExpr(
+        *_SPLIT,
+        f"sum(n_lines) OVER ({delivery} ORDER BY file_name, split_start) - n_lines - first_position + 1 AS shift",
+        f"max(problem) OVER ({delivery}) AS problem",
+        f"{with_headers} AND min(file_name) OVER ({delivery}) <> max(file_name) OVER ({delivery}) AS repeats_header",
+        "bigint(NULL) AS header_position",
     )
-    file = "PARTITION BY task_id, import_name"
-    return splits.selectExpr(
+    splits = SideTable.of(splits, repeats_header="bool_or(repeats_header)")
+    if splits.facts["repeats_header"]:
+        splits = SideTable.of(_with_repeated_headers(splits, lines, mapping))
+    readable = splits.narrowed(lambda rows: rows.where("problem IS NULL")).join_evenly(lines.drop("problem"), _SPLIT)
+    numbered = readable.where("NOT position <=> header_position").selectExpr("*", "position + shift AS line_no")
+    unreadable = splits.frame.select(*DELIVERY, "problem").dropna().distinct()
+    return union_all([numbered.select(*LINE, "line_text"), unreadable])
+
+
+def _with_repeated_headers(splits: SideTable, lines: DataFrame, mapping: Mapping) -> DataFrame:
+    """Set ``header_position`` in each split with the header of a later part, or ``problem`` if headers differ."""
+    in_parts = splits.narrowed(lambda rows: rows.where("repeats_header")).join_evenly(lines, _SPLIT, "left_semi")
+    prepared = apply_line_steps(in_parts, mapping).where("NOT dropped")
+    heads = aggregate(prepared, _FILE, head="min(struct(file_name, split_start, position, line_text))")
+    delivery = "OVER (PARTITION BY task_id, import_name)"
+    differ = f"min(head.line_text) {delivery} <> max(head.line_text) {delivery}"
+    is_repeat = f"head > min(head) {delivery} AND head.split_start = split_start"
+    return splits.frame.join(heads, _FILE, "left").selectExpr(
         *_SPLIT,
-        f"sum(n_lines) OVER ({file} ORDER BY file_name, split_start) - n_lines - first_position + 1 AS shift",
-        f"bool_and(is_readable) OVER ({file}) AS is_readable",
-        f"bool_or(is_packed) OVER ({file}) AS is_packed",
+        "shift",
+        f"coalesce(problem, IF({differ}, '{DIFFERENT_HEADERS}', NULL)) AS problem",
+        f"IF({is_repeat}, head.position, NULL) AS header_position",
     )
 
 
-def _decoded(raw: str, encoding: str) -> tuple[str, str]:
-    """SQL for the text of undecoded bytes, and for whether they are valid in the encoding."""
+def _decoded(raw: str, encoding: str) -> str:
+    """SQL for the text of undecoded bytes, or null if they are not valid in the encoding."""
     if encoding == "UTF8":
-        return raw, f"is_valid_utf8({raw})"
+        return f"IF(is_valid_utf8({raw}), {raw}, NULL)"
     as_latin = f"decode(binary({raw}), 'ISO-8859-1')"
     meanings = {chr(byte): bytes([byte]).decode(CODECS[encoding], "ignore") for byte in range(256)}
     moved = {latin: meant for latin, meant in meanings.items() if meant not in (latin, "")}
     unassigned = "".join(latin for latin, meant in meanings.items() if not meant)
     translated = f"translate({as_latin}, {sql.literal(''.join(moved))}, {sql.literal(''.join(moved.values()))})"
     is_valid = f"NOT {as_latin} RLIKE {sql.literal(f'[{unassigned}]')}" if unassigned else "true"
-    return translated if moved else as_latin, is_valid
+    return f"IF({is_valid}, {translated if moved else as_latin}, NULL)"

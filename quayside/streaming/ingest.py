@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.concurrency import run_together
 from quayside.functions import sql
 from quayside.operators.checks import STAGED_ROW, bad_rows
-from quayside.operators.joins import SideTable
+from quayside.operators.frames import aggregate
+from quayside.operators.joins import SideTable, rows_of_tasks
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage, typed_rows
 from quayside.plans.mapping import Mapping, Target
 from quayside.scratch import materialize
-from quayside.sinks.keyed_table import KeyedTable, by_hash
+from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables, with_column_names
 from quayside.sources.deliveries import DELIVERY, standalone_records
@@ -26,22 +27,40 @@ from quayside.workflows.loading import open_uploads
 from quayside.workflows.publishing import Batch, publish_castable
 
 STAGED_SCHEMA = "task_id bigint, import_name string, line_no bigint, staged_values array<string>, target_table string"
+SECOND_FILE = "the task already has a file"
+
+_FILE = [*DELIVERY, "file_name"]
 
 
 def watch_folder(spark: SparkSession, path: str, batch_files: int = 100_000) -> DataFrame:
     """A stream of the files dropped into ``<path>/import_name=<source>/task_id=<n>/``, shaped like uploads."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES_SCHEMA).option("maxFilesPerTrigger", batch_files)
-    return reader.load(path).selectExpr(*DELIVERY, "content AS file_bytes")
+    file_name = "substring_index(path, '/', -1) AS file_name"
+    return reader.load(path).selectExpr(*DELIVERY, file_name, "content AS file_bytes")
 
 
 def publish_files(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping, run: StreamRun) -> StreamingQuery:
-    """Append the typed rows of each arriving file to its targets, once, and record what is refused."""
+    """Append the typed rows of each arriving file to its targets, once, and record what is refused.
+
+    A task is one file: the first to arrive, or by name within a batch. Any further file is refused by its name.
+    """
+    working = WorkingTables(warehouse)
 
     def publish(arrived: DataFrame) -> None:
+        names = materialize(arrived.select(*_FILE))
+        first = aggregate(names, ["task_id"], file="min(struct(import_name, file_name))").select("task_id", "file.*")
+        working.append_to_book("dropped_files", first, unless_present=["task_id"])
+        accepted = rows_of_tasks(working.book("dropped_files"), names.select("task_id"))
+        surplus = SideTable.of(names.join(accepted, _FILE, "left_anti"))
+        if not surplus.is_empty:
+            arrived = surplus.join_evenly(arrived, _FILE, "left_anti")
         unknown = arrived.where(f"NOT {sql.is_in('import_name', mapping.source_names)}")
         with open_uploads(arrived, mapping) as files, Batch.of(files.deliveries) as batch:
             refused = files.unreadable.union(unknown.selectExpr(*DELIVERY, "'unknown source'"))
             publish_castable(warehouse, batch, also_refused=refused)
+        if not surplus.is_empty:
+            refused = surplus.frame.selectExpr(*DELIVERY, f"concat(file_name, ': {SECOND_FILE}') AS reason")
+            working.refusals.replace(refused, refused.selectExpr("*", f"{sql.NULL_TEXT} AS target_table"))
 
     return run.for_each_batch(uploads, publish)
 
@@ -53,9 +72,9 @@ def stage_lines(lines: DataFrame, mapping: Mapping, folder: str, run: StreamRun)
     return run.start(lines.sparkSession, writer)
 
 
-def current_rows_table(warehouse: Warehouse, target: Target, keys: Sequence[str], n_buckets: int = 8) -> KeyedTable:
+def current_rows_table(warehouse: Warehouse, target: Target, keys: Sequence[str]) -> KeyedTable:
     """The table in which ``upsert_valid_rows`` keeps the newest typed row of each key."""
-    return KeyedTable(warehouse, target.name, keys, ["task_id", "line_no"], by_hash(keys, n_buckets))
+    return KeyedTable(warehouse, target.name, keys, ["task_id", "line_no"])
 
 
 def upsert_valid_rows(

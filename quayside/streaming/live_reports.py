@@ -17,7 +17,7 @@ from quayside.operators.lookups import Published, PublishedKeys, lookup_cells, t
 from quayside.operators.staging import stage
 from quayside.operators.tasks import UPDATE_ORDER
 from quayside.plans.mapping import WORKING_SCHEMA, Mapping
-from quayside.sinks.keyed_table import BY_TASK_RANGE, KeyedTable, by_hash
+from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.deliveries import DELIVERY, standalone_records
 from quayside.streaming.queries import StreamRun
@@ -25,18 +25,17 @@ from quayside.streaming.queries import StreamRun
 _FINDING = ["target_table", "target_column", "bad_value"]
 
 
-def regex_report_table(warehouse: Warehouse, n_buckets: int = 8) -> KeyedTable:
-    name = f"{WORKING_SCHEMA}.live_regex_report"
-    return KeyedTable(warehouse, name, _FINDING, ["n_rows"], by_hash(_FINDING, n_buckets))
+def regex_report_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, f"{WORKING_SCHEMA}.live_regex_report", _FINDING, ["n_rows"])
 
 
 def lookup_report_table(warehouse: Warehouse) -> KeyedTable:
     name = f"{WORKING_SCHEMA}.live_lookup_report"
-    return KeyedTable(warehouse, name, [*DELIVERY, *_FINDING], ["is_found", "n_rows"], BY_TASK_RANGE)
+    return KeyedTable(warehouse, name, [*DELIVERY, *_FINDING], ["is_found", "n_rows"], deleted_when="is_found")
 
 
 def status_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, f"{WORKING_SCHEMA}.live_status", ["task_id"], UPDATE_ORDER, BY_TASK_RANGE)
+    return KeyedTable(warehouse, f"{WORKING_SCHEMA}.live_status", ["task_id"], UPDATE_ORDER)
 
 
 def follow_regex_violations(
@@ -69,7 +68,7 @@ def follow_lookup_misses(
         return values.selectExpr(*DELIVERY, *cells.names(), "value AS bad_value", "n_rows", f"{is_found} AS is_found")
 
     def update(changed: DataFrame) -> None:
-        table.upsert(as_report(keys.flag_unknown(changed, admitted), "NOT is_unknown"), delete_when="is_found")
+        table.upsert(as_report(keys.flag_unknown(changed, admitted), "NOT is_unknown"))
 
     table.create(as_report(totals, "false"))
     return run.for_each_batch(totals, update)

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from quayside.functions import status
+from quayside.functions import sql, status
 from quayside.operators.checks import STAGED_TABLE
+from quayside.operators.foreign_keys import refused_keys
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import SideTable
 from quayside.operators.lookups import Published, check_foreign_keys
 from quayside.operators.staging import with_targets
-from quayside.operators.steps import FILL, RECREATE, SET_FK, STAGED, pending_steps
+from quayside.operators.steps import FILL, RECREATE, SET_FK, STAGED, STEP, Tasks, pending_steps
 from quayside.operators.tasks import current_tasks
 from quayside.plans.mapping import Mapping
-from quayside.scratch import materialize
+from quayside.scratch import materialize, measure
 from quayside.sinks.targets import append_targets
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.deliveries import DELIVERY, MALFORMED
-from quayside.workflows.publishing import Batch, recreate_targets, rows_without_reason
+from quayside.workflows.publishing import Batch, recreate_from, rows_without_reason
 
 
 def run_waiting_steps(
-    warehouse: Warehouse, mapping: Mapping, step_name: str, target_pattern: str = "%", task_id: int | None = None
+    warehouse: Warehouse, mapping: Mapping, step_name: str, target_pattern: str = "%", task_id: Tasks = None
 ) -> DataFrame:
     """``run_steps`` on what earlier imports have staged, with the warehouse's own tables for lookups."""
     working = WorkingTables(warehouse)
     pending = pending_steps(working.book("task_steps"), step_name, target_pattern, task_id)
-    batch = _stored_batch(working, mapping, pending)
+    batch = stored_batch(working, mapping, pending)
     published = warehouse.read_existing(batch.mapping.lookup_tables)
     return run_steps(warehouse, batch, step_name, target_pattern, task_id, published)
 
@@ -37,7 +40,7 @@ def run_steps(
     batch: Batch,
     step_name: str,
     target_pattern: str = "%",
-    task_id: int | None = None,
+    task_id: Tasks = None,
     published: Published | None = None,
 ) -> DataFrame:
     """Run the pending steps of one kind whose target matches a LIKE pattern, for one task or all.
@@ -77,7 +80,7 @@ def run_steps(
         targets = batch.mapping.only_targets(steps.facts["targets"]).staged_targets
         append_targets(warehouse, batch.rows, targets, rows_without_reason(steps))
     elif step_name == RECREATE:
-        recreate_targets(warehouse, batch, succeeding)
+        recreate_from(warehouse, batch, succeeding)
     working.complete_steps(succeeding)
     return outcomes
 
@@ -90,8 +93,34 @@ def set_foreign_keys(warehouse: Warehouse, batch: Batch, published: Published) -
     return keys
 
 
-def _stored_batch(working: WorkingTables, mapping: Mapping, steps: DataFrame) -> Batch:
-    """The stored staged rows, corrections included, of the tasks that have all the rows that ``steps`` need.
+def set_published_keys(
+    warehouse: Warehouse, mapping: Mapping, target_pattern: str = "%", task_id: Tasks = None
+) -> DataFrame:
+    """Run the pending ``set_fk`` steps on the published tables, as they are after the recreates and fills.
+
+    Returns each step's sorted ``refused_columns``. Only a step without any is completed, and no row is changed.
+    """
+    working = WorkingTables(warehouse)
+    pending = pending_steps(working.book("task_steps"), SET_FK, target_pattern, task_id)
+    is_mapped = sql.is_in("target_table", (target.name for target in mapping.staged_targets))
+    pending, facts = measure(pending.where(is_mapped), targets="collect_set(target_table)")
+    mapping = mapping.only_targets(facts["targets"])
+    tables = warehouse.read_existing({*facts["targets"], *mapping.lookup_tables})
+    refused = refused_keys(warehouse.spark, mapping.targets, tables)
+    refused = SideTable.of(aggregate(refused, ["target_table"], names="sort_array(collect_list(target_column))"))
+    sources = {each.name: sql.literal(each.source) for each in mapping.targets}
+    source = sql.switch("target_table", sources, sql.NULL_TEXT)
+    steps = refused.join_to(pending, ["target_table"], "left").selectExpr(
+        *STEP, f"{source} AS import_name", f"coalesce(names, {sql.array([])}) AS refused_columns"
+    )
+    working.complete_steps(steps.where("size(refused_columns) = 0"))
+    return steps.select("task_id", "target_table", "refused_columns")
+
+
+def stored_batch(
+    working: WorkingTables, mapping: Mapping, steps: DataFrame, statuses: Sequence[str] = (status.STAGED,)
+) -> Batch:
+    """The stored staged rows, corrections included, of the tasks in ``statuses`` that have all that ``steps`` need.
 
     A cleanup, or a second import that was refused or stopped, leaves steps behind whose rows are gone.
     Running those would publish an empty table.
@@ -99,9 +128,8 @@ def _stored_batch(working: WorkingTables, mapping: Mapping, steps: DataFrame) ->
     staged_table = ["task_id", "target_table"]
     registered = working.book("task_tables").where(f"kind = '{STAGED}'")
     cleaned = steps.join(registered, staged_table, "left_anti")
-    finished = current_tasks(working.book("task_board"), working.book("task_updates")).where(
-        f"status = '{status.STAGED}'"
-    )
+    tasks = current_tasks(working.book("task_board"), working.book("task_updates"))
+    finished = tasks.where(sql.is_in("status", statuses))
     ready = (
         registered.join(steps, staged_table, "left_semi")
         .join(finished, "task_id", "left_semi")

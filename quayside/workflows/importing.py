@@ -15,14 +15,14 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import rows_of_tasks, skew_safe_join
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage, stage_table, with_targets
-from quayside.operators.steps import publish_steps, registry_entries, step_names
+from quayside.operators.steps import RAW, REPORTS, STAGED, publish_steps, registry_entries, step_names
 from quayside.operators.tasks import highest_task_id, interrupted_tasks
 from quayside.plans.mapping import Mapping
 from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse, split_name
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.deliveries import DELIVERY, MALFORMED, Deliveries, spread_lines
-from quayside.sources.folders import decode_folder
+from quayside.sources.folders import decode_folder, folder_sources
 from quayside.sources.whole_files import OpenFiles, open_files
 from quayside.workflows.loading import open_uploads
 
@@ -30,9 +30,12 @@ _COUNTS = ("n_staged", "n_regex", "n_lookup")
 
 
 def import_lines(
-    warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published, source: str | None = None
+    warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published | None, source: str | None = None
 ) -> DataFrame:
-    """Import the deliveries in stored lines, of one source or all. Returns a row per delivery and target."""
+    """Import the deliveries in stored lines, of one source or all. Returns a row per delivery and target.
+
+    If ``published`` is None, nothing is checked and no report is registered.
+    """
     deliveries = Deliveries.of(lines, mapping if source is None else mapping.of_source(source))
     tasks = deliveries.summary.selectExpr(*DELIVERY, f"IF(well_formed, NULL, '{MALFORMED}') AS reason")
     _, totals = _import(WorkingTables(warehouse), tasks, deliveries, published)
@@ -58,19 +61,25 @@ def import_uploads(warehouse: Warehouse, uploads: DataFrame, mapping: Mapping, p
     known = uploads.where(sql.is_in("import_name", mapping.source_names))
     WorkingTables(warehouse).log_status(known, sql.literal(status.PREPARING))
     with open_uploads(known, mapping) as files:
-        return _import_open_files(warehouse, files, known.select(*DELIVERY), mapping, published)
+        tasks, totals = _import_open_files(warehouse, files, known.select(*DELIVERY), mapping, published)
+    counts = {count: f"coalesce(sum({count}), 0)" for count in ("n_records", *_COUNTS)}
+    return aggregate(union_all([tasks, totals]), DELIVERY, outcome="max(outcome)", **counts)
 
 
-def import_folder(warehouse: Warehouse, mapping: Mapping, published: Published, source: str, path: str) -> DataFrame:
-    """Import a source's files under ``<path>/import_name=<source>/task_id=<n>/``. Returns a row per task.
+def import_folder(
+    warehouse: Warehouse, mapping: Mapping, published: Published, source: str | None, path: str
+) -> DataFrame:
+    """Import the files of one source, or of all, under ``<path>/import_name=<source>/task_id=<n>/``.
 
     This is the way in for large files: they are read in parallel splits, while an upload is read by one task.
+    Returns a row per task and target.
     """
-    with (
-        decode_folder(warehouse.spark, path, mapping.source(source).encoding, source) as (decoded, _),
-        open_files(decoded, mapping.only([source])) as files,
-    ):
-        return _import_open_files(warehouse, files, files.keys, mapping, published)
+    mapping = mapping.only(folder_sources(warehouse.spark, path)) if source is None else mapping.of_source(source)
+    with decode_folder(warehouse.spark, path, mapping) as decoded, open_files(decoded, mapping) as files:
+        tasks, totals = _import_open_files(warehouse, files, files.keys, mapping, published)
+    counts = (f"coalesce({count}, 0) AS {count}" for count in ("n_records", *_COUNTS))
+    per_target = with_targets(tasks, mapping.staged_targets).join(totals, STAGED_TABLE, "left")
+    return per_target.selectExpr("task_id", "target_table", "import_name", "outcome", *counts)
 
 
 def import_files(
@@ -120,13 +129,13 @@ def restage(
 ) -> DataFrame:
     """Stage ``records``, by default the stored raw ones, in place of what ``tasks`` had; return the staged rows.
 
-    Each target also gets a table ``<target>_staged`` with named text columns, for people to query.
+    The view ``<target>_staged`` shows each target's rows under named text columns, for people to query.
     """
     working = WorkingTables(warehouse)
     if records is None:
         records = working.raw.read().where(sql.is_in("import_name", mapping.source_names))
     owners = (records if tasks is None else tasks).select(*DELIVERY)
-    return _store_with_copies(working, owners, stage(records, mapping), mapping)
+    return _store_registered(working, owners, stage(records, mapping), mapping)
 
 
 def restage_table(
@@ -135,19 +144,27 @@ def restage_table(
     """As ``restage``, for a raw table of one source with ``task_id``, ``line_no`` and named ``fields``."""
     owners = raw.selectExpr("task_id", f"{sql.literal(source)} AS import_name")
     staged = stage_table(raw, mapping, source, fields)
-    return _store_with_copies(WorkingTables(warehouse), owners, staged, mapping.only([source]))
+    return _store_registered(WorkingTables(warehouse), owners, staged, mapping.only([source]))
 
 
-def _store_with_copies(working: WorkingTables, owners: DataFrame, staged: DataFrame, mapping: Mapping) -> DataFrame:
-    stored = working.store_staged(owners, staged, mapping)
-    copies = [partial(working.store_named_copy, owners, stored, target) for target in mapping.staged_targets]
-    run_together(stored.sparkSession, copies)
+def _store_registered(working: WorkingTables, owners: DataFrame, staged: DataFrame, mapping: Mapping) -> DataFrame:
+    owners = materialize(owners.distinct())
+    stored, *_ = run_together(
+        owners.sparkSession,
+        [
+            partial(working.store_staged, owners, staged, mapping),
+            partial(working.register_tables, registry_entries(with_targets(owners, mapping.staged_targets), [STAGED])),
+            partial(working.record_unusable_expressions, mapping),
+        ],
+    )
+    working.create_staged_views(mapping)
     return stored
 
 
 def _import_open_files(
     warehouse: Warehouse, files: OpenFiles, owners: DataFrame, mapping: Mapping, published: Published
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Returns the ``outcome`` and ``n_records`` of each task, and the totals of each staged table."""
     working = WorkingTables(warehouse)
     tasks = materialize(owners.join(files.refusals(), DELIVERY, "left"))
     kept_lines = files.lines.where(sql.is_in("import_name", mapping.sources_in_debug_mode))
@@ -158,13 +175,9 @@ def _import_open_files(
             partial(working.decoded_lines.replace, tasks.select(*DELIVERY), kept_lines),
         ],
     )
-    return aggregate(
-        union_all([tasks, aggregate(raw, DELIVERY, n_records="count(*)"), totals]),
-        DELIVERY,
-        outcome=f"""CASE WHEN max(reason) IS NULL THEN 'staged'
-                         WHEN max(reason) = '{MALFORMED}' THEN 'rejected' ELSE 'unreadable' END""",
-        **{count: f"coalesce(sum({count}), 0)" for count in ("n_records", *_COUNTS)},
-    )
+    outcome = f"IF(reason IS NULL, 'staged', IF(reason = '{MALFORMED}', 'rejected', 'unreadable'))"
+    sized = tasks.join(aggregate(raw, DELIVERY, n_records="count(*)"), DELIVERY, "left")
+    return sized.selectExpr(*DELIVERY, f"{outcome} AS outcome", "n_records"), totals
 
 
 def _import(
@@ -173,21 +186,22 @@ def _import(
     """Replace all output of ``tasks``, which fail if they have a ``reason``. Returns raw records and totals.
 
     Tasks and intermediate data are registered first and the final status is logged last, so a stop at any
-    point leaves tasks that can be found, resumed and cleaned up.
+    point leaves tasks that can be found, resumed and cleaned up. Reports are registered only once they are stored.
     """
     spark, mapping = tasks.sparkSession, deliveries.mapping
     owners, accepted = tasks.select(*DELIVERY), tasks.where("reason IS NULL").select(*DELIVERY)
     for schema in {split_name(target.name)[0] for target in mapping.targets}:
         working.warehouse.ensure_schema(schema)
     tables = union_all([accepted, with_targets(accepted, mapping.staged_targets)])
+    working.forget_reports(owners)
     run_together(
         spark,
         [
             partial(working.register_tasks, owners),
-            partial(working.register_tables, registry_entries(tables)),
+            partial(working.register_tables, registry_entries(tables, [RAW, STAGED])),
             partial(working.log_status, accepted, sql.literal(status.LOADING)),
             partial(working.record_refusals, owners, tasks.dropna(subset="reason")),
-            *(partial(working.staged_table(target.name).delete, owners) for target in mapping.staged_targets),
+            partial(working.record_unusable_expressions, mapping),
         ],
     )
 
@@ -197,12 +211,15 @@ def _import(
         findings = working.reports.read().limit(0)
     else:
         findings = bad_values(spread_lines(staged), mapping, REPORTED_CHECKS, published)
-    report, _ = run_together(
+    report, *_ = run_together(
         spark,
         [
             partial(working.reports.replace, owners, findings),
             partial(working.register_steps, publish_steps(accepted, mapping)),
+            partial(working.create_staged_views, mapping),
         ],
     )
+    if published is not None:
+        working.register_tables(registry_entries(tables, REPORTS))
     working.log_status(tasks, status.error_or("reason", status.STAGED))
     return raw, table_totals(staged, report)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quayside.concurrency import run_together
+from quayside.functions.unpacking import CODECS
 from quayside.operators.frames import aggregate
 from quayside.operators.ordering import number_rows
 from quayside.operators.routing import route
@@ -18,7 +20,7 @@ from quayside.scratch import materialize, spilled
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import UNROUTED, WorkingTables
 from quayside.sources.deliveries import DELIVERY, Deliveries, named_fields, whole_line_records
-from quayside.sources.folders import decode_folder
+from quayside.sources.folders import decode_folder, folder_sources
 from quayside.sources.uploads import decode_uploads
 from quayside.sources.whole_files import OpenFiles, open_files, split_decoded
 
@@ -97,10 +99,9 @@ def load_delimited_folder(
     """Store the records of each file in a folder, all or nothing, and return them with named text columns."""
     if delimiter in WHOLE_LINE_DELIMITERS:
         raise ValueError("files without a delimiter are loaded by load_line_folder")
-    with decode_folder(warehouse.spark, path, encoding) as (decoded, names):
-        mapping = Mapping(tuple(Source(name, delimiter, has_headers, encoding) for name in names))
-        with open_files(decoded, mapping) as files:
-            records = _store_whole_files(warehouse, files, files.keys)
+    mapping = _sources_like(Source("", delimiter, has_headers, encoding), warehouse, path)
+    with decode_folder(warehouse.spark, path, mapping) as decoded, open_files(decoded, mapping) as files:
+        records = _store_whole_files(warehouse, files, files.keys)
     fields = files.deliveries.well_formed().summary.selectExpr("posexplode(field_names) AS (at, name)")
     in_order = sorted(mapping_rows(aggregate(fields, ["name"], at="min(at)").select("at", "name")))
     return named_fields(records, [field.name for field in in_order], keep=[*DELIVERY, "record_no"])
@@ -108,13 +109,20 @@ def load_delimited_folder(
 
 def load_line_folder(warehouse: Warehouse, path: str, encoding: str = "UTF8") -> DataFrame:
     """Store each line of the files in a folder as a record, and return the lines as ``c0``."""
-    working = WorkingTables(warehouse)
-    with decode_folder(warehouse.spark, path, encoding) as (decoded, _):
+    working, mapping = WorkingTables(warehouse), _sources_like(Source("", encoding=encoding), warehouse, path)
+    with decode_folder(warehouse.spark, path, mapping) as decoded:
         lines, unreadable = split_decoded(decoded)
         working.record_refusals(decoded, unreadable)
         return named_fields(working.raw.replace(decoded.select(*DELIVERY), whole_line_records(lines)), ["c0"])
 
 
+def _sources_like(settings: Source, warehouse: Warehouse, path: str) -> Mapping:
+    """All sources of a folder, under the same settings."""
+    if settings.encoding not in CODECS:
+        raise ValueError(f"encoding must be one of {', '.join(CODECS)}")
+    return Mapping(tuple(replace(settings, name=name) for name in folder_sources(warehouse.spark, path)))
+
+
 def _store_whole_files(warehouse: Warehouse, files: OpenFiles, owners: DataFrame) -> DataFrame:
     working = WorkingTables(warehouse)
     stored, _ = run_together(

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import sql
-from quayside.operators.frames import aggregate
+from quayside.functions import sql, status
+from quayside.operators.frames import aggregate, union_all
 from quayside.operators.lookups import Published
 from quayside.plans.mapping import Mapping, mapping_rows
 from quayside.plans.timers import due_sources, restart_timers
+from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
-from quayside.sources.deliveries import Deliveries
-from quayside.workflows.publishing import Batch, publish_gated
+from quayside.sources.deliveries import DELIVERY, Deliveries
+from quayside.workflows.publishing import JOB_ERRORS, Batch, publish_gated
+
+log = logging.getLogger(__name__)
 
 
 def store_sources(warehouse: Warehouse, sources: DataFrame) -> None:
@@ -27,28 +31,35 @@ def store_sources(warehouse: Warehouse, sources: DataFrame) -> None:
     working.replace_book("import_source", merged.withColumn("last_update", latest).drop("last_run"))
 
 
-def run_due_imports(
+def publish_due_deliveries(
     warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published, now: datetime
-) -> DataFrame:
+) -> tuple[list[str], DataFrame]:
     """Publish the clean deliveries of the stored sources that are due at ``now``, then restart their timers.
 
     Timers move last and appends skip what is already there, so a stopped run can simply be started again.
-    Returns one row per source.
+    Deliveries with findings are held for ``repair``. Returns the due sources and each delivery's outcome.
     """
     working = WorkingTables(warehouse)
     sources = working.book("import_source")
     due = [row.import_name for row in mapping_rows(due_sources(sources, now))]
-    with Batch.of(Deliveries.of(lines, mapping.only(due))) as batch:
-        outcomes = publish_gated(warehouse, batch, published)
+    outcomes = _publish_sources(warehouse, lines, mapping.only(due), published)
     working.replace_book("import_source", restart_timers(sources, due, now))
+    return due, outcomes
 
+
+def run_due_imports(
+    warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published, now: datetime
+) -> DataFrame:
+    """``publish_due_deliveries``, summed up in one row per source."""
+    due, outcomes = publish_due_deliveries(warehouse, lines, mapping, published, now)
     counts = {
         "n_completed": "count_if(outcome = 'published')",
         "n_failed": "count_if(outcome <> 'published')",
         "n_published": "sum(n_published)",
     }
     return (
-        working.book("import_source")
+        WorkingTables(warehouse)
+        .book("import_source")
         .join(aggregate(outcomes, ["import_name"], **counts), "import_name", "left")
         .selectExpr(
             "import_name",
@@ -57,3 +68,19 @@ def run_due_imports(
             "last_update",
         )
     )
+
+
+def _publish_sources(warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
+    """All sources share one job. If that fails, each is tried alone, so that a failing one stops no other."""
+    try:
+        with Batch.of(Deliveries.of(lines, mapping)) as batch:
+            return publish_gated(warehouse, batch, published, keep_held=True)
+    except JOB_ERRORS:
+        log.exception("could not import %s", ", ".join(mapping.source_names))
+    if len(mapping.sources) > 1:
+        alone = (mapping.only([name]) for name in mapping.source_names)
+        return union_all([_publish_sources(warehouse, lines, each, published) for each in alone])
+    tasks = lines.where(sql.is_in("import_name", mapping.source_names)).select(*DELIVERY).distinct()
+    failed = materialize(tasks.selectExpr("*", "'import_error' AS outcome", "0L AS n_published"))
+    WorkingTables(warehouse).log_status(failed, status.error_or("outcome", status.COMPLETED))
+    return failed

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,19 +26,23 @@ from quayside.operators.checks import (
     table_totals,
 )
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import SideTable
+from quayside.operators.joins import SideTable, rows_of_tasks
 from quayside.operators.lookups import Published
 from quayside.operators.staging import stage_deliveries, typed_rows, with_targets
-from quayside.operators.steps import FILL, RECREATE, STEP
+from quayside.operators.steps import FILL, RECREATE, REPORTS, STAGED, STEP, publish_steps, registry_entries
 from quayside.plans.mapping import Mapping, Target, mapping_rows
 from quayside.scratch import materialize, spilled
-from quayside.sinks.targets import RowChoice, append_target, append_targets, merge_target, recreate_target
+from quayside.sinks.targets import RowChoice, append_targets, merge_target, recreate_targets
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables, with_column_names
 from quayside.sources.deliveries import DELIVERY, MALFORMED, Deliveries
+from quayside.workflows.withdrawal import withdraw_tasks
 
 log = logging.getLogger(__name__)
 
+# What Spark and the warehouse raise for a job or a write that fails.
+JOB_ERRORS = (PySparkException, Py4JJavaError, ValueError)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -75,6 +79,12 @@ class Batch:
             )
         )
 
+    @cached_property
+    def usable_deliveries(self) -> DataFrame:
+        """The deliveries without a malformed line, and without a cast failure in any target."""
+        failures = bad_values(self.rows, self.mapping, [CAST]).select(*DELIVERY).distinct()
+        return materialize(self.deliveries.where("well_formed").join(failures, DELIVERY, "left_anti").select(*DELIVERY))
+
 
 def rows_without_reason(verdicts: SideTable) -> RowChoice:
     """Lets through the rows of the staged tables whose verdict has no ``reason`` against them."""
@@ -92,22 +102,38 @@ def publish_castable(warehouse: Warehouse, batch: Batch, also_refused: DataFrame
     run_together(
         warehouse.spark,
         [
-            partial(append_targets, warehouse, batch.rows, batch.mapping.staged_targets, _rows_of(steps)),
+            partial(_fill, warehouse, batch, batch.mapping, steps),
             partial(working.record_refusals, verdicts, verdicts.dropna(subset="reason")),
+            partial(working.record_unusable_expressions, batch.mapping),
         ],
     )
     working.complete_steps(steps.frame)
 
 
-def publish_gated(warehouse: Warehouse, batch: Batch, published: Published) -> DataFrame:
+def publish_whole_deliveries(warehouse: Warehouse, batch: Batch) -> None:
+    """Append the batch's ``usable_deliveries`` to all their targets."""
+    working = WorkingTables(warehouse)
+    steps = _open_fill_steps(working, with_targets(batch.usable_deliveries, batch.mapping.staged_targets))
+    _fill(warehouse, batch, batch.mapping, steps)
+    working.complete_steps(steps.frame)
+
+
+def publish_gated(warehouse: Warehouse, batch: Batch, published: Published, keep_held: bool = False) -> DataFrame:
     """Append the deliveries without any finding to all their targets, and mark the others as failed.
 
-    Returns each delivery's ``outcome``. If a target cannot be written, its source's deliveries get the
-    outcome ``write_error`` and the other sources go on; a later run appends whatever is missing.
+    Returns each delivery's ``outcome``. If one of a source's targets cannot be written, its new deliveries are in
+    none of them and get the outcome ``write_error``, while the other sources go on. With ``keep_held``, the
+    deliveries with findings keep their staged rows, reports and steps, so that they can be repaired.
     """
     working = WorkingTables(warehouse)
     findings = bad_values(batch.rows, batch.mapping, ALL_CHECKS, published)
-    report = working.reports.replace(batch.deliveries.select(*DELIVERY), findings)
+    report, _ = run_together(
+        warehouse.spark,
+        [
+            partial(working.reports.replace, batch.deliveries.select(*DELIVERY), findings),
+            partial(working.record_unusable_expressions, batch.mapping),
+        ],
+    )
     verdicts = materialize(
         aggregate(
             union_all([batch.deliveries, table_totals(batch.rows, report)]),
@@ -119,14 +145,16 @@ def publish_gated(warehouse: Warehouse, batch: Batch, published: Published) -> D
             n_staged="coalesce(sum(n_staged), 0)",
         )
     )
+    if keep_held:
+        _hold(working, batch, verdicts)
     steps = _open_fill_steps(working, with_targets(verdicts.where("reason IS NULL"), batch.mapping.staged_targets))
-    attempt = partial(_source_if_failed, warehouse, batch.rows, _rows_of(steps))
-    failed = run_together(warehouse.spark, [partial(attempt, target) for target in batch.mapping.staged_targets])
-    has_failed = sql.is_in("import_name", filter(None, failed))
-    outcomes = verdicts.selectExpr(
+    attempts = [partial(_source_if_failed, warehouse, batch, steps, source) for source in steps.facts["sources"]]
+    has_failed = sql.is_in("import_name", filter(None, run_together(warehouse.spark, attempts)))
+    unwritten = steps.frame.where(has_failed).selectExpr(*DELIVERY, "'write_error' AS failure").distinct()
+    outcomes = verdicts.join(unwritten, DELIVERY, "left").selectExpr(
         "import_name",
         "task_id",
-        f"coalesce(reason, IF({has_failed}, 'write_error', 'published')) AS outcome",
+        "coalesce(reason, failure, 'published') AS outcome",
         "n_findings",
         "IF(outcome = 'published', n_staged, 0) AS n_published",
     )
@@ -165,18 +193,15 @@ def recreate_from_newest(warehouse: Warehouse, batch: Batch) -> None:
     """Recreate each target from the newest delivery whose rows all cast, keeping its content as a backup."""
     usable = batch.cast_verdicts().where("reason IS NULL")
     steps = materialize(aggregate(usable, ["import_name", "target_table"], task_id="max(task_id)"))
-    recreate_targets(warehouse, batch, steps)
+    recreate_from(warehouse, batch, steps)
     WorkingTables(warehouse).complete_steps(steps.selectExpr("*", f"'{RECREATE}' AS step_name"))
 
 
-def recreate_targets(warehouse: Warehouse, batch: Batch, candidates: DataFrame) -> None:
+def recreate_from(warehouse: Warehouse, batch: Batch, candidates: DataFrame) -> None:
     """Recreate each target of the batch from the highest ``task_id`` that ``candidates`` lists for it."""
     targets = {target.name: target for target in batch.mapping.staged_targets}
     newest = aggregate(candidates.where(sql.is_in("target_table", targets)), ["target_table"], task_id="max(task_id)")
-    run_together(
-        warehouse.spark,
-        [partial(recreate_target, warehouse, batch.rows, targets[name], task) for name, task in mapping_rows(newest)],
-    )
+    recreate_targets(warehouse, batch.rows, {targets[name]: task for name, task in mapping_rows(newest)})
 
 
 def merge_newest(warehouse: Warehouse, batch: Batch, keys: dict[str, Sequence[str]]) -> None:
@@ -201,7 +226,30 @@ def _rows_of(staged_tables: SideTable) -> RowChoice:
 def _open_fill_steps(working: WorkingTables, staged_tables: DataFrame) -> SideTable:
     """The fill steps of the staged tables, without those that an earlier run has completed."""
     steps = staged_tables.selectExpr(*STAGED_TABLE, f"'{FILL}' AS step_name")
-    return SideTable.of(steps.join(working.book("task_steps").where("completed"), STEP, "left_anti"))
+    waiting = steps.join(working.book("task_steps").where("completed"), STEP, "left_anti")
+    return SideTable.of(waiting, sources="collect_set(import_name)", low="min(task_id)", high="max(task_id)")
+
+
+def _fill(warehouse: Warehouse, batch: Batch, mapping: Mapping, steps: SideTable) -> None:
+    """Run the fill ``steps`` of the mapping's sources."""
+    targets = mapping.only(steps.facts["sources"]).staged_targets
+    append_targets(warehouse, batch.rows, targets, _rows_of(steps), (steps.facts["low"], steps.facts["high"]))
+
+
+def _hold(working: WorkingTables, batch: Batch, verdicts: DataFrame) -> None:
+    """Keep what an import keeps, for the deliveries that findings hold back."""
+    held, mapping = verdicts.where("reason <> 'rejected'").select(*DELIVERY), batch.mapping
+    tables = with_targets(held, mapping.staged_targets)
+    run_together(
+        held.sparkSession,
+        [
+            partial(working.register_tasks, verdicts),
+            partial(working.register_tables, registry_entries(tables, [STAGED, *REPORTS])),
+            partial(working.register_steps, publish_steps(held, mapping)),
+            partial(working.store_staged, held, rows_of_tasks(batch.rows, held), mapping),
+        ],
+    )
+    working.create_staged_views(mapping)
 
 
 def _append_all_but(warehouse: Warehouse, batch: Batch, excluded: SideTable) -> None:
@@ -209,10 +257,14 @@ def _append_all_but(warehouse: Warehouse, batch: Batch, excluded: SideTable) ->
     append_targets(warehouse, batch.rows, batch.mapping.staged_targets, choose)
 
 
-def _source_if_failed(warehouse: Warehouse, staged: DataFrame, choose: RowChoice, target: Target) -> str | None:
+def _source_if_failed(warehouse: Warehouse, batch: Batch, steps: SideTable, source: str) -> str | None:
+    """Fill all targets of a source; if one fails, take out of the others what has already arrived there."""
+    mapping = batch.mapping.only([source])
     try:
-        append_target(warehouse, staged, target, choose)
-    except (PySparkException, Py4JJavaError):
-        log.exception("could not append to %s", target.name)
-        return target.source
+        _fill(warehouse, batch, mapping, steps)
+    except JOB_ERRORS:
+        log.exception("could not append the deliveries of %s", source)
+        tasks = steps.frame.where(f"import_name = {sql.literal(source)}")
+        withdraw_tasks(warehouse, tasks, (target.name for target in mapping.staged_targets))
+        return source
     return None

@@ -1,21 +1,37 @@
-"""Working with error reports: store them, correct the staged values, and bring the reports up to date."""
+"""Working with error reports: store them, correct the staged values, refresh the reports, and publish."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions import sql
-from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values, check_deliveries
+from quayside.functions import sql, status
+from quayside.operators.cells import Cells
+from quayside.operators.checks import (
+    REPORTED_CHECKS,
+    STAGED_ROW,
+    STAGED_TABLE,
+    bad_values,
+    check_deliveries,
+    uncastable_rows,
+)
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import SideTable
+from quayside.operators.joins import SideTable, rows_of_tasks
 from quayside.operators.lookups import Published
-from quayside.operators.steps import LOOKUP_REPORT, REGEX_REPORT, selection
+from quayside.operators.steps import FILL, REPORTS, STAGED, Tasks, pending_steps, registry_entries, selection
 from quayside.plans.mapping import Mapping, Target
+from quayside.scratch import materialize
 from quayside.sinks.warehouse import Warehouse
-from quayside.sinks.working_tables import WorkingTables, name_in_copy
-from quayside.sources.deliveries import Deliveries
+from quayside.sinks.working_tables import WorkingTables
+from quayside.sources.deliveries import DELIVERY, LINE, Deliveries
+from quayside.workflows.deferred import stored_batch
+from quayside.workflows.publishing import publish_gated
+
+# The statuses of the deliveries that the gate has held back for their findings.
+HELD = tuple(f"{status.ERROR}: {reason}" for reason in ("blocked", "cast_error", "write_error"))
+
+_FINDING = [*STAGED_TABLE, "target_column", "bad_value"]
 
 # Takes SQL for a staged value and gives SQL for the corrected one.
 Correction = Callable[[str], str]
@@ -37,13 +53,39 @@ def correct_staged(
         raise ValueError(f"{target.name} has no column {', '.join(unknown)}")
     corrected = sql.switch("name", {name: correct("value") for name, correct in corrections.items()}, "value")
     stored_names = "from_json(column_names, 'array<string>')"
-    working = WorkingTables(warehouse)
-    working.staged.update(
+    WorkingTables(warehouse).staged.update(
         f"target_table = {sql.literal(target.name)} AND {selection(task_id)}",
         {"staged_values": f"zip_with({stored_names}, staged_values, (name, value) -> {corrected})"},
     )
-    named = {name_in_copy(name): correct(sql.identifier(name_in_copy(name))) for name, correct in corrections.items()}
-    working.staged_table(target.name).update(selection(task_id), named)
+
+
+def replace_values(warehouse: Warehouse, mapping: Mapping, corrections: DataFrame) -> DataFrame:
+    """Change stored staged values by ``corrections``: rows of an error report, each with a ``new_value``.
+
+    Nothing is loaded, routed or filtered again. Of several corrections of one value the greatest holds. Returns
+    ``n_corrected``, the number of changed cells, for each delivery that has any.
+    """
+    working, cells = WorkingTables(warehouse), Cells(mapping)
+    changes = aggregate(corrections, _FINDING, new_value="max(string(new_value))").where("NOT new_value <=> bad_value")
+    changes = SideTable.of(changes)
+    tables = changes.frame.select(*STAGED_TABLE)
+    staged = rows_of_tasks(working.read_staged(mapping), tables)
+    position = cells.constant(lambda each: each.target.position(each.column.name), "INT")
+    values = cells.explode(staged).selectExpr(*LINE, *cells.names(), "value AS bad_value", f"{position} AS at")
+    changed = changes.join_to(values, _FINDING)
+    by_row = SideTable.of(aggregate(changed, STAGED_ROW, new="map_from_entries(collect_list(struct(at, new_value)))"))
+    new_values = "transform(staged_values, (value, at) -> IF(map_contains_key(new, at), new[at], value))"
+    corrected = by_row.join_evenly(staged, STAGED_ROW, "left").selectExpr(*STAGED_ROW, f"{new_values} AS staged_values")
+    working.store_staged(tables, corrected, mapping)
+    return aggregate(by_row.frame, DELIVERY, n_corrected="sum(size(new))")
+
+
+def delete_uncastable(warehouse: Warehouse, mapping: Mapping, task_id: Tasks = None) -> DataFrame:
+    """Delete the stored staged rows that have a cast failure. Returns ``n_deleted`` by delivery and target."""
+    working = WorkingTables(warehouse)
+    doomed = materialize(uncastable_rows(working.read_staged(mapping).where(selection(task_id)), mapping))
+    working.staged.delete(doomed)
+    return aggregate(doomed, STAGED_TABLE, n_deleted="count(*)")
 
 
 def refresh_reports(
@@ -54,24 +96,35 @@ def refresh_reports(
     source: str | None = None,
     target_pattern: str = "%",
 ) -> None:
-    """Recompute the registered reports of a task or a source, for the targets that match a LIKE pattern."""
+    """Compute the reports on the staged rows of a task or a source, for the targets that match a LIKE pattern."""
     working = WorkingTables(warehouse)
-    chosen = _registered_reports(working).where(selection(task_id, source, target_pattern))
+    chosen = _registered(working, [STAGED]).where(selection(task_id, source, target_pattern))
     stale = SideTable.of(chosen, sources="collect_set(import_name)")
     mapping = mapping.only(stale.facts["sources"])
     # Targets outside the pattern are read too, since they may be the lookup tables of those inside it.
     staged = working.read_staged(mapping).where(selection(task_id, source))
     findings = bad_values(staged, mapping, REPORTED_CHECKS, published)
-    working.reports.replace(stale.frame, stale.join_to(findings, STAGED_TABLE, "left_semi"))
+    owners = stale.frame.selectExpr("*", f"explode({sql.array(map(sql.literal, REPORTED_CHECKS))}) AS check_kind")
+    working.reports.replace(owners, stale.join_evenly(findings, STAGED_TABLE, "left_semi"))
+    working.register_tables(registry_entries(stale.frame, REPORTS))
+
+
+def publish_repaired(warehouse: Warehouse, mapping: Mapping, published: Published, task_id: Tasks = None) -> DataFrame:
+    """Take held deliveries through the gate again, as their staged rows are now; return their outcomes.
+
+    Their reports are refreshed. Those without findings are published and completed, and the others stay held.
+    """
+    working = WorkingTables(warehouse)
+    waiting = pending_steps(working.book("task_steps"), FILL, task_id=task_id)
+    return publish_gated(warehouse, stored_batch(working, mapping, waiting, HELD), published)
 
 
 def report_counts(warehouse: Warehouse) -> DataFrame:
     """``n_regex`` and ``n_lookup`` of every registered report, as stored."""
     working = WorkingTables(warehouse)
     counts = {f"n_{kind}": f"sum(IF(check_kind = '{kind}', n_rows, 0))" for kind in REPORTED_CHECKS}
-    return aggregate(union_all([_registered_reports(working), working.reports.read()]), STAGED_TABLE, **counts)
+    return aggregate(union_all([_registered(working, REPORTS), working.reports.read()]), STAGED_TABLE, **counts)
 
 
-def _registered_reports(working: WorkingTables) -> DataFrame:
-    reports = working.book("task_tables").where(sql.is_in("kind", [REGEX_REPORT, LOOKUP_REPORT]))
-    return reports.select(*STAGED_TABLE).distinct()
+def _registered(working: WorkingTables, kinds: Sequence[str]) -> DataFrame:
+    return working.book("task_tables").where(sql.is_in("kind", kinds)).select(*STAGED_TABLE).distinct()

@@ -1,7 +1,7 @@
-"""Removing the raw records, staged rows and reports that the registry lists.
+"""Removing what tasks have left in the working tables, and their entries in the registry.
 
-Rows are deleted from the working tables through the catalog. No path is ever taken from the registry,
-so a cleanup cannot reach published targets or their backups.
+Rows are deleted through the catalog, from every working table, whether the registry lists them or not.
+No path is ever taken from the registry, so a cleanup cannot reach published targets or their backups.
 """
 
 from __future__ import annotations
@@ -13,19 +13,15 @@ from pyspark.sql import DataFrame
 from quayside.concurrency import run_together
 from quayside.functions import sql
 from quayside.functions.status import COMPLETED
-from quayside.operators.cells import CAST, LOOKUP, REGEX
 from quayside.operators.checks import STAGED_TABLE
-from quayside.operators.joins import skew_safe_join
-from quayside.operators.steps import LOOKUP_REPORT, RAW, REGEX_REPORT, STAGED, selection
+from quayside.operators.joins import SideTable
+from quayside.operators.steps import selection
 from quayside.plans.mapping import Mapping
-from quayside.scratch import measure
+from quayside.sinks.task_table import TaskTable
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
 from quayside.sources.deliveries import DELIVERY
 
-# The stored findings that go with each kind of registry entry.
-_FINDINGS = {STAGED: sql.literal(CAST), REGEX_REPORT: sql.literal(REGEX), LOOKUP_REPORT: sql.literal(LOOKUP)}
-
 
 def clean(
     warehouse: Warehouse, task_id: int | None = None, source: str | None = None, target_pattern: str | None = None
@@ -33,51 +29,36 @@ def clean(
     """Remove all that a task or a source left or, with a LIKE pattern, only what belongs to matching targets."""
     if task_id is None and source is None:
         raise ValueError("name the task or the source to clean up after")
-    working, chosen = WorkingTables(warehouse), selection(task_id, source, target_pattern)
-    _remove(working, working.book("task_tables"), chosen)
-    # Plain loads and gated publishes store rows without registering them.
-    tables = [working.routed, working.staged, working.reports] + ([working.raw] if target_pattern is None else [])
-    run_together(warehouse.spark, [partial(table.delete_where, chosen) for table in tables])
+    _remove(WorkingTables(warehouse), selection(task_id, source), target_pattern)
 
 
 def clean_tasks(warehouse: Warehouse, tasks: DataFrame, target_pattern: str | None = None) -> None:
     """As ``clean``, for every ``task_id`` in ``tasks`` at once."""
-    _remove_listed(WorkingTables(warehouse), tasks, selection(target_pattern=target_pattern))
+    _remove(WorkingTables(warehouse), "true", target_pattern, tasks)
 
 
 def clean_completed(warehouse: Warehouse, tasks: DataFrame, mapping: Mapping) -> None:
     """Remove all that the ``tasks`` with a completed ``status`` left, except for sources in debug mode."""
     in_debug_mode = sql.is_in("import_name", mapping.sources_in_debug_mode)
-    _remove_listed(WorkingTables(warehouse), tasks.where(f"status = '{COMPLETED}'"), f"NOT {in_debug_mode}")
-
-
-def _remove_listed(working: WorkingTables, tasks: DataFrame, condition: str) -> None:
-    listed = tasks.selectExpr("task_id", "true AS is_listed").distinct()
-    entries = skew_safe_join(working.book("task_tables"), listed, ["task_id"], "left")
-    _remove(working, entries, f"is_listed AND {condition}")
+    _remove(WorkingTables(warehouse), f"NOT {in_debug_mode}", None, tasks.where(f"status = '{COMPLETED}'"))
 
 
-def _remove(working: WorkingTables, entries: DataFrame, condition: str) -> None:
+def _remove(working: WorkingTables, condition: str, target_pattern: str | None, tasks: DataFrame | None = None) -> None:
     """Data goes before its entries do, so that a stopped cleanup can be repeated."""
-    entries = entries.selectExpr(*STAGED_TABLE, "kind", "table_path", f"coalesce({condition}, false) AS goes")
-    going, facts = measure(
-        entries.where("goes").select(*STAGED_TABLE, "kind"),
-        n_going="count(*)",
-        targets=f"collect_set(IF(kind = '{STAGED}', target_table, NULL))",
-    )
-    if not facts["n_going"]:
-        return
-    raw = going.where(f"kind = '{RAW}'").select(*DELIVERY)
-    staged = going.where(f"kind = '{STAGED}'").select(*STAGED_TABLE)
-    findings = going.selectExpr(*STAGED_TABLE, f"{sql.switch('kind', _FINDINGS, sql.NULL_TEXT)} AS check_kind")
-    deletions = [
-        (working.raw, raw),
-        (working.decoded_lines, raw),
-        (working.staged, staged),
-        (working.reports, findings),
-    ]
-    for name in facts["targets"]:
-        if (table := working.staged_table(name)).exists():
-            deletions.append((table, staged.where(f"target_table = {sql.literal(name)}").select(*DELIVERY)))
-    run_together(entries.sparkSession, [partial(table.delete, owners) for table, owners in deletions])
-    working.replace_book("task_tables", entries.where("NOT goes").drop("goes"))
+    condition = f"{condition} AND {selection(target_pattern=target_pattern)}"
+    listed = None if tasks is None else SideTable.of(tasks.selectExpr("task_id", "true AS is_listed").distinct())
+
+    def delete(table: TaskTable) -> None:
+        if listed is None:
+            table.delete_where(condition)
+        elif table.exists():
+            owners = table.read().where(condition).select(*(DELIVERY if target_pattern is None else STAGED_TABLE))
+            table.delete(listed.join_evenly(owners.distinct(), ["task_id"], "left_semi"))
+
+    tables = [table for table in working.task_tables if target_pattern is None or "target_table" in table.columns]
+    run_together(working.warehouse.spark, [partial(delete, table) for table in tables])
+    entries = working.book("task_tables")
+    if listed is not None:
+        entries, condition = listed.join_evenly(entries, ["task_id"], "left"), f"is_listed AND {condition}"
+    if not entries.where(condition).isEmpty():
+        working.replace_book("task_tables", entries.where(f"({condition}) IS NOT TRUE").drop("is_listed"))

@@ -1,6 +1,7 @@
 """The session and the tables that all tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -19,18 +20,18 @@ SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[8,2]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_OPTIONS}",
-            "spark.default.parallelism": "2",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.maxMetadataStringLength": "2000",
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.checkpoint.dir": str(folder / "shared"),
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_RUN_OPTIONS}",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "2000",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.checkpoint.dir": str(folder / "shared"),
+    }
+    # Started elsewhere, the workers cannot import the library from their folder, just as on a cluster.
+    with chdir(folder):
+        session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

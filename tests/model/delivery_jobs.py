@@ -5,10 +5,11 @@ import copy
 import re
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from types import SimpleNamespace
 
 from tests.model.values import FAILED, Number, ascii_upper, blank_to_null, cast, evaluate, parse_json, unpack
-from tests.model.world import StagedRow, grouped, has_lookup
+from tests.model.world import StagedRow, World, grouped, has_lookup
 
 STAGED = "pre import procedures completed"
 
@@ -129,7 +130,24 @@ def lookup_report_long(world):
 
 
 def cast_failure_report(world):
-    return long_report(world.deliveries, "cast", "target_type")
+    in_any_case = World(world.folder)
+    for column in in_any_case["column_router"]:
+        column.target_type = column.target_type.lower()
+    return long_report(in_any_case.deliveries, "cast", "target_type")
+
+
+def reconcile_control_totals(world):
+    def total(rows, column):
+        values = [value for row in rows if (value := row.typed()[column]) not in (None, FAILED)]
+        return sum(values) if values else None
+
+    for d in world.deliveries_of("rent_ledger"):
+        trailers, postings = d.staged_in("control.trailers"), d.staged_in("ledger.postings")
+        counts = total(trailers, "n_postings"), len(postings)
+        amounts = total(trailers, "total_amount"), total(postings, "amount") or 0
+        faults = {"no_totals": None in counts + amounts, "count_differs": len({*counts}) > 1}
+        faults |= {"amount_differs": len({*amounts}) > 1, "balanced": True}
+        yield d.task_id, *counts, *amounts, next(verdict for verdict in faults if faults[verdict])
 
 
 def stream_lookup_report(world):
@@ -266,13 +284,13 @@ def publish_gated(world):
             yield d.name, d.task_id, "published", 0, len(d.staged)
 
 
-def is_due(source):
+def is_due(source, now=datetime(2026, 1, 1, 3)):
     if not source.automate or source.last_update is None or source.download_interval is None:
         return False
     months, days, hours = (amount or 0 for amount in source.download_interval.values())
     year, month = divmod(source.last_update.year * 12 + source.last_update.month - 1 + months, 12)
     day = min(source.last_update.day, calendar.monthrange(year, month + 1)[1])
-    return datetime(year, month + 1, day) + timedelta(days=days, hours=hours) <= datetime(2026, 1, 1, 3)
+    return datetime(year, month + 1, day) + timedelta(days=days, hours=hours) <= now
 
 
 def scheduled_import_run(world):
@@ -285,6 +303,66 @@ def scheduled_import_run(world):
             yield name, False, 0, 0, 0, source.last_update
 
 
+def repair_blocked_deliveries(world):
+    for d in (d for d in world.deliveries if is_due(d.source, datetime(2026, 1, 2, 3))):
+        if d.malformed or not d.findings:
+            yield d.name, d.task_id, *(("rejected", 0, 0, 0) if d.malformed else ("published", 0, 0, len(d.staged)))
+            continue
+        cells = {(f.row, f.column.target_column) for f in d.found("regex", "lookup")}
+        blanked = [{k: None if (row, k) in cells else v for k, v in row.values.items()} for row in d.staged]
+        rows = [StagedRow(row.record, row.target, values) for row, values in zip(d.staged, blanked)]
+        left = restaged(d, rows).findings
+        yield d.name, d.task_id, "blocked" if left else "repaired", len(cells), len(left), 0 if left else len(d.staged)
+
+
+def usable_by_source(world):
+    return grouped((d for d in world.deliveries if d.is_usable(None)), lambda d: d.name).values()
+
+
+def withdraw_appended_deliveries(world):
+    statuses = current_statuses(world)
+    failed = {task.task_id for task in world["task_board"] if (statuses[task.task_id] or "").startswith("error")}
+    for deliveries in usable_by_source(world):
+        for table in (target.target_table for target in deliveries[0].targets):
+            sizes = {d.task_id: len(d.staged_in(table)) for d in deliveries}
+            gone = [n for task, n in sizes.items() if n and task in failed]
+            before = sum(sizes.values()) + len(world["buildings"]) * (table == "estate.buildings")
+            yield table, before, before - sum(gone), len(gone)
+
+
+def deliver_tasks_to_databases(world):
+    for *older, d in usable_by_source(world):
+        place = d.source.target_host, d.source.target_port, d.source.target_database
+        for table in (target.target_table for target in d.targets):
+            n_backup_rows = sum(len(each.staged_in(table)) for each in older) if older else None
+            yield table, *place, d.task_id, len(d.staged_in(table)), n_backup_rows
+
+
+def rebuild_targets_with_keys(world):
+    def values(table, column):
+        kinds = {int: Decimal, float: Decimal}
+        return [(kinds.get(type(v), type(v)), v) for row in tables[table] if (v := row[column]) is not None]
+
+    def holds(column):
+        if column.lookup_column not in names.get(column.lookup_table, ()):
+            return False
+        keys = values(column.lookup_table, column.lookup_column)
+        return len(keys) == len(set(keys)) and set(values(column.target_table, column.target_column)) <= set(keys)
+
+    newest = {d.name: d for d in world.deliveries if not d.malformed}
+    rebuilt = [(d, target.target_table, target.columns) for d in newest.values() for target in d.targets]
+    tables = {"estate.buildings": [vars(row) for row in world["buildings"]]}
+    names = {"estate.buildings": list(tables["estate.buildings"][0])}
+    for d, table, columns in rebuilt:
+        tables[table] = [row.typed() for row in d.staged_in(table) if FAILED not in row.typed().values()]
+        names[table] = [column.target_column for column in columns]
+    for d, table, columns in rebuilt:
+        refused = sorted(column.target_column for column in filter(has_lookup, columns) if not holds(column))
+        counts = len(d.staged_in(table)) - len(tables[table]), len(tables[table])
+        n_backup_rows = len(world["buildings"]) if table == "estate.buildings" else None
+        yield table, d.task_id, *counts, n_backup_rows, refused, not refused if any(map(has_lookup, columns)) else None
+
+
 def current_statuses(world):
     statuses = {task.task_id: task.status for task in world["task_board"]}
     in_order = sorted(world["task_updates"], key=lambda update: (update.updated_at, update.update_id))
@@ -354,6 +432,11 @@ def publish_recreate_with_backup(world):
     return kept + [("estate.buildings", *row.values(), None) for rows in usable[-1:] for row in rows]
 
 
+def restore_target_backup(world):
+    undone = [("estate.buildings_old", *row.values(), None) for rows in delivered_buildings(world)[-1:] for row in rows]
+    return [("estate.buildings", *vars(row).values()) for row in world["buildings"]] + undone
+
+
 def publish_upsert_latest(world):
     newest = {row["building_code"]: row for rows in delivered_buildings(world) for row in rows}
     newest.pop(None, None)

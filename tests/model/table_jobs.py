@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
+from types import SimpleNamespace
 
 from tests.model.delivery_jobs import by_value, staged_rows
-from tests.model.values import FAILED, blank_to_null, cast, cut, is_known_type, json_text, parse_json
+from tests.model.values import FAILED, blank_to_null, cast, cut, evaluate, is_known_type, json_text, parse_json
 from tests.model.world import has_lookup
 
 
@@ -33,6 +35,39 @@ def extract_json_paths(world):
         yield row.task_id, row.row_no, is_valid, *(blank_to_null(json_text(row.terms, *path)) for path in paths)
 
 
+def extract_by_pattern_and_mask(world):
+    def found(pattern, text):
+        match = re.search(pattern, text or "", re.ASCII | re.DOTALL)
+        return match and match[1]
+
+    for row in (row for row in world["raw_leases"] if found(r"\A(L-\d{10})\Z", row.lease_no)):
+        rent = found(r"\A(\d{1,3}(\.\d{3}){0,2},\d\d)\Z", row.monthly_rent)
+        day = cast(found(r"\A(\d{4}-\d\d-\d\d)\Z", row.start_date), "date")
+        texts = (
+            found(r"/(\d+)-", row.unit_ref),
+            found(r"(-?\d+(\.\d+)?)", row.area_sqm),
+            found("-([^-]*)", row.lease_state),
+            rent and f"{Decimal(rent.replace('.', '').replace(',', '.')):,}",
+            None if day in (None, FAILED) else f"{day:%d %b} {day.year:04}",
+            f"{row.tenant_name or ''} ({row.postcode or ''})",
+        )
+        yield row.task_id, row.row_no, *map(blank_to_null, texts)
+
+
+def check_mapping_expressions(world):
+    settings = [(row, None, "routing_key_path") for row in world["table_router"]]
+    for name in "value_path", "row_filter", "lookup_filter":
+        settings += [(row, row.target_column, name) for row in world["column_router"]]
+    for row, column, setting in settings:
+        if (text := getattr(row, setting)) is not None:
+            names, source = set(), world.sources.get(row.import_name)
+            evaluate(text, SimpleNamespace(get=names.add))
+            is_positional = source and not source.has_headers and setting != "lookup_filter"
+            is_known = not is_positional or all(re.fullmatch("c[0-9]+", name) for name in names)
+            verdict = sorted(names), "usable" if is_known else "unknown_field"
+            yield row.target_table, column, setting, text, *(([], "invalid") if "no_such" in text else verdict)
+
+
 def cast_strict_per_task(world):
     rows = [
         (

@@ -51,7 +51,7 @@ def test_files_are_imported_published_restored_and_cleaned_up(warehouse, working
     assert working.staged.read().isEmpty()
 
 
-def test_a_target_is_delivered_with_the_credentials_of_the_caller(spark, warehouse, quayside, monkeypatch):
+def test_a_task_is_delivered_once_with_the_credentials_of_the_caller(spark, quayside, monkeypatch, tmp_path):
     stand_in, logins = Database.embedded(Row(target_database="estate")), []
 
     def connect(source, user, password):
@@ -62,10 +62,13 @@ def test_a_target_is_delivered_with_the_credentials_of_the_caller(spark, warehou
     # These credentials are made up for the test.
     monkeypatch.setenv("PGUSER", "me")
     monkeypatch.setenv("PGPASSWORD", "secret")
-    warehouse.append("estate.buildings", spark.range(2))
-    quayside("deliver", "estate.buildings", "recreate")
-    assert logins == [("building_register", "me", "secret")]
-    assert_same_rows(stand_in.read(spark, "estate.buildings"), [(0,), (1,)])
+    (tmp_path / "register.csv").write_bytes(BUILDING.format("B000000001").encode("latin-1"))
+    quayside("upload", "building_register", tmp_path / "register.csv")
+    for _ in range(2):
+        quayside("deliver", "append", 1)
+    assert ("building_register", "me", "secret") in logins
+    [row] = stand_in.read(spark, "estate.buildings").collect()
+    assert (len(row), row.building_name, str(row.floor_area)) == (10, "Haus Ümit", "10.50")
 
 
 def test_stored_lines_are_imported_and_leave_nothing_to_resume(spark, small, working, quayside, tmp_path):
@@ -80,5 +83,9 @@ def test_the_unattended_commands(spark, warehouse, quayside, tmp_path):
     drop_file(tmp_path / "drop", "building_register", 1, BUILDING.format("B000000001").encode("latin-1"))
     quayside("watch", tmp_path / "drop", tmp_path / "position")
     assert_same_rows(warehouse.read("estate.buildings").select("building_code"), [("B000000001",)])
+    quayside("withdraw", 1)
+    assert warehouse.read("estate.buildings").isEmpty()
+    for command in "check", "repair", "set-keys":
+        quayside(command)
     quayside("nightly", "--now", "2000-01-01T03:00", "--output", tmp_path / "sources")
     assert_same_rows(spark.read.parquet(str(tmp_path / "sources")).select("is_due").distinct(), [(False,)])

@@ -7,6 +7,7 @@ import pytest
 from quayside.plans.mapping import Mapping, Source
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
+from quayside.sources.folders import DIFFERENT_HEADERS, WHOLE_GZIP_SETTING
 from quayside.sources.uploads import decode_uploads
 from quayside.workflows.loading import load_delimited_folder, load_line_folder
 from tests.shop import drop_file
@@ -56,6 +57,29 @@ def test_a_quoted_field_may_span_splits_and_blocks_and_a_ragged_file_is_refused_
     assert working.raw_table("a", 2).columns == ["line_no", "text", "id"]
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["streamed", "from memory"])
+def test_a_damaged_gzip_file_is_refused_alone(warehouse, tmp_path, limit):
+    warehouse.spark.conf.set(WHOLE_GZIP_SETTING, limit)
+    content = gzip.compress(b"line\n" * 50_000)
+    for task, packed in enumerate([content, content[:-12], content[:-8] + bytes(8)]):
+        drop_file(tmp_path, "a", task, packed, "file.gz")
+    assert_same_rows(load_line_folder(warehouse, str(tmp_path)).groupBy("task_id").count(), [(0, 50_000)])
+    assert_same_rows(WorkingTables(warehouse).refusals.read(), [(task, "a", None, "damaged gzip") for task in (1, 2)])
+
+
+def test_parts_may_repeat_their_header_but_not_change_it(warehouse, tmp_path):
+    for task, header in (1, b"id;t"), (2, b"t;id"):
+        drop_file(tmp_path, "a", task, b"id;t\r\n1;x\r\n", "part-1.txt")
+        drop_file(tmp_path, "a", task, gzip.compress(header + b"\n2;y\nid;t\n"), "part-2.gz")
+    records = load_delimited_folder(warehouse, str(tmp_path), ";").drop("import_name")
+    assert_same_rows(records, [(1, 1, "1", "x"), (1, 2, "2", "y"), (1, 3, "id", "t")])
+    assert_same_rows(WorkingTables(warehouse).refusals.read(), [(2, "a", None, DIFFERENT_HEADERS)])
+
+
+def test_an_empty_folder_has_no_lines(warehouse, tmp_path):
+    assert load_line_folder(warehouse, str(tmp_path)).isEmpty()
+
+
 def test_files_outside_the_layout_are_refused(warehouse, tmp_path):
     (tmp_path / "loose.txt").write_text("x\n")
     with pytest.raises(ValueError, match="import_name="):

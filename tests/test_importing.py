@@ -13,9 +13,21 @@ from quayside.functions.text import ascii_upper
 from quayside.plans.mapping import Mapping
 from quayside.scratch import shared_folder
 from quayside.sinks.working_tables import UNROUTED, WorkingTables
-from quayside.sources.tables import SCHEMAS
+from quayside.sources.tables import SCHEMAS, Tables
 from quayside.workflows import importing, loading, repair, retention, upkeep
-from tests.shop import CLEAN, CUSTOMERS, FILES, FLAWED, MAPPING, NOTE, RAGGED, content_of, deliveries_of, lines_of
+from tests.shop import (
+    CLEAN,
+    CUSTOMERS,
+    FILES,
+    FLAWED,
+    MAPPING,
+    NOTE,
+    ORDERS,
+    RAGGED,
+    content_of,
+    deliveries_of,
+    lines_of,
+)
 from tests.support import assert_same_rows
 
 STARTED = datetime(2025, 1, 1)
@@ -84,7 +96,64 @@ def test_a_changed_mapping_needs_and_gets_a_restage(spark, warehouse, working):
     importing.restage(warehouse, changed)
     repair.correct_staged(warehouse, changed.targets[0], {"country": lambda value: f"lower({value})"})
     assert_same_rows(working.read_staged(changed).select("staged_values"), [(["de", "1"],)])
-    assert_same_rows(working.staged_table(CUSTOMERS.name).read().select("customer_no", "country"), [("1", "de")])
+    assert_same_rows(warehouse.read("sales.customers_staged").select("customer_no", "country"), [("1", "de")])
+
+
+def test_a_failed_refresh_keeps_the_findings(spark, warehouse):
+    importing.import_lines(warehouse, lines_of(spark, {FLAWED: FILES[FLAWED]}), MAPPING, {})
+    reordered = Mapping(MAPPING.sources, (replace(CUSTOMERS, columns=CUSTOMERS.columns[::-1]), ORDERS))
+    with pytest.raises(Exception, match="restage task"):
+        repair.refresh_reports(warehouse, reordered, {}, FLAWED)
+    assert_same_rows(repair.report_counts(warehouse).select("n_regex", "n_lookup"), [(1, 0), (0, 1)])
+
+
+def test_rows_that_were_not_checked_have_no_report_until_they_are(spark, warehouse, working):
+    working.replace_book("task_board", board(spark, {FLAWED: None}))
+    importing.resume_imports(warehouse, lines_of(spark), MAPPING)
+    assert repair.report_counts(warehouse).isEmpty()
+    repair.refresh_reports(warehouse, MAPPING, {}, FLAWED)
+    assert_same_rows(repair.report_counts(warehouse).select("n_regex", "n_lookup"), [(1, 0), (0, 1)])
+
+
+def test_an_expression_that_cannot_be_used_is_recorded_until_it_is_mended(spark, warehouse, working):
+    deliveries = deliveries_of(spark, {CLEAN: FILES[CLEAN]})
+    for row_filter, expected in ("nope(key)", [("nope(key)", "invalid")]), ("regexp_like(key, '1')", []):
+        mapping = Mapping(MAPPING.sources, (replace(CUSTOMERS, row_filters=(row_filter,)),))
+        assert importing.restage(warehouse, mapping, deliveries.records()).count() == 1 - len(expected)
+        assert_same_rows(working.book("unusable_expressions").select("expression", "verdict"), expected)
+
+
+def test_a_cleanup_leaves_nothing_of_its_tasks_in_any_working_table(spark, warehouse, working):
+    deliveries = deliveries_of(spark, {FLAWED: FILES[FLAWED], RAGGED: FILES[RAGGED], 7: FILES[RAGGED]})
+    loading.load_leniently(warehouse, deliveries)
+    importing.restage(warehouse, MAPPING)
+    working.record_refusals(deliveries.keys, deliveries.refusals())
+    working.quarantine.replace(deliveries.keys, working.staged.read().selectExpr("*", "array('why') AS reasons"))
+    assert set(tasks_in(working.book("task_tables"))) == {FLAWED, RAGGED, 7}
+
+    def tasks_left():
+        tables = [working.book("task_tables"), *(table.read() for table in working.task_tables)]
+        return {task for rows in [*tables, warehouse.read("sales.customers_staged")] for task in tasks_in(rows)}
+
+    retention.clean_tasks(warehouse, deliveries.keys.where("task_id <> 7"))
+    assert tasks_left() == {7}
+    retention.clean(warehouse, source="orders")
+    assert not tasks_left()
+
+
+def test_unreadable_uploads_are_recorded(spark, warehouse, working):
+    uploads = spark.createDataFrame([(1, "notes", b"\xff")], "task_id bigint, import_name string, file_bytes binary")
+    assert loading.unpack_uploads(warehouse, uploads, MAPPING).isEmpty()
+    assert_same_rows(working.refusals.read(), [(1, "notes", None, "bytes do not fit the encoding")])
+
+
+def test_schemas_are_created_and_renames_are_stored(spark, small, warehouse, working):
+    tables = Tables(spark, small.folder)
+    upkeep.create_schemas(warehouse, tables["import_source"], tables["table_router"])
+    assert all(spark.catalog.databaseExists(warehouse.prefix + name) for name in ("ledger", "market", "import_tmp"))
+    renames = spark.createDataFrame([("rent_ledger", "rent_book")], "old string, new string")
+    upkeep.rename_everywhere(warehouse, tables.named("table_router"), renames, renames.limit(0))
+    assert working.book("table_router").where("target_table = 'ledger.postings'").first().import_name == "rent_book"
 
 
 def test_files_get_new_tasks_and_leave_working_files_only_in_debug_mode(spark, warehouse, working, tmp_path):

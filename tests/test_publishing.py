@@ -2,10 +2,14 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from quayside.operators.steps import FILL, RECREATE, SET_FK, pending_steps
-from quayside.workflows import deferred, importing, nightly, publishing, retention
+from quayside.operators.tasks import current_tasks
+from quayside.workflows import deferred, importing, nightly, publishing, repair, retention
 from quayside.workflows.publishing import Batch
-from tests.shop import CLEAN, FILES, FLAWED, MAPPING, NOTE, RAGGED, UNCASTABLE, deliveries_of, lines_of
+from quayside.workflows.withdrawal import withdraw_tasks
+from tests.shop import CLEAN, FILES, FLAWED, MAPPING, NOTE, ORDERS, RAGGED, UNCASTABLE, deliveries_of, lines_of
 from tests.support import assert_same_rows
 
 
@@ -100,16 +104,85 @@ def test_the_steps_of_a_task_whose_second_import_was_refused_publish_nothing(spa
     assert not warehouse.exists("sales.orders")
 
 
-def test_a_nightly_run_survives_a_failing_source_and_keeps_its_timers(spark, warehouse):
+@pytest.mark.parametrize("column_type", ["ARRAY<INT>", "DECIMAL(1,0)"], ids=["unfit column", "unfit value"])
+def test_a_delivery_that_one_target_refuses_is_in_none(spark, warehouse, working, column_type):
+    warehouse.append("sales.orders", spark.sql(f"SELECT CAST(NULL AS {column_type}) AS order_no, 0 AS customer_no"))
+    with Batch.of(deliveries_of(spark, {task: FILES[task] for task in (CLEAN, NOTE)})) as batch:
+        outcomes = publishing.publish_gated(warehouse, batch, {})
+    assert_same_rows(outcomes.select("task_id", "outcome"), [(CLEAN, "write_error"), (NOTE, "published")])
+    assert sum(row.n_rows for row in warehouse.sizes(["sales.customers", "sales.orders"]).collect()) == 1
+    assert_same_rows(working.book("task_steps").select("task_id"), [(NOTE,)])
+
+
+def test_a_withdrawal_removes_only_what_its_tasks_appended(spark, warehouse, working):
+    warehouse.append("sales.customers", spark.createDataFrame([(1, "DE")], "customer_no int, country string"))
+    with Batch.of(deliveries_of(spark, {**FILES, 9: FILES[CLEAN]})) as batch:
+        publishing.publish_whole_deliveries(warehouse, batch)
+    for _ in range(2):
+        withdraw_tasks(warehouse, spark.range(CLEAN, NOTE).toDF("task_id"), (each.name for each in MAPPING.targets))
+    assert published_keys(warehouse) == ([1, 1], [10])
+    recorded = [(1, "sales.customers", 1), (1, "sales.orders", 1), (2, "sales.customers", 1), (2, "sales.orders", 2)]
+    assert_same_rows(working.book("withdrawals"), recorded)
+
+
+def test_key_steps_are_completed_only_where_the_keys_hold(spark, warehouse, working):
+    def completed():
+        return working.book("task_steps").where(f"completed AND step_name = '{SET_FK}'").select("task_id")
+
+    unpublished = Batch.for_key_check(deliveries_of(spark, {8: FILES[CLEAN], 9: FILES[FLAWED]}))
+    deferred.set_foreign_keys(warehouse, unpublished, {})
+    assert_same_rows(completed(), [(8,)])
+    importing.import_lines(warehouse, lines_of(spark), MAPPING, None, source="orders")
+    assert_same_rows(repair.delete_uncastable(warehouse, MAPPING), [(UNCASTABLE, "orders", "sales.orders", 1)])
+    for task, refused in (FLAWED, ["customer_no"]), (UNCASTABLE, []):
+        deferred.run_waiting_steps(warehouse, MAPPING, RECREATE, task_id=task)
+        keys = deferred.set_published_keys(warehouse, MAPPING, task_id=task)
+        assert_same_rows(keys, [(task, "sales.orders", refused)])
+    assert deferred.run_waiting_steps(warehouse, MAPPING, RECREATE, task_id=UNCASTABLE).isEmpty()
+    assert_same_rows(completed(), [(8,), (UNCASTABLE,)])
+    assert (published_keys(warehouse), keys_in(warehouse, "sales.orders_old")) == (([3], []), [20, 21])
+
+
+def test_a_task_that_a_strict_cast_refuses_is_recorded(spark, warehouse, working):
+    with Batch.of(deliveries_of(spark)) as batch:
+        assert publishing.cast_whole_tasks(warehouse, batch.rows, ORDERS).count() == 3
+    assert_same_rows(working.refusals.read().select("task_id", "target_table"), [(UNCASTABLE, "sales.orders")])
+
+
+def run_nightly(warehouse, lines):
     schema = """import_name string, download_link string, automate boolean, last_update date,
                 download_interval struct<n_months: int, n_days: int, n_hours: int>"""
     settings = [(name, None, True, date(2025, 1, 31), (1, None, 0)) for name in MAPPING.source_names]
+    nightly.store_sources(warehouse, warehouse.spark.createDataFrame(settings, schema))
+    return nightly.run_due_imports(warehouse, lines, MAPPING, {}, datetime(2025, 2, 28))
+
+
+def test_a_held_delivery_is_corrected_and_published_once(spark, warehouse, working):
+    run_nightly(warehouse, lines_of(spark))
+    findings = working.reports.read().where(f"task_id = {FLAWED}")
+    corrections = findings.selectExpr("*", "IF(bad_value = '9', '2', upper(bad_value)) AS new_value")
+    assert_same_rows(repair.replace_values(warehouse, MAPPING, corrections), [(FLAWED, "orders", 2)])
+    for repaired in [(FLAWED, "published")], []:
+        outcomes = repair.publish_repaired(warehouse, MAPPING, {}).select("task_id", "outcome")
+        assert_same_rows(outcomes, [*repaired, (UNCASTABLE, "cast_error")])
+    assert_same_rows(warehouse.read("sales.orders").select("order_no", "customer_no"), [(10, 1), (20, 2), (21, 2)])
+    assert_same_rows(pending_steps(working.book("task_steps"), FILL).select("task_id"), [(UNCASTABLE,)] * 2)
+    failed = current_tasks(working.book("task_board"), working.book("task_updates")).where("status <> 'completed'")
+    assert_same_rows(failed.select("task_id"), [(UNCASTABLE,), (RAGGED,)])
+
+
+def test_a_source_that_cannot_be_staged_stops_no_other(spark, warehouse):
+    broken = "IF(import_name = 'orders', raise_error('broken on purpose'), line_text) AS line_text"
+    sources = run_nightly(warehouse, lines_of(spark).selectExpr("* EXCEPT (line_text)", broken))
+    assert_same_rows(sources.select("import_name", "n_completed", "n_failed"), [("notes", 1, 0), ("orders", 0, 4)])
+
+
+def test_a_nightly_run_survives_a_failing_source_and_keeps_its_timers(spark, warehouse):
     # Text cannot be appended to this column, so the notes fail.
     warehouse.append("notes", spark.range(1).selectExpr("array(id) AS note"))
 
     def run():
-        nightly.store_sources(warehouse, spark.createDataFrame(settings, schema))
-        return nightly.run_due_imports(warehouse, lines_of(spark), MAPPING, {}, datetime(2025, 2, 28))
+        return run_nightly(warehouse, lines_of(spark))
 
     today = date(2025, 2, 28)
     assert_same_rows(run(), [("notes", True, 0, 1, 0, today), ("orders", True, 1, 3, 2, today)])

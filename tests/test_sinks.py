@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import Row
 
-from quayside.sinks.database import Database
+from quayside.sinks.database import TASK, Database
 from quayside.sinks.keyed_table import KeyedTable
 from quayside.sinks.task_table import TaskTable
 from quayside.sinks.warehouse import Warehouse
@@ -17,7 +17,10 @@ def numbers(spark, *values):
 def test_append_matches_by_name_and_keeps_earlier_files(spark, warehouse):
     warehouse.append("a.t", spark.createDataFrame([(1, "x")], "n int, note string"))
     files = set(warehouse.read("a.t").inputFiles())
-    warehouse.append("a.t", spark.createDataFrame([(True, 2)], "extra boolean, N int"))
+    wider = spark.createDataFrame([(True, 2)], "extra boolean, N int")
+    with pytest.raises(ValueError, match="has no column extra"):
+        warehouse.append("a.t", wider)
+    warehouse.append("a.t", wider, may_add=["extra"])
     assert_same_rows(warehouse.read("a.t"), [(1, "x", None), (2, None, True)])
     assert files < set(warehouse.read("a.t").inputFiles())
 
@@ -36,10 +39,26 @@ def test_only_the_last_backup_is_kept_and_can_be_restored(spark, warehouse):
     assert (warehouse.read("a.t").first().id, warehouse.read("a.t_old").first().id) == (2, 3)
 
 
+@pytest.mark.parametrize("n_renames", [1, 2])
+def test_a_restore_that_stops_loses_neither_table(spark, warehouse, monkeypatch, n_renames):
+    with pytest.raises(ValueError, match="no backup"):
+        warehouse.restore("t")
+    for value in (1, 2):
+        warehouse.replace("t", numbers(spark, value), keep_backup=True)
+    renames = [Warehouse._rename] * n_renames
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(Warehouse, "_rename", lambda *arguments: renames.pop()(*arguments))
+        warehouse.restore("t")
+    before = [warehouse.read(name).first().id for name in ("t", "t_old")]
+    warehouse.restore("t")
+    assert sorted(before) == [1, 2] and [warehouse.read(name).first().id for name in ("t_old", "t")] == before
+
+
 def test_a_failed_replace_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("t", numbers(spark, 1))
     with pytest.raises(Exception, match="broken on purpose"):
-        warehouse.replace("t", spark.range(1).selectExpr("bigint(raise_error('broken on purpose')) AS id"))
+        broken = spark.range(1).selectExpr("bigint(raise_error('broken on purpose')) AS id")
+        warehouse.replace_all({"t": numbers(spark, 5), "other": broken})
     assert_same_rows(warehouse.read("t"), [(1,)])
     warehouse.replace("t", warehouse.read("t").selectExpr("id + 1 AS id"))
     assert_same_rows(warehouse.read("t"), [(2,)])
@@ -80,15 +99,70 @@ def test_task_rows_are_replaced_updated_and_deleted_alone(spark, warehouse):
     assert_same_rows(table.read(), [(1, "x", "new")])
 
 
-def test_an_upsert_keeps_the_newest_version_and_leaves_other_buckets_alone(spark, warehouse):
-    table, schema = KeyedTable(warehouse, "t", ["key"], ["version"], "key div 10"), "key int, version int, text string"
-    first = spark.createDataFrame([(1, 2, "new"), (2, 1, "old"), (30, 1, "far")], schema)
+def test_task_rows_are_the_old_or_the_new_ones_wherever_a_replacement_fails(spark, warehouse, monkeypatch):
+    table = TaskTable(warehouse, "t", "task_id bigint, text string")
+
+    def store(text, *tasks):
+        owners = numbers(spark, *tasks).toDF("task_id")
+        table.replace(owners, owners.selectExpr("*", f"string({text}) AS text"))
+
+    store("'old'", 1, 2)
+    with pytest.raises(Exception, match="broken on purpose"):
+        store("raise_error('broken on purpose')", 1)
+    assert_same_rows(table.read(), [(1, "old"), (2, "old")])
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Warehouse, "rewrite_partitions", None)
+        store("'new'", 1)
+    assert_same_rows(table.read(), [(1, "new"), (2, "old")])
+    store("'more'", 3)
+    assert_same_rows(warehouse.read("t").drop("load_id"), [(1, "new"), (2, "old"), (3, "more")])
+
+
+def test_many_loads_are_merged(spark, warehouse):
+    table = TaskTable(warehouse, "t", "task_id bigint", max_loads=3)
+    for task in range(5):
+        table.replace(*[numbers(spark, task).toDF("task_id")] * 2)
+    assert len(warehouse.partition_values("t")) <= 3
+    assert_same_rows(table.read(), zip(range(5)))
+
+
+def test_an_upsert_writes_only_its_rows_and_a_replay_nothing(spark, warehouse):
+    table, first = KeyedTable(warehouse, "t", ["id"], ["version"]), spark.range(100_000).selectExpr("*", "2 AS version")
     table.create(first)
     table.upsert(first)
-    far_files = set(warehouse.read("t").where("key = 30").selectExpr("input_file_name()").first())
-    table.upsert(spark.createDataFrame([(1, 1, "late"), (2, 2, None)], schema))
-    assert_same_rows(table.read(), [(1, 2, "new"), (2, 2, None), (30, 1, "far")])
-    assert far_files < {row[0] for row in warehouse.read("t").selectExpr("input_file_name()").collect()}
+    files = [set(warehouse.read("t").inputFiles())]
+    for _ in range(2):
+        table.upsert(spark.range(0, 100_000, 2500).selectExpr("*", "IF(id = 0, 1, 3) AS version"))
+        files.append(set(warehouse.read("t").inputFiles()))
+    assert files[0] < files[1] == files[2] and warehouse.read("t").count() == 100_040
+    assert_same_rows(table.read().groupBy("version").count(), [(2, 99_961), (3, 39)])
+
+
+def test_deltas_are_compacted_and_a_deleted_key_stays_deleted(spark, warehouse):
+    table = KeyedTable(warehouse, "t", ["id"], ["version"], deleted_when="id = 0 AND version > 0", fan_in=2)
+    for version, key in enumerate([0, 1, 2, 1, 0, 2]):
+        changes = numbers(spark, key).selectExpr("*", f"{version} AS version")
+        table.create(changes)
+        table.upsert(changes)
+    assert len(warehouse.partition_values("t")) == 2
+    assert_same_rows(table.read(), [(1, 3), (2, 5)])
+
+
+def test_tasks_reach_a_database_wholly_and_once_and_a_recreate_keeps_a_backup(spark):
+    database, rows = Database.embedded(Row(target_database="shop")), spark.range(6).selectExpr("*", f"id % 3 AS {TASK}")
+
+    def deliver(tasks, other=rows, **options):
+        database.write_tasks(numbers(spark, *tasks).toDF("task_id"), {"sales.t": rows, "other": other}, **options)
+
+    deliver([0])
+    with pytest.raises(Exception, match="misspelt"):
+        deliver([1], other=rows.withColumnRenamed("id", "misspelt"))
+    assert database.count(spark, "sales.t") == 2
+    deliver([0, 1])
+    for _ in range(2):
+        deliver([2], recreate=True)
+    assert_same_rows(database.read(spark, "sales.t"), zip([2, 5]))
+    assert_same_rows(database.read(spark, "sales.t_old"), zip([0, 1, 3, 4]))
 
 
 def test_a_database_table_is_recreated_or_appended_to(spark):

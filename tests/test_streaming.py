@@ -111,3 +111,14 @@ def test_dropped_files_are_published_once(spark, warehouse, working, run, tmp_pa
     assert_same_rows(warehouse.read("sales.orders").select("order_no", "import_task_id"), [(10, 1), (20, 2), (21, 2)])
     reasons = [(9, "unknown source"), (shop.RAGGED, "malformed line"), (shop.RAGGED, "malformed line")]
     assert_same_rows(working.refusals.read().select("task_id", "reason"), reasons)
+
+
+def test_every_further_file_of_a_task_is_refused_by_name(spark, warehouse, working, run, tmp_path):
+    folder = tmp_path / "drop"
+    for names in ("bc", "a"):
+        for name in names:
+            shop.drop_file(folder, "notes", 1, f"{name}\n{name}\n".encode(), name)
+        ingest.publish_files(warehouse, ingest.watch_folder(spark, str(folder)), shop.MAPPING, run).awaitTermination()
+        forget_last_commit(run)
+    assert_same_rows(warehouse.read("notes").select("note"), [("b",)] * 2)
+    assert_same_rows(working.refusals.read().select("reason"), [(f"{name}: {ingest.SECOND_FILE}",) for name in "ac"])
