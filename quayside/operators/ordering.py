@@ -47,13 +47,24 @@ def number_rows(
     )
 
 
+def number_all_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Add ``name``, which counts all rows from 1 by ``order``: any unique column, however sparse its values."""
+    pieces = _in_pieces(rows, [order])
+    before = F.sum("count").over(Window.orderBy("_piece")) - F.col("count")
+    offsets = pieces.groupBy("_piece").count().select("_piece", before.alias("_offset"))
+    return (
+        pieces.join(F.broadcast(offsets), "_piece")  # one row per shuffle partition
+        .withColumn(name, F.col("_offset") + F.row_number().over(Window.partitionBy("_piece").orderBy(order)))
+        .drop("_piece", "_offset")
+    )
+
+
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` of the row before in the group; null for its first row.
 
     ``order`` must be unique within a group.
     """
-    # Range borders come from sampling, so the pieces are stored to make both readers below agree on them.
-    pieces = materialize(rows.repartitionByRange(*groups, *order).withColumn("_piece", F.spark_partition_id()))
+    pieces = _in_pieces(rows, [*groups, *order])
     carried = F.struct(*dict.fromkeys([*groups, *order, *columns]))
     borders = (
         pieces.groupBy("_piece")
@@ -69,3 +80,8 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
         .withColumn("previous", F.coalesce("previous", across))
         .drop("_piece", "_border")
     )
+
+
+def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_piece``, an even range of ``order``. Its borders come from sampling, so it is stored for all readers."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id()))

@@ -10,7 +10,7 @@ from quayside.functions import sql
 from quayside.functions.status import STAGED, is_active, is_error
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import skew_safe_join
-from quayside.operators.ordering import number_rows, with_previous
+from quayside.operators.ordering import number_all_rows, with_previous
 
 UPDATE_ORDER = ["updated_at", "update_id"]
 
@@ -49,7 +49,7 @@ def retry_tasks(board: DataFrame, updates: DataFrame, sources: DataFrame, now: d
         board.select("retry_of").dropna(), "retry_of", "left_anti"
     )
     known = skew_safe_join(waiting, sources.select("import_name"), ["import_name"], "left_semi")
-    return number_rows(known, [], "retry_of", "place").selectExpr(
+    return number_all_rows(known, "retry_of", "place").selectExpr(
         f"{highest_task_id(board)} + place AS task_id",
         "retry_of",
         "import_name",

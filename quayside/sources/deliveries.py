@@ -62,10 +62,9 @@ class Deliveries:
             sources="collect_set(import_name)",
             text_bytes="coalesce(sum(text_bytes), 0)",
             n_refused="count_if(NOT well_formed)",
-            most_rows="coalesce(max(n_stored), 0)",
+            fullest_block="coalesce(max(fullest_block), 0)",
         )
-        if not prepared and heads.facts["most_rows"] > _MAX_BLOCK_ROWS:
-            lines = _without_floods(lines)
+        lines = _without_floods(lines, heads.facts["fullest_block"])
         return cls(mapping.only(heads.facts["sources"]), lines, heads, prepared)
 
     @property
@@ -228,10 +227,10 @@ def is_delimited(mapping: Mapping) -> str:
     return sql.is_in("import_name", (source.name for source in mapping.sources if source.delimiter))
 
 
-def _without_floods(lines: DataFrame) -> DataFrame:
-    """Fold resent copies by an aggregation if they would swamp a block; otherwise spare that second shuffle."""
-    sizes = lines.groupBy("task_id", block_of("line_no")).count()
-    fullest = sizes.agg(F.max("count")).first()[0] or 0
+def _without_floods(lines: DataFrame, fullest: int | None = None) -> DataFrame:
+    """Fold resent copies by an aggregation if they would swamp the ``fullest`` block; else spare that shuffle."""
+    if fullest is None:
+        fullest = lines.groupBy("task_id", block_of("line_no")).count().agg(F.max("count")).first()[0] or 0
     return lines.select(*LINE, "line_text").distinct() if fullest > _MAX_BLOCK_ROWS else lines
 
 
@@ -284,22 +283,35 @@ def _summarize(lines: DataFrame, mapping: Mapping) -> DataFrame:
     has_headers = _has_headers(mapping)
     header_fields = _fields("head.header", mapping.only(s.name for s in mapping.sources if s.has_headers))
     received_at = "received_at" if "received_at" in lines.columns else "CAST(NULL AS TIMESTAMP_NTZ)"
-    totals = aggregate(
-        _with_shape(lines, mapping).selectExpr(
+    blocks = aggregate(
+        _with_shape(lines.withColumn(BLOCK, block_of("line_no")), mapping).selectExpr(
             *DELIVERY,
+            BLOCK,
             f"{received_at} AS received_at",
             "octet_length(line_text) + 1 AS text_bytes",
             f"IF(dropped, NULL, struct(line_no, n_fields, IF({has_headers}, line_text, NULL) AS header)) AS line",
             "IF(open_quote AND NOT dropped, line_no, NULL) AS open_line",
         ),
-        DELIVERY,
+        [*DELIVERY, BLOCK],
         head="min(line)",
-        ragged="min(line.n_fields) <> max(line.n_fields)",
+        fewest_fields="min(line.n_fields)",
+        most_fields="max(line.n_fields)",
         last_open_line="max(open_line)",
         n_stored="count(*)",
         text_bytes="sum(text_bytes)",
         received_at="min(received_at)",
     )
+    totals = aggregate(
+        blocks,
+        DELIVERY,
+        head="min(head)",
+        ragged="min(fewest_fields) <> max(most_fields)",
+        last_open_line="max(last_open_line)",
+        fullest_block="max(n_stored)",
+        n_stored="sum(n_stored)",
+        text_bytes="sum(text_bytes)",
+        received_at="min(received_at)",
+    )
     return totals.selectExpr(
         *DELIVERY,
         "head.line_no AS first_line_no",
@@ -309,6 +321,7 @@ def _summarize(lines: DataFrame, mapping: Mapping) -> DataFrame:
         f"""head IS NULL OR NOT ragged
             AND (last_open_line IS NULL OR last_open_line = head.line_no AND {has_headers}) AS well_formed""",
         "n_stored",
+        "fullest_block",
         "text_bytes",
         "received_at",
     )

@@ -14,6 +14,7 @@ from quayside.operators.checks import REPORTED_CHECKS, STAGED_TABLE, bad_values,
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import rows_of_tasks, skew_safe_join
 from quayside.operators.lookups import Published
+from quayside.operators.ordering import number_all_rows
 from quayside.operators.staging import stage, stage_table, with_targets
 from quayside.operators.steps import RAW, REPORTS, STAGED, publish_steps, registry_entries, step_names
 from quayside.operators.tasks import highest_task_id, interrupted_tasks
@@ -88,11 +89,10 @@ def import_files(
     """Open a task on the board for a file, or for each file of a folder, and import them as uploads."""
     working = WorkingTables(warehouse)
     files = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    # Only the list of names passes through this window; Spark has just held the same list to plan the scan.
     tasks = materialize(
-        files.selectExpr(
+        number_all_rows(files.select("path"), "path", "place").selectExpr(
             "path",
-            f"{highest_task_id(working.book('task_board'))}L + row_number() OVER (ORDER BY path) AS task_id",
+            f"{highest_task_id(working.book('task_board'))}L + place AS task_id",
             f"{sql.NULL_TEXT} AS status",
             f"{sql.literal(mapping.source(source).name)} AS import_name",
             f"{sql.moment(datetime.now(UTC))} AS start_time",
