@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Small row groups and pages, whose statistics let a reader skip closely around the values that it wants.
 _SPILL_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2000}
 
+_ROWS_PER_TASK = 20_000
+
 _folder_lock = threading.Lock()
 
 
@@ -60,11 +62,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and take the named SQL aggregates over them in the same pass."""
+    """Materialize ``rows`` and take the named SQL aggregates over them in the same pass.
+
+    A small result is read back by a single wave of tasks, however many partitions its shuffle had.
+    """
     observation = Observation()
-    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    stored = materialize(rows.observe(observation, *metrics))
-    return stored, observation.get
+    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in {**aggregates, "_n": "count(*)"}.items()]
+    stored, facts = materialize(rows.observe(observation, *metrics)), dict(observation.get)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, facts.pop("_n") // _ROWS_PER_TASK)
+    return stored.coalesce(n_tasks), facts
+
+
+def condense(rows: DataFrame) -> DataFrame:
+    """``measure`` without aggregates: the checkpoint for loops, whose tables tend to shrink."""
+    return measure(rows)[0]
 
 
 @contextmanager
