@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import SideTable
-from quayside.scratch import materialize
+from quayside.scratch import condense
 
 
 def connected_components(links: DataFrame) -> SideTable:
     """For every ``doc_id`` in a link of ``a`` to ``b``, the smallest id that it can reach, as ``component``."""
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(edges.distinct())
+        edges = condense(edges.distinct())
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (doc_id, other)")
         nodes = aggregate(
             ends,

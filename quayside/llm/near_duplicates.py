@@ -21,7 +21,7 @@ from quayside.llm.chosen_paths import Forest
 from quayside.llm.components import connected_components
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable, salted_join
-from quayside.scratch import materialize
+from quayside.scratch import condense
 
 _CARRIED = ["doc_id", "n_shingles", "n_copies"]
 _LEVELS_PER_PASS = 2
@@ -43,14 +43,14 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     texts = texts.withColumn("version", F.xxhash64("text"))
     summarised = texts.select("doc_id", "version", forest.similarity.summary("text").alias("summary"))
     by_id = aggregate(summarised, ["doc_id"], best="max(struct(summary, version))", n_rows="count(*)")
-    documents = materialize(by_id.select("doc_id", "n_rows", "best.version", "best.summary.*"))
+    documents = condense(by_id.select("doc_id", "n_rows", "best.version", "best.summary.*"))
 
     worded = documents.where("n_shingles > 0")
     equal_sets = aggregate(worded, ["digest"], original="min(doc_id)", n_copies="count(*)").where("n_copies > 1")
     equal_sets = SideTable.of(equal_sets)
     originals = equal_sets.join_to(worded, ["digest"], "left").where("original IS NULL OR original = doc_id")
     sets = originals.drop("digest", "original", "n_rows").withColumn("nodes", forest.descend(forest.roots(), 1))
-    components = _Join(forest, texts, materialize(sets)).components()
+    components = _Join(forest, texts, condense(sets)).components()
 
     members = equal_sets.join_to(documents.select("doc_id", "n_rows", "n_shingles", "digest"), ["digest"], "left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))
@@ -91,7 +91,7 @@ class _Join:
     def components(self) -> SideTable:
         frontier, placed = self.sets, _placed(self.sets)
         shared = SideTable.of(aggregate(placed, ["node"], size="count(*)").where("size > 1"))
-        placed = materialize(shared.join_to(placed, ["node"]))
+        placed = condense(shared.join_to(placed, ["node"]))
         known = connected_components(self._pivot_links(placed))
         placed, leaves, depth, least_crowded = placed.drop("size"), [], 1, float("inf")
         while True:
@@ -104,7 +104,7 @@ class _Join:
                 known, least_crowded = _joined_up(known, self._pivot_links(crowded.where("is_outsider"))), n_crowded
             paths = SideTable.of(aggregate(crowded, ["doc_id"], nodes="collect_list(node)"))
             frontier = paths.join_evenly(frontier.select(*_CARRIED, "tokens"), ["doc_id"])
-            frontier = materialize(frontier.withColumn("nodes", self.forest.descend(F.col("nodes"), _LEVELS_PER_PASS)))
+            frontier = condense(frontier.withColumn("nodes", self.forest.descend(F.col("nodes"), _LEVELS_PER_PASS)))
             placed, depth = _placed(frontier), depth + _LEVELS_PER_PASS
 
     def _with_node_sizes(self, placed: DataFrame, known: SideTable, may_branch: bool) -> tuple[DataFrame, int]:
@@ -113,7 +113,7 @@ class _Join:
         A document outside its node's largest component is an outsider. Only pairs with an outsider are open.
         """
         labelled = known.join_evenly(placed, ["doc_id"], "left")
-        labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        labelled = condense(labelled.withColumn("component", F.coalesce("component", "doc_id")))
         places = f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE}))"
         parts = aggregate(labelled, ["node", "component"], n="count(*)", places=places)
         largest = "max(struct(n, places, component))"
@@ -128,12 +128,12 @@ class _Join:
         )
         nodes = SideTable.of(nodes, n_crowded="sum(IF(is_large, size, 0))")
         rows = nodes.join_to(labelled, ["node"]).withColumn("is_outsider", F.col("component") != F.col("main"))
-        return materialize(rows.drop("main")), nodes.facts["n_crowded"]
+        return condense(rows.drop("main")), nodes.facts["n_crowded"]
 
     def _pivot_links(self, placed: DataFrame) -> DataFrame:
         """Compare each document with one other: the one that is most often the most central of its nodes."""
         centrality = F.sum(F.floor(F.log2("size") * 16)).over(Window.partitionBy("doc_id"))
-        ranked = materialize(placed.select("node", "doc_id", F.struct(centrality, "n_copies", "doc_id").alias("rank")))
+        ranked = condense(placed.select("node", "doc_id", F.struct(centrality, "n_copies", "doc_id").alias("rank")))
         pivots = SideTable.of(aggregate(ranked, ["node"], pivot="max(rank).doc_id"))
         met = pivots.join_to(ranked.drop("rank"), ["node"]).where("pivot <> doc_id")
         # A similar pair meets about once per tree. Far fewer meetings are not worth fetching the texts for.
@@ -172,7 +172,7 @@ class _Join:
             return similarity.links(doc_ids, texts)
 
         seats = candidates.distinct().selectExpr("xxhash64(members) AS batch", "explode(members) AS doc_id")
-        seats = materialize(seats)
+        seats = condense(seats)
         wanted = SideTable.of(self.sets.select("doc_id", "version").join(seats.select("doc_id").distinct(), "doc_id"))
         texts = wanted.join_evenly(self.texts, ["doc_id", "version"]).dropDuplicates(["doc_id"])
         seated = salted_join(seats, texts, ["doc_id"]).select("batch", "doc_id", "text")
