@@ -73,9 +73,9 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     marked = SideTable.of(groups, n_repeated="count_if(kept)")
     single = marked.join_evenly(docs, ["doc_id"], "left_anti")
     if marked.facts["n_repeated"]:
-        repeated = marked.narrowed(lambda rows: rows.where("kept")).join_to(docs, ["doc_id"], "left_semi")
-        rows = repeated.select("doc_id", "text", F.struct("*").alias("row"))
-        longest = aggregate(rows, ["doc_id"], row="max_by(row, struct(length(text), string(row)))")
+        rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+        repeated = marked.narrowed(lambda marks: marks.where("kept")).join_to(rows, ["doc_id"], "left_semi")
+        longest = aggregate(repeated, ["doc_id"], row="max_by(row, struct(length(text), string(row)))")
         single = single.union(longest.select("row.*"))
     return single.select(*map(identifier, docs.columns))
 

@@ -15,7 +15,6 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.llm.arrays import mix, ranges, run_sums
 from quayside.llm.batches import map_groups, text_function
@@ -71,17 +70,26 @@ def pack_best_fit(
     pieces = sized.selectExpr("*", f"explode(sequence(0L, greatest(n - 1, 0) div {capacity})) AS piece").selectExpr(
         f"least(n - piece * {capacity}, {capacity}) AS n_tokens", "doc_id", "piece", "source", "cluster"
     )
-    pieces, facts = measure(pieces, n_pieces="count(*)")
-    shard = F.pmod(F.xxhash64(*pieces.columns), facts["n_pieces"] // shard_pieces + 1)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         bins = OpenBins(capacity, source_limit)
-        for size, doc_id, piece, source, cluster, number in sorted(rows, key=_longest_first):
-            bin_number, offset = bins.place(size, source, cluster) if size else (None, None)
-            bin_id = number << 32 | bin_number if size else None
-            yield doc_id, piece, piece * capacity, size, bin_id, offset, source, cluster
-
-    return map_groups(pieces.withColumn("shard", shard), "shard", pack, _FIELDS)
+        for size, doc_id, piece, source, cluster, shard in sorted(rows, key=_longest_first):
+            number, offset = bins.place(size, source, cluster) if size else (None, None)
+            yield doc_id, piece, piece * capacity, size, shard << 32 | number if size else None, offset, source, cluster
+
+    return map_groups(_with_shards(pieces, shard_pieces), "shard", pack, _FIELDS)
+
+
+def _with_shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Add ``shard``. Rows that are equal in every column are counted, and dealt to consecutive shards."""
+    counted, facts = measure(pieces.groupBy(*pieces.columns).count(), n_pieces="coalesce(sum(count), 0)")
+    n_shards = facts["n_pieces"] // shard_pieces + 1
+    first = f"pmod(xxhash64({', '.join(pieces.columns)}), {n_shards})"
+    return (
+        counted.selectExpr("*", f"explode(sequence(0L, least(count, {n_shards}) - 1)) AS step")
+        .selectExpr("*", f"explode(sequence(step, count - 1, {n_shards}L))")
+        .selectExpr(*pieces.columns, f"({first} + step) % {n_shards} AS shard")
+    )
 
 
 def _longest_first(row: tuple) -> tuple:

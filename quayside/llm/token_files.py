@@ -98,7 +98,7 @@ def write_token_files(
     ``folder`` must not exist; Spark's commit protocol makes its files appear once, also when tasks are retried.
     Only the submitting machine needs the ``tokenizer`` file. A file is closed after the document with which it
     reaches ``shard_tokens``. A null or empty text is just the end id. Rows without id come first, and rows with
-    the same id are all written, ordered by text. Other columns are ignored, and no rows give no files.
+    the same id all follow by the CRC-32 of their text. Other columns are ignored, and no rows give no files.
     """
     # A worker keeps a broadcast value between its tasks, and with it the encoder and the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
@@ -112,8 +112,9 @@ def write_token_files(
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumn("checksum", F.crc32("text"))
+        .repartitionByRange("doc_id", "checksum")
+        .sortWithinPartitions("doc_id", "checksum", "text")
     )
     name = F.format_string("%07d-%06d-%d", F.spark_partition_id(), "number", "n_ids")
     files = ordered.mapInArrow(to_files, "number bigint, n_ids bigint, content binary")

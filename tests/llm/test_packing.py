@@ -63,6 +63,12 @@ def test_a_hot_source_and_cluster_are_spread_over_shards_whatever_the_partitioni
     assert_same_rows(pack_best_fit(items.repartition(5), capacity=100, source_limit=1, shard_pieces=300), pieces)
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_too(spark):
+    pieces = pack_best_fit(spark.createDataFrame([(None, 10, "a", 1)] * 1001, ITEMS), shard_pieces=100).collect()
+    assert_valid(pieces, [(None, 10)] * 1001)
+    assert set(Counter(piece.bin_id >> 32 for piece in pieces).values()) == {91}
+
+
 def test_copies_in_another_spelling_are_kept_apart(spark):
     pieces = pack_best_fit(sized_by_words(documents(spark, ["one two", " ONE\ntwo", "two one"])))
     assert_same_rows(pieces.select("doc_id", "bin_id"), [(0, 0), (1, 1), (2, 0)])

@@ -54,7 +54,8 @@ def test_odd_documents_round_trip_through_many_files(shuffling_spark, path, tmp_
     write_token_files(docs, str(tmp_path / "tokens"), path, end_id=70_000, shard_tokens=100)
 
     rows = [row[:2] for row in odd_rows()] + list(extremes.items())
-    expected = stored(path, sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")), 70_000)
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
+    expected = stored(path, rows, 70_000)
     assert_same_rows(read_token_files(session, str(tmp_path / "tokens")), expected)
     shards = [TokenShard.from_buffer(np.memmap(file, mode="r")) for file in sorted(tmp_path.glob("tokens/*/part-*"))]
     assert len(shards) > 3
