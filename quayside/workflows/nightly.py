@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sql, status
 from quayside.operators.frames import aggregate, union_all
+from quayside.operators.joins import skew_safe_join
 from quayside.operators.lookups import Published
+from quayside.operators.steps import FILL
 from quayside.plans.mapping import Mapping, mapping_rows
 from quayside.plans.timers import due_sources, restart_timers
 from quayside.scratch import materialize
@@ -42,7 +44,7 @@ def publish_due_deliveries(
     working = WorkingTables(warehouse)
     sources = working.book("import_source")
     due = [row.import_name for row in mapping_rows(due_sources(sources, now))]
-    outcomes = _publish_sources(warehouse, lines, mapping.only(due), published)
+    outcomes = _publish_sources(warehouse, _without_repaired(working, lines), mapping.only(due), published)
     working.replace_book("import_source", restart_timers(sources, due, now))
     return due, outcomes
 
@@ -70,6 +72,13 @@ def run_due_imports(
     )
 
 
+def _without_repaired(working: WorkingTables, lines: DataFrame) -> DataFrame:
+    """Leave out the tasks that were published from stored rows: their lines still have the faults of before."""
+    filled = working.book("task_steps").where(f"completed AND step_name = '{FILL}'")
+    repaired = filled.select(*DELIVERY).distinct().join(working.book("task_tables"), DELIVERY, "left_semi")
+    return lines if repaired.isEmpty() else skew_safe_join(lines, repaired, DELIVERY, "left_anti")
+
+
 def _publish_sources(warehouse: Warehouse, lines: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
     """All sources share one job. If that fails, each is tried alone, so that a failing one stops no other."""
     try:

@@ -149,12 +149,12 @@ def test_a_task_that_a_strict_cast_refuses_is_recorded(spark, warehouse, working
     assert_same_rows(working.refusals.read().select("task_id", "target_table"), [(UNCASTABLE, "sales.orders")])
 
 
-def run_nightly(warehouse, lines):
+def run_nightly(warehouse, lines, now=datetime(2025, 2, 28)):
     schema = """import_name string, download_link string, automate boolean, last_update date,
                 download_interval struct<n_months: int, n_days: int, n_hours: int>"""
     settings = [(name, None, True, date(2025, 1, 31), (1, None, 0)) for name in MAPPING.source_names]
     nightly.store_sources(warehouse, warehouse.spark.createDataFrame(settings, schema))
-    return nightly.run_due_imports(warehouse, lines, MAPPING, {}, datetime(2025, 2, 28))
+    return nightly.run_due_imports(warehouse, lines, MAPPING, {}, now)
 
 
 def test_a_held_delivery_is_corrected_and_published_once(spark, warehouse, working):
@@ -165,6 +165,7 @@ def test_a_held_delivery_is_corrected_and_published_once(spark, warehouse, worki
     for repaired in [(FLAWED, "published")], []:
         outcomes = repair.publish_repaired(warehouse, MAPPING, {}).select("task_id", "outcome")
         assert_same_rows(outcomes, [*repaired, (UNCASTABLE, "cast_error")])
+    run_nightly(warehouse, lines_of(spark, {FLAWED: FILES[FLAWED]}), datetime(2025, 4, 1))
     assert_same_rows(warehouse.read("sales.orders").select("order_no", "customer_no"), [(10, 1), (20, 2), (21, 2)])
     assert_same_rows(pending_steps(working.book("task_steps"), FILL).select("task_id"), [(UNCASTABLE,)] * 2)
     failed = current_tasks(working.book("task_board"), working.book("task_updates")).where("status <> 'completed'")
