@@ -55,7 +55,11 @@ def text_function(
 
     def over_texts(*columns: pa.Array) -> pa.Array:
         chunks = ([column[rows] for column in columns] for rows in chunk_slices(columns[0], chunk_bytes))
-        return pa.chunked_array([struct_of(compute(*chunk)) for chunk in chunks], pa.struct(layout)).combine_chunks()
+        results = pa.chunked_array([struct_of(compute(*chunk)) for chunk in chunks], pa.struct(layout))
+        # Workers outlive their tasks, and would each keep the most memory that they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return results.combine_chunks()
 
     # The mark only keeps the optimizer from copying this costly call into each filter that reads its result.
     function = F.arrow_udf(over_texts, result).asNondeterministic()

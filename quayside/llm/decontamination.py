@@ -7,7 +7,6 @@ the benchmark. The documents are never shuffled, so hot sources and groups of co
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,7 +27,7 @@ SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 8 << 20
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
-_FIELDS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, remainder string"
+_FIELDS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, remainder string, is_mended boolean"
 _TEXT_END = 1
 
 
@@ -51,20 +50,20 @@ def find_passages(
     - ``item_ids``: the distinct ``item_id`` of the items that occur, as sorted strings.
     - ``spans``: the merged runs of hit words, by word number and by code point, from 0 and without ``end``.
     - ``remainder``: the text without its spans, or null if it has none.
+    - ``is_mended``: the remainder has words, and its cut ends do not join to form another window.
 
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. An item without id
     hits words but is not listed. Repeated rows stay, and so do all columns but one that is named ``into``.
-    A benchmark of over ``block_bytes`` is searched in blocks of about that size, one pass over the corpus each.
+    A benchmark of over ``block_bytes`` is searched in blocks of about that size, one after another.
     """
-    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
-    found = _unused_name()
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        search = text_function(_Windows.of(items, window).search, _FIELDS, shard_bytes)
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(found, F.struct(search(text, spans).alias("new"), item_ids.alias("earlier_ids")))
-        spans = F.col(f"{found}.new.spans")
-        item_ids = F.sort_array(F.array_union(f"{found}.earlier_ids", f"{found}.new.item_ids"))
-    return docs.withColumn(into, F.col(f"{found}.new").withField("item_ids", item_ids)).drop(found)
+    blocks, found, again = _blocks(benchmark, block_bytes), _unused_name(), _unused_name()
+    docs = _searched(docs, text, blocks, found, window, shard_bytes)
+    result = F.col(found)
+    if len(blocks) > 1:
+        # The last block has tested the final remainder on the way; the others have not seen it yet.
+        docs = _searched(materialize(docs), result["remainder"], blocks[:-1], again, window, shard_bytes)
+        result = result.withField("is_mended", result["is_mended"] & (F.col(again)["n_hit"] == 0))
+    return docs.withColumn(into, result).drop(found, again)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, length: str | None = None, **options: int) -> DataFrame:
@@ -73,27 +72,38 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, length: str | None = Non
     A document goes if nothing but such spans was in it, or if its cut ends join to form another window.
     The column named by ``length``, if there is one, gets the new number of characters of each cut text.
     """
-    first, second = _unused_name(), _unused_name()
-    remainder = F.col(f"{first}.remainder")
-    searched = find_passages(find_passages(docs, benchmark, first, **options), benchmark, second, remainder, **options)
-    is_mended = (F.col(f"{second}.n_hit") == 0) & (F.col(f"{second}.n_words") > 0)
-    kept = searched.where(remainder.isNull() | is_mended)
+    found = _unused_name()
+    remainder = F.col(found)["remainder"]
+    kept = find_passages(docs, benchmark, found, **options).where(remainder.isNull() | F.col(found)["is_mended"])
     if length in docs.columns:
         kept = kept.withColumn(length, F.coalesce(F.length(remainder).cast(docs.schema[length].dataType), length))
-    return kept.withColumn("text", F.coalesce(remainder, "text")).drop(first, second)
+    return kept.withColumn("text", F.coalesce(remainder, "text")).drop(found)
 
 
 def _unused_name() -> str:
     return f"found_{uuid.uuid4().hex}"
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, measured and then fetched in blocks that are small enough to send to every task."""
+def _searched(
+    docs: DataFrame, text: Column | str, blocks: list[DataFrame], into: str, window: int, shard_bytes: int
+) -> DataFrame:
+    """Search for each block in turn, handing on the spans and items that were found so far."""
+    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
+    for number, items in enumerate(blocks):
+        search = text_function(_Windows.of(items.toArrow(), window).search_and_recheck, _FIELDS, shard_bytes)
+        docs = materialize(docs) if number else docs
+        docs = docs.withColumn(into, F.struct(search(text, spans).alias("new"), item_ids.alias("earlier_ids")))
+        spans = F.col(f"{into}.new.spans")
+        item_ids = F.sort_array(F.array_union(f"{into}.earlier_ids", f"{into}.new.item_ids"))
+    return docs.withColumn(into, F.col(f"{into}.new").withField("item_ids", item_ids))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and dealt to blocks that are small enough to send to every task."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     [n_bytes] = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     n_blocks = (n_bytes or 0) // block_bytes + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block) for block in range(n_blocks)]
 
 
 @dataclass(frozen=True)
@@ -116,6 +126,12 @@ class _Windows:
         lengths = np.minimum(words.counts, window)[items]
         return cls(vocabulary, codes, starts, lengths, items, benchmark["item_id"].combine_chunks())
 
+    def search_and_recheck(self, texts: pa.Array, earlier_spans: pa.ListArray) -> dict:
+        """``search``, and once more in the few texts that were cut."""
+        found = self.search(texts, earlier_spans)
+        left = self.search(pa.array(found["remainder"], pa.string()), pa.array([[]] * len(texts), earlier_spans.type))
+        return found | {"is_mended": (left["n_words"] > 0) & (left["n_hit"] == 0)}
+
     def search(self, texts: pa.Array, earlier_spans: pa.ListArray) -> dict:
         """Index one shard and search it; the spans that earlier blocks of the benchmark found are merged in."""
         words = Words.of(texts, NOT_ALPHANUMERIC)
