@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from itertools import chain
+import re
+import unicodedata
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,19 @@ from quayside.llm.words import WHITE_SPACE
 _BYTE_KINDS = bytes(
     1 if code in WHITE_SPACE else 0 if code < 0x20 or code in b"\xc2\xe1\xe2\xe3" else 2 for code in range(256)
 )
-_PIECES_AT_ONCE = 256
+_PIECES_AT_ONCE = 48
 _MAX_REMEMBERED_IDS = 12 << 20
 
+# The split pattern of byte-level BPE, for Latin text, on which all versions of Unicode agree.
+_NOT_LATIN = re.compile("[^\t\n\r -~\xa1-\u024f]")
+_L, _N = ("".join(char for char in map(chr, range(0x250)) if unicodedata.category(char)[0] == kind) for kind in "LN")
+_LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^\s{_L}{_N}]+|\s+(?!\S)|\s+")
+# Such a vocabulary spells each invisible byte as a character from 256 upwards.
+_INVISIBLE = [code for code in range(256) if not chr(code).isprintable() or code == ord(" ")]
+_BYTE_SPELLINGS = [256 + _INVISIBLE.index(code) if code in _INVISIBLE else code for code in range(256)]
+# No UTF-8 has this byte, so no merge reaches across it.
+_BARRIER = "\xff"
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
@@ -29,6 +40,7 @@ class Encoder:
     A byte-level BPE begins a new token at the last white space before a word, whatever came earlier. Texts are
     cut there, and the ids of the pieces are remembered by 64-bit fingerprint, up to a bounded number. With any
     other kind of tokenizer, and in texts that spell out a special token, the whole text is one piece.
+    New pieces in Latin script are split here and go straight to the tokenizer's model, which is a third faster.
     """
 
     def __init__(self, definition: str):
@@ -41,6 +53,9 @@ class Encoder:
         self._special = [token["content"].encode() for token in settings["added_tokens"]]
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        merges_across = any(_BARRIER in token and token != _BARRIER for token in vocabulary)
+        self._barrier_id = None if merges_across else vocabulary.get(_BARRIER)
+        self._model_alone = Tokenizer(self.tokenizer.model)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +106,11 @@ class Encoder:
         sizes = (ends - starts)[is_word]
         joined, byte_bounds = np.frombuffer(data, np.uint8)[ranges(starts[is_word], sizes)].tobytes(), bounds_of(sizes)
         cuts = [*byte_bounds[:-1:_PIECES_AT_ONCE].tolist(), len(joined)]
-        word_ids = np.fromiter(chain.from_iterable(self._ids_of(joined, cuts, cuts[1:])), self._ids.dtype)
-        others = list(self._ids_of(data, starts[~is_word].tolist(), ends[~is_word].tolist()))
+        batches = (self._word_ids(joined[start:end].decode()) for start, end in pairwise(cuts))
+        word_ids = np.fromiter(chain.from_iterable(batches), self._ids.dtype)
+        word_ids = word_ids if self._barrier_id is None else word_ids[word_ids != self._barrier_id]
+        whole = zip(starts[~is_word].tolist(), ends[~is_word].tolist())
+        others = [_ids_of(self.tokenizer, data[start:end].decode()) for start, end in whole]
         word_counts = np.diff(bounds_of(self._token_bytes[word_ids]).searchsorted(byte_bounds))
         counts = np.append(word_counts, np.array([len(ids) for ids in others], np.int64))
         entries = np.empty(len(starts), np.int64)
@@ -100,9 +118,16 @@ class Encoder:
         self._ids = np.concatenate([self._ids, word_ids, np.fromiter(chain.from_iterable(others), self._ids.dtype)])
         return entries
 
-    def _ids_of(self, data: bytes, starts: list[int], ends: list[int]) -> Iterator[list[int]]:
-        for start, end in zip(starts, ends):
-            yield self.tokenizer.encode_batch_fast([data[start:end].decode()], add_special_tokens=False)[0].ids
+    def _word_ids(self, words: str) -> list[int]:
+        """The ids of concatenated pieces, possibly with barriers among them."""
+        if self._barrier_id is None or _NOT_LATIN.search(words):
+            return _ids_of(self.tokenizer, words)
+        parted = "\0".join(_LATIN_SPLIT.findall(words)).encode().decode("latin-1").replace("\0", _BARRIER)
+        return _ids_of(self._model_alone, parted.translate(_BYTE_SPELLINGS))
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -34,8 +34,10 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     draw, encoder = random.Random(0), encoding.Encoder(tokenizer_path(name).read_text(encoding="utf-8"))
     spaces = [*" " * 8, "\n", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", " ", " ", "　"]
     pieces = [*spaces, *"the Word 's 'll ' s . , ! ?! - 12 7 ä ß € 漢 😀 \x00".split(" "), "<|endoftext|>"]
-    for _ in range(30):
-        texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(draw.randrange(60)))]
+    latin = [each for each in pieces if max(each) < "\u0250" and each.isprintable()] * 20
+    latin += [*"\n\t\r" * 20, *map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x250)])]
+    for alphabet in [pieces, latin] * 20:
+        texts = [None, *("".join(draw.choices(alphabet, k=draw.randrange(30))) for _ in range(draw.randrange(60)))]
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
