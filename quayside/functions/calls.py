@@ -9,11 +9,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from quayside.functions import masks
+from quayside.functions import masks, matching
 from quayside.functions.json_text import Path
-from quayside.functions.matching import matches
-from quayside.functions.regex import Pattern, respell
-from quayside.functions.sql import array, let, literal
+from quayside.functions.regex import respell
+from quayside.functions.sql import literal
 
 # Functions that Spark has under the same name and with the same meaning.
 SAME_FUNCTIONS = set(
@@ -112,8 +111,7 @@ def call(name: str, arguments: list[Operand], as_written: str) -> Operand:
         case "string_to_array", [text, separator, *null_token] if len(null_token) < 2:
             return Operand.of_list(_split(text.sql, separator.sql, *values[2:]))
         case "substring", [text, pattern] if pattern.constant is not None:
-            found = _for_jvm(pattern.fixed)
-            return Operand(_captured(text.sql, found, min(found.n_groups, 1)))
+            return Operand(f"get({matching.first_groups(text.sql, respell(pattern.fixed))}, 0)")
         case "to_char", [value, mask]:
             write = masks.write_number if masks.is_number_mask(mask.fixed) else masks.write_time
             return Operand(write(value.sql, mask.fixed))
@@ -144,57 +142,25 @@ def _pattern_call(name: str, text: str, pattern: str, options: list[Operand]) ->
     rest = f"substring({text}, {start})"
     match name, len(numbers):
         case "regexp_like", 0:
-            return Operand(matches(text, respell(pattern, flags)))
+            return Operand(matching.matches(text, respell(pattern, flags)))
         case "regexp_match", 0:
-            found = _for_jvm(pattern, flags)
-            groups = array(_captured("text", found, at) for at in range(min(found.n_groups, 1), found.n_groups + 1))
-            return Operand.of_list(let("text", text, f"IF(text RLIKE {literal(found.text)}, {groups}, NULL)"))
+            return Operand.of_list(matching.first_groups(text, respell(pattern, flags)))
         case "regexp_substr", _:
-            found = _for_jvm(pattern, flags)
+            found = respell(pattern, flags)
             group = 0 if (group, found.n_groups) == (1, 0) else group
-            return Operand(f"get(regexp_extract_all({rest}, {literal(found.text)}, {group}), {occurrence - 1})")
+            return Operand(f"get({matching.every_match(rest, found, group)}, {occurrence - 1})")
         case "regexp_count", (0 | 1):
-            return Operand(f"regexp_count({rest}, {literal(_for_jvm(pattern, flags).text)})")
+            return Operand(f"array_size({matching.every_match(rest, respell(pattern, flags))})")
         case "regexp_instr", 0:
-            return Operand(f"regexp_instr({text}, {literal(_for_jvm(pattern).text)})")
-        case "regexp_replace", 0:
-            return Operand(_replaced(text, pattern, *(option.fixed for option in options)))
+            return Operand(matching.position(text, respell(pattern)))
+        case "regexp_replace", 0 if len(options) in (1, 2):
+            replacement, flags = options[0].fixed, "".join(option.fixed for option in options[1:])
+            return Operand(matching.replaced(text, respell(pattern, flags.replace("g", "")), replacement, "g" in flags))
         case "regexp_split_to_array", 0:
-            return Operand.of_list(f"split({text}, {literal(pattern and _for_jvm(pattern, flags).text)}, -1)")
+            return Operand.of_list(matching.pieces(text, respell(pattern, flags)) if pattern else f"split({text}, '')")
     raise NotImplementedError(f"the function {name} with {2 + len(options)} arguments")
 
 
-def _for_jvm(pattern: str, flags: str = "") -> Pattern:
-    found = respell(pattern, flags)
-    if found.looks_far_behind:
-        raise NotImplementedError("a look-behind without a greatest length, other than in a test")
-    return found
-
-
-def _captured(text: str, pattern: Pattern, group: int) -> str:
-    """A group of the first match; null without a match, or if the group took no part in it."""
-    if not group:
-        return f"get(regexp_extract_all({text}, {literal(pattern.text)}, 0), 0)"
-    # Spark gives empty text for an empty and for an absent group, but only the empty one can be matched again.
-    probe = rf"(?s)\A(?>.*?(?:{pattern.text}))\{group}"
-    found = f"nullif(regexp_extract({text}, {literal(pattern.text)}, {group}), '')"
-    return f"coalesce({found}, IF({text} RLIKE {literal(probe)}, '', NULL))"
-
-
-def _replaced(text: str, pattern: str, replacement: str, flags: str = "") -> str:
-    """Replace the first match or, with the flag ``g``, all of them."""
-
-    def respelled(found: re.Match) -> str:
-        return f"${found[1].replace('&', '0')}" if found[1] else "\\" + found[0][0]
-
-    java = _for_jvm(pattern, flags.replace("g", "")).text
-    replacement = re.sub(r"\\([1-9&])|\\\\|[\\$]", respelled, replacement)
-    if "g" not in flags:
-        # The first match takes the rest of the text along, and no match may start where it ended.
-        java, replacement = rf"(?:\A|(?!\G))(?:{java})(?<rest>(?s:.*))", replacement + "${rest}"
-    return f"regexp_replace({text}, {literal(java)}, {literal(replacement)})"
-
-
 def _split(text: str, separator: str, null_token: str = "NULL") -> str:
     """Empty text has no pieces, an empty separator parts nothing, and a null one parts all characters."""
     pattern = f"regexp_replace({separator}, {literal(r'\p{Punct}')}, {literal(r'\\$0')})"

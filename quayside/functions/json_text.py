@@ -27,16 +27,62 @@ Path = tuple[Step, ...]
 
 LEAF_COUNTS_SCHEMA = "task_id bigint, json_path string, value_kind string, n_values bigint, n_lines bigint"
 
+_BLANKS = re.compile(r"[ \t\r\n]*")
 _BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _KINDS = {str: "string", float: "number", bool: "boolean", list: "empty_array", dict: "empty_object"}
+_CONTAINERS = {"[": list, "{": dict}
+_CLOSERS = {list: "]", dict: "}"}
+
+
+class StrictDecoder(json.JSONDecoder):
+    """Takes only real JSON, however deeply it is nested, and gives each number to ``number`` as it was written."""
+
+    def __init__(self, number: type) -> None:
+        def refuse(word: str) -> None:
+            raise ValueError(f"{word} is not JSON")
+
+        super().__init__(parse_int=number, parse_float=number, parse_constant=refuse)
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            return self.raw_decode_flat(s, idx)
+
+    def raw_decode_flat(self, text: str, at: int) -> tuple[object, int]:
+        """As ``raw_decode``, but slower, with the open containers in a list instead of on the stack."""
+        opened: list[tuple[list | dict, str | None]] = []
+        while True:
+            if kind := _CONTAINERS.get(text[at : at + 1]):
+                value, at = kind(), _BLANKS.match(text, at + 1).end()
+                is_whole = text.startswith(_CLOSERS[kind], at)
+                at += is_whole
+            else:
+                (value, at), is_whole = super().raw_decode(text, at), True
+            while is_whole:
+                if not opened:
+                    return value, at
+                parent, key = opened.pop()
+                if key is None:
+                    parent.append(value)
+                else:
+                    parent[key] = value
+                value, at = parent, _after_mark(text, at, ",", _CLOSERS[type(parent)])
+                is_whole = text[at - 1] != ","
+            key = None
+            if type(value) is dict:
+                key, at = super().raw_decode(text, _after_mark(text, at, '"') - 1)
+                at = _after_mark(text, at, ":")
+            opened.append((value, key))
+            at = _BLANKS.match(text, at).end()
 
 
 def json_values(document: Column, paths: Sequence[Path]) -> Column:
     """An array with the text at each path; the array is null unless the whole document is valid JSON."""
 
     def read_json_paths(documents: pa.Array) -> pa.Array:
-        decoder = _strict_decoder(number=str)
+        decoder = StrictDecoder(number=str)
         found = [_read_paths(text, paths, decoder) for text in documents.drop_null().to_pylist()]
         # Rows of other sources arrive as nulls and are skipped without entering the loop above.
         present = documents.is_valid().to_numpy(zero_copy_only=False)
@@ -47,7 +93,7 @@ def json_values(document: Column, paths: Sequence[Path]) -> Column:
 
 def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of leaf paths for batches of ``task_id`` and ``line_text``; for ``mapInArrow``."""
-    decoder = _strict_decoder(number=float)
+    decoder = StrictDecoder(number=float)
     for batch in batches:
         n_values, n_lines = Counter(), Counter()
         for task_id, text in zip(batch["task_id"].to_pylist(), batch["line_text"].to_pylist()):
@@ -62,7 +108,7 @@ def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def scalar_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct ``steps`` to a set scalar in each batch of documents: keys as SQL literals, and indexes."""
-    decoder = _strict_decoder(number=float)
+    decoder = StrictDecoder(number=float)
     for batch in batches:
         found = set()
         for text in batch[0].drop_null().to_pylist():
@@ -79,17 +125,18 @@ def scalar_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"steps": pa.array(storable, pa.list_(pa.string()))})
 
 
-def _strict_decoder(number: type) -> json.JSONDecoder:
-    def refuse(word: str) -> None:
-        raise ValueError(f"{word} is not JSON")
-
-    return json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=refuse)
+def _after_mark(text: str, at: int, *marks: str) -> int:
+    """The place after the next character that is no blank, which must be one of ``marks``."""
+    at = _BLANKS.match(text, at).end()
+    if not text.startswith(marks, at):
+        raise ValueError(f"expected one of {marks} at character {at}")
+    return at + 1
 
 
 def _read_paths(text: str, paths: Sequence[Path], decoder: json.JSONDecoder) -> list[str | None] | None:
     try:
         root = decoder.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     values = []
     for path in paths:
@@ -129,7 +176,7 @@ def _object_in(text: str, decoder: json.JSONDecoder) -> dict:
     """The JSON object that ``text`` is, or else an empty one."""
     try:
         root = decoder.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return {}
     return root if type(root) is dict else {}
 

@@ -1,42 +1,181 @@
-"""Testing whole values against patterns, whatever their length.
+"""Testing, searching, replacing and splitting whole values by patterns, whatever their length.
 
 The JVM's matcher recurses once for each turn of a repeated group, so a long value can overflow the stack and
 end the executor. Under such a pattern, long values go to the ``regex`` package instead, which backtracks on the
-heap. Under all other patterns, nothing leaves the JVM.
+heap. So do all values under a look-behind without a greatest length. Under other patterns, nothing leaves the JVM.
+
+The public functions return SQL. Pass the finished SQL through ``with_matcher``.
 """
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
+
 import pyarrow as pa
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quayside.functions.regex import Pattern
-from quayside.functions.sql import literal
+from quayside.functions.sql import array, guarded, let, literal
+
+# Executors receive this module with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FUNCTION = "quayside_matches_on_heap"
 _LONGEST_ON_STACK = 200
+# In a replacement: a group, the whole match, or a backslash.
+_REFERENCE = re.compile(r"\\([1-9&\\])")
 
 
 def matches(value: str, pattern: Pattern) -> str:
-    """SQL for whether ``pattern`` occurs in ``value``. Pass the finished SQL through ``with_matcher``."""
-    in_jvm = f"({value} RLIKE {literal(pattern.text)})"
+    """Whether ``pattern`` occurs in ``value``."""
+    return _where_safe(value, pattern, f"({value} RLIKE {literal(pattern.text)})", _heap_matches)
+
+
+def position(value: str, pattern: Pattern) -> str:
+    """The code point, counted from 1, at which the first match starts; 0 without a match."""
+    before = f"regexp_extract_all({value}, {literal(rf'(?s)\A.*?(?={pattern.text})')}, 0)"
+    return _where_safe(value, pattern, f"aggregate({before}, 0, (none, text) -> length(text) + 1)", _heap_position)
+
+
+def first_groups(value: str, pattern: Pattern) -> str:
+    """The groups of the first match, null for those that took no part; the match itself if there are none."""
+    groups = array(_captured("text", pattern, at) for at in range(min(pattern.n_groups, 1), pattern.n_groups + 1))
+    in_jvm = let("text", value, f"IF(text RLIKE {literal(pattern.text)}, {groups}, NULL)")
+    return _where_safe(value, pattern, in_jvm, _heap_first_groups)
+
+
+def every_match(value: str, pattern: Pattern, group: int = 0) -> str:
+    """A list with one group of each match; null if the pattern has no such group."""
+    if group > pattern.n_groups:
+        return "CAST(NULL AS ARRAY<STRING>)"
+    in_jvm = f"regexp_extract_all({value}, {_by_code_points(pattern.text)}, {group})"
+    return _where_safe(value, pattern, in_jvm, _heap_every_match, group)
+
+
+def pieces(value: str, pattern: Pattern) -> str:
+    """A list of the texts between the matches."""
+    return _where_safe(value, pattern, f"split({value}, {_by_code_points(pattern.text)}, -1)", _heap_pieces)
+
+
+def replaced(value: str, pattern: Pattern, replacement: str, everywhere: bool = True) -> str:
+    r"""``value`` with the first or every match replaced. ``\1`` to ``\9`` are its groups, and ``\&`` is all of it."""
+    parts, java = _template(replacement, pattern.n_groups), pattern.text
+    template = "".join(f"${part}" if type(part) is int else re.sub(r"[\\$0-9]", r"\\\g<0>", part) for part in parts)
+    if not everywhere:
+        # The first match takes the rest of the text along, and no match may start where it ended.
+        java, template = rf"(?:\A|(?!\G))(?:{java})(?<rest>(?s:.*))", template + "${rest}"
+    in_jvm = f"regexp_replace({value}, {_by_code_points(java)}, {literal(template)})"
+    return _where_safe(value, pattern, in_jvm, _heap_replaced, replacement, everywhere)
+
+
+def with_matcher(spark: SparkSession, text: str) -> str:
+    """Return the SQL ``text``, having given the session the functions for long values that the text calls."""
+    for operation, result in _HEAP_RESULTS.items():
+        if (name := _name_of(operation)) in text and not spark.catalog.functionExists(name):
+            spark.udf.register(name, _over_batches(operation, result))
+    return text
+
+
+def _where_safe(value: str, pattern: Pattern, in_jvm: str, operation: Callable, *constants: str | int) -> str:
+    """``in_jvm`` for the values that the JVM can take, and the same ``operation`` on the heap for the others."""
+
+    def on_heap(argument: str) -> str:
+        # Spark computes the argument in an earlier step, outside whatever catches the errors of this expression.
+        return f"{_name_of(operation)}({', '.join([guarded(argument), *map(literal, (pattern.text, *constants))])})"
+
     if pattern.looks_far_behind:
-        return f"{_FUNCTION}({value}, {literal(pattern.text)})"
+        return on_heap(value)
     if not pattern.recurses:
         return in_jvm
     is_long = f"octet_length({value}) > {_LONGEST_ON_STACK}"
-    return f"IF({is_long}, {_FUNCTION}(IF({is_long}, {value}, NULL), {literal(pattern.text)}), {in_jvm})"
+    return f"IF({is_long}, {on_heap(f'IF({is_long}, {value}, NULL)')}, {in_jvm})"
 
 
-def with_matcher(spark: SparkSession, text: str) -> str:
-    """Return the SQL ``text``, having given the session the function for long values if the text calls it."""
+def _by_code_points(java: str) -> str:
+    """The pattern as a literal. After an empty match the JVM would go on between the halves of a surrogate pair."""
+    return literal(rf"(?:{java})(?![\uDC00-\uDFFF])")
 
-    def matches_on_heap(values: pa.Array, patterns: pa.Array) -> pa.Array:
-        search = regex.compile("(?-f)" + patterns[0].as_py(), regex.V1).search
-        return pa.array([None if value is None else bool(search(value)) for value in values.to_pylist()], pa.bool_())
 
-    if _FUNCTION in text and not spark.catalog.functionExists(_FUNCTION):
-        spark.udf.register(_FUNCTION, F.arrow_udf(matches_on_heap, "boolean"))
-    return text
+def _captured(text: str, pattern: Pattern, group: int) -> str:
+    """A group of the first match; null without a match, or if the group took no part in it."""
+    if not group:
+        return f"get(regexp_extract_all({text}, {literal(pattern.text)}, 0), 0)"
+    # Spark gives empty text for an empty and for an absent group, but only the empty one can be matched again.
+    probe = rf"(?s)\A(?>.*?(?:{pattern.text}))\{group}"
+    found = f"nullif(regexp_extract({text}, {literal(pattern.text)}, {group}), '')"
+    return f"coalesce({found}, IF({text} RLIKE {literal(probe)}, '', NULL))"
+
+
+def _template(replacement: str, n_groups: int) -> list[str | int]:
+    """The plain texts and group numbers of a replacement. A group that the pattern lacks stands for nothing."""
+    parts = [
+        int(part.replace("&", "0")) if at % 2 and part != "\\" else part
+        for at, part in enumerate(_REFERENCE.split(replacement))
+    ]
+    return [part for part in parts if type(part) is str or part <= n_groups]
+
+
+def _name_of(operation: Callable) -> str:
+    return f"quayside{operation.__name__}"
+
+
+def _over_batches(operation: Callable, result: pa.DataType) -> Callable:
+    def on_heap(*columns: pa.Array) -> pa.Array:
+        pattern, *constants = (column[0].as_py() for column in columns[1:])
+        compiled, texts = regex.compile("(?-f)" + pattern, regex.V1), columns[0].to_pylist()
+        return pa.array([None if text is None else operation(text, compiled, *constants) for text in texts], result)
+
+    return F.arrow_udf(on_heap, from_arrow_type(result))
+
+
+def _occurrences(text: str, pattern: regex.Pattern) -> Iterator[regex.Match]:
+    """Unlike ``finditer``, and like PostgreSQL and the JVM, this moves on by one character after an empty match."""
+    at = 0
+    while at <= len(text) and (found := pattern.search(text, at)):
+        yield found
+        at = max(found.end(), found.start() + 1)
+
+
+def _heap_matches(text: str, pattern: regex.Pattern) -> bool:
+    return bool(pattern.search(text))
+
+
+def _heap_position(text: str, pattern: regex.Pattern) -> int:
+    return found.start() + 1 if (found := pattern.search(text)) else 0
+
+
+def _heap_first_groups(text: str, pattern: regex.Pattern) -> list[str | None] | None:
+    return (found := pattern.search(text)) and list(found.groups() or [found[0]])
+
+
+def _heap_every_match(text: str, pattern: regex.Pattern, group: int) -> list[str]:
+    return [found[group] or "" for found in _occurrences(text, pattern)]
+
+
+def _heap_pieces(text: str, pattern: regex.Pattern) -> list[str]:
+    edges = [0, *(edge for found in _occurrences(text, pattern) if found.end() for edge in found.span()), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _heap_replaced(text: str, pattern: regex.Pattern, replacement: str, everywhere: bool) -> str:
+    parts, written, end = _template(replacement, pattern.groups), [], 0
+    for found in islice(_occurrences(text, pattern), None if everywhere else 1):
+        written += [text[end : found.start()], *(part if type(part) is str else found[part] or "" for part in parts)]
+        end = found.end()
+    return "".join(written) + text[end:]
+
+
+_HEAP_RESULTS = {
+    _heap_matches: pa.bool_(),
+    _heap_position: pa.int32(),
+    _heap_first_groups: pa.list_(pa.string()),
+    _heap_every_match: pa.list_(pa.string()),
+    _heap_pieces: pa.list_(pa.string()),
+    _heap_replaced: pa.string(),
+}

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 NULL_TEXT = "CAST(NULL AS STRING)"
+# Spark has no general try(); this function turns an error anywhere in its argument into null.
+GUARD = "try_to_binary"
 
 
 def literal(value: str | int | bool | None) -> str:
@@ -49,6 +51,15 @@ def switch(subject: str, branches: Mapping[str, str] | Mapping[int, str], defaul
     return f"CASE {whens} ELSE {default} END" if whens else default
 
 
+def guarded(expression: str) -> str:
+    """The expression as text, or null for the rows where it fails.
+
+    Spark computes the parts that expressions share ahead of them, and so outside the guard, unless they lie in
+    a branch. Hence the condition, which is always true but which the optimizer does not fold.
+    """
+    return f"IF(elt(1, '') = '', string({GUARD}(string({expression}), 'utf-8')), NULL)"
+
+
 def unfused(expression: str, set_column: str) -> str:
     """The expression, kept out of whole-stage code generation. ``set_column`` must never be null.
 

@@ -95,7 +95,7 @@ def bind_usable(
         except ExpressionError as error:
             refused[expression] = error
     rows = documents.add_to(rows)
-    if _analysis_error(rows, [text for text in bound.values() if _GUARD in text or _JSON in text]):
+    if _analysis_error(rows, [text for text in bound.values() if sql.GUARD in text or _JSON in text]):
         for expression, text in list(bound.items()):
             if error := _analysis_error(rows, [text]):
                 refused[expression] = ExpressionError(f"cannot use {expression.text!r}: {error.getCondition()}")
@@ -104,12 +104,6 @@ def bind_usable(
 
 
 _JSON = "_json_"
-# Spark has no general try(); this function turns an error anywhere in its argument into null.
-_GUARD = "try_to_binary"
-
-
-def _guarded(text: str) -> str:
-    return f"string({_GUARD}(string({text}), 'utf-8'))"
 
 
 def _translate(expression: Expression, documents: _JsonDocuments) -> str:
@@ -120,7 +114,7 @@ def _translate(expression: Expression, documents: _JsonDocuments) -> str:
         return text
 
     def safe(text: str) -> str:
-        return f"string({text})" if text in cannot_fail else _guarded(text)
+        return f"string({text})" if text in cannot_fail else sql.guarded(text)
 
     translated = to_spark_sql(
         expression.text,
@@ -128,7 +122,7 @@ def _translate(expression: Expression, documents: _JsonDocuments) -> str:
         json_value=lambda text, path: plain(documents.value(f"IF({scope.condition}, {safe(text)}, NULL)", path)),
     )
     if expression.is_condition:
-        return f"({_guarded(f'IF({translated}, 1, NULL)')} IS NOT NULL)"
+        return f"({sql.guarded(f'IF({translated}, 1, NULL)')} IS NOT NULL)"
     return safe(translated)
 
 

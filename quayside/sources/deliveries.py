@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sql
 from quayside.functions.fields import field_named, has_open_quote, occurrences, outside_quotes, split_fields
-from quayside.functions.matching import matches, with_matcher
+from quayside.functions.matching import matches, replaced, with_matcher
 from quayside.operators.frames import aggregate, fold_nearby_copies, spread
 from quayside.operators.joins import SideTable
 from quayside.operators.ordering import BLOCK, block_of, number_rows
@@ -168,7 +168,7 @@ def apply_line_steps(lines: DataFrame, mapping: Mapping) -> DataFrame:
         dropped[source.name], rewritten[source.name] = _line_steps(source)
     return lines.selectExpr(
         "* EXCEPT (line_text)",
-        f"{sql.switch('import_name', rewritten, 'line_text')} AS line_text",
+        with_matcher(lines.sparkSession, f"{sql.switch('import_name', rewritten, 'line_text')} AS line_text"),
         with_matcher(lines.sparkSession, f"{sql.switch('import_name', dropped, 'false')} AS dropped"),
     )
 
@@ -255,8 +255,7 @@ def _line_steps(source: Source) -> tuple[str, str]:
         if step.replacement is None:
             drops.append(matches(text, step.pattern))
         else:
-            verbatim = step.replacement.replace("\\", "\\\\").replace("$", "\\$")
-            text = f"regexp_replace({text}, {sql.literal(step.pattern.text)}, {sql.literal(verbatim)})"
+            text = replaced(text, step.pattern, step.replacement.replace("\\", "\\\\"))
     return " OR ".join(drops) or "false", text
 
 

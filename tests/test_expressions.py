@@ -57,6 +57,9 @@ MEANINGS = {
     "regexp_match(a, '(x)?(e )(y*)([0-9]+)')": '{NULL,"e ","",12}',
     "(regexp_match(a, '[0-9]+'))[1] || coalesce((regexp_match(a, 'x'))[1], '-')": "12-",
     "regexp_like(a, '^s', 'i') AND 'x' || a ~ '^xS'": "true",
+    r"regexp_instr('😀 a', 'a') || regexp_replace('😀', 'x*', '-', 'g') || regexp_replace(a, '(.+) ', '\10')": (
+        "3-😀-Straße012"
+    ),
     "string_to_array('a.b..c', '.', 'b')": '{a,NULL,"",c}',
     "(regexp_split_to_array(a, '[aß]+'))[2] || cardinality(string_to_array('', ','))": "e 120",
     "array_to_string(ARRAY[a, absent, chr(64 + 1)], '+')": "Straße 12+A",
@@ -98,6 +101,11 @@ def test_an_expression_that_is_not_understood_is_null_and_spoils_no_other(record
     assert evaluated(record, [*NOT_UNDERSTOOD, "a"]) == {**dict.fromkeys(NOT_UNDERSTOOD), "a": RECORD["a"]}
 
 
+def test_expressions_that_share_a_failing_part_are_null(record):
+    no_date = "make_date(2023, 2, length(a) + 20)"
+    assert set(evaluated(record, [f"{no_date} || 'x'", f"{no_date} + 1"]).values()) == {None}
+
+
 def test_a_condition_holds_only_if_it_is_true(record):
     conditions = {"a <> ''": True, "absent <> ''": False, "nope(a)": False, "1 / 0 = 1": False}
     assert evaluated(record, conditions, is_condition=True) == conditions
