@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -78,6 +78,21 @@ def condense(rows: DataFrame) -> DataFrame:
     return measure(rows)[0]
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier call finished storing under ``folder``; or else those of ``compute``, stored there.
+
+    Each attempt writes Parquet to a folder of its own, so one that was cut short is neither read nor removed.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = [entry.getPath() for entry in files.listStatus(root)] if files.exists(root) else []
+    finished = min((each.toString() for each in attempts if files.exists(each.suffix("/_SUCCESS"))), default=None)
+    if finished is None:
+        finished = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+        compute().write.parquet(finished, compression="zstd")
+    return spark.read.parquet(finished)
+
+
 @contextmanager
 def spilled(rows: DataFrame, sort_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet for the length of a ``with`` block.
