@@ -15,7 +15,7 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "unkno
 # Every sentence that is recognised has one of these in it, so texts and sentences without any are passed over.
 LEGAL_STEMS = (
     "licen copyright © reserved permission distribut released published available warrant liable endorse "
-    "advertising misrepresent domain"
+    "advertising misrepresent domain provided modify governed subject"
 ).split()
 
 # Sentences of licence texts and standard headers, by their decisive words.
@@ -46,8 +46,9 @@ NOTICE_SENTENCES = {
 
 # What comes before the name of a licence in a sentence that grants it, and in one that withholds it.
 _UNDER = r"(licensed|released|distributed|published|available|provided|modify it|redistributed?)( \w+){0,4}? under"
-GRANT = rf"\b({_UNDER}|subject to the terms of|governed by|spdx license identifier|^license)\b"
-DENIAL = rf"\b(not|never|no longer|cannot|isn t)( \w+){{0,2}} {_UNDER}\b"
+_BOUND_BY = rf"({_UNDER}|subject to the terms of|governed by)"
+GRANT = rf"\b({_BOUND_BY}|spdx license identifier|^license)\b"
+DENIAL = rf"\b(not|never|no longer|cannot|isn t)( \w+){{0,2}} {_BOUND_BY}\b"
 
 
 class NamedLicense(NamedTuple):
@@ -102,10 +103,16 @@ NAMED_LICENSES = [
     NamedLicense("CC0-1.0", "public_domain", "cc0|creative commons zero"),
     NamedLicense("Apache-2.0", "permissive", "apache (?:software )?(?:license )?(?:version |v ?)?2"),
     NamedLicense("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?2"),
+    NamedLicense("MPL-1.1", "weak_copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?1 1"),
     NamedLicense("EPL-2.0", "weak_copyleft", "(?:eclipse public license|epl) (?:version |v ?)?2"),
+    NamedLicense("EPL-1.0", "weak_copyleft", "(?:eclipse public license|epl) (?:version |v ?)?1"),
+    NamedLicense("GFDL", "copyleft", "gnu free documentation license|gfdl"),
+    NamedLicense("ODbL-1.0", "copyleft", "open database license|odbl"),
     NamedLicense("BSD-3-Clause", "permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
     NamedLicense("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
+    NamedLicense("0BSD", "permissive", "0bsd|zero clause bsd|bsd zero clause"),
     NamedLicense("BSL-1.0", "permissive", "boost software license|bsl 1 0"),
+    NamedLicense("MIT-0", "permissive", "mit 0|mit no attribution"),
     NamedLicense("MIT", "permissive", "mit"),
     NamedLicense("ISC", "permissive", "isc"),
     NamedLicense("Zlib", "permissive", "zlib"),

@@ -49,7 +49,14 @@ NOTICES = {
     "Released under the Example Community License.": (["Unknown"], "unknown"),
     "The map is in the public domain.": (["Public-Domain"], "public_domain"),
     ODD_TEXTS[-1] + " words without a stop\nLicense: CC0": (["CC0-1.0"], "public_domain"),
+    "The code is provided under GPLv2.": (["GPL-2.0-only"], "copyleft"),
+    "Use of this file is governed by the MPL 1.1.": (["MPL-1.1"], "weak_copyleft"),
+    "The photo is subject to the terms of CC BY-ND 4.0.": (["CC-BY-ND-4.0"], "restricted"),
+    "You may copy the text and modify it under the GFDL.": (["GFDL"], "copyleft"),
+    "// SPDX-License-Identifier: MIT-0 OR 0BSD OR EPL-1.0": (["MIT-0", "0BSD", "EPL-1.0"], "weak_copyleft"),
+    "Map data is available under the Open Database License.": (["ODbL-1.0"], "copyleft"),
     "This is not licensed under the GPL.": ([], "none"),
+    "This file is not governed by the GPL, and not subject to the terms of the MPL 2.0.": ([], "none"),
     "They studied at MIT, lost their driving licence, and discussed the Apache License 2.0.": ([], "none"),
 }
 IN_THE_CORPUS = {
