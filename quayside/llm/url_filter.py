@@ -22,6 +22,10 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that tell where a visitor came from, and not which page is meant.
 _TRACKING = r"^(?i:utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)"
+# An escaped byte, a run of characters beyond ASCII, a stray percent sign, or a run of all the rest.
+_SPELLING = r"%[0-9A-Fa-f]{2}|[^\x00-\x7F]+|%|[\x00-\x7F&&[^%]]+"
+# The characters that mean the same whether or not they are escaped.
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
 
 
 class Rule(NamedTuple):
@@ -45,12 +49,13 @@ def path_of(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of the same page, or null without a host.
 
-    It has no scheme, user, default port, ``www.``, doubled or final slash, fragment or tracking parameter,
-    and its other parameters are sorted.
+    It has no scheme, user, default port, ``www.``, doubled or final slash, ``.`` or ``..`` segment, fragment or
+    tracking parameter, and its other parameters are sorted. Escapes are normalised as in RFC 3986.
     """
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
-    path = F.regexp_replace(path_of(url), r"/(?=/|\z)", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda each: (each != "") & ~each.rlike(_TRACKING))
+    path = _resolved(_with_normal_escapes(path_of(url)))
+    parameters = F.split(_with_normal_escapes(_part(url, 3)), "&")
+    parameters = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
 
@@ -93,6 +98,36 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_PATH_QUERY, group), F.lit(""))
 
 
+def _with_normal_escapes(text: Column) -> Column:
+    """Unreserved characters are written out, those beyond ASCII are escaped, and escapes are in upper case."""
+
+    def respelled(piece: Column) -> Column:
+        byte = F.unhex(F.substring(piece, 2, 2))
+        escape = F.when(F.contains(F.lit(_UNRESERVED.encode()), byte), byte.cast("string")).otherwise(F.upper(piece))
+        return (
+            F.when(piece.like(r"\%__"), escape)
+            .when(F.octet_length(piece) > F.length(piece), F.url_encode(piece))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_SPELLING), 0), respelled), "")
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty and ``.`` segments. Read from its end, each ``..`` owes the removal of one segment."""
+
+    def step(state: Column, segment: Column) -> Column:
+        kept, owed = state["kept"], state["owed"]
+        is_left_out = segment.isin("", "..") | (owed > 0)
+        return F.struct(
+            F.when(is_left_out, kept).otherwise(F.concat(F.lit("/"), segment, kept)).alias("kept"),
+            F.when(segment == "..", owed + 1).otherwise(F.greatest(owed - 1, F.lit(0))).alias("owed"),
+        )
+
+    segments = F.reverse(F.array_remove(F.split(path, "/"), "."))
+    return F.aggregate(segments, F.struct(F.lit("").alias("kept"), F.lit(0).alias("owed")), step)["kept"]
+
+
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     """A struct of the name and verdict of the best rule for ``host`` and ``path``, or null."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))

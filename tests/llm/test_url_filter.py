@@ -50,6 +50,24 @@ def test_canonical_urls(spark):
     )
 
 
+def test_escapes_and_dot_segments_do_not_hide_a_listed_page(spark):
+    listed = ["http://a.test/b~c/ä?q=x%2fy", "http://a.test/d/e", "http://a.test/100%"]
+    verdicts = {
+        "http://a.test/%62%7ec/%c3%A4?%71=x%2Fy": BLOCK,
+        "http://a.test/b~c/ä?q=x/y": ALLOW,
+        "http://a.test/../d/./x/y/../%2e%2E/e/.": BLOCK,
+        "http://a.test/d//../e": BLOCK,
+        "http://a.test" + "/x" * 3000 + "/.." * 3000 + "/d/e": BLOCK,
+        "http://a.test/d/e/..": ALLOW,
+        "http://a.test/d/.../e": ALLOW,
+        "http://a.test/d%2Fe": ALLOW,
+        "http://a.test/%2564/e": ALLOW,
+        "http://a.test/%3100%": BLOCK,
+    }
+    judged = judge_urls(pages_of(spark, verdicts), pages_of(spark, listed))
+    assert_same_rows(judged.select("page_id", "verdict"), enumerate(verdicts.values()))
+
+
 def test_the_filter_passes_all_members_and_few_others(spark):
     values = spark.range(60_000).selectExpr("id", "string(id) AS value")
     bloom_filter = BlockedBloomFilter.of(values.where("id < 10000").select("value"), 10_000, 16, 1 << 20)
