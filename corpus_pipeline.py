@@ -8,6 +8,8 @@ it, so a lost executor never makes an earlier stage run again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.decontamination import cut_passages
@@ -16,7 +18,7 @@ from quayside.llm.language import fit_language_identifier
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.packing import pack_best_fit, sized_by_words
 from quayside.llm.quality import QualityFilter
-from quayside.scratch import new_folder
+from quayside.scratch import new_folder, stored_once
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +61,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each stored as Parquet in the cluster's shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each stored as Parquet, by default in a new shared folder.
+
+    A run that names the ``work_folder`` of a stopped one goes on after its last finished stage. Other tables
+    or stages therefore need another folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), work_folder or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
