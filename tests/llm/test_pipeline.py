@@ -57,3 +57,22 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, plante
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows_give_no_rows(spark, folder, stage):
     assert stage(spark, spark.createDataFrame([], DOCUMENTS), folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.where("doc_id BETWEEN 100 AND 102").select("doc_id")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        return docs if started.count("second") > 1 else docs.where("assert_true(doc_id < 0, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    for _ in range(2):
+        assert sorted(corpus_pipeline.run(spark, folder, str(tmp_path)).collect()) == [(100,), (101,), (102,)]
+    assert started == ["first", "second", "second"]
