@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,10 @@ from quayside.operators.joins import skew_safe_join
 from quayside.plans.mapping import Route, Target, TargetColumn, mapping_rows
 from quayside.scratch import materialize
 
-# A longer array, or an object with more keys, holds data instead of fields.
+# A longer array, an object with more keys, or one that lies this deep holds data instead of fields.
 _MAX_ELEMENTS = 32
 _MAX_KEYS = 500
+_MAX_DEPTH = 32
 
 
 def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:
@@ -33,9 +35,10 @@ def delimited_targets(summary: DataFrame, sources: list[str]) -> list[Target]:
 
 
 def json_target(records: DataFrame, source: str) -> Target:
-    """One column for every path to a scalar in any record. A very long array or wide object is one column, whole."""
+    """One column for every path to a scalar in any record. A very long, wide or deep part is one column, whole."""
     documents = records.where(f"import_name = {sql.literal(source)}").selectExpr("field_values[0]")
-    paths = materialize(documents.mapInArrow(scalar_paths, "steps array<string>").distinct())
+    found = documents.mapInArrow(partial(scalar_paths, max_depth=_MAX_DEPTH), "steps array<string>")
+    paths = materialize(found.distinct())
     ancestry = paths.selectExpr("*", "posexplode(steps) AS (depth, step)").selectExpr(
         "*", "slice(steps, 1, depth) AS parent"
     )

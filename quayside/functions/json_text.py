@@ -106,8 +106,11 @@ def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(column) for column in columns], names=names)
 
 
-def scalar_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct ``steps`` to a set scalar in each batch of documents: keys as SQL literals, and indexes."""
+def scalar_paths(batches: Iterator[pa.RecordBatch], max_depth: int) -> Iterator[pa.RecordBatch]:
+    """The distinct ``steps`` to a set scalar in each batch of documents: keys as SQL literals, and indexes.
+
+    An object or array that lies ``max_depth`` steps down counts as one scalar.
+    """
     decoder = StrictDecoder(number=float)
     for batch in batches:
         found = set()
@@ -115,9 +118,9 @@ def scalar_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = [((), _object_in(text, decoder))]
             while waiting:
                 steps, node = waiting.pop()
-                if type(node) is dict:
+                if type(node) is dict and len(steps) < max_depth:
                     waiting += [((*steps, "'" + key.replace("'", "''") + "'"), child) for key, child in node.items()]
-                elif type(node) is list:
+                elif type(node) is list and len(steps) < max_depth:
                     waiting += [((*steps, str(index)), child) for index, child in enumerate(node)]
                 elif node is not None:
                     found.add(steps)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quayside.drafting.fields import json_target
 from quayside.functions import matching
 from quayside.functions.json_text import StrictDecoder
 from quayside.plans.binding import Expression, Scope, bind
@@ -87,6 +88,12 @@ def test_json_is_read_at_any_depth(spark):
     assert found == [("2", deep), (None, None), (None, None)]
 
 
+def test_a_draft_maps_a_very_deep_part_whole(spark):
+    document = '{"n": 2, "k": ' + '{"k": ' * TURNS + "1" + "}" * (TURNS + 1)
+    records = spark.createDataFrame([("feed", [document])], "import_name string, field_values array<string>")
+    assert [column.name for column in json_target(records, "feed").columns] == ["_".join("k" * 32), "n"]
+
+
 @given(st.lists(st.sampled_from([*'[]{},: "', '"k"', '"k":', "-1.5", "null", "[]", "{}", '{"a": [1, 2]}']), max_size=9))
 def test_reading_without_recursion_accepts_and_refuses_the_same_texts(pieces):
     def outcome(read):
