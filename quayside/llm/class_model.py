@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import as_lists, bounds_of, fingerprints, run_sums
 from quayside.llm.batches import text_chunks, text_function
-from quayside.llm.exchange import BOUNDARY, NEIGHBOUR_FIELDS, exchange_classes, neighbour_rows
+from quayside.llm.exchange import BOUNDARY, CELL_FIELDS, Blocks, exchange_classes, neighbour_rows
 from quayside.llm.words import Words
 from quayside.operators.joins import SideTable
 from quayside.scratch import materialize
@@ -71,17 +71,16 @@ class ClassModel:
         cls,
         docs: DataFrame,
         n_classes: int = 64,
-        n_frequent: int = 10_000,
         min_count: int = 10,
         max_sweeps: int = 6,
         max_common: int = 2_000_000,
     ) -> ClassModel:
         """Count the words and bigrams of every whole ``text``, and find the classes by exchange clustering.
 
-        The ``n_frequent`` most frequent words with ``min_count`` occurrences move between classes one by one;
-        ties go by fingerprint. The others, of which too little is known, move together with all rare words of
-        the same ending. Tasks get the counts of words that exceed one in ``max_common`` of all words, so of
-        fewer than that many; this changes the plan and never a score.
+        Every word with ``min_count`` occurrences moves between classes on its own, and tasks get its fingerprint
+        and its class. The others, of which too little is known, move together with all rare words of the same
+        ending. Tasks get the counts of words that exceed one in ``max_common`` of all words, so of fewer than
+        that many; this changes the plan and never a score.
 
         A null text is an empty one, repeated rows count again, and other columns are ignored. Without rows,
         the model knows no token and spreads its probability evenly over the end mark and the endings.
@@ -90,16 +89,17 @@ class ClassModel:
         counted = texts.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
         vocabulary = SideTable.of(counted, n_words="coalesce(sum(n), 0)")
         common = vocabulary.frame.where(F.col("n") > vocabulary.facts["n_words"] // max_common).toArrow()
-        frequent = vocabulary.frame.where(F.col("n") >= min_count).orderBy(F.desc("n"), "key").limit(n_frequent)
+        frequent = vocabulary.frame.where(F.col("n") >= min_count).orderBy(F.desc("n"), "key").select("key")
         units = Units(pd.Index(frequent.toArrow()["key"].to_numpy()))
+        blocks = Blocks.of(len(units), vocabulary.facts["n_words"])
 
         def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chains = (units.chain(word_keys(words), words.bounds) for words in _words(batches))
             for pairs, counts in _tallies(chain[:-1] * len(units) + chain[1:] for chain in chains):
-                yield from neighbour_rows(pairs, counts, len(units))
+                yield from neighbour_rows(pairs, counts, blocks)
 
-        neighbours = texts.mapInArrow(count_bigrams, NEIGHBOUR_FIELDS)
-        classes, bigrams = exchange_classes(neighbours, _first_classes(units, n_classes), n_classes, max_sweeps)
+        neighbours = texts.mapInArrow(count_bigrams, CELL_FIELDS)
+        classes, bigrams = exchange_classes(neighbours, blocks, _first_classes(units, n_classes), n_classes, max_sweeps)
         common_counts = pd.Series(common["n"].to_numpy(), common["key"].to_numpy())
         return cls(vocabulary, common_counts, units, classes, bigrams, _words_per_unit(vocabulary.frame, units))
 

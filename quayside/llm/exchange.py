@@ -1,14 +1,17 @@
 """Exchange clustering: classes of units, such as words, under which a class bigram model is likeliest.
 
-Spark keeps the bigram counts and, for each sweep, sums every unit's neighbours by their present class. From
-these sums, whose size is fixed by the model, each unit in turn moves to the class that gains most. As in
-Uszkoreit and Brants, "Distributed Word Clustering", neighbours keep their classes until the next recount.
+Spark keeps the bigram counts and, for each sweep, sums every unit's neighbours by their present class. Tasks then
+take the units block by block, and move each in turn to the class that gains most under their copy of the class
+matrix. As in Uszkoreit and Brants, "Distributed Word Clustering", neighbours and the units of other blocks keep
+their classes until the next recount.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,45 +19,88 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import starts_run
 from quayside.llm.batches import map_groups
+from quayside.operators.frames import aggregate
 from quayside.scratch import spilled
 
 # Unit 0 marks the ends of texts, and stays alone in class 0.
 BOUNDARY = 0
 
-# Packed 32-bit neighbours and their 64-bit counts. A follower is given as its unit, a predecessor as n_units more.
-NEIGHBOUR_FIELDS = "unit int, neighbours binary, counts binary"
+# A run of ``size`` ascending cells of one block: the first, the packed steps to each, and their packed counts.
+CELL_FIELDS = "block bigint, size bigint, first bigint, steps binary, counts binary"
 
 _LEAST_GAIN_PER_TOKEN = 0.002
+_UNITS_PER_BLOCK = 4096
+_TOKENS_PER_BLOCK = 1 << 19
+_CELLS_PER_ROW = 4096
 
 
-def neighbour_rows(pairs: np.ndarray, counts: np.ndarray, n_units: int) -> Iterator[pa.RecordBatch]:
-    """Counted bigrams, given as ascending ``first * n_units + second``, as rows of ``NEIGHBOUR_FIELDS``."""
-    first, second = (part.astype(np.int32) for part in np.divmod(pairs, n_units))
-    by_second = np.argsort(second.astype(np.min_scalar_type(n_units)), kind="stable")
-    for units, others, n in (first, second, counts), (second[by_second], first[by_second] + n_units, counts[by_second]):
-        starts = np.flatnonzero(starts_run(units))
-        runs = [slice(*each) for each in pairwise([*starts.tolist(), len(units)])]
-        packed = (pa.array((values[run].tobytes() for run in runs), pa.binary()) for values in (others, n))
-        yield pa.record_batch([units[starts], *packed], ["unit", "neighbours", "counts"])
+@dataclass(frozen=True)
+class Blocks:
+    """Units dealt in turn to blocks that a task can hold. They follow from the corpus, not from its partitioning.
+
+    Counts are cells of a matrix with one line per unit, in which the lines of a block lie together.
+    """
+
+    n_units: int
+    n_blocks: int
+
+    @classmethod
+    def of(cls, n_units: int, n_tokens: int) -> Blocks:
+        return cls(n_units, min(n_units, math.ceil(max(n_units / _UNITS_PER_BLOCK, n_tokens / _TOKENS_PER_BLOCK))))
+
+    @property
+    def n_lines(self) -> int:
+        """The lines of each block."""
+        return math.ceil(self.n_units / self.n_blocks)
+
+    def line_of(self, units: np.ndarray) -> np.ndarray:
+        place, block = np.divmod(units, self.n_blocks)
+        return block * self.n_lines + place
+
+    def unit_of(self, lines: np.ndarray) -> np.ndarray:
+        block, place = np.divmod(lines, self.n_lines)
+        return place * self.n_blocks + block
+
+    def packed(self, cells: np.ndarray, counts: np.ndarray, width: int) -> Iterator[tuple]:
+        """The counts of ascending ``line * width + column``, as rows of ``CELL_FIELDS``."""
+        blocks = cells // (self.n_lines * width)
+        starts = starts_run(blocks)
+        starts[::_CELLS_PER_ROW] = True
+        steps = np.diff(cells, prepend=0) * ~starts
+        for at, end in pairwise([*np.flatnonzero(starts).tolist(), len(cells)]):
+            yield int(blocks[at]), end - at, int(cells[at]), _narrowed(steps[at:end]), _narrowed(counts[at:end])
+
+
+def neighbour_rows(pairs: np.ndarray, counts: np.ndarray, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+    """Counted bigrams, given as distinct ``first * n_units + second``, as rows of ``CELL_FIELDS``.
+
+    The column of a follower is its unit, and that of a predecessor is ``n_units`` more.
+    """
+    (first, second), width = np.divmod(pairs, blocks.n_units), 2 * blocks.n_units
+    followers = blocks.line_of(first) * width + second
+    cells = np.concatenate([followers, blocks.line_of(second) * width + first + blocks.n_units])
+    order = cells.argsort()
+    return _as_batches(blocks.packed(cells[order], np.tile(counts, 2)[order], width))
 
 
 def exchange_classes(
-    neighbours: DataFrame, initial: np.ndarray, n_classes: int, max_sweeps: int
+    neighbours: DataFrame, blocks: Blocks, initial: np.ndarray, n_classes: int, max_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve the ``initial`` class of each unit; returns the best classes found and their bigram counts.
 
-    ``neighbours`` may hold any number of rows per unit. They are merged once, so a sweep costs no more than
-    the number of different bigrams, however large the corpus is.
+    ``neighbours`` may count a cell any number of times. They are merged once, so a sweep costs no more than
+    the number of different bigrams, however large the corpus is. Only classes and their matrix are collected.
     """
-    tried, classes = [], initial
-    with spilled(_merged(neighbours, len(initial))) as merged:
+    tried, classes = [], initial.astype(np.min_scalar_type(2 * n_classes))
+    with spilled(_merged(neighbours, blocks)) as merged:
         for sweep in range(max_sweeps + 1):
-            contexts = _contexts(merged, classes, n_classes)
-            bigrams = _by_class(contexts, classes, n_classes)[:, :n_classes]
-            tried.append((mutual_information(bigrams), classes, bigrams))
-            if sweep == max_sweeps or (sweep and tried[-1][0] - tried[-2][0] < _LEAST_GAIN_PER_TOKEN):
-                break
-            classes = _sweep(contexts, classes, n_classes)
+            with spilled(_contexts(merged, blocks, classes, n_classes)) as contexts:
+                matrix = _class_matrix(contexts, blocks, classes, n_classes)
+                bigrams = matrix[:, :n_classes]
+                tried.append((mutual_information(bigrams), classes, bigrams))
+                if sweep == max_sweeps or (sweep and tried[-1][0] - tried[-2][0] < _LEAST_GAIN_PER_TOKEN):
+                    break
+                classes = _moved(contexts, blocks, classes, matrix)
     return max(tried, key=lambda each: each[0])[1:]
 
 
@@ -65,49 +111,69 @@ def mutual_information(bigrams: np.ndarray) -> float:
     return float(_x_log_x(bigrams).sum() - margins + _x_log_x(total)) / max(total, 1)
 
 
-def _merged(neighbours: DataFrame, n_units: int) -> DataFrame:
-    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        totals = np.zeros(2 * n_units, np.int64)
-        for unit, others, counts in rows:
-            totals[np.frombuffer(others, np.int32)] += np.frombuffer(counts, np.int64)
-        occurring = np.flatnonzero(totals > 0)
-        yield unit, occurring.astype(np.int32).tobytes(), totals[occurring].tobytes()
+def _merged(neighbours: DataFrame, blocks: Blocks) -> DataFrame:
+    return map_groups(neighbours, "block", lambda rows: blocks.packed(*_summed(rows), 2 * blocks.n_units), CELL_FIELDS)
 
-    return map_groups(neighbours, "unit", merge, NEIGHBOUR_FIELDS)
 
-
-def _contexts(merged: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _contexts(merged: DataFrame, blocks: Blocks, classes: np.ndarray, n_classes: int) -> DataFrame:
     """For each unit, how often each class follows it, and then how often each precedes it."""
-    columns = np.concatenate([classes, classes + n_classes])
+    width = 2 * n_classes
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.concatenate([classes, classes + n_classes])
         for batch in batches:
-            sums = [
-                np.bincount(columns[np.frombuffer(others, np.int32)], np.frombuffer(counts, np.int64), 2 * n_classes)
-                for others, counts in zip(batch["neighbours"], batch["counts"])
-            ]
-            yield pa.record_batch({"unit": batch["unit"], "sums": pa.array(map(np.ndarray.tobytes, sums), pa.binary())})
+            rows = []
+            for cells, counts in map(_unpacked, _rows_of(batch)):
+                lines, others = np.divmod(cells, len(columns))
+                rows += blocks.packed(*_totals(lines * width + columns[others], counts), width)
+            yield from _as_batches(rows)
+
+    return merged.mapInArrow(by_class, CELL_FIELDS)
+
+
+def _class_matrix(contexts: DataFrame, blocks: Blocks, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The contexts of each class: the sum over its units."""
+    width = 2 * n_classes
 
-    found = merged.mapInArrow(by_class, "unit int, sums binary").toArrow()
-    contexts = np.zeros((len(classes), 2 * n_classes))
-    contexts[found["unit"].to_numpy()] = np.frombuffer(b"".join(found["sums"].to_pylist())).reshape(-1, 2 * n_classes)
-    return contexts
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_classes * width, np.int64)
+        for cells, counts in map(_unpacked, chain.from_iterable(map(_rows_of, batches))):
+            lines, columns = np.divmod(cells, width)
+            np.add.at(sums, classes[blocks.unit_of(lines)].astype(np.int64) * width + columns, counts)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
 
+    found = aggregate(contexts.mapInArrow(add_up, "cell bigint, n bigint"), ["cell"], n="sum(n)").toArrow()
+    matrix = np.zeros((n_classes, width))
+    matrix.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return matrix
 
-def _by_class(contexts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    return (np.arange(n_classes)[:, None] == classes) @ contexts
 
+def _moved(contexts: DataFrame, blocks: Blocks, classes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The class of each unit after one sweep over every block."""
+    width = matrix.shape[1]
 
-def _sweep(contexts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Take each unit out of its class, frequent ones first, and put it where the likelihood is greatest."""
+    def move(rows: Iterator[tuple]) -> Iterator[tuple]:
+        cells, counts = _summed(rows)
+        block = int(cells[0]) // (blocks.n_lines * width)
+        present = classes[block :: blocks.n_blocks]
+        own = np.bincount(cells % (blocks.n_lines * width), counts, len(present) * width).reshape(-1, width)
+        yield block, _sweep(own, present, matrix).tobytes()
+
+    found, moved = map_groups(contexts, "block", move, "block bigint, classes binary").collect(), classes.copy()
+    for block, chosen in found:
+        moved[block :: blocks.n_blocks] = np.frombuffer(chosen, classes.dtype)
+    return moved
+
+
+def _sweep(contexts: np.ndarray, classes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Take each unit of a block out of its class, frequent ones first, and put it where the likelihood is greatest."""
     # The last cell is a unit's total, whose term counts against the others.
-    cells = np.column_stack([contexts, contexts.sum(axis=1)])
-    signs = np.append(np.ones(2 * n_classes), -1)
-    classes, sums = classes.copy(), _by_class(cells, classes, n_classes)
-    terms = _x_log_x(sums)
+    cells, sums = (np.column_stack([counts, counts.sum(axis=1)]) for counts in (contexts, matrix))
+    signs = np.append(np.ones(matrix.shape[1]), -1)
+    classes, terms = classes.copy(), _x_log_x(sums)
     for unit in np.argsort(-cells[:, -1], kind="stable").tolist():
         used = cells[unit].nonzero()[0]
-        if unit == BOUNDARY or not len(used):
+        if classes[unit] == BOUNDARY or not len(used):
             continue
         own, home = cells[unit, used], classes[unit]
         changed = sums[:, used] + own
@@ -123,5 +189,42 @@ def _sweep(contexts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndar
     return classes
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    return values.astype(np.min_scalar_type(values.max())).tobytes()
+
+
+def _unpacked(row: tuple) -> tuple[np.ndarray, np.ndarray]:
+    _, size, first, *packed = row
+    steps, counts = (np.frombuffer(each, f"u{len(each) // size}").astype(np.int64) for each in packed)
+    return first + steps.cumsum(), counts
+
+
+def _summed(rows: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The totals of packed rows. They are folded on the way, so that the repeats of a hot unit never pile up."""
+    held, n_new = [], 0
+    for cells, counts in map(_unpacked, rows):
+        held.append((cells, counts))
+        n_new += len(cells)
+        if n_new > max(2 * _TOKENS_PER_BLOCK, len(held[0][0])):
+            held, n_new = [_totals(*map(np.concatenate, zip(*held)))], 0
+    return _totals(*map(np.concatenate, zip(*held)))
+
+
+def _totals(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in ascending order, and the sum of the counts of each."""
+    order = cells.argsort()
+    starts = np.flatnonzero(starts_run(cells[order]))
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return (tuple(value.as_py() for value in row) for row in zip(*batch.columns))
+
+
+def _as_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    if columns := list(zip(*rows)):
+        yield pa.record_batch(list(map(pa.array, columns)), ["block", "size", "first", "steps", "counts"])
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -42,6 +42,20 @@ def test_exchange_finds_the_parts_of_speech(grammar):
     assert sorted(tuple(set(grammar.classes_of(words))) for words in PARTS_OF_SPEECH) == [(1,), (2,), (3,)]
 
 
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_contexts(spark):
+    # Made-up words that all end alike, so that only their neighbours tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{at}ing" for at in range(6000)] for kind in "nv")
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)]
+    docs = documents(spark, texts * 10)
+    model = ClassModel.fit(docs, n_classes=5)
+    assert len(model.units.frequent) == 12_002
+    kinds = [set(model.classes_of(" ".join(words))) for words in (["the"], nouns, ["will"], verbs)]
+    assert sorted(map(tuple, kinds)) == [(1,), (2,), (3,), (4,)]
+    steps = dict.fromkeys(pairwise([0, *model.classes_of(texts[0]), 0]), 60_000)
+    assert steps == {step: count for step, count in np.ndenumerate(model.bigrams) if count}
+    assert np.array_equal(ClassModel.fit(docs.repartition(5), n_classes=5).classes, model.classes)
+
+
 def test_the_probabilities_after_every_class_add_up_to_one(grammar):
     slots = grammar.words_per_unit + (np.arange(len(grammar.units)) <= N_ENDINGS)
     counts_plus_one = grammar.bigrams.sum(axis=0) + np.bincount(grammar.classes, slots)
