@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +21,15 @@ from quayside.llm.shingles import TOKEN_BYTES, Similarity
 # The expected number of children that keep a pair at the threshold together. Just over one, so that the
 # chance of staying together does not fade with depth.
 _OFFSPRING = 1.05
+_GRID_STEPS = 8192
+
+# Below the first level, documents descend so many levels on each fresh draw of tokens.
+LEVELS_PER_DRAW = 2
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Enough independent trees for a pair at the threshold to share a leaf with probability ``recall``.
+    """Enough trees for a pair at the threshold to share a leaf with probability ``recall``.
 
     That holds however deep the leaves are. Most pairs reach a leaf at the first level, where the chance of
     missing one is far smaller. A node is a leaf once at most ``leaf_size`` of its documents lie outside its
@@ -40,18 +47,40 @@ class Forest:
         """The mean number of hash functions that a node picks."""
         return _OFFSPRING * 100 / self.similarity.percent
 
-    @property
+    @cached_property
     def n_trees(self) -> int:
-        return max(1, math.ceil(math.log(1 - self.recall) / math.log(max(self.miss_chance(self.max_depth), 1e-9))))
+        """All trees pick from the same tokens, so a pair that shares few of a draw is unlucky in all of them."""
+        misses, weights = self._misses_over_draws()
+        if weights[-1] >= 1 - self.recall:
+            raise ValueError(f"{self.similarity.n_tokens} tokens are too few for a recall of {self.recall}")
+        return next(n for n in count(1) if weights @ misses**n <= 1 - self.recall)
 
     def miss_chance(self, depth: int) -> float:
-        """The chance that a pair at the threshold shares no node of one tree at this depth."""
-        (extra, whole), miss = math.modf(self.branching), 0.0
+        """The chance that a pair with just the threshold's share of tokens shares no node of one tree at this depth."""
+        miss = 0.0
         for _ in range(depth):
-            one_fails = 1 - self.similarity.percent / 100 * (1 - miss)
-            miss = one_fails**whole * (1 - extra + extra * one_fails)
+            miss = self._miss_above(miss, self.similarity.percent / 100)
         return miss
 
+    def _miss_above(self, miss: float | np.ndarray, share: float | np.ndarray) -> float | np.ndarray:
+        """The chance that a node loses a pair with this ``share`` of equal tokens, given that of each child."""
+        (extra, whole), one_fails = math.modf(self.branching), 1 - share * (1 - miss)
+        return one_fails**whole * (1 - extra + extra * one_fails)
+
+    def _misses_over_draws(self) -> tuple[np.ndarray, np.ndarray]:
+        """One tree's chances of losing a pair at the threshold by the last level, rounded up, and how likely each is.
+
+        The number of tokens that the pair shares is binomial, and independent from draw to draw.
+        """
+        n_tokens, share = self.similarity.n_tokens, self.similarity.percent / 100
+        shares = np.linspace(0, 1, n_tokens + 1)[:, None]
+        binomial = reduce(np.convolve, [[1 - share, share]] * n_tokens)
+        misses, weights = np.linspace(0, 1, _GRID_STEPS + 1), np.append(1.0, np.zeros(_GRID_STEPS))
+        for levels in [LEVELS_PER_DRAW] * math.ceil((self.max_depth - 1) / LEVELS_PER_DRAW) + [1]:
+            steps = np.ceil(reduce(self._miss_above, [shares] * levels, misses).clip(0, 1) * _GRID_STEPS).astype(int)
+            weights = np.bincount(steps.ravel(), np.outer(binomial, weights).ravel(), len(misses))
+        return misses, weights
+
     def roots(self) -> Column:
         """The list of nodes at which every document starts: one for each tree."""
         return F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.n_trees)))

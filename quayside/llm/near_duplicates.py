@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import identifier
 from quayside.llm.batches import map_groups
-from quayside.llm.chosen_paths import Forest
+from quayside.llm.chosen_paths import LEVELS_PER_DRAW, Forest
 from quayside.llm.components import connected_components
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import SideTable, salted_join
 from quayside.scratch import condense
 
 _CARRIED = ["doc_id", "n_shingles", "n_copies"]
-_LEVELS_PER_PASS = 2
 # Large nodes that have grown by this factor hold groups of near copies, and are given pivots again.
 _GROWTH_BEFORE_PIVOTS = 3
 # A document takes one place in a block for every so many shingles, which bounds the text that a block holds.
@@ -50,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     equal_sets = SideTable.of(equal_sets)
     originals = equal_sets.join_to(worded, ["digest"], "left").where("original IS NULL OR original = doc_id")
     sets = originals.drop("digest", "original", "n_rows").withColumn("nodes", forest.descend(forest.roots(), 1))
-    components = _Join(forest, texts, condense(sets)).components()
+    components = _Join(forest, texts, condense(sets.drop("tokens"))).components()
 
     members = equal_sets.join_to(documents.select("doc_id", "n_rows", "n_shingles", "digest"), ["digest"], "left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))
@@ -82,14 +81,17 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 @dataclass(frozen=True)
 class _Join:
-    """The join over the distinct ``sets`` with their first ``nodes``. ``texts`` are fetched only to confirm links."""
+    """The join over the distinct ``sets`` with their first ``nodes``.
+
+    ``texts`` are fetched only to confirm links, and to draw fresh tokens for the documents that go deeper.
+    """
 
     forest: Forest
     texts: DataFrame
     sets: DataFrame
 
     def components(self) -> SideTable:
-        frontier, placed = self.sets, _placed(self.sets)
+        frontier, placed = None, _placed(self.sets)
         shared = SideTable.of(aggregate(placed, ["node"], size="count(*)").where("size > 1"))
         placed = condense(shared.join_to(placed, ["node"]))
         known = connected_components(self._pivot_links(placed))
@@ -103,9 +105,19 @@ class _Join:
             if n_crowded > _GROWTH_BEFORE_PIVOTS * least_crowded:
                 known, least_crowded = _joined_up(known, self._pivot_links(crowded.where("is_outsider"))), n_crowded
             paths = SideTable.of(aggregate(crowded, ["doc_id"], nodes="collect_list(node)"))
-            frontier = paths.join_evenly(frontier.select(*_CARRIED, "tokens"), ["doc_id"])
-            frontier = condense(frontier.withColumn("nodes", self.forest.descend(F.col("nodes"), _LEVELS_PER_PASS)))
-            placed, depth = _placed(frontier), depth + _LEVELS_PER_PASS
+            frontier = self._with_texts(paths) if frontier is None else frontier.drop("nodes")
+            frontier = self._descended(paths.join_evenly(frontier, ["doc_id"]), depth)
+            placed, depth = _placed(frontier), depth + LEVELS_PER_DRAW
+
+    def _with_texts(self, paths: SideTable) -> DataFrame:
+        """The sets that have ``paths``, each with its ``text``."""
+        wanted = SideTable.of(paths.join_evenly(self.sets.select(*_CARRIED, "version"), ["doc_id"], "left_semi"))
+        return wanted.join_evenly(self.texts, ["doc_id", "version"]).dropDuplicates(["doc_id"]).drop("version")
+
+    def _descended(self, frontier: DataFrame, depth: int) -> DataFrame:
+        """Move the ``nodes`` down by fresh tokens, so that a pair's bad luck with earlier ones does not follow it."""
+        drawn = frontier.withColumn("tokens", self.forest.similarity.summary("text", draw=depth)["tokens"])
+        return condense(drawn.withColumn("nodes", self.forest.descend(F.col("nodes"), LEVELS_PER_DRAW)).drop("tokens"))
 
     def _with_node_sizes(self, placed: DataFrame, known: SideTable, may_branch: bool) -> tuple[DataFrame, int]:
         """The rows of nodes that hold more than one component, and how many of them lie in large nodes.

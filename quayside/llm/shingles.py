@@ -34,12 +34,13 @@ class Similarity:
     percent: int = 75
     n_tokens: int = 128
 
-    def summary(self, text: Column | str) -> Column:
+    def summary(self, text: Column | str, draw: int = 0) -> Column:
         """A struct of ``n_shingles``, a ``digest`` of the set, its minwise ``tokens``, and a ``sketch``.
 
         The sketch has one byte of each token, and a bitmap in which every shingle flips the bit of its hash.
+        Each ``draw`` takes its tokens from hash functions of its own.
         """
-        multipliers = mix(np.arange(1, self.n_tokens + 1, dtype=np.uint64)) | 1
+        multipliers = mix(np.arange(1, self.n_tokens + 1, dtype=np.uint64) + draw * self.n_tokens) | 1
 
         def compute(texts: pa.Array) -> dict:
             sets = Words.of(texts).shingle_sets(self.width)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,28 @@ def test_pairs_at_the_threshold_stay_together_as_often_as_the_forest_promises(sp
     assert forest.miss_chance(forest.max_depth) ** forest.n_trees <= 1 - forest.recall
 
 
+def test_the_recall_holds_at_the_last_level_although_all_trees_share_their_tokens():
+    forest, draw, miss = Forest(), np.random.default_rng(0), np.zeros(200_000)
+    for levels in [2] * 24 + [1]:
+        share = draw.binomial(128, 0.75, len(miss)) / 128
+        for _ in range(levels):
+            one_fails = 1 - share * (1 - miss)
+            miss = (2 - forest.branching) * one_fails + (forest.branching - 1) * one_fails**2
+    assert (miss**forest.n_trees).mean() <= 1 - forest.recall
+
+
+def test_documents_that_go_deeper_get_fresh_tokens(spark, monkeypatch):
+    draws, summary = [], Similarity.summary
+    monkeypatch.setattr(Similarity, "summary", lambda *given, draw=0: draws.append(draw) or summary(*given, draw))
+    texts = {at: f"{numbered('shared', 30)} {numbered(at // 2, 30 + at % 2)}" for at in range(60)}
+    docs = documents(spark, texts)
+    found = near_duplicate_groups(docs, Forest(leaf_size=4, max_depth=5))
+    assert_same_rows(found.drop("n_rows"), duplicate_groups(texts))
+    assert draws == [0, 1, 3]
+    tokens = docs.select(*(summary(Similarity(), "text", draw)["tokens"] for draw in draws)).first()
+    assert len(set(np.frombuffer(b"".join(tokens), "<u4"))) == 3 * 128
+
+
 def test_only_spanning_links_are_given_for_a_group():
     texts = [numbered("same", 100 + at) for at in range(20)] + [numbered("other", 5000), numbered("other", 5001)]
     assert len(list(Similarity().links(range(22), texts))) == 20
