@@ -21,6 +21,8 @@ from quayside.llm.subwords import Subwords
 from quayside.llm.training import SampleBound, softmax
 
 UNDETERMINED = "und"
+# The share of clear texts in the learned languages that may score below the rejection threshold.
+FALSE_REJECTION_RATE = 0.001
 
 SAMPLE = SampleBound(rows=8000, text_bytes=8 << 20)
 SUBWORDS = Subwords(shortest=2, longest=4, bits=18)
@@ -29,6 +31,8 @@ _TEXTS_PER_STEP = 16
 _SUBWORDS_PER_TEXT = 64
 _LEARNING_RATE = 0.5
 _HOLD_BACK_EVERY = 5
+_EVEN_ODDS = 0.5
+_LONGEST_EXCERPT = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class LanguageIdentifier:
     output: np.ndarray
     sharpness: float = 1.0
     doubt: float = 1.0
+    threshold: float = _EVEN_ODDS
 
     @classmethod
     def of_examples(
@@ -60,23 +65,25 @@ class LanguageIdentifier:
         model = cls(tuple(languages.tolist()), subwords, embeddings, output)
         model._descend(texts.filter(~held_back), targets[~held_back], steps_per_language * len(languages), random)
         judged = held_back if held_back.any() else ~held_back
-        return model._for_scoring()._calibrated(texts.filter(judged), targets[judged], random)
+        model = model._for_scoring()._calibrated(texts.filter(judged), targets[judged], random)
+        return model._with_threshold(texts.filter(held_back), targets[held_back], random)
 
-    def identify(self, text: Column | str = "text", min_confidence: float = 0.5) -> Column:
+    def identify(self, text: Column | str = "text", min_confidence: float | None = None) -> Column:
         """A struct of the likeliest ``lang`` of the whole text, its calibrated ``score``, and ``rejected``.
 
-        A text is rejected unless its score exceeds ``min_confidence``, which by default means that its language
-        is likelier than all others together. Ties go to the first language by name. A text that is null or has
+        A text is rejected unless its score exceeds ``min_confidence``, by default the ``threshold`` that was
+        derived from the held-back texts. Ties go to the first language by name. A text that is null or has
         no letter is ``und`` with score 0, and rejected. A model without training rows calls every text ``und``
         with score 0, but has no ground to reject one that has letters.
         """
+        threshold = self.threshold if min_confidence is None else min_confidence
 
         def compute(texts: pa.Array) -> dict:
             probabilities = self._probabilities(*self._logits(texts))
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             lang = np.where(has_letter, np.array(self.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
             best = probabilities.max(axis=1) * has_letter
-            return {"lang": lang, "score": best * (lang != UNDETERMINED), "rejected": best <= min_confidence}
+            return {"lang": lang, "score": best * (lang != UNDETERMINED), "rejected": best <= threshold}
 
         return text_function(compute, "lang string, score double, rejected boolean")(text)
 
@@ -133,6 +140,28 @@ class LanguageIdentifier:
             key=lambda model: -(wanted * np.log(model._probabilities(logits, counts) + 1e-300)).sum(),
         )
 
+    def _with_threshold(self, texts: pa.Array, targets: np.ndarray, random: np.random.Generator) -> LanguageIdentifier:
+        """The threshold that all but ``FALSE_REJECTION_RATE`` of the clear held-back texts exceed.
+
+        A text is clear if its own language is likelier than all others together; the rest would only lower the
+        threshold to where nothing is rejected. If there are too few texts to show so small a rate, random quarters
+        of them, which are harder, fill the gap. With one language or no clear text, the threshold stays as it is.
+        """
+        if len(self.languages) < 2 or not len(texts):
+            return self
+        drawn = random.integers(len(texts), size=max(0, round(1 / FALSE_REJECTION_RATE) - len(texts)))
+        split, excerpts = [text.split() for text in texts.to_pylist()], []
+        for words in (split[at] for at in drawn):
+            size = min(len(words) // 4, _LONGEST_EXCERPT)
+            first = random.integers(len(words) - size + 1)
+            excerpts.append(" ".join(words[first : first + size]))
+        probabilities = self._probabilities(*self._logits(pa.concat_arrays([texts, pa.array(excerpts, texts.type)])))
+        scores = probabilities[np.arange(len(probabilities)), np.append(targets, targets[drawn])]
+        clear = scores[scores > _EVEN_ODDS]
+        if not len(clear):
+            return self
+        return replace(self, threshold=float(np.quantile(clear, FALSE_REJECTION_RATE, method="weibull")) - 1e-9)
+
 
 def fit_language_identifier(
     docs: DataFrame,

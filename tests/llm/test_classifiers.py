@@ -59,6 +59,11 @@ def test_the_whole_text_decides_and_unclear_ones_are_rejected(spark, identifier)
     assert {row[:2] for row in found[3:]} == {("und", 0.0)}
 
 
+def test_an_unlearned_language_is_rejected_by_default(spark, identifier):
+    texts = [prose(f"new {at}", 80, lang) for lang in ("east", "north", "south") for at in range(100)]
+    assert [row.rejected for row in applied(spark, texts, identifier.identify())] == [True] * 100 + [False] * 200
+
+
 def test_languages_of_odd_and_of_no_documents(spark):
     docs = odd_documents(spark)
     found = [row[0] for row in docs.select(fit_language_identifier(docs).identify()).collect()]
