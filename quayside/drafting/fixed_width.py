@@ -8,20 +8,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame
 
 from quayside.drafting.fields import drafted_target
-from quayside.drafting.keys import description_costs, of_record_types, route_for
+from quayside.drafting.keys import MAX_RECORD_TYPES, description_costs, of_record_types, route_for
 from quayside.functions import sql
-from quayside.operators.frames import aggregate
+from quayside.operators.frames import aggregate, spread
+from quayside.operators.joins import SideTable
 from quayside.plans.mapping import Target, TargetColumn, mapping_rows
 from quayside.scratch import materialize
 
 _RECORD_TYPE = ["import_name", "key", "has_variants"]
 _MAX_KEY_WIDTH = 4
 _NEARLY_ALL = 0.9
+_SLICE = ["import_name", "first", "width"]
+_MANY_MORE_KEYS = 4
+_SHAPE = "IF(endswith(kinds, 'a'), kinds, kinds || '$')"
+_SLICED = "substr(line, first + 1, width)"
+_CODE = r"'^[\\p{L}0-9]+ *$'"
+_OF_LETTERS = r"avg(int(key RLIKE '^\\p{L}+$')) > 0.5"
 
 _DATE = r"([09]{4}-[09]{2}-[09]{2}|[09]{2}\.[09]{2}\.[09]{4})"
 _FIELD = r" *[09]+\.[09]+| *A?0*9(?:9|0(?!0))*| *A?0+|A?a[a ]*|A+(?!a) *|[^ ] *"
@@ -41,29 +48,77 @@ _SYMBOL = f"""CASE
 
 
 def fixed_width_targets(records: DataFrame, sources: list[str]) -> list[Target]:
-    """One target per record type, however rare, if the start of a line tells its layout; else one per source."""
+    """One target per record type, however rare, if a code anywhere in a line tells its layout; else one per source."""
     lines = records.where(sql.is_in("import_name", sources))
     lines = lines.selectExpr("import_name", "task_id", "field_values[0] AS line").dropna()
+    offset = sql.switch("import_name", _key_offsets(lines), "0")
+    lines = lines.selectExpr("*", f"substr(line, {offset} + 1, {_MAX_KEY_WIDTH}) AS start")
     characters = lines.selectExpr(
-        "import_name",
-        f"left(line, {_MAX_KEY_WIDTH}) AS start",
-        "posexplode(array_append(split(line, ''), string(NULL))) AS (at, char)",
+        "import_name", "start", "posexplode(array_append(split(line, ''), string(NULL))) AS (at, char)"
     )
     counts = aggregate(characters, ["import_name", "start", "at", "char"], n="count(*)")
     counts = materialize(counts.selectExpr("* EXCEPT (char)", f"{_KIND} AS kind"))
 
-    width = sql.switch("import_name", _key_widths(counts), "0")
-    keyed = lines.selectExpr("*", f"rtrim(left(line, {width})) AS key")
+    width = sql.switch("import_name", _key_widths(counts, offset), "0")
+    keyed = lines.selectExpr("*", f"rtrim(left(start, {width})) AS key")
     keyed = keyed.where(rf"{width} = 0 OR key RLIKE '^[\\p{{L}}0-9]+$'")
     typed = of_record_types(counts.selectExpr("*", f"rtrim(left(start, {width})) AS key"), keyed, "import_name")
-    return [
-        drafted_target(source, _columns(layout, length), route_for(key, has_variants, "c0", length) if length else None)
-        for source, key, has_variants, layout, length in sorted(mapping_rows(_layouts(typed).selectExpr("*", width)))
-    ]
+    layouts, targets = _layouts(typed).selectExpr("*", f"{offset} AS first", f"{width} AS width"), []
+    for source, key, has_variants, layout, first, length in sorted(mapping_rows(layouts)):
+        route = route_for(key, has_variants, "c0", length, first + 1) if length else None
+        targets.append(drafted_target(source, _columns(layout, first if length else 0, length), route))
+    return targets
 
 
-def _key_widths(counts: DataFrame) -> dict[str, str]:
-    """For each source, the length of the start that best predicts where digits, letters and line ends stand.
+def _key_offsets(lines: DataFrame) -> dict[str, str]:
+    """For each source, where the slice begins that saves most in describing where digits and letters stand.
+
+    A slice gains nothing from its own positions, nor from the end of a last word, which that word would predict.
+    Of slices that save nearly as much without many more keys, one that starts the line wins; else the one that
+    maps most lines, and then the longest made of letters.
+    """
+    kinds = "regexp_replace(translate(line, '012345678+', '9999999999'), '[^ 9.-]', 'a') AS kinds"
+    shaped = lines.where("line <> ''").selectExpr("import_name", "line", kinds)
+    shaped = materialize(spread(shaped).selectExpr("import_name", "line", f"{_SHAPE} AS shape"))
+    codes = SideTable.of(_code_slices(shaped))
+    keyed = codes.join_to(shaped, ["import_name"])
+    keyed = keyed.selectExpr(*_SLICE, f"IF({_SLICED} RLIKE {_CODE}, {_SLICED}, NULL) AS key", "shape")
+    shapes = aggregate(
+        keyed.union(shaped.selectExpr("import_name", "0", "0", "''", "shape")), [*_SLICE, "key", "shape"], n="count(*)"
+    )
+    symbols = shapes.selectExpr("*", "posexplode(split(shape, '')) AS (at, symbol)").where("symbol <> ' '")
+    costs = materialize(description_costs(symbols.selectExpr("*", "at AS place"), [*_SLICE, "place"]))
+    unkeyed = costs.where("width = 0").selectExpr("import_name", "place", "cost AS unkeyed")
+    saved = "round(sum(IF(place >= first AND place < first + width, least(unkeyed - cost, 0), unkeyed - cost)), 2)"
+    savings = aggregate(costs.join(unkeyed, ["import_name", "place"]), _SLICE, saved=saved)
+    gains = codes.join_to(savings, _SLICE).selectExpr("*", "saved - loss AS gain").where("gain > 0")
+    ranked = gains.selectExpr("*", "max(struct(gain, n_keys)) OVER (PARTITION BY import_name) AS top")
+    close = ranked.where(f"gain >= {_NEARLY_ALL} * top.gain AND n_keys <= {_MANY_MORE_KEYS} * top.n_keys")
+    best = "string(min(struct(first > 0, loss, IF(of_letters, -width, 0), -gain, first)).first)"
+    return dict(mapping_rows(aggregate(close, ["import_name"], first=best)))
+
+
+def _code_slices(lines: DataFrame) -> DataFrame:
+    """The slices that start a line, and all others whose targets would take nearly all lines of their source.
+
+    ``loss`` is the cost in nats of pointing out the lines that they would leave unmapped.
+    """
+    slices = (
+        lines.selectExpr("import_name", "line", "explode(sequence(0, length(line) - 1)) AS first")
+        .selectExpr("*", f"explode(sequence(1, {_MAX_KEY_WIDTH})) AS width")
+        .selectExpr(*_SLICE, f"{_SLICED} AS key")
+    )
+    values = aggregate(slices, [*_SLICE, "key"], n="count(*)").where(f"key RLIKE {_CODE}")
+    sizes = aggregate(lines, ["import_name"], n_lines="count(*)")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(_SLICE)} ORDER BY n DESC, key) AS rank"
+    usual = values.selectExpr("*", rank).where(f"rank <= {MAX_RECORD_TYPES}")
+    covers = aggregate(usual, _SLICE, n="sum(n)", n_keys="count(*)", of_letters=_OF_LETTERS).join(sizes, "import_name")
+    codes = covers.where(f"first = 0 OR n >= {_NEARLY_ALL} * n_lines")
+    return codes.selectExpr(*_SLICE, "n_keys", "of_letters", "(n_lines - n) * ln(n_lines) AS loss")
+
+
+def _key_widths(counts: DataFrame, offset: str) -> dict[str, str]:
+    """For each source, the length of the key at ``offset`` that best predicts where digits, letters and line ends stand.
 
     Of lengths that predict equally well the longest made of letters wins, or else the shortest.
     """
@@ -71,9 +126,10 @@ def _key_widths(counts: DataFrame) -> dict[str, str]:
         "*", "left(start, width) AS key", "lower(replace(kind, '0', '9')) AS symbol"
     )
     candidate = ["import_name", "width"]
-    costs = description_costs(keyed.where(f"at >= {_MAX_KEY_WIDTH} AND kind <> ' '"), candidate)
+    is_outside = f"at - {offset} NOT BETWEEN 0 AND {_MAX_KEY_WIDTH - 1}"
+    costs = description_costs(keyed.where(f"{is_outside} AND kind <> ' '"), candidate)
     keys = keyed.select(*candidate, "key").distinct()
-    spellings = aggregate(keys, candidate, of_letters=r"avg(int(key RLIKE '^\\p{L}+$')) > 0.5")
+    spellings = aggregate(keys, candidate, of_letters=_OF_LETTERS)
     best = "string(min(struct(cost, IF(of_letters, -width, width), width)).width)"
     return dict(mapping_rows(aggregate(spellings.join(costs, candidate, "left"), ["import_name"], width=best)))
 
@@ -90,10 +146,11 @@ def _layouts(counts: DataFrame) -> DataFrame:
     return aggregate(laid_out, _RECORD_TYPE, layout="listagg(symbol, '') WITHIN GROUP (ORDER BY at)")
 
 
-def _columns(layout: str, offset: int) -> Iterator[TargetColumn]:
-    """A column wherever the kind of character changes; the last one runs to the end of the line."""
-    starts = list(_field_starts(layout, offset)) or [offset]
-    for start, end in zip_longest(starts, starts[1:]):
+def _columns(layout: str, key_offset: int, key_width: int) -> Iterator[TargetColumn]:
+    """Around the key, a column wherever the kind of character changes; the last one runs to the end of the line."""
+    before = pairwise([*_field_starts(layout[:key_offset], 0), key_offset])
+    starts = list(_field_starts(layout, key_offset + key_width)) or [key_offset + key_width]
+    for start, end in [*before, *zip_longest(starts, starts[1:])]:
         yield TargetColumn(f"at {start + 1}", "c0", start + 1, None if end is None else end - start)
 
 

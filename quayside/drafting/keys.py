@@ -42,8 +42,10 @@ def of_record_types(counts: DataFrame, records: DataFrame, group: str) -> DataFr
     return skew_safe_join(counts.selectExpr("* EXCEPT (key)", folded), chosen, [group, "folded"])
 
 
-def route_for(key: str, has_variants: bool, path: str, length: int | None = None) -> Route:
+def route_for(key: str, has_variants: bool, path: str, length: int | None = None, start: int = 1) -> Route:
     """The route of a record type; it ignores case if the type has variants."""
     if not has_variants:
-        return Route(key, path, 1, length)
-    return Route(key, f"upper({path})", 1, length) if key.isupper() else Route(key.lower(), f"lower({path})", 1, length)
+        return Route(key, path, start, length)
+    if key.isupper():
+        return Route(key, f"upper({path})", start, length)
+    return Route(key.lower(), f"lower({path})", start, length)

@@ -111,3 +111,20 @@ def test_a_draft_finds_rare_and_numeric_record_types_at_any_size(spark, small):
     columns = {target.name: [column.name for column in target.columns] for target in drafted.targets}
     assert columns["events.alarm"] == ["id", "level", "path_0_0", "path_0_1"]
     assert columns["events.reading_v2"] == ["by_id", "id", "values_0", "values_1", "values_2"]
+
+
+def test_a_draft_finds_type_codes_behind_an_id_or_a_date(spark, small):
+    def record(at):
+        return "HDExample Ltd" if at % 50 == 0 else f"PO2024-03-{at % 28 + 1:02}{at % 999:9.2f}EUR"
+
+    files = {
+        1: ("id", [f"{at * 7919 % 10**6:06}{record(at)}" for at in range(300)]),
+        2: ("date", [f"2024-01-{at % 27 + 1:02} {record(at)}" for at in range(300)]),
+        3: ("plain", [f"{at * 7919 % 10**6:06} {('Rome', 'Amsterdam')[at % 7 > 2]}" for at in range(300)]),
+    }
+    lines = lines_of(spark, files)
+    drafted = draft_mapping(lines, Tables(spark, small.folder)["rgx_lib"])
+    counted = with_record_counts(lines, drafted).select("target_table", "routing_key_from", "n_records").distinct()
+    typed = [("id.HD", 7, 6), ("id.PO", 7, 294), ("date.HD", 12, 6), ("date.PO", 12, 294)]
+    assert_same_rows(counted, [*typed, ("plain.records", 1, 300)])
+    assert [(column.start, column.length) for column in drafted.target("id.PO").columns][:2] == [(1, 6), (9, 10)]
