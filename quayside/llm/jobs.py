@@ -15,7 +15,7 @@ from quayside.llm.decontamination import find_passages
 from quayside.llm.language import fit_language_identifier
 from quayside.llm.licenses import scan_licenses
 from quayside.llm.near_duplicates import near_duplicate_groups
-from quayside.llm.packing import pack_best_fit, sized_by_words
+from quayside.llm.packing import pack_best_fit, sized_with_near_copies
 from quayside.llm.quality import QualityFilter
 from quayside.llm.token_files import read_token_files, tokenizer_path, write_token_files
 from quayside.llm.toxicity import ToxicityClassifier
@@ -31,8 +31,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document in training sequences that mix their sources and never hold two copies of a text."""
-    return pack_best_fit(sized_by_words(read_table(spark, folder, "documents")))
+    """Place every document in training sequences that mix their sources and never hold two exact or near copies."""
+    return pack_best_fit(sized_with_near_copies(read_table(spark, folder, "documents")))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

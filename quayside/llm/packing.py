@@ -14,11 +14,14 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.llm.arrays import mix, ranges, run_sums
 from quayside.llm.batches import map_groups, text_function
+from quayside.llm.near_duplicates import near_duplicate_groups
 from quayside.llm.words import Words
+from quayside.operators.joins import skew_safe_join
 from quayside.scratch import measure
 
 CAPACITY = 2048
@@ -38,15 +41,29 @@ def sized_by_words(docs: DataFrame) -> DataFrame:
     ``n_tokens`` counts the words between ASCII white space and one end mark, so a null or empty text has one
     token. A ``cluster`` is all texts that are equal but for spacing and the case of A to Z.
     """
+    return docs.select("doc_id", "source", _size_and_digest().alias("sized")).select("doc_id", "source", "sized.*")
 
+
+def sized_with_near_copies(docs: DataFrame) -> DataFrame:
+    """As ``sized_by_words``, but a ``cluster`` is a whole group of ``near_duplicate_groups``.
+
+    Texts are grouped under their own hash, so that rows without an id or with a shared one find their copies too.
+    """
+    version = F.xxhash64(F.col("text").cast("string"))
+    groups = near_duplicate_groups(docs.select(version.alias("doc_id"), "text")).where("n_shingles > 0")
+    sized = docs.select("doc_id", "source", version.alias("version"), _size_and_digest().alias("sized"))
+    grouped = skew_safe_join(sized, groups.selectExpr("doc_id AS version", "component_id"), ["version"], "left")
+    return grouped.selectExpr("doc_id", "source", "sized.n_tokens", "coalesce(component_id, sized.cluster) AS cluster")
+
+
+def _size_and_digest() -> Column:
     def compute(texts: pa.Array) -> dict:
         words = Words.of(texts)
         places = ranges(np.zeros_like(words.counts), words.counts).astype(np.uint64)
         digests = run_sums(mix(words.keys() + places), words.bounds)
         return {"n_tokens": words.counts + 1, "cluster": digests.view(np.int64)}
 
-    sized = text_function(compute, "n_tokens bigint, cluster bigint")("text")
-    return docs.select("doc_id", "source", sized.alias("sized")).select("doc_id", "source", "sized.*")
+    return text_function(compute, "n_tokens bigint, cluster bigint")("text")
 
 
 def pack_best_fit(

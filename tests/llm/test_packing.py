@@ -9,7 +9,7 @@ import pytest
 from quayside.llm import jobs
 from quayside.llm.packing import CAPACITY, SOURCE_LIMIT, OpenBins, pack_best_fit, sized_by_words
 from tests.llm.brute_force import words_of
-from tests.llm.corpus import documents, odd_documents, odd_rows
+from tests.llm.corpus import documents, edited, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 ITEMS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -74,6 +74,18 @@ def test_copies_in_another_spelling_are_kept_apart(spark):
     assert_same_rows(pieces.select("doc_id", "bin_id"), [(0, 0), (1, 1), (2, 0)])
 
 
+def test_the_job_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    base = prose("base", 200)
+    copies = [(doc_id, edited(base, at, 1)) for at, doc_id in enumerate([1, 2, 3, None])]
+    rows = [*copies, (3, prose("other", 300)), (4, None), (5, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "string(NULL) AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert_valid(pieces, [(doc_id, len(words_of(text)) + 1) for doc_id, text in rows])
+    assert [len({piece.bin_id for piece in pieces if piece.n_tokens == size}) for size in (201, 1)] == [4, 2]
+    assert len({piece.bin_id for piece in pieces}) == 4
+
+
 def test_odd_documents_items_without_tokens_and_no_items(spark):
     pieces = pack_best_fit(sized_by_words(odd_documents(spark))).collect()
     assert_valid(pieces, [(row[0], len(words_of(row[1])) + 1) for row in odd_rows()])
