@@ -7,7 +7,7 @@ import pytest
 from quayside.plans.mapping import Mapping, Source
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.working_tables import WorkingTables
-from quayside.sources.folders import DIFFERENT_HEADERS, WHOLE_GZIP_SETTING
+from quayside.sources.folders import DIFFERENT_HEADERS, WHOLE_GZIP_SETTING, folder_sources
 from quayside.sources.uploads import decode_uploads
 from quayside.workflows.loading import load_delimited_folder, load_line_folder
 from tests.shop import drop_file
@@ -76,6 +76,20 @@ def test_parts_may_repeat_their_header_but_not_change_it(warehouse, tmp_path):
     assert_same_rows(WorkingTables(warehouse).refusals.read(), [(2, "a", None, DIFFERENT_HEADERS)])
 
 
+def test_listing_a_folder_takes_far_fewer_tasks_than_it_has_deliveries(spark, tmp_path):
+    for task in range(200):
+        drop_file(tmp_path, "a", task, b"line\n")
+    settings, context, tracker = spark.conf.getAll, spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert folder_sources(spark, str(tmp_path)) == ["a"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 40
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_folder_has_no_lines(warehouse, tmp_path):
     assert load_line_folder(warehouse, str(tmp_path)).isEmpty()
 
