@@ -6,6 +6,9 @@ the link's ``input``, is that input's round plus ``delay``, held between ``low``
 
 A node with one open link is itself such a function, so links to it can skip it. Every pass thus halves all
 chains, and the nodes that are known to stay drop out of the table.
+
+Most rows offer no value that another row uses. They cannot pass a rejection on, so they stay out of the graph and
+get their round at the end, from the values that went.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ from quayside.operators.cells import Cells
 from quayside.operators.checks import STAGED_ROW, bad_rows
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import SideTable, skew_safe_join
+from quayside.operators.line_sets import LineSet
 from quayside.operators.lookups import VALUE, Published, lookup_cells
 from quayside.plans.mapping import Mapping
-from quayside.scratch import materialize, measure
+from quayside.scratch import condense, measure, spilled
 from quayside.sources.deliveries import DELIVERY
 
 _NEVER = "double('inf')"
@@ -28,30 +32,45 @@ _ROW_NODE, _VALUE_NODE = (f"unhex(md5(to_json(struct({', '.join(key)}))))" for k
 def cascade_rejections(staged: DataFrame, mapping: Mapping, published: Published) -> DataFrame:
     """The invalid rows (``reject_round`` 0) and all rows that depended on rejected ones, with their round.
 
-    The number of passes grows with the logarithm of the longest chain. ``staged`` is read repeatedly.
+    The number of passes grows with the logarithm of the longest chain. ``staged`` is read repeatedly; the result
+    is stored.
     """
-    invalid = SideTable.of(bad_rows(staged, mapping, published).select(*STAGED_ROW))
-    affected = skew_safe_join(staged, invalid.frame.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
-    links, n_moved = _first_links(affected, invalid.frame, mapping), None
+    invalid = condense(bad_rows(staged, mapping, published).select(*STAGED_ROW))
+    affected = skew_safe_join(staged, invalid.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
+    picked = lookup_cells(affected, [each for each in Cells(mapping).columns if each.parent]).where("admitted")
+    with spilled(picked.select(*STAGED_ROW, "column_id", "value", "is_key")) as cells:
+        lost = _lost_values(cells, invalid)
+        dependent = lost.join_to(cells.where("NOT is_key"), VALUE).selectExpr(*STAGED_ROW, "lost_in + 1 AS round")
+        rounds = dependent.union(invalid.selectExpr(*STAGED_ROW, "0"))
+        return condense(aggregate(rounds, STAGED_ROW, reject_round="min(round)"))
+
+
+def _lost_values(cells: DataFrame, invalid: DataFrame) -> SideTable:
+    """The used values that lose all the rows that offer them, with the round in which the last goes as ``lost_in``."""
+    used = aggregate(cells, VALUE, n_keys="count_if(is_key)", n="count(*)").where("n > n_keys AND n_keys > 0")
+    used = SideTable.of(used.drop("n"))
+    links, n_moved = _first_links(cells, used, invalid), None
     while n_moved != 0:
         nodes = SideTable.of(_nodes(links))
         links, facts = measure(_shortened(links, nodes), n_moved="count_if(moved)")
         n_moved = facts["n_moved"]
-    rejected = nodes.narrowed(lambda rows: rows.where(f"next.high < {_NEVER}"))
-    rows = rejected.join_evenly(staged.selectExpr(*STAGED_ROW, f"{_ROW_NODE} AS input"), ["input"])
-    return rows.selectExpr(*STAGED_ROW, "int(next.high) AS reject_round")
-
-
-def _first_links(staged: DataFrame, invalid: DataFrame, mapping: Mapping) -> DataFrame:
-    """``waits_for_all`` marks the links of a value that several rows offer. Keys that nobody uses get none."""
-    cells = lookup_cells(staged, [each for each in Cells(mapping).columns if each.parent]).where("admitted")
-    cells = materialize(cells.selectExpr(f"{_ROW_NODE} AS row", f"{_VALUE_NODE} AS value", "is_key"))
-    used = aggregate(cells, ["value"], n_keys="count_if(is_key)", n="count(*)").where("n > n_keys")
-    keys = skew_safe_join(cells.where("is_key"), used, ["value"])
-    return (
-        keys.selectExpr("value", "n_keys > 1", "row", "0D", "0D", _NEVER)
-        .union(cells.where("NOT is_key").selectExpr("row", "false", "value", "1D", "0D", _NEVER))
-        .union(invalid.selectExpr(_ROW_NODE, "false", "NULL", "0D", "0D", "0D"))
+    gone = nodes.narrowed(lambda rows: rows.where(f"next.high < {_NEVER}"))
+    values = gone.join_evenly(used.frame.selectExpr(*VALUE, f"{_VALUE_NODE} AS input"), ["input"])
+    return SideTable.of(values.selectExpr(*VALUE, "int(next.high) AS lost_in"))
+
+
+def _first_links(cells: DataFrame, used: SideTable, invalid: DataFrame) -> DataFrame:
+    """The links of the ``used`` values and of the rows that offer them.
+
+    ``waits_for_all`` marks the links of a value that several rows offer.
+    """
+    keys = condense(used.join_to(cells.where("is_key"), VALUE))
+    offering = LineSet.of(keys.select(*STAGED_ROW))
+    uses = offering.keep(cells.where("NOT is_key"))
+    return condense(
+        keys.selectExpr(_VALUE_NODE, "n_keys > 1", _ROW_NODE, "0D", "0D", _NEVER)
+        .union(uses.selectExpr(_ROW_NODE, "false", _VALUE_NODE, "1D", "0D", _NEVER))
+        .union(offering.keep(invalid).selectExpr(_ROW_NODE, "false", "NULL", "0D", "0D", "0D"))
         .toDF("node", "waits_for_all", "input", "delay", "low", "high")
     )
 

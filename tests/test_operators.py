@@ -9,6 +9,7 @@ import pytest
 from quayside.operators import cascade, constraints
 from quayside.operators.graphs import chain_ends, closure, reach
 from quayside.operators.joins import SideTable, skew_safe_join
+from quayside.operators.line_sets import LineSet
 from quayside.operators.ordering import number_rows, with_previous
 from quayside.operators.roles import visible_children
 from quayside.plans.mapping import Lookup, Mapping, Target, TargetColumn
@@ -135,3 +136,28 @@ def test_constraints_work_on_any_table(spark):
     broken = {1: "once", 2: "once small known", 3: "filled positive allowed", 4: "set small known"}
     expected = [(row, name) for row, names in broken.items() for name in names.split()]
     assert_same_rows(constraints.violations(table, rules, ["id"], defaults={"n": 7}), expected)
+
+
+def test_rows_that_nothing_depends_on_stay_out_of_the_passes_of_a_cascade(spark, monkeypatch):
+    columns = TargetColumn("key"), TargetColumn("parent", lookup=Lookup("t", "key"))
+    values = "array(string(id), string(least(id - 1, 2))) AS staged_values"
+    row = "1L AS task_id", "'s' AS import_name", "id AS line_no", "'t' AS target_table", values
+    staged, sizes = materialize(spark.range(3000).selectExpr(*row)), []
+
+    def counting(links, **facts):
+        sizes.append(links.count())
+        return measure(links, **facts)
+
+    monkeypatch.setattr(cascade, "measure", counting)
+    found = cascade.cascade_rejections(staged, Mapping.of(Target("t", "s", columns)), {})
+    assert_same_rows(found.select("line_no", "reject_round"), [(at, min(at, 3)) for at in range(3000)])
+    assert max(sizes) < 10
+
+
+def test_a_line_set_chooses_exactly_its_lines(either_spark):
+    listed = [(1, -1), (1, 0), (1, 2047), (1, 2048), (2, 5), (2, 2**40)]
+    others = [(1, 5), (1, 4096), (1, -2048), (2, 0), (3, 0), (1, None), (None, 0)]
+    lines = LineSet.of(either_spark.createDataFrame(listed * 2, "task_id bigint, line_no bigint"))
+    rows = either_spark.createDataFrame(listed + others, "task_id bigint, line_no bigint")
+    assert_same_rows(lines.keep(rows), listed)
+    assert_same_rows(lines.remove(rows), others)
