@@ -15,8 +15,8 @@ from quayside.drafting.formats import guess_sources
 from quayside.drafting.record_types import split_by_record_type
 from quayside.functions import sql
 from quayside.operators.cells import Cells
-from quayside.operators.frames import aggregate, rows_frame
-from quayside.operators.profiling import count_values, match_patterns, type_profile
+from quayside.operators.frames import aggregate, rows_frame, union_all
+from quayside.operators.profiling import NUMERAL, count_values, match_patterns, type_profile
 from quayside.operators.routing import route
 from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping, Target, TargetColumn, mapping_rows
@@ -103,27 +103,44 @@ def _with_types(records: DataFrame, mapping: Mapping, library: DataFrame) -> Map
 
 
 def _profiles(counted: DataFrame) -> dict[int, Row]:
-    digits = "IF(value RLIKE '^[+-]?[0-9]+([.,][0-9]+)?$', length(regexp_extract(value, '{}', 1)), NULL)"
+    digits = f"IF({NUMERAL} RLIKE '^[+-]?[0-9]+([.,][0-9]+)?$', length(regexp_extract(value, '{{}}', 1)), NULL)"
     profiles = type_profile(
         counted,
         ["column_id"],
         n_digits=f"max({digits.format('([0-9]+)')})",
         n_decimals=f"max({digits.format('[.,]([0-9]+)')})",
-        n_comma_numbers="sum(IF(value RLIKE '^[+-]?[0-9]+,[0-9]+$', n, 0))",
-        n_dotted_dates="sum(IF(value RLIKE '^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$', n, 0))",
+        n_comma_numbers=f"sum(IF({NUMERAL} RLIKE '^[+-]?[0-9]+,[0-9]+$', n, 0))",
+        n_dotted_dates=f"sum(IF({NUMERAL} RLIKE '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$', n, 0))",
     )
     return {row.column_id: row for row in mapping_rows(profiles)}
 
 
 def _checks(counted: DataFrame, library: DataFrame) -> dict[int, str]:
     """Of the patterns that fit a column, the one that fits the fewest other columns says the most."""
-    trials = match_patterns(counted, ["column_id"], library)
-    fitting = mapping_rows(trials.where(f"n_values > 0 AND n_matching >= n_values * {_MIN_SHARE}"))
+    fitting = _fitting_patterns(counted, library)
     reach = Counter(row.rgx_check_name for row in fitting)
     loosest_first = sorted(fitting, key=lambda row: (reach[row.rgx_check_name], row.rgx_check_name), reverse=True)
     return {row.column_id: row.rgx_check_name for row in loosest_first}
 
 
+def _fitting_patterns(counted: DataFrame, library: DataFrame) -> list[Row]:
+    """Each ``column_id`` with every ``rgx_check_name`` that nearly all its values match.
+
+    A sixth of the values go first. A pattern that fails so many of them that the others cannot make up for it is
+    settled for that column; the remaining ones are tried on all values.
+    """
+    pair, goes_first = ["column_id", "rgx_check_name"], "pmod(hash(value), 6) = 0"
+    totals = aggregate(counted, ["column_id"], n_total="sum(IF(value IS NULL, 0, n))").where("n_total > 0")
+    early = match_patterns(counted.where(goes_first), ["column_id"], library).join(totals, "column_id")
+    early = materialize(early)
+    hopeless = early.where(f"n_total - n_values + n_matching < n_total * {_MIN_SHARE}")
+    settled = mapping_rows(aggregate(hopeless, ["rgx_check_name"], columns="sort_array(collect_list(column_id))"))
+    is_open = {name: f"NOT {sql.is_in('column_id', columns)}" for name, columns in settled}
+    late = match_patterns(counted.where(f"NOT {goes_first}"), ["column_id"], library, is_open)
+    trials = aggregate(union_all([early, late]), pair, n_values="sum(n_values)", n_matching="sum(n_matching)")
+    return mapping_rows(trials.where(f"n_values > 0 AND n_matching >= n_values * {_MIN_SHARE}"))
+
+
 def _tokens(counted: DataFrame) -> dict[int, str]:
     return dict(mapping_rows(aggregate(counted, ["column_id"], commonest="max(struct(n, value)).value")))
 

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.drafting.fields import drafted_target
 from quayside.drafting.keys import MAX_RECORD_TYPES, description_costs, of_record_types, route_for
 from quayside.functions import sql
+from quayside.functions.characters import character_kinds, count_slices
 from quayside.operators.frames import aggregate, spread
 from quayside.operators.joins import SideTable
 from quayside.plans.mapping import Target, TargetColumn, mapping_rows
@@ -26,7 +29,7 @@ _NEARLY_ALL = 0.9
 _SLICE = ["import_name", "first", "width"]
 _MANY_MORE_KEYS = 4
 _SHAPE = "IF(endswith(kinds, 'a'), kinds, kinds || '$')"
-_SLICED = "substr(line, first + 1, width)"
+_PIECE_WIDTH = 8
 _CODE = r"'^[\\p{L}0-9]+ *$'"
 _OF_LETTERS = r"avg(int(key RLIKE '^\\p{L}+$')) > 0.5"
 
@@ -77,16 +80,13 @@ def _key_offsets(lines: DataFrame) -> dict[str, str]:
     Of slices that save nearly as much without many more keys, one that starts the line wins; else the one that
     maps most lines, and then the longest made of letters.
     """
-    kinds = "regexp_replace(translate(line, '012345678+', '9999999999'), '[^ 9.-]', 'a') AS kinds"
-    shaped = lines.where("line <> ''").selectExpr("import_name", "line", kinds)
-    shaped = materialize(spread(shaped).selectExpr("import_name", "line", f"{_SHAPE} AS shape"))
-    codes = SideTable.of(_code_slices(shaped))
-    keyed = codes.join_to(shaped, ["import_name"])
-    keyed = keyed.selectExpr(*_SLICE, f"IF({_SLICED} RLIKE {_CODE}, {_SLICED}, NULL) AS key", "shape")
-    shapes = aggregate(
-        keyed.union(shaped.selectExpr("import_name", "0", "0", "''", "shape")), [*_SLICE, "key", "shape"], n="count(*)"
-    )
-    symbols = shapes.selectExpr("*", "posexplode(split(shape, '')) AS (at, symbol)").where("symbol <> ' '")
+    shaped = spread(lines.where("line <> ''").select("import_name", "line"))
+    shaped = shaped.withColumn("kinds", F.arrow_udf(character_kinds, "string")("line"))
+    shaped = materialize(shaped.selectExpr("import_name", "line", f"{_SHAPE} AS shape"))
+    shapes = materialize(aggregate(shaped, ["import_name", "shape"], n="count(*)"))
+    codes = SideTable.of(_code_slices(shaped, shapes))
+    overall = _symbol_counts(shapes, ["import_name"]).selectExpr("*", "0 AS first", "0 AS width", "'' AS key")
+    symbols = _symbols_by_code(shaped, codes).unionByName(overall)
     costs = materialize(description_costs(symbols.selectExpr("*", "at AS place"), [*_SLICE, "place"]))
     unkeyed = costs.where("width = 0").selectExpr("import_name", "place", "cost AS unkeyed")
     saved = "round(sum(IF(place >= first AND place < first + width, least(unkeyed - cost, 0), unkeyed - cost)), 2)"
@@ -98,22 +98,59 @@ def _key_offsets(lines: DataFrame) -> dict[str, str]:
     return dict(mapping_rows(aggregate(close, ["import_name"], first=best)))
 
 
-def _code_slices(lines: DataFrame) -> DataFrame:
+def _slice_counts(lines: DataFrame, slices: DataFrame, *by: str) -> DataFrame:
+    """How often, as ``n``, each ``text`` fills each of the ``slices``, which differ in their ``first`` position."""
+    listed = dict(mapping_rows(aggregate(slices, ["import_name"], slices="collect_list(array(first, width))")))
+    groups = ["import_name", *by]
+    schema = ", ".join([*(f"{name} string" for name in groups), "first int, text string, n bigint"])
+    counts = lines.select(*groups, "line").mapInArrow(partial(count_slices, slices=listed), schema)
+    return aggregate(counts, [*groups, "first", "text"], n="sum(n)")
+
+
+def _symbol_counts(shapes: DataFrame, groups: list[str]) -> DataFrame:
+    """From counted shapes, how often in each group, as ``n``, each ``symbol`` but the blank stands ``at`` a position.
+
+    Shapes that differ as a whole share most of their short pieces, so those are counted first.
+    """
+    starts = shapes.selectExpr("*", f"explode(sequence(0, length(shape) - 1, {_PIECE_WIDTH})) AS start")
+    pieces = starts.selectExpr(*groups, "n", "start", f"substr(shape, start + 1, {_PIECE_WIDTH}) AS piece")
+    pieces = aggregate(pieces, [*groups, "start", "piece"], n="sum(n)")
+    symbols = pieces.selectExpr("*", "posexplode(split(piece, '')) AS (step, symbol)").where("symbol <> ' '")
+    return aggregate(symbols.selectExpr("*", "start + step AS at"), [*groups, "at", "symbol"], n="sum(n)")
+
+
+def _symbols_by_code(lines: DataFrame, codes: SideTable) -> DataFrame:
+    """The ``_symbol_counts`` under each ``key`` of each slice; lines without a code there have a null key.
+
+    Lines are counted only under the widest slice of each start, since that tells the keys of the narrower ones.
+    """
+    start = ["import_name", "first"]
+    widest = aggregate(codes.frame, start, width="max(width)")
+    symbols = _symbol_counts(_slice_counts(lines, widest, "shape"), [*start, "text"])
+    key = f"IF(left(text, width) RLIKE {_CODE}, left(text, width), NULL) AS key"
+    return codes.join_to(symbols, start).selectExpr(*_SLICE, key, "at", "symbol", "n")
+
+
+def _code_slices(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     """The slices that start a line, and all others whose targets would take nearly all lines of their source.
 
-    ``loss`` is the cost in nats of pointing out the lines that they would leave unmapped.
+    ``loss`` is the cost in nats of pointing out the lines that they would leave unmapped. A code begins with a
+    letter or digit, so the counted ``shapes`` rule out most starts before any line is cut.
     """
+    sizes = aggregate(shapes, ["import_name"], n_lines="sum(n)")
+    is_possible = f"first = 0 OR n >= {_NEARLY_ALL} * n_lines"
+    symbols = _symbol_counts(shapes, ["import_name"]).where("symbol IN ('9', 'a')").withColumnRenamed("at", "first")
+    starts = aggregate(symbols, ["import_name", "first"], n="sum(n)").join(sizes, "import_name").where(is_possible)
     slices = (
-        lines.selectExpr("import_name", "line", "explode(sequence(0, length(line) - 1)) AS first")
+        _slice_counts(lines, starts.selectExpr("*", f"{_MAX_KEY_WIDTH} AS width"))
         .selectExpr("*", f"explode(sequence(1, {_MAX_KEY_WIDTH})) AS width")
-        .selectExpr(*_SLICE, f"{_SLICED} AS key")
+        .selectExpr(*_SLICE, "left(text, width) AS key", "n")
     )
-    values = aggregate(slices, [*_SLICE, "key"], n="count(*)").where(f"key RLIKE {_CODE}")
-    sizes = aggregate(lines, ["import_name"], n_lines="count(*)")
+    values = aggregate(slices, [*_SLICE, "key"], n="sum(n)").where(f"key RLIKE {_CODE}")
     rank = f"row_number() OVER (PARTITION BY {', '.join(_SLICE)} ORDER BY n DESC, key) AS rank"
     usual = values.selectExpr("*", rank).where(f"rank <= {MAX_RECORD_TYPES}")
     covers = aggregate(usual, _SLICE, n="sum(n)", n_keys="count(*)", of_letters=_OF_LETTERS).join(sizes, "import_name")
-    codes = covers.where(f"first = 0 OR n >= {_NEARLY_ALL} * n_lines")
+    codes = covers.where(is_possible)
     return codes.selectExpr(*_SLICE, "n_keys", "of_letters", "(n_lines - n) * ln(n_lines) AS loss")
 
 

@@ -10,8 +10,9 @@ from quayside.functions import sql
 from quayside.functions.fields import occurrences, outside_quotes
 from quayside.functions.regex import escape, respell
 from quayside.operators.frames import aggregate
+from quayside.operators.joins import SideTable
 from quayside.plans.mapping import Mapping, Source, mapping_rows
-from quayside.sources.deliveries import DELIVERY, Deliveries
+from quayside.sources.deliveries import DELIVERY, LINE, Deliveries, apply_line_steps
 
 # Lines that carry no data: blank ones, comments and page marks.
 _NOISE = {"blank": "^ *$", "comment": "^#", "page_mark": "^-- "}
@@ -69,5 +70,8 @@ def _format_votes(lines: DataFrame) -> DataFrame:
 def _sources_with_headers(lines: DataFrame, mapping: Mapping) -> set[str]:
     """A first line is a header if all its fields have letters and none has a long number."""
     like_names = r"forall(field_names, name -> name RLIKE '\\p{L}' AND NOT name RLIKE '[0-9]{5}')"
-    shares = aggregate(Deliveries.of(lines, mapping).summary, ["import_name"], share=f"avg(int({like_names}))")
+    lines = lines.where(sql.is_in("import_name", mapping.source_names))
+    starts = aggregate(apply_line_steps(lines, mapping).where("NOT dropped"), DELIVERY, line_no="min(line_no)")
+    first = SideTable.of(starts).join_evenly(lines, LINE, "left_semi")
+    shares = aggregate(Deliveries.of(first, mapping).summary, ["import_name"], share=f"avg(int({like_names}))")
     return {row.import_name for row in mapping_rows(shares.where("share > 0.5"))}

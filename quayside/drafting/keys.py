@@ -28,6 +28,17 @@ def description_costs(counts: DataFrame, candidate: Sequence[str]) -> DataFrame:
     return aggregate(aggregate(symbols, [*candidate, "key", "at"], cost=cost), candidate, cost="round(sum(cost), 2)")
 
 
+def filling_costs(counts: DataFrame, candidate: Sequence[str]) -> DataFrame:
+    """``description_costs`` for shapes that only say which fields are filled, with no row shuffled per field.
+
+    ``counts`` has one row per ``key``: its ``n`` records, and in ``filled`` how many of them fill each field.
+    """
+    fields = counts.selectExpr(*candidate, "key", "n", "explode(filled) AS k")
+    mixed = "n * ln(n) - k * ln(k) - (n - k) * ln(n - k) + ln(n) / 2 + 2 * ln(2)"
+    cost = f"CASE WHEN key IS NULL THEN n * ln(2) WHEN k = 0 OR k = n THEN ln(2) ELSE {mixed} END"
+    return aggregate(fields, candidate, cost=f"round(sum({cost}), 2)")
+
+
 def of_record_types(counts: DataFrame, records: DataFrame, group: str) -> DataFrame:
     """The ``counts`` of the keys that get a target in each ``group``: those of the most deliveries, then records.
 

@@ -8,13 +8,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row
 
 from quayside.drafting.fields import drafted_target
-from quayside.drafting.keys import description_costs, of_record_types, route_for
+from quayside.drafting.keys import filling_costs, of_record_types, route_for
 from quayside.functions import sql
 from quayside.operators.frames import aggregate
-from quayside.operators.joins import skew_safe_join
 from quayside.operators.staging import stage
 from quayside.plans.mapping import Mapping, Target, mapping_rows
-from quayside.scratch import materialize
+from quayside.scratch import spilled
 
 _FIELD = ["target_table", "place"]
 _KEY = [*_FIELD, "key", "has_variants"]
@@ -22,35 +21,48 @@ _KEY = [*_FIELD, "key", "has_variants"]
 
 def split_by_record_type(records: DataFrame, mapping: Mapping) -> list[Target]:
     """Each target as it is or, if it has a routing field, as one target per routing key."""
+    if not mapping.staged_targets:
+        return list(mapping.targets)
     staged = stage(records, mapping, keep=["task_id", "import_name", "field_names"])
-    # A constant in front of the values, at place 0, stands for having no routing field.
-    keyed = materialize(staged.where("size(array_compact(staged_values)) > 0")).selectExpr(
-        "target_table",
-        "task_id",
-        "xxhash64(field_names) AS header",
-        "transform(staged_values, value -> value IS NOT NULL) AS filled",
-        "posexplode(array_prepend(staged_values, '')) AS (place, key)",
-    )
-    counts = materialize(_filled_counts(keyed))
-    # Each header is described on its own, since a field that a file lacks says nothing about its records.
-    costs = description_costs(counts.selectExpr("* EXCEPT (at)", "struct(header, at) AS at"), _FIELD)
-    best = dict(mapping_rows(aggregate(costs, ["target_table"], place="string(min(struct(cost, place)).place)")))
-    is_best = f"place > 0 AND place = {sql.switch('target_table', best, '0')}"
-    chosen = of_record_types(counts.where(is_best), keyed.where(is_best), "target_table")
-    fields = aggregate(chosen, [*_KEY, "at"], n="sum(n)", filled="sum(IF(symbol, n, 0))")
-    profiles = aggregate(fields, [*_KEY, "n"], filled="sort_array(collect_list(struct(at, filled))).filled")
-    keys = {name: list(rows) for name, rows in groupby(sorted(mapping_rows(profiles)), key=lambda row: row[0])}
+    staged = staged.selectExpr("target_table", "task_id", "xxhash64(field_names) AS header", "staged_values")
+    with spilled(staged) as stored:
+        rows = stored.where("array_max(staged_values) IS NOT NULL")
+        # Each header is described on its own, since a field that a file lacks says nothing about its records.
+        costs = filling_costs(_filled_counts(_keyed(rows, _repeating_places(rows)), mapping, "header"), _FIELD)
+        best = aggregate(costs, ["target_table"], places="array(min(struct(cost, place)).place)")
+        keyed = _keyed(rows, dict(mapping_rows(best))).where("place > 0")
+        chosen = of_record_types(_filled_counts(keyed, mapping), keyed, "target_table")
+        cells = chosen.selectExpr(*_KEY, "n", "posexplode(filled) AS (at, n_filled)")
+        fields = aggregate(cells, [*_KEY, "at"], n="sum(n)", filled="sum(n_filled)")
+        profiles = aggregate(fields, [*_KEY, "n"], filled="sort_array(collect_list(struct(at, filled))).filled")
+        keys = {name: list(own) for name, own in groupby(sorted(mapping_rows(profiles)), key=lambda row: row[0])}
     return [part for target in mapping.targets for part in _split(target, keys.get(target.name, []))]
 
 
-def _filled_counts(keyed: DataFrame) -> DataFrame:
-    """How often each field is filled under each key. Fields whose values hardly repeat name records, not types."""
-    values = aggregate(keyed, [*_FIELD, "key"], n="count(*)")
+def _repeating_places(staged: DataFrame) -> dict[str, list[int]]:
+    """Each target's fields that may route it. Fields whose values hardly repeat name records, not types.
+
+    A constant in front of the values, at place 0, stands for having no routing field.
+    """
+    cells = staged.selectExpr("target_table", "posexplode(array_prepend(staged_values, '')) AS (place, key)")
+    values = aggregate(cells, [*_FIELD, "key"], n="count(*)")
     repeating = aggregate(values, _FIELD, records_per_key="avg(n)").where("records_per_key > 2 OR place = 0")
-    candidates = skew_safe_join(keyed, repeating, _FIELD, "left_semi")
-    shapes = aggregate(candidates, [*_FIELD, "key", "header", "filled"], n="count(*)")
-    cells = shapes.selectExpr("*", "posexplode(filled) AS (at, symbol)")
-    return aggregate(cells, [*_FIELD, "key", "header", "at", "symbol"], n="sum(n)")
+    return dict(mapping_rows(aggregate(repeating, ["target_table"], places="sort_array(collect_list(place))")))
+
+
+def _keyed(staged: DataFrame, places: dict[str, list[int]]) -> DataFrame:
+    """Each row once for every ``place`` that is listed for its target, with its value there as ``key``."""
+    lists = {name: sql.array(map(str, own), "INT") for name, own in places.items()}
+    placed = staged.selectExpr("*", f"explode({sql.switch('target_table', lists, sql.array([], 'INT'))}) AS place")
+    return placed.selectExpr("*", "IF(place = 0, '', get(staged_values, place - 1)) AS key")
+
+
+def _filled_counts(keyed: DataFrame, mapping: Mapping, *apart: str) -> DataFrame:
+    """One row per key and value of the columns ``apart``: its ``n`` records, and how often each field is ``filled``."""
+    widths = {target.name: len(target.columns) for target in mapping.staged_targets}
+    counts = sql.array(f"count(get(staged_values, {at}))" for at in range(max(widths.values())))
+    width = sql.switch("target_table", {name: str(each) for name, each in widths.items()}, "0")
+    return aggregate(keyed, [*_FIELD, "key", *apart], n="count(*)", filled=f"slice({counts}, 1, {width})")
 
 
 def _split(target: Target, keys: list[Row]) -> list[Target]:

@@ -89,8 +89,10 @@ class Cells:
     def explode(self, staged: DataFrame) -> DataFrame:
         """One row per staged value, nulls included, with ``column_id`` and ``value``."""
         first_ids = {each.target.name: str(each.number) for each in reversed(self.columns)}
+        # Fused with the expansion, the staged values would make a method that is too large for the JVM to compile.
+        first = f"{sql.switch('target_table', first_ids, '0')} + {sql.interpreted('0')}"
         return (
-            staged.selectExpr("*", f"{sql.switch('target_table', first_ids, '0')} AS _first")
+            staged.selectExpr("*", f"{first} AS _first")
             .selectExpr("*", "posexplode(staged_values) AS (_at, value)")
             .selectExpr(*_other_columns(staged), "_first + _at AS column_id", "value")
         )

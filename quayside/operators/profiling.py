@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quayside.functions import sql
 from quayside.functions.casts import cast_to
@@ -19,6 +19,8 @@ from quayside.sources.deliveries import LINE, field_rows
 FIELD = ["import_name", "field_name"]
 # The types to suggest, narrowest first.
 _CANDIDATE_TYPES = ("int4", "int8", "float8", "bool", "date", "timestamp")
+# Numbers and dates begin with white space, a sign, a point or a digit. Other values are spared their patterns.
+NUMERAL = "IF(value < ':', value, NULL)"
 
 
 def column_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,10 +44,20 @@ def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(values, [*keys, "value"], n="count(*)")
 
 
-def match_patterns(counted: DataFrame, keys: Sequence[str], library: DataFrame) -> DataFrame:
-    """Per group of counted values and usable library pattern: ``n_values`` and how many of them match."""
+def match_patterns(
+    counted: DataFrame, keys: Sequence[str], library: DataFrame, only_where: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per group of counted values and usable library pattern: ``n_values`` and how many of them match.
+
+    A pattern that ``only_where`` names is tried only under that SQL condition, and elsewhere matches nothing.
+    """
+
+    def test(entry: Row) -> str:
+        condition = (only_where or {}).get(entry.rgx_check_name, "true")
+        return f"{condition} AND {matches('value', usable_pattern(entry.check_expression))}"
+
     entries = [row for row in mapping_rows(library) if usable_pattern(row.check_expression)]
-    tests = sql.array((matches("value", usable_pattern(row.check_expression)) for row in entries), "BOOLEAN")
+    tests = sql.array(map(test, entries), "BOOLEAN")
     results = f"posexplode({with_matcher(counted.sparkSession, tests)}) AS (at, matches)"
     trials = counted.selectExpr(*keys, "IF(value IS NULL, 0, n) AS n", results)
     return aggregate(trials, [*keys, "at"], n_values="sum(n)", n_matching="sum(IF(matches, n, 0))").selectExpr(
@@ -77,6 +89,7 @@ def type_profile(counted: DataFrame, keys: Sequence[str], **aggregates: str) ->
 
     A group stays text if over 1 percent of its values have leading zeros, which a number would lose.
     """
+    casts = {name: cast_to("value" if name == "bool" else NUMERAL, name) for name in _CANDIDATE_TYPES}
     profile = aggregate(
         counted,
         keys,
@@ -84,8 +97,8 @@ def type_profile(counted: DataFrame, keys: Sequence[str], **aggregates: str) ->
         n_blank="sum(IF(value IS NULL, n, 0))",
         n_values="sum(IF(value IS NULL, 0, n))",
         max_length="max(length(value))",
-        n_zero_led="sum(IF(value RLIKE '^0[0-9]', n, 0))",
-        **{f"n_{name}": f"sum(IF({cast_to('value', name)} IS NULL, 0, n))" for name in _CANDIDATE_TYPES},
+        n_zero_led=f"sum(IF({NUMERAL} RLIKE '^0[0-9]', n, 0))",
+        **{f"n_{name}": f"sum(IF({cast} IS NULL, 0, n))" for name, cast in casts.items()},
     )
     as_text = "('varchar' AS name, n_values AS n_fitting)"
     fitting = " ".join(
