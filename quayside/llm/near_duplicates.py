@@ -8,7 +8,7 @@ compared exhaustively. No task holds more than two blocks of a node.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from quayside.operators.joins import SideTable, salted_join
 from quayside.scratch import condense
 
 _CARRIED = ["doc_id", "n_shingles", "n_copies"]
+_SEAT = ["block", "doc_id", "component", "n_shingles"]
 # Large nodes that have grown by this factor hold groups of near copies, and are given pivots again.
 _GROWTH_BEFORE_PIVOTS = 3
 # A document takes one place in a block for every so many shingles, which bounds the text that a block holds.
@@ -154,26 +155,27 @@ class _Join:
         return self._confirmed(pairs.select("members"))
 
     def _leaf_candidates(self, leaves: DataFrame) -> DataFrame:
-        """Compare the sketches of all open pairs, two blocks at a time; ``members`` are those with a likely partner."""
-        similarity = self.forest.similarity
-
-        def likely(rows: Iterator[tuple]) -> Iterator[tuple]:
-            _, *numbers, sketches = zip(*rows)
-            blocks, doc_ids, components, sizes = np.array(numbers)
-            left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-            pairs = similarity.may_hold(sizes, sketches, left, right) & (components[left, None] != components[right])
-            if pairs.any():
-                yield (np.union1d(doc_ids[left[pairs.any(axis=1)]], doc_ids[right[pairs.any(axis=0)]]),)
+        """Compare all open pairs, two blocks at a time; ``members`` are those with a likely partner.
 
+        A document lies in many leaves, in most of them by chance, and in more of them as the corpus grows. So only
+        its brief goes to them all. Its sketch follows to the few where the brief finds a possible partner.
+        """
+        similarity = self.forest.similarity
         dealt = "pmod(xxhash64(doc_id), IF(is_outsider, outer_blocks, inner_blocks))"
-        blocks = leaves.join(self.sets.select("doc_id", "sketch"), "doc_id").selectExpr(
+        blocks = leaves.join(self.sets.select("doc_id", "brief"), "doc_id").selectExpr(
             "*",
             f"IF(is_outsider, 0, outer_blocks) + {dealt} AS block",
             "explode(sequence(0, outer_blocks + IF(is_outsider, inner_blocks, 0) - 1)) AS partner",
         )
         tile = "xxhash64(node, least(block, partner), greatest(block, partner)) AS tile"
-        tiles = blocks.selectExpr(tile, "block", "doc_id", "component", "n_shingles", "sketch")
-        return map_groups(tiles, "tile", likely, "members array<bigint>")
+        possible = _with_partners(blocks.selectExpr(tile, *_SEAT, "brief"), similarity.may_hold_briefly)
+        # Near copies meet in many leaves, and are compared once for all those in which they have the same company.
+        seats = possible.selectExpr(f"sort_array(arrays_zip({', '.join(_SEAT)})) AS seats").distinct()
+        seats = condense(seats).selectExpr("xxhash64(seats) AS tile", "inline(seats)")
+        wanted = SideTable.of(seats.select("doc_id").distinct())
+        sketches = wanted.join_evenly(self.sets.select("doc_id", "sketch"), ["doc_id"], "left_semi")
+        tiles = seats.join(sketches, "doc_id").select("tile", *_SEAT, "sketch")
+        return _with_partners(tiles, similarity.may_hold).selectExpr("sort_array(array_distinct(doc_id)) AS members")
 
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
         """Links of ``a`` to ``b`` that connect all ``members`` whose full shingle sets are similar."""
@@ -191,6 +193,23 @@ class _Join:
         return map_groups(seated, "batch", confirm, "a bigint, b bigint")
 
 
+def _with_partners(tiles: DataFrame, may_hold: Callable[..., np.ndarray]) -> DataFrame:
+    """For each ``tile``, the seats that ``may_hold`` pairs with one of another component, as a list per column.
+
+    The test is given the last column of ``tiles``. In a tile of two blocks, only pairs across them count.
+    """
+
+    def paired(rows: Iterator[tuple]) -> Iterator[tuple]:
+        _, *numbers, summaries = zip(*rows)
+        blocks, _, components, sizes = seats = np.array(numbers)
+        left, right = (blocks == min(numbers[0])).nonzero()[0], (blocks == max(numbers[0])).nonzero()[0]
+        pairs = may_hold(sizes, summaries, left, right) & (components[left, None] != components[right])
+        if pairs.any():
+            yield tuple(seats[:, np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])].tolist())
+
+    return map_groups(tiles, "tile", paired, ", ".join(f"{name} array<bigint>" for name in _SEAT))
+
+
 def _placed(frontier: DataFrame) -> DataFrame:
     return frontier.select(*_CARRIED, F.explode("nodes").alias("node"))
 

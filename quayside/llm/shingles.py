@@ -35,10 +35,10 @@ class Similarity:
     n_tokens: int = 128
 
     def summary(self, text: Column | str, draw: int = 0) -> Column:
-        """A struct of ``n_shingles``, a ``digest`` of the set, its minwise ``tokens``, and a ``sketch``.
+        """A struct of ``n_shingles``, a ``digest`` of the set, its minwise ``tokens``, a ``sketch`` and a ``brief``.
 
         The sketch has one byte of each token, and a bitmap in which every shingle flips the bit of its hash.
-        Each ``draw`` takes its tokens from hash functions of its own.
+        The brief has two bits of each of those bytes. Each ``draw`` takes its tokens from hash functions of its own.
         """
         multipliers = mix(np.arange(1, self.n_tokens + 1, dtype=np.uint64) + draw * self.n_tokens) | 1
 
@@ -51,14 +51,34 @@ class Similarity:
             tokens[sizes > 0] = np.column_stack([np.minimum.reduceat(shingles * each, starts) for each in multipliers])
             cells = owners_of(sizes) * _PARITY_BITS + (shingles & (_PARITY_BITS - 1)).astype(np.int64)
             parities = np.packbits(np.bincount(cells, minlength=len(sets) * _PARITY_BITS) & 1).reshape(len(sets), -1)
+            low_bytes = np.pad(tokens.astype(np.uint8), [(0, 0), (0, -self.n_tokens % 64)])
             return {
                 "n_shingles": sizes,
                 "digest": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
                 "tokens": [each.tobytes() for each in tokens],
                 "sketch": [each.tobytes() for each in np.hstack([tokens.astype(np.uint8), parities])],
+                "brief": [each.tobytes() for each in np.packbits(np.hstack([low_bytes & 1, low_bytes & 2]), axis=1)],
             }
 
-        return text_function(compute, "n_shingles bigint, digest binary, tokens binary, sketch binary", 1 << 18)(text)
+        fields = "n_shingles bigint, digest binary, tokens binary, sketch binary, brief binary"
+        return text_function(compute, fields, 1 << 18)(text)
+
+    @property
+    def least_equal_tokens(self) -> int:
+        """So many tokens are equal for all but about one in a million pairs at the threshold."""
+        share = self.percent / 100
+        return int(self.n_tokens * share - _STANDARD_DEVIATIONS * math.sqrt(self.n_tokens * share * (1 - share)))
+
+    def may_hold_briefly(
+        self, sizes: np.ndarray, briefs: Sequence[bytes], left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """As ``may_hold``, from the briefs. It allows every pair that the sketches allow, and some more."""
+        bits = np.frombuffer(b"".join(briefs), np.uint64).reshape(len(briefs), 2, -1).T
+        differing = bits[:, :, left, None] ^ bits[:, :, None, right]
+        n_unequal = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=0, dtype=np.int32)
+        allowed = n_unequal <= self.n_tokens - self.least_equal_tokens
+        one, other = sizes[left, None], sizes[right]
+        return allowed & (100 * one >= self.percent * other) & (100 * other >= self.percent * one)
 
     def may_hold(self, sizes: np.ndarray, sketches: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each of the ``left`` sets and each of the ``right``, whether sizes and sketches allow similarity.
@@ -74,9 +94,8 @@ class Similarity:
         differing = np.maximum(differing, abs(one - other))
         allowed = (100 + self.percent) * differing <= (100 - self.percent) * (one + other)
 
-        share, (rows, columns) = self.percent / 100, allowed.nonzero()
-        least = self.n_tokens * share - _STANDARD_DEVIATIONS * math.sqrt(self.n_tokens * share * (1 - share))
-        allowed[rows, columns] = (tokens[left[rows]] == tokens[right[columns]]).sum(axis=1) >= int(least)
+        rows, columns = allowed.nonzero()
+        allowed[rows, columns] = (tokens[left[rows]] == tokens[right[columns]]).sum(axis=1) >= self.least_equal_tokens
         return allowed
 
     def links(self, doc_ids: Sequence[int], texts: Sequence[str]) -> Iterator[tuple[int, int]]:

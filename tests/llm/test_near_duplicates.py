@@ -77,6 +77,20 @@ def test_documents_that_go_deeper_get_fresh_tokens(spark, monkeypatch):
     assert len(set(np.frombuffer(b"".join(tokens), "<u4"))) == 3 * 128
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(n_tokens=100)])
+def test_briefs_lose_no_pair_of_the_sketches_and_rule_out_chance_meetings(spark, similarity):
+    strangers = [f"{numbered('footer', 12)} {numbered(at, 100)}" for at in range(50)]
+    docs = documents(spark, [*strangers, *crowded_corpus().values()])
+    summaries = docs.select("doc_id", similarity.summary("text").alias("summary")).select("doc_id", "summary.*")
+    rows = [row for row in sorted(summaries.collect()) if row.n_shingles]
+    sizes, everyone = np.array([row.n_shingles for row in rows]), np.arange(len(rows))
+    by_sketch = similarity.may_hold(sizes, [row.sketch for row in rows], everyone, everyone)
+    by_brief = similarity.may_hold_briefly(sizes, [row.brief for row in rows], everyone, everyone)
+    assert by_brief[by_sketch].all()
+    assert (by_brief[:50, :50] == np.eye(50)).all()
+    assert {len(row.brief) for row in rows} == {32}
+
+
 def test_only_spanning_links_are_given_for_a_group():
     texts = [numbered("same", 100 + at) for at in range(20)] + [numbered("other", 5000), numbered("other", 5001)]
     assert len(list(Similarity().links(range(22), texts))) == 20
