@@ -10,7 +10,7 @@ from quayside.operators.checks import ALL_CHECKS, check_deliveries, checked_part
 from quayside.operators.joins import rows_of_tasks
 from quayside.operators.staging import stage_deliveries
 from quayside.plans.mapping import Mapping, Source
-from quayside.scratch import shared_folder, spilled
+from quayside.scratch import materialize, shared_folder, spilled
 from quayside.sources.deliveries import LINE, Deliveries
 from quayside.sources.tables import Tables
 from tests import shop
@@ -46,7 +46,7 @@ def test_a_flood_of_copies_is_folded_before_it_is_shuffled(spark):
 
 def test_tasks_are_sized_by_their_records_with_the_field_names_that_each_carries(spark):
     text = "IF(id = 0, repeat('long name ', 1000) || ';other', '1;2')"
-    lines = spark.range(100_000).selectExpr("1L", "'wide'", "id", text).toDF(*LINE, "line_text")
+    lines = materialize(spark.range(100_000).selectExpr("1L", "'wide'", "id", text).toDF(*LINE, "line_text"))
     records = Deliveries.of(lines, Mapping((Source("wide", ";", has_headers=True),))).records()
     [n_tasks] = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(records))
     assert 100_000 * 10_000 / int(n_tasks) <= 128 << 20
