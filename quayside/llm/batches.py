@@ -78,9 +78,15 @@ def map_groups(
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        given = (row for part in parts for row in zip(*part.to_pydict().values()))
+        given = (row for part in parts for row in zip(*map(_values_of, part.columns)))
         made = (row for _, group in groupby(given, key_of) for row in compute(group))
         for some in batched(made, _ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=layout)
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, result)
+
+
+def _values_of(column: pa.Array) -> list:
+    """As ``to_pylist``, but several times faster by way of NumPy where that changes no value."""
+    is_plain = pa.types.is_integer(column.type) or column.type in (pa.binary(), pa.string())
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain and not column.null_count else column.to_pylist()

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import identifier
 from quayside.llm.batches import map_groups
+from quayside.llm.bloom import BlockedBloomFilter
 from quayside.llm.chosen_paths import LEVELS_PER_DRAW, Forest
 from quayside.llm.components import connected_components
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import SideTable, salted_join
-from quayside.scratch import condense
+from quayside.operators.joins import SideTable, salted_join, skew_safe_join
+from quayside.scratch import condense, spilled
 
 _CARRIED = ["doc_id", "n_shingles", "n_copies"]
 _SEAT = ["block", "doc_id", "component", "n_shingles"]
@@ -29,6 +30,9 @@ _SEAT = ["block", "doc_id", "component", "n_shingles"]
 _GROWTH_BEFORE_PIVOTS = 3
 # A document takes one place in a block for every so many shingles, which bounds the text that a block holds.
 _SHINGLES_PER_PLACE = 2048
+_PLACES = f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE}))"
+_FILTER_BITS_PER_ID = 12
+_MOST_FILTER_BYTES = 32 << 20
 
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -43,16 +47,17 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     texts = texts.withColumn("version", F.xxhash64("text"))
     summarised = texts.select("doc_id", "version", forest.similarity.summary("text").alias("summary"))
     by_id = aggregate(summarised, ["doc_id"], best="max(struct(summary, version))", n_rows="count(*)")
-    documents = condense(by_id.select("doc_id", "n_rows", "best.version", "best.summary.*"))
-
-    worded = documents.where("n_shingles > 0")
-    equal_sets = aggregate(worded, ["digest"], original="min(doc_id)", n_copies="count(*)").where("n_copies > 1")
-    equal_sets = SideTable.of(equal_sets)
-    originals = equal_sets.join_to(worded, ["digest"], "left").where("original IS NULL OR original = doc_id")
-    sets = originals.drop("digest", "original", "n_rows").withColumn("nodes", forest.descend(forest.roots(), 1))
-    components = _Join(forest, texts, condense(sets.drop("tokens"))).components()
-
-    members = equal_sets.join_to(documents.select("doc_id", "n_rows", "n_shingles", "digest"), ["digest"], "left")
+    with spilled(by_id.select("doc_id", "n_rows", "best.version", "best.summary.*")) as summaries:
+        documents = condense(summaries.select("doc_id", "n_rows", "n_shingles", "digest"))
+        worded = summaries.where("n_shingles > 0")
+        equal_sets = aggregate(worded, ["digest"], original="min(doc_id)", n_copies="count(*)").where("n_copies > 1")
+        equal_sets = SideTable.of(equal_sets)
+        originals = equal_sets.join_to(worded, ["digest"], "left").where("original IS NULL OR original = doc_id")
+        sets = originals.drop("digest", "original", "n_rows").withColumn("nodes", forest.descend(forest.roots(), 1))
+        sets = condense(sets.drop("tokens"))
+    components = _Join(forest, texts, sets).components()
+
+    members = equal_sets.join_to(documents, ["digest"], "left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))
     by_original = components.narrowed(lambda rows: rows.withColumnRenamed("doc_id", "original"))
     return by_original.join_to(members, ["original"], "left").selectExpr(
@@ -105,20 +110,39 @@ class _Join:
             crowded, least_crowded = placed.where("is_large"), min(least_crowded, n_crowded)
             if n_crowded > _GROWTH_BEFORE_PIVOTS * least_crowded:
                 known, least_crowded = _joined_up(known, self._pivot_links(crowded.where("is_outsider"))), n_crowded
-            paths = SideTable.of(aggregate(crowded, ["doc_id"], nodes="collect_list(node)"))
-            frontier = self._with_texts(paths) if frontier is None else frontier.drop("nodes")
-            frontier = self._descended(paths.join_evenly(frontier, ["doc_id"]), depth)
+            frontier = self._next_frontier(frontier, aggregate(crowded, _CARRIED, nodes="collect_list(node)"), depth)
             placed, depth = _placed(frontier), depth + LEVELS_PER_DRAW
 
-    def _with_texts(self, paths: SideTable) -> DataFrame:
-        """The sets that have ``paths``, each with its ``text``."""
-        wanted = SideTable.of(paths.join_evenly(self.sets.select(*_CARRIED, "version"), ["doc_id"], "left_semi"))
-        return wanted.join_evenly(self.texts, ["doc_id", "version"]).dropDuplicates(["doc_id"]).drop("version")
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """``rows``, one per ``doc_id``, with their ``text``; each is repeated as often as that text has the id.
+
+        If they are too many to broadcast, a Bloom filter keeps the other texts out of the join's shuffle.
+        """
+        wanted, texts = SideTable.of(rows.join(self.sets.select("doc_id", "version"), "doc_id")), self.texts
+        if not wanted.fits_broadcast:
+            ids = wanted.frame.select("doc_id")
+            screen = BlockedBloomFilter.of(ids, wanted.facts["n_rows"], _FILTER_BITS_PER_ID, _MOST_FILTER_BYTES)
+            texts = screen.probe(texts, "doc_id", "is_possible").where("is_possible").drop("is_possible")
+        return wanted.join_evenly(texts, ["doc_id", "version"]).drop("version")
+
+    def _next_frontier(self, frontier: DataFrame | None, paths: DataFrame, depth: int) -> DataFrame:
+        """The ``paths`` after one more draw.
+
+        Ever more documents need the first fresh draw as the corpus grows, and few need another. So the first is
+        made where the texts are read, and only those that go on from there are stored with their ``text``.
+        """
+        if frontier is None:
+            return condense(self._descended(self._with_texts(paths), depth).drop("text").distinct())
+        if "text" in frontier.columns:
+            rows = SideTable.of(paths).join_evenly(frontier.select("doc_id", "text"), ["doc_id"])
+        else:
+            rows = self._with_texts(paths).dropDuplicates(["doc_id"])
+        return condense(self._descended(rows, depth))
 
     def _descended(self, frontier: DataFrame, depth: int) -> DataFrame:
         """Move the ``nodes`` down by fresh tokens, so that a pair's bad luck with earlier ones does not follow it."""
         drawn = frontier.withColumn("tokens", self.forest.similarity.summary("text", draw=depth)["tokens"])
-        return condense(drawn.withColumn("nodes", self.forest.descend(F.col("nodes"), LEVELS_PER_DRAW)).drop("tokens"))
+        return drawn.withColumn("nodes", self.forest.descend(F.col("nodes"), LEVELS_PER_DRAW)).drop("tokens")
 
     def _with_node_sizes(self, placed: DataFrame, known: SideTable, may_branch: bool) -> tuple[DataFrame, int]:
         """The rows of nodes that hold more than one component, and how many of them lie in large nodes.
@@ -127,8 +151,7 @@ class _Join:
         """
         labelled = known.join_evenly(placed, ["doc_id"], "left")
         labelled = condense(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-        places = f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE}))"
-        parts = aggregate(labelled, ["node", "component"], n="count(*)", places=places)
+        parts = aggregate(labelled, ["node", "component"], n="count(*)", places=_PLACES)
         largest = "max(struct(n, places, component))"
         sizes = aggregate(parts, ["node"], size="sum(n)", places="sum(places)", main=largest)
         nodes = sizes.where("size > main.n").selectExpr(
@@ -144,15 +167,23 @@ class _Join:
         return condense(rows.drop("main")), nodes.facts["n_crowded"]
 
     def _pivot_links(self, placed: DataFrame) -> DataFrame:
-        """Compare each document with one other: the one that is most often the most central of its nodes."""
+        """Compare each document with its pivot: the one that is most often the most central of its nodes.
+
+        Those with the same pivot are confirmed together in blocks, so that its text is sent once for each block.
+        """
         centrality = F.sum(F.floor(F.log2("size") * 16)).over(Window.partitionBy("doc_id"))
-        ranked = condense(placed.select("node", "doc_id", F.struct(centrality, "n_copies", "doc_id").alias("rank")))
+        rank = F.struct(centrality, "n_copies", "doc_id").alias("rank")
+        ranked = condense(placed.select("node", "doc_id", "n_shingles", rank))
         pivots = SideTable.of(aggregate(ranked, ["node"], pivot="max(rank).doc_id"))
         met = pivots.join_to(ranked.drop("rank"), ["node"]).where("pivot <> doc_id")
         # A similar pair meets about once per tree. Far fewer meetings are not worth fetching the texts for.
-        votes = met.groupBy("doc_id", "pivot").count().where(F.col("count") >= self.forest.n_trees / 4)
-        pairs = aggregate(votes, ["doc_id"], members="sort_array(array(doc_id, max(struct(count, pivot)).pivot))")
-        return self._confirmed(pairs.select("members"))
+        votes = met.groupBy("doc_id", "n_shingles", "pivot").count().where(F.col("count") >= self.forest.n_trees / 4)
+        followers = condense(aggregate(votes, ["doc_id", "n_shingles"], pivot="max(struct(count, pivot)).pivot"))
+        popular = aggregate(followers, ["pivot"], n_blocks=f"ceil({_PLACES} / {self.forest.leaf_size})")
+        dealt = skew_safe_join(followers, popular.where("n_blocks > 1"), ["pivot"], "left")
+        dealt = dealt.selectExpr("*", "pmod(xxhash64(doc_id), coalesce(n_blocks, 1)) AS block")
+        blocks = aggregate(dealt, ["pivot", "block"], members="sort_array(array_append(collect_list(doc_id), pivot))")
+        return self._confirmed(blocks.select("members"))
 
     def _leaf_candidates(self, leaves: DataFrame) -> DataFrame:
         """Compare all open pairs, two blocks at a time; ``members`` are those with a likely partner.
@@ -187,8 +218,7 @@ class _Join:
 
         seats = candidates.distinct().selectExpr("xxhash64(members) AS batch", "explode(members) AS doc_id")
         seats = condense(seats)
-        wanted = SideTable.of(self.sets.select("doc_id", "version").join(seats.select("doc_id").distinct(), "doc_id"))
-        texts = wanted.join_evenly(self.texts, ["doc_id", "version"]).dropDuplicates(["doc_id"])
+        texts = self._with_texts(seats.select("doc_id").distinct()).dropDuplicates(["doc_id"])
         seated = salted_join(seats, texts, ["doc_id"]).select("batch", "doc_id", "text")
         return map_groups(seated, "batch", confirm, "a bigint, b bigint")
 

@@ -48,12 +48,14 @@ def sized_with_near_copies(docs: DataFrame) -> DataFrame:
     """As ``sized_by_words``, but a ``cluster`` is a whole group of ``near_duplicate_groups``.
 
     Texts are grouped under their own hash, so that rows without an id or with a shared one find their copies too.
+    Those without words are all in cluster 0.
     """
     version = F.xxhash64(F.col("text").cast("string"))
     groups = near_duplicate_groups(docs.select(version.alias("doc_id"), "text")).where("n_shingles > 0")
-    sized = docs.select("doc_id", "source", version.alias("version"), _size_and_digest().alias("sized"))
+    size = text_function(lambda texts: {"n_tokens": Words.of(texts, fold_case=False).counts + 1}, "n_tokens bigint")
+    sized = docs.select("doc_id", "source", version.alias("version"), size("text").alias("sized"))
     grouped = skew_safe_join(sized, groups.selectExpr("doc_id AS version", "component_id"), ["version"], "left")
-    return grouped.selectExpr("doc_id", "source", "sized.n_tokens", "coalesce(component_id, sized.cluster) AS cluster")
+    return grouped.selectExpr("doc_id", "source", "sized.n_tokens", "coalesce(component_id, 0) AS cluster")
 
 
 def _size_and_digest() -> Column:

@@ -45,10 +45,10 @@ class Similarity:
         def compute(texts: pa.Array) -> dict:
             sets = Words.of(texts).shingle_sets(self.width)
             sizes = np.array([len(each) for each in sets])
-            shingles, starts = mix(np.concatenate(sets)), bounds_of(sizes)[:-1][sizes > 0]
-            # A minimum is small, but its low half is still uniform, and so names the shingle that won.
+            fingerprints = np.concatenate(sets)
+            shingles = mix(fingerprints)
             tokens = np.zeros((len(sets), self.n_tokens), "<u4")
-            tokens[sizes > 0] = np.column_stack([np.minimum.reduceat(shingles * each, starts) for each in multipliers])
+            tokens[sizes > 0] = shingles[_least_shingles(fingerprints, sizes, multipliers)] * multipliers
             cells = owners_of(sizes) * _PARITY_BITS + (shingles & (_PARITY_BITS - 1)).astype(np.int64)
             parities = np.packbits(np.bincount(cells, minlength=len(sets) * _PARITY_BITS) & 1).reshape(len(sets), -1)
             low_bytes = np.pad(tokens.astype(np.uint8), [(0, 0), (0, -self.n_tokens % 64)])
@@ -116,6 +116,18 @@ class Similarity:
                 yield from ((doc_ids[at], doc_ids[other]) for other in found)
 
 
+def _least_shingles(fingerprints: np.ndarray, sizes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """For each sorted set that is not empty and each odd multiplier, the place of the shingle that ranks first.
+
+    Shingles rank by their high half times the multiplier, which is far faster in 32 bits, and then by their low
+    half. The least product is too small to name its shingle in a large corpus, so that shingle is looked up.
+    """
+    halves, factors, filled = (fingerprints >> 32).astype(np.uint32), multipliers.astype(np.uint32), sizes.nonzero()[0]
+    starts, inverses = bounds_of(sizes)[filled], factors ** np.uint32(2**31 - 1)
+    least = np.column_stack([np.minimum.reduceat(halves * each, starts) for each in factors])
+    return (owners_of(sizes) << 32 | halves).searchsorted(filled[:, None] << 32 | least * inverses)
+
+
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The shingles common to every two different sets, as products of the incidence matrix of shared shingles."""
     shingles, owners = np.concatenate(sets), owners_of([len(each) for each in sets])

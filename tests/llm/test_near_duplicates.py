@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import scratch
+from quayside.llm import near_duplicates
+from quayside.llm.batches import map_groups
 from quayside.llm.chosen_paths import Forest
 from quayside.llm.components import connected_components
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from quayside.llm.shingles import Similarity
+from quayside.llm.shingles import Similarity, _least_shingles
+from quayside.operators.joins import SideTable
 from tests.llm.brute_force import duplicate_groups
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -77,6 +81,52 @@ def test_documents_that_go_deeper_get_fresh_tokens(spark, monkeypatch):
     assert len(set(np.frombuffer(b"".join(tokens), "<u4"))) == 3 * 128
 
 
+@pytest.mark.parametrize(("max_depth", "n_with_texts"), [(3, 0), (7, 2)])
+def test_texts_are_stored_only_after_the_first_fresh_draw(spark, monkeypatch, max_depth, n_with_texts):
+    stored, materialize = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    texts = {at: f"{numbered('shared', 60)} {numbered(at // 2, 20 + at % 2)}" for at in range(40)}
+    docs = documents(spark, texts)
+    found = near_duplicate_groups(docs.union(docs), Forest(leaf_size=8, max_depth=max_depth))
+    assert_same_rows(found.drop("n_rows"), duplicate_groups(texts))
+    assert (stored.count("text"), stored.count("tokens")) == (n_with_texts, 0)
+
+
+def test_only_candidates_are_shuffled_and_a_pivot_once_per_block(shuffling_spark, monkeypatch):
+    shuffled, join_evenly = [], SideTable.join_evenly
+
+    def counted(rows):
+        if "text" in rows.columns:
+            shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(SideTable, "join_evenly", lambda side, rows, *more: join_evenly(side, counted(rows), *more))
+    monkeypatch.setattr(near_duplicates, "map_groups", lambda rows, *more: map_groups(counted(rows), *more))
+    texts = {at: f"{numbered('same', 200)} end{at}" if at < 50 else numbered(at, 30) for at in range(250)}
+    found = near_duplicate_groups(documents(shuffling_spark, texts), Forest(leaf_size=20))
+    assert_same_rows(found.drop("n_rows"), duplicate_groups(texts))
+    assert 50 < max(shuffled) < 60
+
+
+def test_the_least_shingles_are_those_of_a_full_ranking_also_where_high_halves_are_equal():
+    draw = random.Random(0)
+    halves = [draw.getrandbits(32) for _ in range(100)]
+    sets = [sorted(draw.choice(halves) << 32 | draw.getrandbits(32) for _ in range(n)) for n in (0, 300, 1, 0, 40)]
+    multipliers, flat = [draw.getrandbits(64) | 1 for _ in range(20)], np.array(sum(sets, []), np.uint64)
+    places = _least_shingles(flat, np.array([len(each) for each in sets]), np.array(multipliers, np.uint64))
+    assert flat[places].tolist() == [
+        [min(((shingle >> 32) * factor % 2**32, shingle) for shingle in each)[1] for factor in multipliers]
+        for each in filter(None, sets)
+    ]
+
+
+def test_groups_get_their_values_unchanged(spark):
+    fields = "key bigint, number bigint, text string, data binary, numbers array<bigint>"
+    full = (1, 2**63 - 1, "ä\x00", b"\x01\x00", [2**62 + 1, None])
+    for rows in ([full], [full, (1, None, None, None, None)]):
+        assert_same_rows(map_groups(spark.createDataFrame(rows, fields), "key", list, fields), rows)
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(n_tokens=100)])
 def test_briefs_lose_no_pair_of_the_sketches_and_rule_out_chance_meetings(spark, similarity):
     strangers = [f"{numbered('footer', 12)} {numbered(at, 100)}" for at in range(50)]
